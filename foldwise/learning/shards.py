@@ -1,0 +1,124 @@
+"""Training rows shuffled once into random shards of bounded size.
+
+Selection and tuning jobs train hundreds of models on the same rows. A pass over the shards serves all of
+them: each task measures its shards for every model, and Spark adds the measurements up. Passes keep no
+state on executors and the shards lie in the shared folder, so a lost executor costs only its running tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+from typing import Any, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.functions.sql import quoted
+from foldwise.learning.fits import Block
+from foldwise.operators.sums import Vectors, summed_vectors
+from foldwise.runtime import core_count, cut_lineage
+
+SHARD_ROWS = 50_000
+MIN_SHARDS = 4
+SMALL_SHARD_ROWS = 400
+SHARDS_PER_PARTITION = 16
+SEARCH_SHARDS = 64
+
+Item = TypeVar("Item")
+
+
+def _pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """Rows are put in id order, so that the random draws of a fit don't depend on how the shuffle went."""
+    ordered = rows.sort_by("row_id").drop_columns(["slot", "row_id"])
+    matrix = np.array([column.to_numpy() for column in ordered.columns])
+    return pa.table({"slot": pa.array([key[0].as_py()], pa.int32()), "matrix": [matrix.tobytes()]})
+
+
+def _blocks(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[tuple[int, Block]]:
+    for slot, matrix in zip(batch["slot"].to_pylist(), batch["matrix"]):
+        yield slot, dict(zip(columns, np.frombuffer(matrix.as_buffer()).reshape(len(columns), -1)))
+
+
+class Shards:
+    """The numeric columns of ``rows``, dealt into shards by a hash of ``row_id``.
+
+    With fewer shards than cores, each shard is copied into several lanes that share the models between them.
+    """
+
+    def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS) -> None:
+        self.rows = rows
+        self.columns = [name for name, kind in rows.dtypes if kind in ("int", "double") and name != "row_id"]
+        self.cores = core_count(rows.sparkSession)
+        self.n_rows = n_rows = rows.count()
+        self.n_shards = max(-(-n_rows // shard_rows), min(n_rows // SMALL_SHARD_ROWS, MIN_SHARDS), 2)
+        self.n_lanes = max(self.cores // self.n_shards, 1)
+        n_slots = self.n_shards * self.n_lanes
+        self.n_partitions = min(n_slots, self.cores * -(-n_slots // (self.cores * SHARDS_PER_PARTITION)))
+
+        first_slot = f"int(pmod(xxhash64(row_id), {self.n_shards})) * {self.n_lanes}"
+        dealt = rows.selectExpr(
+            f"explode(sequence({first_slot}, {first_slot} + {self.n_lanes - 1})) AS slot",
+            "row_id",
+            *(f"double({quoted(name)}) AS {quoted(name)}" for name in self.columns),
+        ).repartitionById(self.n_partitions, "slot")
+        self._packed = cut_lineage(dealt.groupBy("slot").applyInArrow(_pack, "slot INT, matrix BINARY"))
+
+    def total(
+        self, items: Sequence[Item], measure: Callable[[Item, Block, int], np.ndarray], n_values: int = 0
+    ) -> list[np.ndarray]:
+        """One pass over all rows: for every item, the sum over the shards of ``measure(item, block, shard_no)``."""
+        columns, n_lanes = self.columns, self.n_lanes
+
+        def contribute(batch: pa.RecordBatch) -> Vectors:
+            for slot, block in _blocks(batch, columns):
+                shard_no, lane = divmod(slot, n_lanes)
+                for index in range(lane, len(items), n_lanes):
+                    yield index, measure(items[index], block, shard_no)
+
+        totals = summed_vectors(self._packed, contribute, self.n_partitions, n_values)
+        if len(totals) < len(items):
+            raise ValueError("There are no rows to train on.")
+        return [totals[index] for index in range(len(items))]
+
+    @property
+    def n_search_shards(self) -> int:
+        """How many shards ``on_one_shard`` can address."""
+        return min(self.n_shards, SEARCH_SHARDS)
+
+    @cached_property
+    def _search_shards(self) -> DataFrame:
+        leading = self._packed.where(f"slot % {self.n_lanes} = 0 AND slot < {self.n_search_shards * self.n_lanes}")
+        return cut_lineage(leading) if self.n_shards > SEARCH_SHARDS else leading
+
+    def on_one_shard(self, placed: Sequence[tuple[int, Item]], work: Callable[[Item, Block], Any]) -> list[Any]:
+        """Run ``work(item, block)`` for every ``(shard_no, item)``, spread over the cores; ``None`` if the shard is empty."""
+        columns = self.columns
+        shard_nos = sorted({shard_no for shard_no, _ in placed})
+        tasks_per_shard = -(-min(2 * self.cores, len(placed)) // len(shard_nos))
+        tasks = [
+            [index for index, (own, _) in enumerate(placed) if own == shard_no][task::tasks_per_shard]
+            for shard_no in shard_nos
+            for task in range(tasks_per_shard)
+        ]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for task, block in _blocks(batch, columns):
+                    for index in tasks[task]:
+                        result = cloudpickle.dumps(work(placed[index][1], block))
+                        yield pa.RecordBatch.from_pydict({"index": [index], "result": [result]})
+
+        place = f"int(array_position(array({', '.join(map(str, shard_nos))}), int(slot DIV {self.n_lanes})))"
+        copies = (
+            self._search_shards.withColumn("last_task", F.expr(f"{place} * {tasks_per_shard} - 1"))
+            .where("last_task >= 0")
+            .selectExpr(f"explode(sequence(last_task - {tasks_per_shard - 1}, last_task)) AS slot", "matrix")
+            .repartitionById(len(tasks), "slot")
+        )
+        finished = copies.mapInArrow(run, "index BIGINT, result BINARY").toArrow().to_pylist()
+        results = {row["index"]: cloudpickle.loads(row["result"]) for row in finished}
+        return [results.get(index) for index in range(len(placed))]

@@ -1,0 +1,143 @@
+"""The step of tree learning that happens inside a task: choosing one tree's splits on one shard."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+_TINY = 1e-9
+_CELLS_AT_ONCE = 50_000
+
+
+class SplitRules(NamedTuple):
+    """What a tree may do. ``columns_per_split`` and ``max_leaves`` of 0 mean no limit."""
+
+    max_depth: int
+    l2: float = 0.0
+    min_gain: float = 0.0
+    min_leaf_weight: float = 0.0
+    min_leaf_rows: int = 1
+    max_leaves: int = 0
+    columns_per_split: int = 0
+    random_cuts: bool = False
+    symmetric: bool = False
+
+
+class Trees(NamedTuple):
+    """Trees as flat node arrays. A row moves to ``left + 1`` if its value exceeds ``cut``, else to ``left``.
+
+    A leaf is its own ``left`` and has an infinite cut. A missing value exceeds nothing, so the cut at
+    minus infinity separates it from every present value.
+    """
+
+    roots: np.ndarray
+    column: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    gain: np.ndarray
+    depth: int
+
+    def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """The leaf of every row, as tree-by-row matrices for a few trees at a time."""
+        n_rows = inputs.shape[1]
+        values, column_start, row = inputs.astype(np.float32).ravel(), self.column * np.intp(n_rows), np.arange(n_rows)
+        at_once = max(_CELLS_AT_ONCE // max(n_rows, 1), 1)
+        for start in range(0, len(self.roots), at_once):
+            node = self.roots[start : start + at_once, None]
+            for _ in range(max(self.depth, 1)):
+                node = self.left.take(node) + (values.take(column_start.take(node) + row) > self.cut.take(node))
+            yield node
+
+
+def joined(parts: Sequence[Trees]) -> Trees:
+    """Several sets of trees as one, with nodes numbered through."""
+    starts = np.cumsum([0, *(len(part.left) for part in parts)])
+    shifted = [part._replace(roots=part.roots + start, left=part.left + start) for part, start in zip(parts, starts)]
+    *arrays, depths = zip(*shifted)
+    return Trees(*map(np.concatenate, arrays), max(depths))
+
+
+def binned(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Quantile bins of a column-by-row matrix, bin 0 holding the gaps, and each bin's upper end."""
+    n_bins = int(np.clip(np.sqrt(inputs.shape[1]), 16, 128))
+    bins, cuts = np.zeros(inputs.shape, np.intp), np.full((len(inputs), n_bins), np.inf, np.float32)
+    for column, values in enumerate(inputs.astype(np.float32)):
+        present = ~np.isnan(values)
+        shares = np.arange(1, n_bins - 1) / (n_bins - 1)
+        inner = np.unique(np.quantile(values[present], shares, method="lower")) if present.any() else []
+        cuts[column, : len(inner) + 1] = [-np.inf, *inner]
+        bins[column, present] = cuts[column].searchsorted(values[present])
+    return bins, cuts
+
+
+def _split_gains(slots: np.ndarray, amounts: np.ndarray, shape: tuple[int, int, int], rules: SplitRules) -> np.ndarray:
+    """The second-order loss reduction of every node, column and cut; -1 where the rules forbid the cut."""
+    gradient, weight, *count = (np.bincount(slots, row, np.prod(shape)).reshape(shape).cumsum(2) for row in amounts)
+    all_gradient, all_weight, l2 = gradient[:, :, -1:], weight[:, :, -1:], rules.l2 + _TINY
+    right_weight = all_weight - weight
+    gains = gradient**2 / (weight + l2) + (all_gradient - gradient) ** 2 / (right_weight + l2)
+    gains -= all_gradient**2 / (all_weight + l2)
+    allowed = np.minimum(weight, right_weight) >= rules.min_leaf_weight + _TINY
+    if count:
+        allowed &= np.minimum(count[0], count[0][:, :, -1:] - count[0]) >= rules.min_leaf_rows
+    return np.where(allowed, gains, -1.0)
+
+
+def _best_splits(gains: np.ndarray, rules: SplitRules, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Per node the chosen column-and-cut index and its gain."""
+    if rules.random_cuts:
+        draws = rng.random(gains.shape, np.float32) * (gains > -1)
+        gains = np.where(draws == draws.max(2, keepdims=True), gains, -1.0)
+    gains = gains.reshape(len(gains), -1)
+    best = np.full(len(gains), gains.clip(0).sum(0).argmax()) if rules.symmetric else gains.argmax(1)
+    return best, gains[np.arange(len(gains)), best]
+
+
+def grow_tree(
+    bins: np.ndarray,
+    cuts: np.ndarray,
+    columns: np.ndarray,
+    gradient: np.ndarray,
+    weight: np.ndarray,
+    rules: SplitRules,
+    rng: np.random.Generator,
+) -> Trees:
+    """Grow one tree level by level on the given ``columns``, using the rows that have a ``weight``."""
+    rows = np.flatnonzero(weight)
+    bins, node = bins[columns].take(rows, 1), np.zeros(len(rows), np.intp)
+    amounts = np.array([gradient[rows], weight[rows], *([np.ones(len(rows))] if rules.min_leaf_rows > 1 else [])])
+    width, n_bins = min(rules.columns_per_split or len(columns), len(columns)), cuts.shape[1]
+    levels, first, n_open, tiled = [], 0, 1, np.tile(amounts, width)
+
+    while n_open and len(levels) < rules.max_depth:
+        row = np.arange(len(node))
+        if width < len(columns):
+            offered = rng.random((len(columns), n_open)).argsort(0)[:width]
+            codes = bins.take((offered * len(node)).take(node, 1) + row)
+        else:
+            offered, codes = None, bins
+        slots = codes + node * (width * n_bins)
+        slots += np.arange(0, width * n_bins, n_bins)[:, None]
+        best, gain = _best_splits(_split_gains(slots.ravel(), tiled, (n_open, width, n_bins), rules), rules, rng)
+        column, cut = np.divmod(best, n_bins)
+        column = column if offered is None else offered[column, np.arange(n_open)]
+
+        splits = gain > rules.min_gain + _TINY
+        if rules.max_leaves:
+            splits[np.argsort(-gain)[rules.max_leaves - (first + n_open + 1) // 2 :]] = False
+        child = 2 * (splits.cumsum() - 1)
+        left = np.where(splits, first + n_open + child, np.arange(first, first + n_open))
+        levels.append((columns[column], np.where(splits, cuts[columns[column], cut], np.inf), left, gain * splits))
+
+        going_on = splits.take(node)
+        node = child.take(node) + (bins.take((column * len(node)).take(node) + row) > cut.take(node))
+        if not splits.all():
+            node, bins, amounts = node[going_on], bins.compress(going_on, 1), amounts.compress(going_on, 1)
+            tiled = np.tile(amounts, width)
+        first, n_open = first + n_open, 2 * int(splits.sum())
+
+    levels.append((np.zeros(n_open, int), np.full(n_open, np.inf), np.arange(first, first + n_open), np.zeros(n_open)))
+    column, cut, left, gain = map(np.concatenate, zip(*levels))
+    return Trees(np.zeros(1, np.intp), column.astype(np.int16), cut.astype(np.float32), left, gain.astype(np.float32), len(levels) - 1)
