@@ -14,6 +14,12 @@ def lines(content: str) -> str:
     return rf"split({content}, '\r?\n')"
 
 
+def csv_records(content: str, schema: str) -> str:
+    """The records of a CSV text below its header line, as an array of structs."""
+    filled = f"filter({lines(content)}, line -> line != '')"
+    return f"transform(filter({filled}, (line, index) -> index > 0), line -> from_csv(line, {text(schema)}))"
+
+
 def whole_json(content: str, schema: str) -> str:
     """The value of a text that is exactly one JSON document fitting ``schema``, else null.
 
