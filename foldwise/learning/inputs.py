@@ -6,15 +6,20 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from foldwise.functions.features import FEATURES
 from foldwise.functions.sql import derive
 from foldwise.learning.fits import Fit, Learner
 from foldwise.learning.settings import on_budget
 from foldwise.learning.trees import Boosting, Forest
-from foldwise.operators.preparation import filled_inputs, fit_robust_scales, rescale
+from foldwise.operators.preparation import build_inputs, filled_inputs, fit_robust_scales, rescale
+from foldwise.runtime import settle
 
 SCALED = "_scaled"
 IS_LABELLED = "label IS NOT NULL"
 
+# A feature can be heavy-tailed in one dataset and not in the next, so comparable inputs end at this magnitude.
+LIMIT = 8
+
 
 def model_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``row_id``, ``label``, ``keep`` and the inputs, gaps filled from the labelled rows; an empty input is all 0."""
@@ -24,7 +29,15 @@ def model_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = (
 
 def with_scaled_copies(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add a copy of every input that is robustly scaled by the labelled rows."""
-    return rescale(rows, inputs, fit_robust_scales(rows.where(IS_LABELLED), inputs), SCALED)
+    return rescale(rows, inputs, fit_robust_scales(rows.where(IS_LABELLED), inputs), suffix=SCALED)
+
+
+def comparable_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Inputs that mean the same in every dataset: built from features scaled within their dataset, gaps at 0."""
+    scales = settle(fit_robust_scales(rows.where(IS_LABELLED), FEATURES, ["dataset_id"]))
+    scaled = rescale(rows, FEATURES, scales, keys=["dataset_id"])
+    built = build_inputs(scaled, inputs, ["row_id", "label", *keep])
+    return derive(built, **{name: f"least(greatest(coalesce({name}, 0), -{LIMIT}), {LIMIT})" for name in inputs})
 
 
 def models_on(inputs: Sequence[str], learners: Mapping[str, Learner], budget: float = 1.0) -> list[Fit]:

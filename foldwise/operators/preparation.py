@@ -40,28 +40,40 @@ def fit_fold_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fit_medians(against_each_fold(rows).where("NOT held_out"), columns, ["fold"])
 
 
-def _beside(rows: DataFrame, columns: Sequence[str], fitted: DataFrame, figure: str, keys: Sequence[str]) -> DataFrame:
-    """Add each group's ``figure`` of every column as the array ``fitted``."""
-    figures = ", ".join(f"max(IF(feature = {text(column)}, {figure}, NULL))" for column in columns)
-    per_group = fitted.groupBy(*keys).agg(*named(fitted=f"array({figures})"))
-    return rows.join(F.broadcast(per_group), list(keys), "left").select(*rows.columns, "fitted")
+def _apply(
+    rows: DataFrame,
+    columns: Sequence[str],
+    fitted: DataFrame,
+    template: str,
+    keys: Sequence[str] = (),
+    suffix: str = "",
+) -> DataFrame:
+    """Rewrite each column by ``template``, in which ``{x}`` is the column and other fields are its ``fitted`` figures."""
+    figures = [name for name in fitted.columns if f"{{{name}}}" in template]
+    if keys:
+        arrays = {}
+        for figure in figures:
+            per_column = (f"max(IF(feature = {text(column)}, {figure}, NULL))" for column in columns)
+            arrays[f"_{figure}"] = f"array({', '.join(per_column)})"
+        per_group = fitted.groupBy(*keys).agg(*named(**arrays))
+        rows = rows.join(F.broadcast(per_group), list(keys), "left").select(*rows.columns, *arrays)
+        values = [{figure: f"_{figure}[{index}]" for figure in figures} for index in range(len(columns))]
+    else:
+        learned = {row["feature"]: row for row in fetch(fitted).to_pylist()}
+        values = [{figure: number(learned.get(column, {}).get(figure)) for figure in figures} for column in columns]
+    rewritten = {column + suffix: template.format(x=quoted(column), **own) for column, own in zip(columns, values)}
+    return derive(rows, **rewritten).drop(*(f"_{figure}" for figure in figures))
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace gaps by the medians of the row's group. A column without a median keeps its gaps."""
-    if keys:
-        rows = _beside(rows, columns, medians, "median", keys)
-        fills = [f"fitted[{index}]" for index in range(len(columns))]
-    else:
-        learned = {row["feature"]: row["median"] for row in fetch(medians).to_pylist()}
-        fills = [number(learned.get(column)) for column in columns]
-    filled = derive(rows, **{column: f"coalesce({quoted(column)}, {fill})" for column, fill in zip(columns, fills)})
-    return filled.drop("fitted")
+    return _apply(rows, columns, medians, "coalesce({x}, {median})", keys)
 
 
-def fit_robust_scales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fit_robust_scales(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Median and interquartile range as ``center`` and ``spread``, which heavy tails cannot distort."""
-    return exact_quantiles(rows, columns, QUARTILES).selectExpr("feature", "median AS center", "q3 - q1 AS spread")
+    quartiles = exact_quantiles(rows, columns, QUARTILES, keys)
+    return quartiles.selectExpr(*keys, "feature", "median AS center", "q3 - q1 AS spread")
 
 
 def fit_standard_scales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,14 +83,11 @@ def fit_standard_scales(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_values(rows, columns).groupBy("feature").agg(*figures)
 
 
-def rescale(rows: DataFrame, columns: Sequence[str], scales: DataFrame, suffix: str = "") -> DataFrame:
+def rescale(
+    rows: DataFrame, columns: Sequence[str], scales: DataFrame, keys: Sequence[str] = (), suffix: str = ""
+) -> DataFrame:
     """Compute ``(value - center) / spread``, a spread of 0 counting as 1; with ``suffix``, into new columns."""
-    learned = {row["feature"]: (row["center"], row["spread"]) for row in fetch(scales).to_pylist()}
-    scaled = {}
-    for column in columns:
-        center, spread = learned.get(column, (None, None))
-        scaled[column + suffix] = f"({quoted(column)} - {number(center)}) / {number(spread or 1)}"
-    return derive(rows, **scaled)
+    return _apply(rows, columns, scales, "({x} - {center}) / IF({spread} = 0, 1D, {spread})", keys, suffix)
 
 
 def filled_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
@@ -91,7 +100,6 @@ def filled_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] =
 def repair_by_group(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Record gaps in ``missing_mask``, compress the tails that are heavy in the row's group, and fill the gaps."""
     tails = settle(feature_summary(rows, features, keys).selectExpr(*keys, "feature", f"{IS_HEAVY_TAILED} AS heavy"))
-    marked = _beside(derive(rows, missing_mask=missing_mask(features)), features, tails, "heavy", keys)
-    compressions = {name: f"IF(fitted[{index}], {signed_log(name)}, {name})" for index, name in enumerate(features)}
-    compressed = derive(marked, **compressions).drop("fitted")
+    marked = derive(rows, missing_mask=missing_mask(features))
+    compressed = _apply(marked, features, tails, f"IF({{heavy}}, {signed_log('{x}')}, {{x}})", keys)
     return fill_gaps(compressed, features, fit_medians(compressed, features, keys), keys)

@@ -12,16 +12,11 @@ from foldwise.operators.folds import N_REPEATS, SEED, assign_folds
 from foldwise.runtime import concurrently, cut_lineage, fetch, literal_table
 from foldwise.sources.predictions import write_predictions
 from foldwise.sources.store import Output
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, doubles, read_caches, read_table
+from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, doubles, read_base_scores, read_caches, read_table
 
 BLENDED_MODELS = ("xgb", "mlp", "rf", "lgbm")
 
 
-def read_base_scores(spark: SparkSession, data_dir: DataDir, spread: bool = False) -> DataFrame:
-    """The base models' cache with its cached labels as ``label``."""
-    return read_table(spark, data_dir, "base_oof", spread).withColumnRenamed("y", "label")
-
-
 def _strata(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("row_id", f"{missing_stratum()} AS stratum")
 

@@ -12,11 +12,10 @@ from foldwise.learning.stacking import META_LEARNER, compare_ensembles, fit_stac
 from foldwise.learning.validation import CrossValidation, with_scores
 from foldwise.operators import scores, strategies, thresholds
 from foldwise.operators.folds import SEED
-from foldwise.plans.evaluation import read_base_scores
 from foldwise.runtime import concurrently, cut_lineage
 from foldwise.sources.predictions import write_predictions
 from foldwise.sources.store import Output
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, read_caches, read_table
+from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, read_base_scores, read_caches, read_table
 
 
 def stack_oof(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
