@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from foldwise.functions.sql import quoted
 from foldwise.learning.fits import Block
@@ -51,7 +52,7 @@ class Shards:
 
     def __init__(self, rows: DataFrame, shard_rows: int = SHARD_ROWS) -> None:
         self.rows = rows
-        self.columns = [name for name, kind in rows.dtypes if kind in ("int", "double") and name != "row_id"]
+        self.columns = [field.name for field in rows.drop("row_id").schema if isinstance(field.dataType, NumericType)]
         self.cores = core_count(rows.sparkSession)
         self.n_rows = n_rows = rows.count()
         self.n_shards = max(-(-n_rows // shard_rows), min(n_rows // SMALL_SHARD_ROWS, MIN_SHARDS), 2)

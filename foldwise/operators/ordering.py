@@ -79,8 +79,10 @@ def _search(values: DataFrame, name: str, comparison: str, n_edges: int) -> Data
 def _beside_edges(
     rows: DataFrame, columns: Sequence[str], edges: pa.Table, keys: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
+    """Edges take the values' type, since long values that differ may equal the same double."""
     values = long_values(rows, columns, [*keys, *carry]).where("value IS NOT NULL")
     known = rows.sparkSession.createDataFrame(edges.drop_columns("n_present"))
+    known = derive(known, edges=f"try_cast(edges AS ARRAY<{dict(values.dtypes)['value']}>)")
     return values.join(F.broadcast(known), [*keys, "feature"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from hashlib import md5
 from pathlib import Path
 
 import duckdb
@@ -80,3 +81,63 @@ def best_f1(labels, scores, steps=range(4, 190), unit=200) -> tuple[float, float
     """The best threshold and its F1, by trying every one."""
     f1, negated = max((f1_at(labels, scores, step / unit), -step / unit) for step in steps)
     return (-negated, f1) if f1 else (0.5, 0.0)
+
+
+def folds_by_hand(rows: pd.DataFrame, repeat_no: int = 0, seed: int = 42) -> np.ndarray:
+    """Each row's fold, from sorting the digests of every label."""
+    digests = rows.row_id.map(lambda row_id: md5(f"{seed}:{repeat_no}:{row_id}".encode()).hexdigest())
+    return (digests.groupby(rows.label).rank().to_numpy().astype(int) - 1) % 5
+
+
+def logistic_by_hand(inputs, labels, unseen, c=1.0, standardise=False, balanced=False) -> np.ndarray:
+    """Probabilities for ``unseen`` from iteratively reweighted least squares on the whole data."""
+    inputs, labels, unseen = (np.asarray(array, float) for array in (inputs, labels, unseen))
+    if standardise:
+        mean, spread = inputs.mean(0), np.where(np.ptp(inputs, axis=0) > 0, inputs.std(0), 1)
+        inputs, unseen = (inputs - mean) / spread, (unseen - mean) / spread
+    weight = c * (np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())) if balanced else 1.0)
+    design, penalty = np.c_[np.ones(len(inputs)), inputs], np.diag([0.0] + [1.0] * inputs.shape[1])
+    beta = np.zeros(design.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-design @ beta))
+        curvature = design.T * (weight * p * (1 - p)) @ design + penalty
+        beta += 0.5 * np.linalg.solve(curvature, design.T @ (weight * (labels - p)) - penalty @ beta)
+    return 1 / (1 + np.exp(-beta[0] - unseen @ beta[1:]))
+
+
+def cross_fit_by_hand(rows: pd.DataFrame, inputs, folds=None, **settings) -> np.ndarray:
+    """Out-of-fold probabilities of ``logistic_by_hand``."""
+    folds, scores = folds_by_hand(rows) if folds is None else folds, np.zeros(len(rows))
+    for fold in range(5):
+        fitted, held_out = rows[folds != fold], rows[folds == fold]
+        scores[folds == fold] = logistic_by_hand(fitted[list(inputs)], fitted.label, held_out[list(inputs)], **settings)
+    return scores
+
+
+def fold_f1_by_hand(rows: pd.DataFrame, scores: np.ndarray) -> np.ndarray:
+    """The F1 of all 50 folds, each at the best threshold of its repeat's other folds."""
+    labels, results = rows.label.to_numpy(), []
+    for repeat_no in range(10):
+        folds = folds_by_hand(rows, repeat_no)
+        for held_out in (folds == fold for fold in range(5)):
+            threshold, _ = best_f1(labels[~held_out], scores[~held_out])
+            results.append(f1_at(labels[held_out], scores[held_out], threshold))
+    return np.array(results)
+
+
+def agreeing_cache(folder) -> pd.DataFrame:
+    """The rows that both score caches hold with the same label, in id order."""
+    both = load(folder, "base_oof").merge(load(folder, "extra_oof"))
+    return both.rename(columns={"y": "label"}).sort_values("row_id", ignore_index=True)
+
+
+def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
+    """The chance that a positive outranks a negative."""
+    return (scores.rank()[labels == 1].mean() - (labels.sum() + 1) / 2) / (labels == 0).sum()
+
+
+def delivered_lines(folder: str) -> list[str]:
+    """The predictions in the CSV files that a job delivered, in file and line order."""
+    files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("predictions_csv/*/part-*.csv"))]
+    assert all(lines[0] == "label" for lines in files)
+    return [line for lines in files for line in lines[1:]]
