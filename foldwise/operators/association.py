@@ -11,7 +11,9 @@ from foldwise.functions import identifiers
 from foldwise.functions import statistics as stats
 from foldwise.functions.features import FORMS, missing_stratum
 from foldwise.functions.sql import derive, named, number, over
-from foldwise.operators.ordering import Tally, average_ranks, long_values, running_counts
+from foldwise.operators.ordering import equally_full_bins, long_values
+from foldwise.operators.rank_statistics import spearman_with_label
+from foldwise.runtime import settle
 
 
 def _rank(measure: str, keys: Sequence[str], ties: str = "feature") -> str:
@@ -50,27 +52,14 @@ def gap_label_tests(
     )
 
 
-def ranked_correlations(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def ranked_correlations(rows: DataFrame, features: Sequence[str], key: str | None = None) -> DataFrame:
     """The strength of each feature's Pearson and Spearman correlation with the label, and its place by each."""
-    strengths = (
-        average_ranks(rows, features, keys, ["label"])
-        .groupBy(*keys, "feature")
-        .agg(
-            *named(
-                n_present="count(*)",
-                abs_pearson=f"abs({stats.pearson('value', 'label')})",
-                abs_spearman=f"abs({stats.pearson('rank', 'label')})",
-            )
-        )
-    )
-    every_feature = long_values(rows.groupBy(*keys).agg(*named(**dict.fromkeys(features, "count(*)"))), features, keys)
-    complete = every_feature.drop("value").join(strengths, [*keys, "feature"], "left")
-    return derive(
-        complete,
-        n_present="coalesce(n_present, 0)",
-        pearson_rank=_rank("abs_pearson", keys),
-        spearman_rank=_rank("abs_spearman", keys),
-    )
+    keys = [key] if key else []
+    values = long_values(rows, features, [*keys, "label"]).groupBy(*keys, "feature")
+    linear = settle(values.agg(*named(n_present="count(value)", abs_pearson=f"abs({stats.pearson('value', 'label')})")))
+    both = linear.join(spearman_with_label(rows, features, linear, key), [*keys, "feature"], "left")
+    strengths = derive(both, abs_spearman="abs(rho)").drop("rho")
+    return derive(strengths, pearson_rank=_rank("abs_pearson", keys), spearman_rank=_rank("abs_spearman", keys))
 
 
 def binned_information(
@@ -78,14 +67,10 @@ def binned_information(
 ) -> DataFrame:
     """Mutual information of the label and about equally full bins of each feature, which sees any shape."""
     group = [*keys, "feature"]
-    bins = (
-        running_counts(filled, features, keys, ["label"], n=Tally())
-        .groupBy(*group, *named(bin_no=f"{n_bins} * n_below DIV n_total"))
-        .agg(*named(size="count(*)", positives="sum(label)"))
-    )
-    bins = derive(bins, n_rows=f"sum(size) {over(group)}", n_positive=f"sum(positives) {over(group)}")
-    from_positives = stats.information("positives", "size", "n_positive", "n_rows")
-    from_negatives = stats.information("size - positives", "size", "n_rows - n_positive", "n_rows")
+    bins = equally_full_bins(filled, features, n_bins, keys)
+    bins = derive(bins, all_rows=f"sum(n_rows) {over(group)}", all_positive=f"sum(n_positive) {over(group)}")
+    from_positives = stats.information("n_positive", "n_rows", "all_positive", "all_rows")
+    from_negatives = stats.information("n_rows - n_positive", "n_rows", "all_rows - all_positive", "all_rows")
     scored = bins.groupBy(*group).agg(
         *named(n_bins="int(count(*))", mutual_info=f"greatest(sum({from_positives} + {from_negatives}), 0D)")
     )
@@ -176,21 +161,9 @@ def residual_signal(
 
 def driver_response(family: DataFrame, n_bins: int = 20) -> DataFrame:
     """The positive rate in about equally full bins of each dataset's driving feature."""
-    values = derive(family, driving=identifiers.driving_value())
-    return (
-        running_counts(values, ["driving"], ["dataset_id"], ["label"], n=Tally())
-        .groupBy("dataset_id", *named(bin_no=f"int({n_bins} * n_below DIV n_total)"))
-        .agg(
-            *named(
-                driver=identifiers.driving_feature(),
-                n_rows="count(*)",
-                n_positive="sum(label)",
-                positive_rate="avg(label)",
-                min_value="min(value)",
-                max_value="max(value)",
-                mean_value="avg(value)",
-            )
-        )
+    bins = equally_full_bins(derive(family, driving=identifiers.driving_value()), ["driving"], n_bins, ["dataset_id"])
+    return derive(bins, driver=identifiers.driving_feature(), positive_rate="n_positive / n_rows").select(
+        "dataset_id", "bin_no", "driver", "n_rows", "n_positive", "positive_rate", "min_value", "max_value", "mean_value"
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from foldwise.functions.identifiers import DATASET_IDS
 from foldwise.functions.sql import derive, named, number, over, text
 from foldwise.functions.statistics import exact_product
-from foldwise.operators.ordering import Tally, running_counts, sketch
+from foldwise.operators.ordering import sketch
 from foldwise.operators.pairwise import pairwise_moments
 from foldwise.runtime import concurrently, cut_lineage
 
@@ -21,24 +21,6 @@ from foldwise.runtime import concurrently, cut_lineage
 KS_CRITICAL = {0.01: 1.6276, 0.001: 1.9495}
 
 
-def ks_distances(rows: DataFrame, features: Sequence[str], key: str, anchor: str) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance ``ks`` of each group from the group ``anchor``, per feature.
-
-    The widest gap between two distribution functions lies at or just before one of the group's own
-    values. So all groups share one value order, and the anchor is not copied for each comparison.
-    ``ks_scale`` is the size that the distance has by chance.
-    """
-    is_anchor = f"{key} = {text(anchor)}"
-    counted = running_counts(rows, features, carry=[key], own=Tally(within=[key]), anchor=Tally(f"int({is_anchor})"))
-    gaps = ", ".join(f"abs(own_{side} / own_total - anchor_{side} / anchor_total)" for side in ("below", "through"))
-    n, m = "double(max(own_total))", "max(anchor_total)"
-    return (
-        counted.where(f"NOT {is_anchor} AND anchor_total > 0")
-        .groupBy(key, "feature")
-        .agg(*named(ks=f"max(greatest({gaps}))", ks_scale=f"sqrt(({n} + {m}) / ({n} * {m}))"))
-    )
-
-
 def _significant(level: float) -> str:
     return f"((ks > {number(KS_CRITICAL[level])} * ks_scale) IS TRUE)"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import derive, named, number, over
 from foldwise.functions.statistics import digamma
 from foldwise.operators.folds import SEED
-from foldwise.operators.ordering import Tally, running_counts
+from foldwise.operators.ordering import running_counts
 from foldwise.operators.preparation import fit_medians, rescale
 from foldwise.operators.profile import feature_summary
 from foldwise.runtime import concurrently, cut_lineage, settle
@@ -37,7 +37,7 @@ def _neighbourhoods(untied: DataFrame, features: Sequence[str], k: int) -> DataF
 
     Rows are cut into blocks by rank, and those near a block's end are lent to the next block as well.
     """
-    ranked = running_counts(untied, features, ["label"], n=Tally())
+    ranked = running_counts(untied, features, ["label"], n="1")
     blocks = ranked.selectExpr(
         "*", f"explode(sequence((n_below - {k}) DIV {BLOCK_ROWS}, (n_below + {k}) DIV {BLOCK_ROWS})) AS block"
     )
@@ -69,7 +69,7 @@ def neighbour_information(rows: DataFrame, features: Sequence[str], k: int = 3,
     points = derive(intervals, owner="monotonically_increasing_id()").unpivot(
         ["source", "owner"], ["start", "value", "stop"], "kind", "point"
     )
-    counted = running_counts(points, ["point"], ["source"], ["owner", "kind"], n=Tally("int(kind = 'value')"))
+    counted = running_counts(points, ["point"], ["source"], ["owner", "kind"], n="int(kind = 'value')")
     crowding = (
         counted.where("kind != 'value'")
         .groupBy("source", "owner")

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, listed, named, numbers, over, quoted, text
-from foldwise.runtime import cut_lineage, fetch, reducer_count
+from foldwise.runtime import core_count, cut_lineage, fetch, reducer_count
 
 MAX_RANGES = 4096
 MAX_EDGES = 8_000_000
@@ -30,17 +29,9 @@ MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 OUTER_QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 
-_ALL_BEFORE = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EQUALS = "RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
 
 
-class Tally(NamedTuple):
-    """Something to count along the value order: a ``weight`` per row, separately ``within`` some columns."""
-
-    weight: str = "1"
-    within: Sequence[str] = ()
-
-
 def long_values(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column, so that any number of columns costs one aggregation."""
     return rows.unpivot(list(carry), list(columns), "feature", "value")
@@ -49,13 +40,17 @@ def long_values(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] =
 def sketch(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and column ``n_present`` and ``edges``, the quantiles at ``shares`` within ``1 / accuracy`` in rank."""
+    """Per group and column ``n_present`` and ``edges``, the quantiles at ``shares`` within ``1 / accuracy`` in rank.
+
+    One task merges a group's partial sketches, so their number is tied to the cores and not to the data.
+    """
     summaries = ", ".join(
         f"struct({text(column)} AS feature, count({quoted(column)}) AS n_present, "
         f"percentile_approx(double({quoted(column)}), {numbers(shares)}, {accuracy}) AS edges)"
         for column in columns
     )
-    return rows.groupBy(*keys).agg(*named(columns=f"array({summaries})")).select(*keys, F.inline("columns"))
+    per_group = rows.coalesce(2 * core_count(rows.sparkSession)).groupBy(*keys)
+    return per_group.agg(*named(columns=f"array({summaries})")).select(*keys, F.inline("columns"))
 
 
 def _fetch_sketch(
@@ -103,33 +98,30 @@ def value_ranges(
 
 
 def running_counts(
-    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), carry: Sequence[str] = (), **tallies: Tally
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), carry: Sequence[str] = (), **weights: str
 ) -> DataFrame:
-    """Every present value with ``<tally>_below``, ``<tally>_through`` and ``<tally>_total`` of its group and column.
+    """Every present value with ``<name>_below``, ``<name>_through`` and ``<name>_total`` for each named weight.
 
-    ``below`` covers strictly smaller values and ``through`` includes equal ones. A value frequent enough
-    to overload a task is always an edge of the sketch, so it forms a range of its own. The range totals
-    already answer for such rows, and they are salted instead of being brought together.
+    These add the weight up over the group's strictly smaller values, over those and the equal ones, and
+    over all. A value frequent enough to overload a task is always an edge of the sketch, so it forms a
+    range of its own. The range totals already answer for such rows, and they are salted instead of meeting.
     """
     group = [*keys, "feature"]
-    cell = list(dict.fromkeys([*group, *(name for tally in tallies.values() for name in tally.within), "range_no"]))
     values = value_ranges(rows, columns, keys, carry)
-    totals = values.groupBy(*cell).agg(*named(**{name: f"sum({tally.weight})" for name, tally in tallies.items()}))
-
     task = [*group, "range_no", "salt"]
-    salted = derive(values, salt="IF(range_no % 2 = 1, spark_partition_id(), 0)").repartition(*task)
     outside, inside, combined = {}, {}, {}
-    for name, (weight, within) in tallies.items():
-        outside[f"{name}_start"] = f"coalesce(sum({name}) {over([*group, *within], 'range_no', _ALL_BEFORE)}, 0)"
-        outside[f"{name}_end"] = f"sum({name}) {over([*group, *within], 'range_no')}"
-        outside[f"{name}_total"] = f"sum({name}) {over([*group, *within])}"
-        inside[f"{name}_reached"] = f"sum({weight}) {over([*task, *within], 'value')}"
-        inside[f"{name}_equal"] = f"sum({weight}) {over([*task, *within], 'value', _EQUALS)}"
+    for name, weight in weights.items():
+        outside[f"{name}_end"] = f"sum(sum({weight})) {over(group, 'range_no')}"
+        outside[f"{name}_start"] = f"{outside[f'{name}_end']} - sum({weight})"
+        outside[f"{name}_total"] = f"sum(sum({weight})) {over(group)}"
+        inside[f"{name}_reached"] = f"sum({weight}) {over(task, 'value')}"
+        inside[f"{name}_equal"] = f"sum({weight}) {over(task, 'value', _EQUALS)}"
         combined[f"{name}_below"] = f"{name}_start + IF(range_no % 2 = 1, 0, {name}_reached - {name}_equal)"
         combined[f"{name}_through"] = f"IF(range_no % 2 = 1, {name}_end, {name}_start + {name}_reached)"
         combined[f"{name}_total"] = f"{name}_total"
-    offsets = totals.select(*cell, *named(**outside))
-    counted = derive(salted, **inside).join(F.broadcast(offsets), cell)
+    offsets = values.groupBy(*group, "range_no").agg(*named(**outside))
+    salted = derive(values, salt="IF(range_no % 2 = 1, spark_partition_id(), 0)")
+    counted = derive(salted, **inside).join(F.broadcast(offsets), [*group, "range_no"])
     return counted.select(*group, *carry, "value", *named(**combined))
 
 
@@ -137,7 +129,7 @@ def average_ranks(
     rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
     """Every present value with its ``rank`` from 1, equal values sharing their average, and ``rank_share``."""
-    counted = running_counts(rows, columns, keys, carry, n=Tally())
+    counted = running_counts(rows, columns, keys, carry, n="1")
     ranked = derive(counted, rank="(n_below + n_through + 1) / 2", rank_share="rank / n_total")
     return ranked.drop("n_below", "n_through", "n_total")
 
@@ -166,6 +158,53 @@ def _brackets(shares: Sequence[Fraction]) -> list[float]:
     return bounds
 
 
+def rank_cells(
+    rows: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[Fraction],
+    keys: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    **figures: str,
+) -> DataFrame:
+    """Each group's values merged into cells, such that no cell of several values straddles one of ``shares``.
+
+    A cell has ``lowest``, ``highest``, ``n_values``, their running counts, and the aggregates ``figures``.
+    A first scan brackets each share with a sketch. The second keeps the distinct values inside the
+    brackets and merely counts the rest, so only two values in a thousand are shuffled per share.
+    """
+    group, bounds = [*keys, "feature"], _brackets(shares)
+    edges = _fetch_sketch(rows, columns, bounds, BRACKET_ACCURACY, keys)
+    values = _in_ranges(_beside_edges(rows, columns, edges, keys, carry), len(bounds))
+    cells = values.groupBy(*group, "range_no", F.expr("IF(range_no % 4 = 0, NULL, value) AS bracketed")).agg(
+        *named(n_values="count(*)", lowest="min(value)", highest="max(value)", **figures)
+    )
+    bracketed_share = sum(bounds[1::2]) - sum(bounds[::2])
+    if max(edges["n_present"].to_pylist(), default=0) * bracketed_share <= MAX_CELLS_PER_WINDOW:
+        through = f"sum(n_values) {over(group, 'lowest')}"
+        return derive(cells, n_through=through, n_below=f"{through} - n_values", n_total=f"sum(n_values) {over(group)}")
+    stored = cut_lineage(cells.withColumnRenamed("feature", "source"))
+    counted = running_counts(stored, ["lowest"], [*keys, "source"], ["n_values", "highest", *figures], n="n_values")
+    return counted.drop("feature").withColumnsRenamed({"source": "feature", "value": "lowest"})
+
+
+def equally_full_bins(rows: DataFrame, columns: Sequence[str], n_bins: int, keys: Sequence[str] = ()) -> DataFrame:
+    """The size, positives, extremes and mean of each occupied bin.
+
+    A value's ``bin_no`` is ``n_bins`` times the share of strictly smaller values, so equal values stay together.
+    """
+    shares = [Fraction(index, n_bins) for index in range(1, n_bins)]
+    cells = rank_cells(rows, columns, shares, keys, ["label"], positives="sum(label)", total="sum(value)")
+    return cells.groupBy(*keys, "feature", *named(bin_no=f"int({n_bins} * n_below DIV n_total)")).agg(
+        *named(
+            n_rows="sum(n_values)",
+            n_positive="sum(positives)",
+            min_value="min(lowest)",
+            max_value="max(highest)",
+            mean_value="sum(total) / sum(n_values)",
+        )
+    )
+
+
 def _value_at(position: str) -> str:
     """Aggregate over cells: the value at a position from 0. It is in a bracket or directly beside one."""
     return f"""max(CASE WHEN {position} < n_below OR {position} >= n_through THEN NULL
@@ -177,34 +216,13 @@ def _value_at(position: str) -> str:
 def exact_quantiles(
     rows: DataFrame, columns: Sequence[str], shares: Mapping[str, Fraction], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact, linearly interpolated quantiles: a row per group and column with values, a column per share.
-
-    A first scan brackets each quantile with a sketch. The second keeps the distinct values inside the
-    brackets and merely counts the rest, so only a few values in a thousand are shuffled.
-    """
-    group = [*keys, "feature"]
-    bounds = _brackets(list(shares.values()))
-    edges = _fetch_sketch(rows, columns, bounds, BRACKET_ACCURACY, keys)
-    values = _in_ranges(_beside_edges(rows, columns, edges, keys, ()), len(bounds))
-    cells = values.groupBy(*group, "range_no", F.expr("IF(range_no % 4 = 0, NULL, value) AS bracketed")).agg(
-        *named(n_values="count(*)", lowest="min(value)", highest="max(value)")
-    )
-
-    bracketed_share = sum(bounds[1::2]) - sum(bounds[::2])
-    if max(edges["n_present"].to_pylist(), default=0) * bracketed_share <= MAX_CELLS_PER_WINDOW:
-        through = f"sum(n_values) {over(group, 'lowest')}"
-        cells = derive(cells, n_through=through, n_below=f"{through} - n_values", n_total=f"sum(n_values) {over(group)}")
-    else:
-        stored = cut_lineage(cells.withColumnRenamed("feature", "source"))
-        counted = running_counts(stored, ["lowest"], [*keys, "source"], ["n_values", "highest"], n=Tally("n_values"))
-        cells = counted.drop("feature").withColumnsRenamed({"source": "feature", "value": "lowest"})
-
+    """Exact, linearly interpolated quantiles: a row per group and column with values, a column per share."""
     quantiles = {}
     for name, share in shares.items():
         scaled, unit = f"((n_total - 1) * {share.numerator})", share.denominator
         lower, upper = _value_at(f"({scaled} DIV {unit})"), _value_at(f"(({scaled} + {unit - 1}) DIV {unit})")
         quantiles[name] = f"{lower} + ({upper} - {lower}) * (max({scaled} % {unit}) / {unit})"
-    return cells.groupBy(*group).agg(*named(**quantiles))
+    return rank_cells(rows, columns, list(shares.values()), keys).groupBy(*keys, "feature").agg(*named(**quantiles))
 
 
 def positions(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.sql import derive, named, number, over
 from foldwise.functions.statistics import array_mean, array_std, f1_score, ratio
 from foldwise.operators.folds import N_FOLDS, N_REPEATS, SEED, assign_folds
-from foldwise.operators.ordering import Tally, running_counts
+from foldwise.operators.ordering import running_counts
 from foldwise.runtime import cut_lineage
 
 
@@ -155,7 +155,7 @@ def fold_series(folds: DataFrame, keys: Sequence[str], figure: str = "f1") -> Da
 def precision_recall_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score of each group."""
     distinct = cut_lineage(scores.groupBy(*keys, "score").agg(*named(ones="sum(label)", zeros="sum(1 - label)")))
-    counted = running_counts(distinct, ["score"], keys, ["ones", "zeros"], pos=Tally("ones"), neg=Tally("zeros"))
+    counted = running_counts(distinct, ["score"], keys, ["ones", "zeros"], pos="ones", neg="zeros")
     points = counted.selectExpr(
         *keys, "value AS threshold", "pos_total - pos_below AS tp", "neg_total - neg_below AS fp", "pos_total AS n_positive"
     )

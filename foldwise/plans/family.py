@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.features import FEATURES
 from foldwise.functions.identifiers import ANCHOR_DATASET, BASELINE_DATASET
 from foldwise.operators import association, corruption, drift, profile
+from foldwise.operators.rank_statistics import ks_distances
 from foldwise.plans.profiling import BY_DATASET, family_information
 from foldwise.runtime import concurrently, settle
 from foldwise.sources.store import Output
@@ -33,13 +34,13 @@ def compare_datasets(
     Writes ``comparison``, ``missing_label_tests``, ``anomalies``, ``baseline_changes`` and ``top_features``.
     """
     family = read_family(spark, data_dir)
-    summary, from_anchor, from_baseline, information = concurrently(
-        spark,
-        lambda: settle(_summary(family)),
-        lambda: settle(drift.ks_distances(family, FEATURES, "dataset_id", anchor)),
-        lambda: settle(drift.ks_distances(family, FEATURES, "dataset_id", baseline)),
-        lambda: settle(family_information(family)),
-    )
+
+    def measure() -> tuple[DataFrame, DataFrame]:
+        figures = settle(_summary(family))
+        return figures, settle(ks_distances(family, FEATURES, figures, "dataset_id", sorted({anchor, baseline})))
+
+    (summary, distances), information = concurrently(spark, measure, lambda: settle(family_information(family)))
+    from_anchor, from_baseline = (distances.where(distances.anchor == name) for name in (anchor, baseline))
     comparison = drift.anchor_comparison(summary, from_anchor)
     Output(spark, output_dir, "compare_datasets").publish(
         comparison=comparison,
@@ -75,7 +76,8 @@ def corruption_report(spark: SparkSession, data_dir: DataDir, output_dir: str |
 def baseline_delta(spark: SparkSession, data_dir: DataDir, baseline: str = BASELINE_DATASET) -> DataFrame:
     """List the shifted distributions and changed missing shares of each dataset against the baseline dataset."""
     family = read_family(spark, data_dir)
-    return drift.baseline_changes(_summary(family), drift.ks_distances(family, FEATURES, "dataset_id", baseline), baseline)
+    summary = settle(_summary(family))
+    return drift.baseline_changes(summary, ks_distances(family, FEATURES, summary, "dataset_id", [baseline]), baseline)
 
 
 def anomaly_lists(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -122,5 +124,6 @@ def clean_feature_density(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def train_exam_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check before predicting that each feature is distributed in the exam rows as in the training rows."""
     rows = read_train_and_exam(spark, data_dir)
-    splits = profile.splits_side_by_side(profile.feature_summary(rows, FEATURES, ["split"]))
-    return drift.exam_changes(splits, drift.ks_distances(rows, FEATURES, "split", "train"))
+    summary = settle(profile.feature_summary(rows, FEATURES, ["split"]))
+    distances = ks_distances(rows, FEATURES, summary, "split", ["train"])
+    return drift.exam_changes(profile.splits_side_by_side(summary), distances)

@@ -71,7 +71,7 @@ def iqr_outliers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def label_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank each dataset's features by their linear and their rank correlation with the label."""
-    return association.ranked_correlations(read_family(spark, data_dir), FEATURES, BY_DATASET)
+    return association.ranked_correlations(read_family(spark, data_dir), FEATURES, "dataset_id")
 
 
 def correlated_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:

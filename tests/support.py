@@ -141,3 +141,9 @@ def delivered_lines(folder: str) -> list[str]:
     files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("predictions_csv/*/part-*.csv"))]
     assert all(lines[0] == "label" for lines in files)
     return [line for lines in files for line in lines[1:]]
+
+
+def widest_gap(a: np.ndarray, b: np.ndarray) -> float:
+    """The largest difference between the distribution functions of two sorted samples."""
+    steps = np.r_[a, b]
+    return abs(a.searchsorted(steps, "right") / len(a) - b.searchsorted(steps, "right") / len(b)).max()

@@ -12,7 +12,7 @@ from foldwise.operators import neighbours
 from foldwise.operators.pairwise import pairwise_moments
 from foldwise.operators.sums import summed_vectors
 from foldwise.plans import evaluation, family, profiling
-from tests.support import best_f1, load
+from tests.support import best_f1, load, widest_gap
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -60,9 +60,8 @@ def test_approximate_distances_are_within_a_hundredth(spark, folder):
     assert len(estimated) == sum(a[1] == b[1] for a, b in combinations(present, 2))
     for row in estimated:
         a, b = present[row.dataset_a, row.feature], present[row.dataset_b, row.feature]
-        exact = abs(a.searchsorted(np.r_[a, b], "right") / len(a) - b.searchsorted(np.r_[a, b], "right") / len(b)).max()
         assert (row.n_a, row.n_b) == (len(a), len(b)) and row.dataset_a < row.dataset_b
-        assert row.ks == pytest.approx(exact, abs=0.01)
+        assert row.ks == pytest.approx(widest_gap(a, b), abs=0.01)
 
 
 def test_density_curves_are_within_one_percent_of_their_peak(spark, folder):

@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.operators import ordering
+from foldwise.operators import ordering, rank_statistics
 from foldwise.operators.folds import assign_folds, with_fold_columns
-from tests.support import folds_by_hand
+from foldwise.operators.profile import feature_summary
+from tests.support import folds_by_hand, widest_gap
 
 COLUMNS = ["hot", "narrow", "wide", "constant", "sparse", "empty"]
 
@@ -28,6 +29,7 @@ def values() -> pd.DataFrame:
             "empty": np.nan,
         }
     )
+    frame["label"] = (frame.hot + rng.normal(size=n) > 1.5).astype("int32")
     return frame.sample(frac=1, random_state=0)
 
 
@@ -53,6 +55,46 @@ def test_exact_quantiles_match_pandas(rows, values, monkeypatch, window_limit):
         np.testing.assert_allclose(actual[name].sort_index(), grouped.quantile(float(share)), rtol=1e-11)
 
 
+@pytest.mark.parametrize("window_limit", [ordering.MAX_CELLS_PER_WINDOW, 0], ids=["one window", "split window"])
+def test_equally_full_bins_match_ranking_every_row(rows, values, monkeypatch, window_limit):
+    monkeypatch.setattr(ordering, "MAX_CELLS_PER_WINDOW", window_limit)
+    bins = ordering.equally_full_bins(rows, COLUMNS, 32, ["part"]).toPandas().sort_values(["part", "feature", "bin_no"])
+    long = values.melt(["part", "label"], COLUMNS, "feature").dropna()
+    grouped = long.groupby(["part", "feature"]).value
+    long["bin_no"] = 32 * (grouped.rank(method="min") - 1) // grouped.transform("size")
+    expected = long.groupby(["part", "feature", "bin_no"], as_index=False).label.agg(["size", "sum"])
+    np.testing.assert_array_equal(bins[["part", "feature", "bin_no", "n_rows", "n_positive"]], expected)
+
+
+@pytest.fixture
+def short_stretches(spark, monkeypatch):
+    """Cut the sorted values so often that ties span many stretches."""
+    monkeypatch.setattr(rank_statistics, "STRETCH_ROWS", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 777)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_spearman_matches_pandas_across_stretches(rows, values, short_stretches):
+    found = rank_statistics.spearman_with_label(rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part").toPandas()
+    expected = values.groupby("part")[[*COLUMNS, "label"]].corr("spearman").label.drop("label", level=1).dropna()
+    assert found.dropna().set_index(["part", "feature"]).rho.to_dict() == pytest.approx(expected.to_dict())
+
+
+def test_distances_match_comparing_at_every_value(rows, values, short_stretches):
+    anchors = ["rest", "two", "absent"]
+    found = rank_statistics.ks_distances(rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part", anchors).collect()
+    columns = {key: np.sort(own) for key, own in values.melt("part", COLUMNS, "feature").dropna().groupby(["part", "feature"]).value}
+    assert {(row.anchor, row.part, row.feature): row.ks for row in found} == pytest.approx(
+        {
+            (anchor, part, feature): widest_gap(own, columns[anchor, feature])
+            for anchor in anchors
+            for (part, feature), own in columns.items()
+            if part != anchor and (anchor, feature) in columns
+        }
+    )
+
+
 def test_only_ranges_of_one_value_grow_large(rows):
     ranges = ordering.value_ranges(rows, COLUMNS[:4]).toPandas().groupby(["feature", "range_no"]).value
     assert ranges.size()[ranges.nunique() > 1].max() < rows.count() / 12
