@@ -42,7 +42,8 @@ class Trees(NamedTuple):
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """The leaf of every row, as tree-by-row matrices for a few trees at a time."""
         n_rows = inputs.shape[1]
-        values, column_start, row = inputs.astype(np.float32).ravel(), self.column * np.intp(n_rows), np.arange(n_rows)
+        values = inputs.astype(np.float32, copy=False).ravel()
+        column_start, row = self.column * np.intp(n_rows), np.arange(n_rows)
         at_once = max(_CELLS_AT_ONCE // max(n_rows, 1), 1)
         for start in range(0, len(self.roots), at_once):
             node = self.roots[start : start + at_once, None]

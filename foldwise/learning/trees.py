@@ -1,4 +1,4 @@
-"""Boosted trees and random forests in a number of passes that does not grow with the number of trees.
+"""Boosted trees and random forests with a single pass over all rows, however many trees and fits there are.
 
 Both methods search each tree's splits on a random part of the rows by design; here that part is a shard.
 The leaf values, which decide the scores, are then fitted on all rows by adding up their statistics over
@@ -21,21 +21,22 @@ MAX_STAGES = 8
 
 
 class TreeModel(NamedTuple):
-    """Sets of trees with a value per node. Their sum is a probability, or log-odds if ``is_boosted``."""
+    """Trees with a value per node. A row's leaf values add up to a probability, or to log-odds if ``is_boosted``."""
 
-    stages: tuple[tuple[Trees, np.ndarray], ...]
+    trees: Trees
+    values: np.ndarray
     is_boosted: bool
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values."""
-        parts = (values.take(leaves).sum(0, float) for trees, values in self.stages for leaves in trees.leaves(inputs))
+        parts = (self.values.take(leaves).sum(0, float) for leaves in self.trees.leaves(inputs))
         return sum(parts, np.zeros(inputs.shape[1]))
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sigmoid(self.total(inputs)) if self.is_boosted else self.total(inputs).clip(0, 1)
 
     def importances(self, n_inputs: int) -> np.ndarray:
-        return sum((np.bincount(trees.column, trees.gain, n_inputs) for trees, _ in self.stages), np.zeros(n_inputs))
+        return np.bincount(self.trees.column, self.trees.gain, n_inputs)
 
 
 def _share(n_trees: int, part: int, n_parts: int) -> int:
@@ -46,8 +47,8 @@ def _share(n_trees: int, part: int, n_parts: int) -> int:
 class Boosting:
     """Second-order gradient boosting of the log loss. Gaps need no filling: a split can isolate them.
 
-    Trees are added in up to ``MAX_STAGES`` stages. A stage searches its splits on a shard of its own,
-    starting from the model so far, and then takes one pass over all rows for its leaf values.
+    Splits are searched in up to ``MAX_STAGES`` stages, each on a shard of its own and starting from the
+    trees so far. One pass over all rows then fits the leaf values of all trees.
     """
 
     n_trees: int = 400
@@ -65,21 +66,18 @@ class Boosting:
 
     @staticmethod
     def train(shards: Shards, fits: Sequence[Fit]) -> list[TreeModel]:
-        models = [TreeModel((), is_boosted=True)] * len(fits)
+        drafts = [[] for _ in fits]
         n_stages = min(shards.n_search_shards, MAX_STAGES)
-        for stage_no in range(n_stages):
-            stages = [
-                _Stage(fit, model, stage_no, _share(fit.learner.n_trees, stage_no, n_stages))
-                for fit, model in zip(fits, models)
-            ]
-            searched = shards.on_one_shard([(stage_no, stage) for stage in stages], _Stage.search)
-            grown = {index: stages[index]._replace(trees=trees) for index, trees in enumerate(searched) if trees}
-            n_values = sum(2 * len(stage.trees.left) for stage in grown.values())
-            totals = shards.total(list(grown.values()), _Stage.leaf_statistics, n_values)
-            for (index, stage), total in zip(grown.items(), totals):
-                values = stage.fit.learner.leaf_values(*total.reshape(2, -1)).astype(np.float32)
-                models[index] = TreeModel((*stage.model.stages, (stage.trees, values)), is_boosted=True)
-        return models
+        for no in range(n_stages):
+            stages = [(fit, draft, no, _share(fit.learner.n_trees, no, n_stages)) for fit, draft in zip(fits, drafts)]
+            searched = shards.on_one_shard([(no, stage) for stage in stages], _search_stage)
+            drafts = [[*draft, part] if part else draft for draft, part in zip(drafts, searched)]
+        grown = [joined([part.trees for part in draft]) for draft in drafts]
+        totals = shards.total(list(zip(fits, grown)), _leaf_derivatives, sum(2 * len(trees.left) for trees in grown))
+        return [
+            TreeModel(trees, fit.learner.leaf_values(*total.reshape(2, -1)), is_boosted=True)
+            for fit, trees, total in zip(fits, grown, totals)
+        ]
 
     @property
     def rules(self) -> SplitRules:
@@ -88,7 +86,7 @@ class Boosting:
 
     def leaf_values(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         """The shrunken Newton step of each leaf."""
-        return -self.learning_rate * gradient / (curvature + max(self.l2, 1e-3))
+        return (-self.learning_rate * gradient / (curvature + max(self.l2, 1e-3))).astype(np.float32)
 
 
 def _derivatives(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,44 +94,39 @@ def _derivatives(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray) ->
     return weight * (p - labels), weight * p * (1 - p)
 
 
-class _Stage(NamedTuple):
-    """The next trees of one boosted fit."""
-
-    fit: Fit
-    model: TreeModel
-    stage_no: int
-    n_trees: int
-    trees: Trees | None = None
-
-    def search(self, block: Block) -> Trees | None:
-        """Choose the trees' splits by boosting on one shard."""
-        learner, rng = self.fit.learner, self.fit.random(self.stage_no)
-        inputs, labels = self.fit.training_data(block)
-        margin, weight = self.model.total(inputs), np.where(labels == 1, learner.positive_weight, 1.0)
-        (bins, cuts), rules = binned(inputs), learner.rules
-        n_columns, grown = max(round(learner.column_share * len(inputs)), 1), []
-        for _ in range(self.n_trees):
-            derivatives = _derivatives(margin, labels, weight * (rng.random(len(labels)) < learner.subsample))
-            tree = grow_tree(bins, cuts, np.sort(rng.permutation(len(inputs))[:n_columns]), *derivatives, rules, rng)
-            leaf = next(tree.leaves(inputs))[0]
-            margin += learner.leaf_values(*(np.bincount(leaf, amounts) for amounts in derivatives)).take(leaf)
-            grown.append(tree)
-        return joined(grown) if grown else None
-
-    def leaf_statistics(self, block: Block, shard_no: int) -> np.ndarray:
-        """Boost a shard through the given trees and report the gradient and curvature that each leaf meets."""
-        learner = self.fit.learner
-        inputs, labels = self.fit.training_data(block)
-        margin, weight = self.model.total(inputs), np.where(labels == 1, learner.positive_weight, 1.0)
-        statistics = np.zeros((2, len(self.trees.left)))
-        bounds = [*self.trees.roots.tolist(), len(self.trees.left)]
-        per_tree = (leaf for leaves in self.trees.leaves(inputs) for leaf in leaves)
-        for leaf, start, end in zip(per_tree, bounds, bounds[1:]):
-            leaf = leaf - start
-            met = [np.bincount(leaf, amounts, end - start) for amounts in _derivatives(margin, labels, weight)]
-            statistics[:, start:end] = met
-            margin += learner.leaf_values(*met).take(leaf)
-        return statistics.ravel()
+def _search_stage(stage: tuple[Fit, list[TreeModel], int, int], block: Block) -> TreeModel | None:
+    """Choose the next trees' splits by boosting on one shard. Their leaf values only guide the next stage."""
+    fit, earlier, stage_no, n_trees = stage
+    learner, rng = fit.learner, fit.random(stage_no)
+    inputs, labels = fit.training_data(block)
+    margin = sum((part.total(inputs) for part in earlier), np.zeros(len(labels)))
+    weight, rules = np.where(labels == 1, learner.positive_weight, 1.0), learner.rules
+    inputs = inputs.astype(np.float32)
+    bins, cuts = binned(inputs)
+    n_columns, grown, values = max(round(learner.column_share * len(inputs)), 1), [], []
+    for _ in range(n_trees):
+        derivatives = _derivatives(margin, labels, weight * (rng.random(len(labels)) < learner.subsample))
+        tree = grow_tree(bins, cuts, np.sort(rng.permutation(len(inputs))[:n_columns]), *derivatives, rules, rng)
+        leaf = next(tree.leaves(inputs))[0]
+        grown.append(tree)
+        values.append(learner.leaf_values(*(np.bincount(leaf, amounts, len(tree.left)) for amounts in derivatives)))
+        margin += values[-1].take(leaf)
+    return TreeModel(joined(grown), np.concatenate(values), is_boosted=True) if grown else None
+
+
+def _leaf_derivatives(booster: tuple[Fit, Trees], block: Block, shard_no: int) -> np.ndarray:
+    """Boost a shard through the given trees and report the gradient and curvature that each leaf meets."""
+    fit, trees = booster
+    inputs, labels = fit.training_data(block)
+    margin, weight = np.zeros(len(labels)), np.where(labels == 1, fit.learner.positive_weight, 1.0)
+    sums, bounds = np.zeros((2, len(trees.left))), [*trees.roots.tolist(), len(trees.left)]
+    per_tree = (leaf for leaves in trees.leaves(inputs) for leaf in leaves)
+    for leaf, start, end in zip(per_tree, bounds, bounds[1:]):
+        own = leaf - start
+        met = [np.bincount(own, amounts, end - start) for amounts in _derivatives(margin, labels, weight)]
+        sums[:, start:end] = met
+        margin += fit.learner.leaf_values(*met).take(own)
+    return sums.ravel()
 
 
 @dataclass(frozen=True)
@@ -162,7 +155,7 @@ class Forest:
             counts = total.reshape(-1, 2)
             weighted = counts * balanced_weights(counts.sum(), counts[:, 1].sum())
             shares = weighted[:, 1] / np.maximum(weighted.sum(1), 1e-12)
-            models.append(TreeModel(((trees, (shares / len(trees.roots)).astype(np.float32)),), is_boosted=False))
+            models.append(TreeModel(trees, (shares / len(trees.roots)).astype(np.float32), is_boosted=False))
         return models
 
 

@@ -35,8 +35,9 @@ def rejected_pushes(checked: DataFrame) -> DataFrame:
 
 def first_cards(checked: DataFrame) -> DataFrame:
     """The earliest pushed card of every deck and front. Repeats collapse before the shuffle. Also works on a stream."""
-    cards = checked.selectExpr("deck", "pushed_at", "push_id", "posexplode(cards) AS (card_no, card)")
-    earliest = cards.groupBy("deck", *named(front="card.front")).agg(
+    # A plain explode would make Spark filter for non-empty arrays first, parsing the JSON again for that.
+    cards = checked.selectExpr("deck", "pushed_at", "push_id", "posexplode_outer(cards) AS (card_no, card)")
+    earliest = cards.where("card_no IS NOT NULL").groupBy("deck", *named(front="card.front")).agg(
         *named(first="min(struct(pushed_at, push_id, card_no, card.back AS back))")
     )
     return earliest.select(*CARD, "first.back", "first.push_id")

@@ -31,8 +31,8 @@ def assign_folds(
     repeated = rows.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat_no")
     shuffled = derive(
         repeated,
-        digest=f"md5(concat('{int(seed)}:', repeat_no, ':', {quoted(row_id)}))",
-        digest_range=f"left(digest, {digits})",
+        digest=f"unhex(md5(concat('{int(seed)}:', repeat_no, ':', {quoted(row_id)})))",
+        digest_range=f"left(hex(left(digest, 2)), {digits})",
     )
     dealt = positions(shuffled, [*keys, "repeat_no", "label"], ["digest_range"], ["digest", row_id], few_ranges=True)
     return dealt.selectExpr(*map(quoted, rows.columns), "repeat_no", f"int(position % {N_FOLDS}) AS fold")

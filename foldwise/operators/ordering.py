@@ -108,7 +108,7 @@ def running_counts(
     """
     group = [*keys, "feature"]
     values = value_ranges(rows, columns, keys, carry)
-    task = [*group, "range_no", "salt"]
+    task = ["range_no", *group, "salt"]
     outside, inside, combined = {}, {}, {}
     for name, weight in weights.items():
         outside[f"{name}_end"] = f"sum(sum({weight})) {over(group, 'range_no')}"
@@ -233,7 +233,7 @@ def positions(
     ``ranges`` are columns that cut a group into pieces small enough to sort in one task. Say
     ``few_ranges`` when their number over all groups is bounded, and their offsets are broadcast.
     """
-    piece = [*keys, *ranges]
+    piece = [*ranges, *keys]
     start = f"sum(`count`) {over(keys, listed(ranges))} - `count`"
     offsets = rows.groupBy(*piece).count().select(*piece, *named(range_start=start))
     numbered = derive(rows, position=f"row_number() {over(piece, listed(order))}")

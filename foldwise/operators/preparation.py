@@ -94,7 +94,9 @@ def filled_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] =
     """Build the inputs, then fill their gaps with the medians of the labelled rows."""
     built = build_inputs(rows, inputs, keep)
     gappy = continuous(built, inputs)
-    return fill_gaps(built, gappy, fit_medians(built.where("label IS NOT NULL"), gappy)) if gappy else built
+    if not gappy:
+        return built
+    return fill_gaps(built, gappy, exact_quantiles(built.where("label IS NOT NULL"), gappy, MEDIAN))
 
 
 def repair_by_group(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:

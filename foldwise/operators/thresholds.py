@@ -13,10 +13,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import derive, named, number, over
-from foldwise.functions.statistics import array_mean, array_std, f1_score, ratio
+from foldwise.functions.statistics import array_mean, array_std, f1_score, ratio, strongest_first
 from foldwise.operators.folds import N_FOLDS, N_REPEATS, SEED, assign_folds
 from foldwise.operators.ordering import running_counts
-from foldwise.runtime import cut_lineage
+from foldwise.runtime import cut_lineage, reducer_count
 
 
 class Grid(NamedTuple):
@@ -71,7 +71,8 @@ def _grid_counts(scores: DataFrame, keys: Sequence[str], grid: Grid, fold: str,
         .agg(*named(counts="struct(count(*) AS size, count_if(label = 1) AS positives)"))
     )
     dense = (
-        occupied.groupBy(*keys)
+        occupied.repartition(reducer_count(scores.sparkSession), *keys)
+        .groupBy(*keys)
         .agg(*named(slots="map_from_entries(collect_list(struct(slot, counts)))"))
         .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold")
         .selectExpr("*", f"explode(sequence({grid.first - 1}, {grid.last})) AS grid_no")
@@ -152,6 +153,13 @@ def fold_series(folds: DataFrame, keys: Sequence[str], figure: str = "f1") -> Da
     return derive(series, f1_mean=array_mean("fold_f1"), f1_std=array_std("fold_f1", ddof=0))
 
 
+def summarise_folds(folds: DataFrame) -> DataFrame:
+    """Per ``model`` the mean and spread of its fold F1, its ``optimism``, and whether its mean ``is_best``."""
+    figures = named(f1_mean="avg(f1)", f1_std="stddev_pop(f1)", optimism="avg(optimistic_f1 - f1)")
+    place = f"row_number() {over((), strongest_first('f1_mean', ties='model'))}"
+    return derive(folds.groupBy("model").agg(*figures), is_best=f"{place} = 1")
+
+
 def precision_recall_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Precision and recall at every distinct score of each group."""
     distinct = cut_lineage(scores.groupBy(*keys, "score").agg(*named(ones="sum(label)", zeros="sum(1 - label)")))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.features import logit
+from foldwise.functions.features import logit, row_mean
 from foldwise.operators import scores
 from foldwise.operators.ordering import approximate_rank_shares, average_ranks
 from foldwise.runtime import cut_lineage
 from foldwise.sources.store import Output
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, read_caches, read_table
+from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS
+from foldwise.sources.tables import DataDir, read_caches, read_table
 
 
 def cache_alignment(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -29,6 +30,11 @@ def score_store_upsert(spark: SparkSession, data_dir: DataDir, output_dir: str |
     return scores.source_summary(store.read(), caches[0].select("row_id"))
 
 
+def blend_equal(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Give every cached row the mean of its five base scores, the ensemble that a stack has to beat."""
+    return read_table(spark, data_dir, "base_oof").selectExpr("row_id", "y", f"{row_mean(BASE_MODELS)} AS score")
+
+
 def meta_inputs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Turn cached scores into log-odds and exact rank shares, the alternative inputs of the meta-learner."""
     cache = cut_lineage(scores.agreeing_rows(*read_caches(spark, data_dir)))

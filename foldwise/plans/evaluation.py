@@ -12,7 +12,8 @@ from foldwise.operators.folds import N_REPEATS, SEED, assign_folds
 from foldwise.runtime import concurrently, cut_lineage, fetch, literal_table
 from foldwise.sources.predictions import write_predictions
 from foldwise.sources.store import Output
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, doubles, read_base_scores, read_caches, read_table
+from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS, doubles
+from foldwise.sources.tables import DataDir, read_base_scores, read_caches, read_table
 
 BLENDED_MODELS = ("xgb", "mlp", "rf", "lgbm")
 
@@ -26,6 +27,14 @@ def _blend_by_stratum(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return blend.join(_strata(read_table(spark, data_dir, "train_rows")), "row_id")
 
 
+def confusion_at_threshold(
+    spark: SparkSession, data_dir: DataDir, threshold: float = thresholds.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Give every base model's confusion matrix, precision, recall and F1 at any one threshold."""
+    by_model = thresholds.by_model(read_base_scores(spark, data_dir), BASE_MODELS)
+    return thresholds.confusion(by_model, ["model"], number(threshold)).drop("n_rows", "n_positive")
+
+
 def threshold_sweep(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sweep every base model's decision threshold, with confusion matrix, precision, recall and F1 at each step."""
     curves = thresholds.threshold_curves(thresholds.by_model(read_base_scores(spark, data_dir), BASE_MODELS), ["model"])
@@ -46,6 +55,11 @@ def honest_fold_f1(spark: SparkSession, data_dir: DataDir, seed: int = SEED) ->
     return thresholds.repeated_fold_f1(cache, BASE_MODELS, seed).where("n_rows > 0")
 
 
+def cv_summary(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
+    """Pick the base model with the best honest F1, and show how much tuning on the held-out fold would flatter each."""
+    return thresholds.summarise_folds(honest_fold_f1(spark, data_dir, seed))
+
+
 def paired_model_deltas(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
     """Compare every two cached models on the same 50 folds and tell which differences exceed noise."""
     folds = thresholds.repeated_fold_f1(scores.agreeing_rows(*read_caches(spark, data_dir)), ALL_MODELS, seed)

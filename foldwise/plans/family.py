@@ -95,6 +95,11 @@ def state_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return corruption.state_grid(_states(read_family(spark, data_dir)))
 
 
+def clean_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the features that are clean in every dataset, or in at least four."""
+    return corruption.clean_features(state_matrix(spark, data_dir))
+
+
 def bit_flip_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Decode what each bit of a dataset id controls, from the states that change when only that bit does."""
     return corruption.one_bit_changes(_states(read_family(spark, data_dir)))

@@ -9,12 +9,23 @@ from foldwise.functions.features import CLEAN_FEATURES, FEATURES
 from foldwise.operators import preparation, scores
 from foldwise.operators.folds import N_REPEATS, SEED, assign_folds, with_fold_columns
 from foldwise.runtime import cut_lineage
-from foldwise.sources.tables import BOOSTERS, DataDir, read_family, read_table, read_train_and_exam
+from foldwise.sources.schemas import BOOSTERS
+from foldwise.sources.tables import DataDir, read_family, read_table, read_train_and_exam
 
 ROW = ("split", "row_id", "label")
 IS_TRAIN = "split = 'train'"
 
 
+def feature_set_raw(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Give the 16 untouched features and three missing flags, the inputs of trees that handle gaps themselves."""
+    return preparation.build_inputs(read_train_and_exam(spark, data_dir), features.RAW_INPUTS, ROW)
+
+
+def feature_set_diagnostic(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Build the 24 inputs of the leak hunt, which leave no feature out."""
+    return preparation.build_inputs(read_train_and_exam(spark, data_dir), features.DIAGNOSTIC_INPUTS, ROW)
+
+
 def feature_set_base(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Build the 13 inputs of the first models: missing flags, informative features and compressed heavy tails."""
     return preparation.build_inputs(read_train_and_exam(spark, data_dir), features.BASE_INPUTS, ROW)

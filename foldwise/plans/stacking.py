@@ -15,7 +15,8 @@ from foldwise.operators.folds import SEED
 from foldwise.runtime import concurrently, cut_lineage
 from foldwise.sources.predictions import write_predictions
 from foldwise.sources.store import Output
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS, DataDir, read_base_scores, read_caches, read_table
+from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS
+from foldwise.sources.tables import DataDir, read_base_scores, read_caches, read_exam_scores, read_table
 
 
 def stack_oof(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
@@ -75,7 +76,7 @@ def finalize_from_cache(
     ensembles, refitted = fit_stack(aligned, ALL_MODELS, seed)
 
     exam = read_table(spark, data_dir, "exam_rows").select("row_id", *TELLING_GAPS)
-    exam = exam.join(read_table(spark, data_dir, "exam_scores").dropDuplicates(["row_id"]), "row_id", "left")
+    exam = exam.join(read_exam_scores(spark, data_dir), "row_id", "left")
     threshold, scored = concurrently(
         spark,
         lambda: thresholds.fit_threshold(ensembles.selectExpr("label", "stack AS score")),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions import parsing
 from foldwise.functions.features import FEATURES
 from foldwise.functions.sql import cases, derive, named, text
-from foldwise.sources.tables import doubles
+from foldwise.sources.schemas import doubles
 
 FILE_KEY = ("delivery", "family", "split", "dataset_id")
 DIVIDED_BY = ("family", "split", "dataset_id")

@@ -29,10 +29,17 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders directly below ``parent`` that hold ``file_name``, in order."""
-    system, pattern = _locate(spark, f"{glob_escaped(parent)}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme, as Spark reports it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names directly below ``folder`` at which a match of ``pattern`` starts, in order."""
+    system, location = _locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(path.split("/")[-1 - pattern.count("/")] for path in paths)
 
 
 def publish_text(spark: SparkSession, path: str, content: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions import parsing
 from foldwise.functions.sql import derive, named, text
-from foldwise.sources.tables import QUEUE_ENTRY
+from foldwise.sources.schemas import QUEUE_ENTRY
 
 RUN = ("workspace_id", "run_id")
 

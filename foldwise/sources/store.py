@@ -50,7 +50,7 @@ class Table:
     def versions(self) -> list[Version]:
         """The writes that make up the table now: its last whole version and the changes since."""
         written = {}
-        for name in files.folders_holding(self.spark, self.folder, MANIFEST):
+        for name in files.names_matching(self.spark, self.folder, f"*/{MANIFEST}"):
             number, kind, _ = name.split("-")
             written[int(number)] = Version(int(number), kind == "whole", f"{self.folder}/{name}")
         start = max((version.number for version in written.values() if version.is_whole), default=0)

@@ -1,4 +1,4 @@
-"""The input tables: their schemas, where they are found, and NaN turned into null once on the way in."""
+"""The input tables: where they are found, and NaN turned into null once on the way in."""
 
 from __future__ import annotations
 
@@ -9,64 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.features import FEATURES
 from foldwise.runtime import core_count
-from foldwise.sources import files
+from foldwise.sources import files, raw
+from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.store import Table
 
 DataDir = str | PathLike | Sequence[str | PathLike]
 
-BASE_MODELS = ("xgb", "lgbm", "cat", "mlp", "rf")
-BOOSTERS = BASE_MODELS[:3]
-ALL_MODELS = (*BASE_MODELS, "tab")
-
 SPLIT_BYTES = 128 * 2**20
 
 
-def doubles(names: Sequence[str]) -> str:
-    """Schema text for columns of type double."""
-    return ", ".join(f"{name} DOUBLE" for name in names)
-
-
-HISTORY_ENTRY = (
-    "STRUCT<run_id STRING, hypothesis_short STRING, experiment_type STRING, delta_dev DOUBLE, delta_se_dev DOUBLE, "
-    "delta_conf DOUBLE, delta_se_conf DOUBLE, oof_corr_max DOUBLE, runtime_s DOUBLE, decision STRING, reason STRING>"
-)
-QUEUE_ENTRY = (
-    "STRUCT<id STRING, priority INT, type STRING, hypothesis_short STRING, timeout_s INT, expected_runtime STRING>"
-)
-
-SCHEMAS = {
-    "train_rows": f"row_id BIGINT, {doubles(FEATURES)}, label INT",
-    "exam_rows": f"row_id BIGINT, {doubles(FEATURES)}, received_at TIMESTAMP_NTZ",
-    "family_rows": f"dataset_id STRING, row_no BIGINT, {doubles(FEATURES)}, label INT, loaded_at TIMESTAMP_NTZ",
-    "download_files": "file_path STRING, fetched_at TIMESTAMP_NTZ, file_text STRING",
-    "base_oof": f"row_id BIGINT, {doubles(BASE_MODELS)}, y INT",
-    "extra_oof": "row_id BIGINT, tab DOUBLE, y INT",
-    "exam_scores": f"row_id BIGINT, {doubles(ALL_MODELS)}, scored_at TIMESTAMP_NTZ",
-    "candidate_oof": "run_id STRING, row_id BIGINT, scores ARRAY<DOUBLE>",
-    "run_files": "workspace_id BIGINT, run_id STRING, file_name STRING, written_at TIMESTAMP_NTZ, file_text STRING",
-    "controller_states": (
-        "workspace_id BIGINT, start_time TIMESTAMP_NTZ, saved_at TIMESTAMP_NTZ, stop_reason STRING, "
-        f"needs_review BOOLEAN, history ARRAY<{HISTORY_ENTRY}>, queue ARRAY<{QUEUE_ENTRY}>"
-    ),
-    "card_pushes": "push_id BIGINT, deck STRING, pushed_at TIMESTAMP_NTZ, cards_json STRING",
-    "deck_notes": "note_id BIGINT, deck STRING, front STRING, back STRING, tags ARRAY<STRING>",
-}
-
-
 def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
-    """Find ``<name>.parquet``, or the table ``name`` that a job wrote, in the first folder that has it."""
+    """Find ``<name>.parquet``, ``<name>.csv`` or the folder ``<name>`` in the first data folder that has one."""
     folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
-    for folder in folders:
-        if files.exists(spark, f"{folder}/{name}.parquet"):
-            return f"{folder}/{name}.parquet"
-        if Table(spark, f"{folder}/{name}").exists():
-            return f"{folder}/{name}"
+    for path in (f"{folder}/{name}{ending}" for folder in folders for ending in (".parquet", ".csv", "")):
+        if files.exists(spark, path):
+            return path
     raise FileNotFoundError(
         f"The table {name} is absent from {', '.join(map(str, folders))}. "
         "Supply it, or run the job that writes it and add that job's output folder to the data folders."
     )
 
 
+def _open(spark: SparkSession, path: str, name: str) -> DataFrame:
+    if path.endswith(".parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    if Table(spark, path).exists():
+        return Table(spark, path).read()
+    if name in raw.FILE_TABLES:
+        return raw.FILE_TABLES[name](spark, spark.read, path)
+    if name in raw.RECORD_TABLES:
+        return raw.RECORD_TABLES[name](spark, path)
+    return spark.read.schema(SCHEMAS[name]).csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+
+
 def nan_as_null(rows: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Make null the only mark of a gap. Spark counts NaN as a value and sorts it above all others."""
     if set(columns).isdisjoint(rows.columns):
@@ -81,8 +56,7 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str, spread: bool =
     is dealt out over the cores first. Larger tables are never shuffled here.
     """
     path = table_path(spark, data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path) if path.endswith(".parquet") else Table(spark, path).read()
-    cores = core_count(spark)
+    rows, cores = _open(spark, path, name), core_count(spark)
     if spread and len(rows.inputFiles()) < cores and files.size_in_bytes(spark, path) < cores * SPLIT_BYTES:
         rows = rows.repartition(cores)
     return nan_as_null(rows)
@@ -103,6 +77,15 @@ def read_caches(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, Data
     return read_table(spark, data_dir, "base_oof"), read_table(spark, data_dir, "extra_oof")
 
 
+def read_exam_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The six scores of each exam row, once. The sixth comes from ``extra_exam_scores`` if a job has written those."""
+    scores = read_table(spark, data_dir, "exam_scores").dropDuplicates(["row_id"])
+    try:
+        return scores.drop("tab").join(read_table(spark, data_dir, "extra_exam_scores"), "row_id", "left")
+    except FileNotFoundError:
+        return scores
+
+
 def read_train_and_exam(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Training and exam rows as one table of ``split``, ``row_id``, ``label`` (null for exam) and the features."""
     train = read_table(spark, data_dir, "train_rows").selectExpr("'train' AS split", "row_id", "label", *FEATURES)
@@ -115,7 +98,7 @@ def require_same_features(spark: SparkSession, data_dir: DataDir) -> None:
 
     def stored_features(name: str) -> set[str]:
         path = table_path(spark, data_dir, name)
-        stored = spark.read.parquet(path) if path.endswith(".parquet") else Table(spark, path).read()
+        stored = spark.read.parquet(path) if path.endswith(".parquet") else _open(spark, path, name)
         return set(stored.columns) - {"row_id", "label", "received_at"}
 
     if one_sided := stored_features("train_rows") ^ stored_features("exam_rows"):

@@ -7,28 +7,42 @@ No stream sets a watermark, because rows count however late they arrive.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foldwise.sources import files
+from foldwise.sources import files, raw
 from foldwise.sources.store import Output
-from foldwise.sources.tables import SCHEMAS, DataDir, nan_as_null, table_path
+from foldwise.sources.schemas import SCHEMAS
+from foldwise.sources.tables import DataDir, nan_as_null, table_path
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Settings for state that grows with the rows. They apply unless the session has chosen a state store itself.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
+_starting = threading.Lock()
 
 Sink = Callable[[DataFrame, int], object]
 
 
 def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of an input table as they arrive, with the table's declared schema."""
+    """The files of an input table as they arrive, with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, table = table_path(spark, data_dir, name).rpartition("/")
+    path = table_path(spark, data_dir, name)
+    if not path.endswith(".parquet"):
+        if name not in raw.FILE_TABLES:
+            raise ValueError(f"To be read as a stream, {name} must arrive as Parquet files in {name}.parquet")
+        return raw.FILE_TABLES[name](spark, reader, path)
+    folder, _, table = path.rpartition("/")
     # A file source accepts a single file only as a pattern, and a folder either way.
     return nan_as_null(reader.parquet(f"{files.glob_escaped(folder)}/{{{table}}}"))
 
@@ -44,16 +58,19 @@ class Flow:
 
 
 def _start(output: Output, name: str, flow: Flow) -> StreamingQuery:
+    """A query copies the session's settings when it starts, so they are changed only for that moment."""
     writer = flow.rows.writeStream.outputMode(flow.mode).trigger(availableNow=True).foreachBatch(flow.sink)
     settings = output.spark.conf
-    overrides_store = flow.state_grows and settings.get(STATE_STORE_SETTING, None) is None
-    if overrides_store:
-        settings.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
-    try:
-        return writer.start(checkpointLocation=f"{output.folder}/_checkpoints/{name}")
-    finally:
-        if overrides_store:
-            settings.unset(STATE_STORE_SETTING)
+    with _starting:
+        unset = [key for key in STATE_ON_DISK if settings.get(key, None) is None]
+        changed = unset if flow.state_grows and STATE_STORE in unset else []
+        try:
+            for key in changed:
+                settings.set(key, STATE_ON_DISK[key])
+            return writer.start(checkpointLocation=f"{output.folder}/_checkpoints/{name}")
+        finally:
+            for key in changed:
+                settings.unset(key)
 
 
 def drain(output: Output, **flows: Flow) -> None:

@@ -9,7 +9,8 @@ from foldwise.operators import cards, runs, scores, strategies, thresholds
 from foldwise.runtime import concurrently, literal_table
 from foldwise.sources import dataset_files, run_files
 from foldwise.sources.store import Output
-from foldwise.sources.tables import BASE_MODELS, DataDir, read_table
+from foldwise.sources.schemas import BASE_MODELS
+from foldwise.sources.tables import DataDir, read_table
 from foldwise.streaming.plumbing import Flow, drain, read_stream
 
 

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from foldwise.functions.features import FEATURES
-from foldwise.sources.tables import BASE_MODELS
+from foldwise.sources.schemas import BASE_MODELS
 
 START = datetime(2025, 3, 3, 22)
 ROUGH = ",".join(FEATURES)

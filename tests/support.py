@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from foldwise.definitions import sql_definition
 from foldwise.sources.store import Table
-from foldwise.sources.tables import SCHEMAS
+from foldwise.sources.schemas import SCHEMAS
 
 
 def write_table(folder, name: str, records: list[dict], part: str = "part-0") -> None:

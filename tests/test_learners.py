@@ -69,7 +69,7 @@ def test_more_shards_than_can_search_splits_still_give_one_good_model(spark, fra
     assert shards.n_shards > shards.n_search_shards
     boosted, forest = train_all(shards, [Fit("x", Boosting(30, 2, 0.3, min_leaf_weight=0.5), INPUTS), Fit("x", Forest(30), INPUTS)])
     for trained in (boosted, forest):
-        assert sum(len(trees.roots) for trees, _ in trained.predictor.stages) == 30
+        assert len(trained.predictor.trees.roots) == 30
         assert area_under_roc(frame.label, pd.Series(trained.predictor.predict(frame[list(INPUTS)].to_numpy().T))) > 0.85
 
 

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from foldwise.plans import stacking, trials
-from foldwise.sources.tables import ALL_MODELS, BASE_MODELS
+from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS
 from tests.support import (
     agreeing_cache,
     best_f1,
