@@ -73,6 +73,8 @@ class Shards:
     ) -> list[np.ndarray]:
         """One pass over all rows: for every item, the sum over the shards of ``measure(item, block, shard_no)``."""
         columns, n_lanes = self.columns, self.n_lanes
+        if not self.n_rows:
+            return [measure(item, dict.fromkeys(columns, np.empty(0)), 0) for item in items]
 
         def contribute(batch: pa.RecordBatch) -> Vectors:
             for slot, block in _blocks(batch, columns):
@@ -81,8 +83,6 @@ class Shards:
                     yield index, measure(items[index], block, shard_no)
 
         totals = summed_vectors(self._packed, contribute, self.n_partitions, n_values)
-        if len(totals) < len(items):
-            raise ValueError("There are no rows to train on.")
         return [totals[index] for index in range(len(items))]
 
     @property
@@ -97,6 +97,8 @@ class Shards:
 
     def on_one_shard(self, placed: Sequence[tuple[int, Item]], work: Callable[[Item, Block], Any]) -> list[Any]:
         """Run ``work(item, block)`` for every ``(shard_no, item)``, spread over the cores; ``None`` if the shard is empty."""
+        if not self.n_rows:
+            raise ValueError("There are no rows to train on.")
         columns = self.columns
         shard_nos = sorted({shard_no for shard_no, _ in placed})
         tasks_per_shard = -(-min(2 * self.cores, len(placed)) // len(shard_nos))

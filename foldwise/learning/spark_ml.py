@@ -74,6 +74,8 @@ def _fit_one(rows: DataFrame, fit: Fit) -> SparkMlModel:
     chosen = rows.where(f"{fit.label} IS NOT NULL AND {_in_group(fit)} AND NOT {_in_fold(fit, otherwise='false')}")
     labelled = _with_vectors(chosen, fit).selectExpr("features", f"double({fit.label}) AS label")
     n_rows, n_positive = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
+    if not n_rows:
+        raise ValueError("There are no rows to train on.")
     learner = fit.learner
     negative, positive = balanced_weights(n_rows, n_positive) if learner.balanced else (1.0, learner.positive_weight)
     estimator = learner.make(len(fit.inputs), negative * (n_rows - n_positive) + positive * n_positive)

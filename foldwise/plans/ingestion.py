@@ -27,7 +27,7 @@ def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str
     """
     files = _chosen_files(spark, data_dir)
     lines = dataset_files.checked_lines(files)
-    rows = dataset_files.typed_rows(lines).drop("file_path").hint("rebalance", *dataset_files.DIVIDED_BY)
+    rows = dataset_files.typed_rows(lines).hint("rebalance", *dataset_files.DIVIDED_BY)
     output = Output(spark, output_dir, "ingest_dataset_files")
     table = output.table("dataset_rows", partition_by=dataset_files.DIVIDED_BY)
     concurrently(spark, lambda: table.replace(rows), lambda: output.publish(quarantine=dataset_files.quarantine(files, lines)))

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from foldwise.functions import parsing
 from foldwise.functions.features import FEATURES
 from foldwise.functions.sql import cases, derive, named, text
+from foldwise.runtime import union_all
 from foldwise.sources.schemas import doubles
 
 FILE_KEY = ("delivery", "family", "split", "dataset_id")
 DIVIDED_BY = ("family", "split", "dataset_id")
 
 PATH = r"\A([^/]+)/(rough|plain)_(data|exam)_([01]{5})( \(1\))?\.csv\z"
+IS_SECOND = "endswith(file_path, ' (1).csv')"
 
 # The column names of each family; exam files lack the last.
 COLUMNS = {
@@ -32,14 +34,13 @@ GOOD_LINE = {"train": rf"{_FEATURE_CELLS},[01]\z", "exam": rf"{_FEATURE_CELLS}\z
 
 
 def named_files(downloads: DataFrame) -> DataFrame:
-    """The files with a dataset's name: what the name says, ``is_second`` download, and ``header_ok``."""
+    """The files with a dataset's name: what the name says, and whether the header is right for it."""
 
     def part(group: int) -> str:
         return f"regexp_extract(file_path, {text(PATH)}, {group})"
 
     files = downloads.where(f"file_path RLIKE {text(PATH)}").select(
         *named(delivery=part(1), family=part(2), split=f"IF({part(3)} = 'data', 'train', 'exam')", dataset_id=part(4)),
-        *named(is_second=f"{part(5)} != ''"),
         "file_path",
         "file_text",
     )
@@ -51,10 +52,14 @@ def named_files(downloads: DataFrame) -> DataFrame:
     return derive(files, header_ok=cases("concat(family, ' ', split)", checks))
 
 
-def without_superseded(files: DataFrame) -> DataFrame:
-    """Drop the second downloads whose original is there. Only second downloads take part in the join."""
-    originals = files.where("NOT is_second")
-    return originals.unionByName(files.where("is_second").join(originals.select(*FILE_KEY), list(FILE_KEY), "left_anti"))
+def without_superseded(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """Drop the second downloads whose original is among ``files`` or was ``loaded`` before.
+
+    Only second downloads take part in the join, so the text of an original is never shuffled.
+    """
+    known = union_all(part.where(f"NOT {IS_SECOND}").select(*FILE_KEY) for part in (files, loaded) if part is not None)
+    stand_ins = files.where(IS_SECOND).join(known, list(FILE_KEY), "left_anti")
+    return files.where(f"NOT {IS_SECOND}").unionByName(stand_ins)
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
@@ -73,7 +78,7 @@ def typed_rows(lines: DataFrame) -> DataFrame:
     """The good lines as features and ``label``, under the same names for both families, with gaps as nulls."""
     parsed = derive(lines.where("is_good"), cells=f"from_csv(line, {text(LINE_SCHEMA)})")
     values = (f"nanvl(cells.{feature}, NULL) AS {feature}" for feature in FEATURES)
-    return parsed.selectExpr(*FILE_KEY, "row_no", *values, "cells.label", "file_path")
+    return parsed.selectExpr(*FILE_KEY, "row_no", *values, "cells.label")
 
 
 def quarantine(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -97,4 +102,4 @@ def load_status(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every file with ``n_good`` and ``n_bad``, its numbers of good and bad lines."""
     counts = lines.groupBy("file_path").agg(*named(n_good="count_if(is_good)", n_bad="count_if(NOT is_good)"))
     status = files.drop("file_text").join(counts, "file_path", "left").fillna(0, ["n_good", "n_bad"])
-    return status.select(*FILE_KEY, "file_path", "header_ok", "n_good", "n_bad", "is_second")
+    return status.select(*FILE_KEY, "file_path", "header_ok", "n_good", "n_bad")

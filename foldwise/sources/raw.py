@@ -1,4 +1,7 @@
-"""Input tables read straight from the CSV and JSON files in which they are delivered."""
+"""Input tables read straight from the CSV and JSON files in which they are delivered.
+
+Spark does not list files of zero bytes, so such a file counts as absent here.
+"""
 
 from __future__ import annotations
 

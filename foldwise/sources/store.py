@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldwise.runtime import concurrently, shared_folder, union_all
+from foldwise.runtime import concurrently, shared_folder
 from foldwise.sources import files
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+REMOVED = "_removed"
 COMPACT_AFTER = 50
 FORMAT_OPTIONS = {"csv": {"header": "true", "nullValue": "NaN"}}
 
@@ -39,7 +40,11 @@ class Version(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With ``keys``, added rows replace all earlier rows that have the same key."""
+    """A stored table.
+
+    With ``keys``, added rows replace all earlier rows that have the same key. In a Parquet table, an added
+    row whose column ``REMOVED`` is true does only that and is not itself part of the table.
+    """
 
     spark: SparkSession
     folder: str
@@ -68,22 +73,37 @@ class Table:
         """Append ``rows``, or upsert them if the table has keys. A replayed stream batch counts once."""
         number = self._next_number() if batch_id is None else batch_id + 1
         self._write(rows, number, "change")
-        return self._write(self.read(), number, "whole") if number and number % COMPACT_AFTER == 0 else self
+        if number and number % COMPACT_AFTER == 0 and self._is_mostly_changes():
+            self._write(self.read(), number, "whole")
+        return self
 
     def read(self) -> DataFrame:
         """The current rows. Schema, format and keys come from the manifest, so a reader needs only the folder."""
-        versions = self.versions()
-        if not versions:
+        paths = [version.path for version in self.versions()]
+        if not paths:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        manifest = json.loads(files.read_text(self.spark, f"{versions[-1].path}/{MANIFEST}"))
+        manifest = json.loads(files.read_text(self.spark, f"{paths[-1]}/{MANIFEST}"))
         file_format, keys = manifest["format"], manifest["keys"]
         schema = StructType.fromJson(manifest["schema"])
-        reader = self.spark.read.format(file_format).schema(schema).options(**FORMAT_OPTIONS.get(file_format, {}))
-        rows = union_all(reader.load(path).withColumn("_version", F.lit(number)) for number, _, path in versions)
-        if keys and len(versions) > 1:
+        columns, has_removals = schema.fieldNames(), keys and file_format == "parquet"
+        rows = self.spark.read.load(
+            [files.glob_escaped(path) for path in paths],
+            file_format,
+            schema.add(REMOVED, "boolean") if has_removals else schema,
+            ignoreInvalidPartitionPaths=True,
+            **FORMAT_OPTIONS.get(file_format, {}),
+        )
+        if keys and len(paths) > 1:
+            from_version = F.substring_index("_metadata.file_path", "/", -2 - len(manifest["partition_by"]))
+            rows = rows.withColumn("_version", F.substring_index(from_version, "-", 1).cast("int"))
             newest = rows.groupBy(*keys).agg(F.max("_version").alias("_version"))
             rows = rows.join(newest, [*keys, "_version"], "left_semi")
-        return rows.select(*schema.names)
+        return (rows.where(f"{REMOVED} IS NOT TRUE") if has_removals else rows).select(*columns)
+
+    def _is_mostly_changes(self) -> bool:
+        """Compacting only then keeps the total amount written proportional to the amount added."""
+        first, *later = (files.size_in_bytes(self.spark, version.path) for version in self.versions())
+        return sum(later) >= first
 
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self.versions()), default=0)
@@ -92,7 +112,12 @@ class Table:
         path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS.get(self.file_format, {}))
         writer.partitionBy(*self.partition_by).save(path)
-        manifest = {"format": self.file_format, "keys": list(self.keys), "schema": rows.schema.jsonValue()}
+        manifest = {
+            "format": self.file_format,
+            "keys": list(self.keys),
+            "partition_by": list(self.partition_by),
+            "schema": rows.drop(REMOVED).schema.jsonValue(),
+        }
         files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
         return self
 

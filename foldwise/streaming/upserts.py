@@ -5,49 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.features import missing_stratum, row_mean
+from foldwise.functions.sql import derive
 from foldwise.operators import cards, runs, scores, strategies, thresholds
 from foldwise.runtime import concurrently, literal_table
 from foldwise.sources import dataset_files, run_files
-from foldwise.sources.store import Output
+from foldwise.sources.dataset_files import FILE_KEY
+from foldwise.sources.store import REMOVED, Output
 from foldwise.sources.schemas import BASE_MODELS
 from foldwise.sources.tables import DataDir, read_table
 from foldwise.streaming.plumbing import Flow, drain, read_stream
 
 
-def _current_files(output: Output) -> DataFrame:
-    return dataset_files.without_superseded(output.table("loaded_files").read()).drop("is_second")
-
-
-def ingested_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The typed rows that ``stream_file_ingest`` has loaded, without those of superseded second downloads."""
-    output = Output(spark, output_dir, "stream_file_ingest")
-    return output.table("loaded_rows").read().join(_current_files(output), "file_path", "left_semi").drop("file_path")
-
-
 def stream_file_ingest(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Ingest dataset files as they are downloaded, and return the load status of each dataset's winning file.
+    """Ingest dataset files as they are downloaded, and return the ``load_status`` of each dataset's winning file.
 
-    An original replaces its second download whenever it arrives; ``ingested_rows`` reads the rows that
-    currently count. Rejected files and bad lines go to ``quarantine``.
+    Good lines are upserted into ``dataset_rows``, where an original replaces its second download whenever
+    it arrives. Rejected files and bad lines go to ``quarantine``.
     """
     output = Output(spark, output_dir, "stream_file_ingest")
-    rows_table = output.table("loaded_rows", partition_by=["family", "split"])
+    rows_table = output.table("dataset_rows", keys=FILE_KEY, partition_by=["family", "split"])
+    status_table = output.table("load_status", keys=FILE_KEY)
 
-    def load(files: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        files = dataset_files.without_superseded(arrived, status_table.read() if status_table.exists() else None)
         lines = dataset_files.checked_lines(files)
+        # An original without a single good line must still take its second download's rows away.
+        cleared = files.selectExpr(*FILE_KEY, f"true AS {REMOVED}")
+        rejects = dataset_files.quarantine(arrived, dataset_files.checked_lines(arrived))
         concurrently(
             spark,
-            lambda: rows_table.add(dataset_files.typed_rows(lines), batch_id),
-            lambda: output.table("quarantine").add(dataset_files.quarantine(files, lines), batch_id),
+            lambda: rows_table.add(dataset_files.typed_rows(lines).unionByName(cleared, True), batch_id),
+            lambda: status_table.add(dataset_files.load_status(files, lines), batch_id),
+            lambda: output.table("quarantine").add(rejects, batch_id),
         )
-        # Written last, since a file's status is what makes its rows visible.
-        output.table("loaded_files").add(dataset_files.load_status(files, lines), batch_id)
 
     downloads = read_stream(spark, data_dir, "download_files", files_per_batch)
     drain(output, files=Flow(dataset_files.named_files(downloads), load))
-    return _current_files(output)
+    return status_table.read()
 
 
 def stream_exam_predictions(
@@ -78,19 +74,20 @@ def stream_run_decisions(
 ) -> DataFrame:
     """Keep a live ``leaderboard`` of gate decisions, revising a run when its confirmation or a rewrite arrives.
 
-    A run whose development metrics become unreadable stays in the table with ``is_evaluated`` false and
-    is not returned. Unreadable versions go to ``quarantine``.
+    A run whose development metrics become unreadable leaves the table. Unreadable versions go to ``quarantine``.
     """
     arriving = run_files.of_kinds(read_stream(spark, data_dir, "run_files", files_per_batch), "dev", "conf")
+    arriving = arriving.where("run_id IS NOT NULL")
     output = Output(spark, output_dir, "stream_run_decisions")
     board = output.table("leaderboard", keys=run_files.RUN)
     quarantine = output.table("quarantine", keys=[*run_files.RUN, "file_name", "written_at"])
+    changed = derive(runs.decisions(arriving), **{REMOVED: "NOT is_evaluated"}).drop("is_evaluated")
     drain(
         output,
-        decisions=Flow(runs.decisions(arriving), board.add, "update", state_grows=True),
+        decisions=Flow(changed, board.add, "update", state_grows=True),
         unreadable=Flow(arriving.where(run_files.IS_UNREADABLE), lambda rows, batch: quarantine.add(rows.distinct(), batch)),
     )
-    return board.read().where("is_evaluated").drop("is_evaluated")
+    return board.read()
 
 
 def stream_cards_upsert(

@@ -99,6 +99,13 @@ def test_a_fit_that_sees_one_class_gives_no_score(spark):
     assert scored.score.isna().equals(scored.fold == scored.fold[0])
 
 
+def test_no_rows_give_no_scores_or_a_clear_error(spark, frame):
+    empty = CrossValidation(spark.createDataFrame(frame).limit(0))
+    assert out_of_fold(empty, [Fit("score", Logistic(), INPUTS)]).empty
+    with pytest.raises(ValueError, match="no rows to train on"):
+        empty.cross_fit(MODELS[:1])
+
+
 def grown(inputs: np.ndarray, labels: np.ndarray, rules: SplitRules):
     return grow_tree(*binned(inputs), np.arange(len(inputs)), labels * 1.0, np.ones(len(labels)), rules, np.random.default_rng(0))
 

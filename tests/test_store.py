@@ -25,6 +25,12 @@ def test_added_rows_replace_all_rows_of_their_key(spark, rows, out):
     assert contents(table) == [("007", 4), ("a/b=c", 3)]
 
 
+def test_a_removed_key_stays_away_until_it_is_added_again(spark, rows, tmp_path):
+    table = Table(spark, f"{tmp_path}/odd [name]*", keys=["name"]).add(rows(("a", 1), ("b", 2), ("c", 3)))
+    table.add(rows(("a", None), ("b", None)).selectExpr("*", f"true AS {store.REMOVED}")).add(rows(("b", 4)))
+    assert contents(table) == [("b", 4), ("c", 3)]
+
+
 def test_a_replacement_hides_earlier_versions_without_touching_them(spark, rows, out):
     table = Table(spark, out).add(rows(("a", 1))).add(rows(("a", 2)))
     before = table.read()
@@ -40,11 +46,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, out):
 
 
 def test_replayed_batches_count_once_also_across_a_compaction(spark, rows, out, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(store, "COMPACT_AFTER", 3)
     table = Table(spark, out)
-    for batch_id in (0, 0, 1, 1, 2):
+    for batch_id in (0, 0, 1, 2, 2, 3):
         table.add(rows(("a", batch_id)), batch_id)
-    assert contents(table) == [("a", 0), ("a", 1), ("a", 2)] and len(table.versions()) == 2
+    assert contents(table) == [("a", 0), ("a", 1), ("a", 2), ("a", 3)] and len(table.versions()) == 2
 
 
 def test_default_outputs_are_new_folders_in_the_shared_folder(spark):

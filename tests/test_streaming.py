@@ -6,8 +6,8 @@ import pytest
 
 from foldwise.catalog import jobs
 from foldwise.sources.store import Table
-from foldwise.streaming.upserts import ingested_rows, stream_file_ingest
-from tests.awkward_tables import awkward_tables
+from foldwise.streaming.upserts import stream_file_ingest, stream_run_decisions
+from tests.awkward_tables import GAIN, at, awkward_tables, metrics
 from tests.support import assert_same_rows, by_definition, stored, write_table
 
 STREAMED_TABLES = {
@@ -64,10 +64,23 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, tmp_p
 
 
 def test_a_late_original_replaces_the_rows_of_its_second_download(spark, awkward_dir, tmp_path, out):
-    downloads = awkward_tables()["download_files"]
+    downloads, rows = awkward_tables()["download_files"], Table(spark, f"{out}/dataset_rows")
     for is_second in (True, False):
         arrived = [file for file in downloads if file["file_path"].endswith("(1).csv") == is_second]
         write_table(tmp_path, "download_files", arrived, f"part-{is_second}")
         stream_file_ingest(spark, tmp_path, out)
-        assert ingested_rows(spark, out).where("f00 = 9").count() == is_second
-    assert_same_rows(ingested_rows(spark, out), by_definition("ingest_dataset_files", awkward_dir))
+        assert rows.read().where("f00 = 9").count() == is_second
+    assert_same_rows(rows.read(), by_definition("ingest_dataset_files", awkward_dir))
+
+
+def test_a_run_is_revised_by_each_newer_version_and_by_no_older_one(spark, tmp_path, out):
+    arrivals = [
+        ("dev_metrics.json", 1, metrics(GAIN), ["FOLLOW-UP"]),
+        ("conf_metrics.json", 2, metrics(GAIN * 10), ["KEEP"]),
+        ("dev_metrics.json", 0, metrics(GAIN, candidate_mean=0.9), ["KEEP"]),
+        ("dev_metrics.json", 3, metrics(GAIN)[:-1], []),
+    ]
+    for name, hour, text, expected in arrivals:
+        version = {"workspace_id": 1, "run_id": "a", "file_name": name, "written_at": at(hour), "file_text": text}
+        write_table(tmp_path, "run_files", [version], f"part-{hour}")
+        assert [row.decision for row in stream_run_decisions(spark, tmp_path, out).collect()] == expected
