@@ -15,8 +15,12 @@ OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("--data", nargs="+", required=True, metavar="FOLDER", help="input folders; the first match wins")
-    command.add_argument("--output", metavar="FOLDER", help="where the job keeps its tables, with its result as 'result'")
+    command.add_argument(
+        "--data", nargs="+", required=True, metavar="FOLDER", help="input folders; the first match wins"
+    )
+    command.add_argument(
+        "--output", metavar="FOLDER", help="where the job keeps its tables, with its result as 'result'"
+    )
     command.add_argument("--master", help="Spark master URL, such as local[8]")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     for name, parameter in inspect.signature(job).parameters.items():

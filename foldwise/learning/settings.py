@@ -20,7 +20,14 @@ LEAFY_BOOSTER = Boosting(min_leaf_weight=0.001, min_gain=0, min_leaf_rows=20, ma
 SYMMETRIC_BOOSTER = Boosting(column_share=1, min_leaf_weight=0, min_gain=0, l2=3, symmetric=True)
 
 RAW_INPUT_BOOSTER = replace(
-    LEAFY_BOOSTER, n_trees=700, max_depth=5, learning_rate=0.085, positive_weight=6.7, subsample=0.95, l2=4, min_leaf_rows=15
+    LEAFY_BOOSTER,
+    n_trees=700,
+    max_depth=5,
+    learning_rate=0.085,
+    positive_weight=6.7,
+    subsample=0.95,
+    l2=4,
+    min_leaf_rows=15,
 )
 RANDOMISED_FOREST = Forest(n_trees=500, max_depth=24, min_leaf_rows=1, max_leaves=1024, random_cuts=True)
 LINEAR_BASELINE = Logistic(balanced=True, standardise=True)
@@ -28,7 +35,9 @@ LINEAR_BASELINE = Logistic(balanced=True, standardise=True)
 FIRST_MODELS = {
     "logistic": Logistic(balanced=True),
     "forest": Forest(n_trees=300, max_depth=10, min_leaf_rows=5),
-    "boosted": Boosting(200, 4, 0.1, positive_weight=1, column_share=1, min_leaf_weight=0, min_gain=0, min_leaf_rows=10),
+    "boosted": Boosting(
+        200, 4, 0.1, positive_weight=1, column_share=1, min_leaf_weight=0, min_gain=0, min_leaf_rows=10
+    ),
     "network": Network(hidden=(64, 32)),
 }
 BASE_LEARNERS = {
@@ -88,14 +97,24 @@ BOOSTER_SPACE = SearchSpace(STANDARD_BOOSTER, _RANGES | {"subsample": Range(0.6,
 STACK_SPACES = {
     "xgb": SearchSpace(
         STANDARD_BOOSTER,
-        _RANGES | _SAMPLING_RANGES | {"min_leaf_weight": Range(1, 8, step=1), "min_gain": Range(0, 0.4), "l2": Range(0.5, 5)},
+        {
+            **_RANGES,
+            **_SAMPLING_RANGES,
+            "min_leaf_weight": Range(1, 8, step=1),
+            "min_gain": Range(0, 0.4),
+            "l2": Range(0.5, 5),
+        },
     ),
     "lgbm": SearchSpace(
         LEAFY_BOOSTER,
-        _RANGES
-        | _SAMPLING_RANGES
-        | {"max_depth": Range(3, 8, step=1), "max_leaves": Range(15, 80, step=1)}
-        | {"min_leaf_rows": Range(5, 40, step=1), "l2": Range(0, 5)},
+        {
+            **_RANGES,
+            **_SAMPLING_RANGES,
+            "max_depth": Range(3, 8, step=1),
+            "max_leaves": Range(15, 80, step=1),
+            "min_leaf_rows": Range(5, 40, step=1),
+            "l2": Range(0, 5),
+        },
     ),
     "cat": SearchSpace(SYMMETRIC_BOOSTER, _RANGES | {"n_trees": Range(200, 600, step=50), "l2": Range(1, 10)}),
 }

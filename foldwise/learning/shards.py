@@ -96,7 +96,7 @@ class Shards:
         return cut_lineage(leading) if self.n_shards > SEARCH_SHARDS else leading
 
     def on_one_shard(self, placed: Sequence[tuple[int, Item]], work: Callable[[Item, Block], Any]) -> list[Any]:
-        """Run ``work(item, block)`` for every ``(shard_no, item)``, spread over the cores; ``None`` if the shard is empty."""
+        """``work(item, block)`` for every ``(shard_no, item)``, run across the cores; ``None`` for an empty shard."""
         if not self.n_rows:
             raise ValueError("There are no rows to train on.")
         columns = self.columns

@@ -141,4 +141,11 @@ def grow_tree(
 
     levels.append((np.zeros(n_open, int), np.full(n_open, np.inf), np.arange(first, first + n_open), np.zeros(n_open)))
     column, cut, left, gain = map(np.concatenate, zip(*levels))
-    return Trees(np.zeros(1, np.intp), column.astype(np.int16), cut.astype(np.float32), left, gain.astype(np.float32), len(levels) - 1)
+    return Trees(
+        np.zeros(1, np.intp),
+        column.astype(np.int16),
+        cut.astype(np.float32),
+        left,
+        gain.astype(np.float32),
+        len(levels) - 1,
+    )

@@ -91,7 +91,9 @@ class CrossValidation:
 
     def cross_fit(self, models: Sequence[Fit], repeats: int = 1) -> list[Trained]:
         """Train every model once per held-out fold."""
-        return train_all(self.shards, [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)])
+        return train_all(
+            self.shards, [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)]
+        )
 
     def refit(self, models: Sequence[Fit]) -> list[Trained]:
         """Train every model on all rows."""
@@ -110,7 +112,9 @@ class CrossValidation:
         )
         return self.score_columns(trained).selectExpr("row_id", "label", f"inline(array({', '.join(structs)}))")
 
-    def pooled_quality(self, trained: Sequence[Trained], grid: thresholds.Grid = thresholds.FINE_GRID) -> dict[str, Quality]:
+    def pooled_quality(
+        self, trained: Sequence[Trained], grid: thresholds.Grid = thresholds.FINE_GRID
+    ) -> dict[str, Quality]:
         """Each model's best threshold and F1 over all its out-of-fold scores."""
         best = fetch(thresholds.best_thresholds(self.scores(trained), ["model"], grid)).to_pylist()
         unscored = {fit.model: Quality(thresholds.DEFAULT_THRESHOLD, 0.0) for fit, _ in trained}

@@ -109,7 +109,9 @@ def signal_by_stratum(rows: DataFrame, features: Sequence[str], top: int = 8, mi
         .groupBy("stratum", "feature")
         .agg(*named(n_rows="count(*)", positive_rate="avg(label)", r=stats.pearson("value", "label")))
     )
-    examined = derive(strengths, abs_r=f"IF(stratum = 'none' OR stratum = 'both' AND n_rows > {min_rows}, abs(r), NULL)")
+    examined = derive(
+        strengths, abs_r=f"IF(stratum = 'none' OR stratum = 'both' AND n_rows > {min_rows}, abs(r), NULL)"
+    )
     placed = derive(examined, place=_rank("abs_r", ["stratum"])).where(f"place <= IF(abs_r IS NULL, 1, {top})")
     return placed.selectExpr(
         "stratum",
@@ -162,8 +164,10 @@ def residual_signal(
 def driver_response(family: DataFrame, n_bins: int = 20) -> DataFrame:
     """The positive rate in about equally full bins of each dataset's driving feature."""
     bins = equally_full_bins(derive(family, driving=identifiers.driving_value()), ["driving"], n_bins, ["dataset_id"])
-    return derive(bins, driver=identifiers.driving_feature(), positive_rate="n_positive / n_rows").select(
-        "dataset_id", "bin_no", "driver", "n_rows", "n_positive", "positive_rate", "min_value", "max_value", "mean_value"
+    return bins.selectExpr(
+        *("dataset_id", "bin_no", f"{identifiers.driving_feature()} AS driver"),
+        *("n_rows", "n_positive", "n_positive / n_rows AS positive_rate"),
+        *("min_value", "max_value", "mean_value"),
     )
 
 

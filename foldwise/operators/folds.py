@@ -54,5 +54,6 @@ def with_fold_columns(rows: DataFrame, repeats: int = 1, seed: int = SEED) -> Da
 
 def against_each_fold(rows: DataFrame) -> DataFrame:
     """Each row once per ``fold``, with ``held_out`` saying whether that fold is its own."""
-    repeated = rows.withColumnRenamed("fold", "own_fold").selectExpr("*", f"explode(sequence(0, {N_FOLDS - 1})) AS fold")
+    renamed = rows.withColumnRenamed("fold", "own_fold")
+    repeated = renamed.selectExpr("*", f"explode(sequence(0, {N_FOLDS - 1})) AS fold")
     return derive(repeated, held_out="fold = own_fold").drop("own_fold")

@@ -73,7 +73,9 @@ def next_steps(run_files: DataFrame, done: DataFrame | None, max_steps: int = MA
     if done is not None:
         steps = steps.unionByName(done.select(steps.drop("place").columns), allowMissingColumns=True)
     steps = derive(steps, step_no=f"coalesce(step_no, max(coalesce(step_no, 0)) {over(['workspace_id'])} + place)")
-    counted = derive(_with_counters(steps), earlier_stops=f"count(stop_reason) {_IN_ORDER} - int(stop_reason IS NOT NULL)")
+    counted = derive(
+        _with_counters(steps), earlier_stops=f"count(stop_reason) {_IN_ORDER} - int(stop_reason IS NOT NULL)"
+    )
     return counted.where("earlier_stops = 0 AND place IS NOT NULL").drop("earlier_stops", "place")
 
 
@@ -103,7 +105,8 @@ def loop_status(states: DataFrame) -> DataFrame:
         states,
         newest_first=f"reverse({_EXPERIMENTS})",
         experiment_count="size(newest_first)",
-        consecutive_errors="int(array_position(array_append(transform(newest_first, e -> e.decision = 'ERROR'), false), false)) - 1",
+        are_errors="transform(newest_first, e -> e.decision = 'ERROR')",
+        consecutive_errors="int(array_position(array_append(are_errors, false), false)) - 1",
         n_since_keep="int(array_position(array_append(newest_first.decision, 'KEEP'), 'KEEP')) - 1",
         no_progress="size(filter(slice(newest_first, 1, n_since_keep), e -> e.decision IN ('ERROR', 'REJECT')))",
         stop_check=f"""CASE WHEN stop_reason != '' THEN stop_reason
@@ -123,7 +126,11 @@ def loop_status(states: DataFrame) -> DataFrame:
 
 def latest_entries(states: DataFrame, n_entries: int) -> DataFrame:
     """The last ``n_entries`` of every history in compact form, with the experiments that the loop has left."""
-    sized = derive(states, n_older=f"greatest(size(history) - {n_entries}, 0)", open_slots=f"{MAX_EXPERIMENTS} - size({_EXPERIMENTS})")
+    sized = derive(
+        states,
+        n_older=f"greatest(size(history) - {n_entries}, 0)",
+        open_slots=f"{MAX_EXPERIMENTS} - size({_EXPERIMENTS})",
+    )
     entries = sized.selectExpr("*", f"posexplode(slice(history, n_older + 1, {n_entries})) AS (position, entry)")
     return entries.selectExpr(
         "workspace_id",
@@ -168,7 +175,8 @@ def new_proposals(run_files: DataFrame, states: DataFrame, queued: DataFrame) ->
         .agg(*named(first="min(struct(run_id, item_no, item))"))
         .select("workspace_id", "id", "first.*")
     )
-    tried = states.selectExpr("workspace_id", "explode(history.run_id) AS run_id").selectExpr("workspace_id", run_slug("run_id"))
+    past_runs = states.selectExpr("workspace_id", "explode(history.run_id) AS run_id")
+    tried = past_runs.selectExpr("workspace_id", f"{run_slug('run_id')} AS id")
     fresh = first.join(queued.select("workspace_id", "item.id").union(tried), ["workspace_id", "id"], "left_anti")
     fresh = cut_lineage(derive(fresh, run_minute=f"left(run_id, {len('yyyymmdd_hhmm')})"))
     ordered = positions(fresh, ["workspace_id"], ["run_minute"], ["run_id", "item_no"])

@@ -42,7 +42,9 @@ def _neighbourhoods(untied: DataFrame, features: Sequence[str], k: int) -> DataF
         "*", f"explode(sequence((n_below - {k}) DIV {BLOCK_ROWS}, (n_below + {k}) DIV {BLOCK_ROWS})) AS block"
     )
     in_block = over(["feature", "label", "block"], "value")
-    sides = {f"{side}_{step}": f"{side}(value, {step}) {in_block}" for side in ("lag", "lead") for step in range(1, k + 1)}
+    sides = {
+        f"{side}_{step}": f"{side}(value, {step}) {in_block}" for side in ("lag", "lead") for step in range(1, k + 1)
+    }
     own = derive(blocks, **sides).where(f"block = n_below DIV {BLOCK_ROWS}")
 
     def distance(side: str, step: int) -> str:
@@ -55,7 +57,9 @@ def _neighbourhoods(untied: DataFrame, features: Sequence[str], k: int) -> DataF
 
     splits = ", ".join(f"greatest({distance('lag', left)}, {distance('lead', k - left)})" for left in range(k + 1))
     reaching = derive(own, radius=f"least({splits})")
-    return reaching.select(*named(source="feature", start=end("lag", "value - radius"), stop=end("lead", "value + radius")), "value")
+    return reaching.select(
+        *named(source="feature", start=end("lag", "value - radius"), stop=end("lead", "value + radius")), "value"
+    )
 
 
 def neighbour_information(rows: DataFrame, features: Sequence[str], k: int = 3, seed: int = SEED) -> DataFrame:

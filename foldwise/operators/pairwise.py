@@ -39,7 +39,9 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], key: str | None =
     """
     columns = list(columns)
     grouped = rows.selectExpr(f"{quoted(key) if key else repr('')} AS _group", *map(quoted, columns))
-    means = fetch(grouped.groupBy("_group").agg(*named(**{name: f"coalesce(avg({quoted(name)}), 0D)" for name in columns})))
+    means = fetch(
+        grouped.groupBy("_group").agg(*named(**{name: f"coalesce(avg({quoted(name)}), 0D)" for name in columns}))
+    )
     centers = {row["_group"]: np.array([row[name] for name in columns]) for row in means.to_pylist()}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

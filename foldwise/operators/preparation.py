@@ -48,7 +48,7 @@ def _apply(
     keys: Sequence[str] = (),
     suffix: str = "",
 ) -> DataFrame:
-    """Rewrite each column by ``template``, in which ``{x}`` is the column and other fields are its ``fitted`` figures."""
+    """Rewrite each column by ``template``, where ``{x}`` is the column and other fields its ``fitted`` figures."""
     figures = [name for name in fitted.columns if f"{{{name}}}" in template]
     if keys:
         arrays = {}

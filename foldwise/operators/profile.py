@@ -108,7 +108,9 @@ def approximate_quartiles(
     """Exact count and extremes and sketched quartiles, in a single scan."""
     names = ("min_value", "q1", "median", "q3", "max_value")
     sketched = sketch(rows, features, [0, 0.25, 0.5, 0.75, 1], round(2 / rank_error), keys)
-    return sketched.selectExpr(*keys, "feature", "n_present", *(f"edges[{i}] AS {name}" for i, name in enumerate(names)))
+    return sketched.selectExpr(
+        *keys, "feature", "n_present", *(f"edges[{i}] AS {name}" for i, name in enumerate(names))
+    )
 
 
 def outlier_fences(quartiles: DataFrame, keys: Sequence[str] = (), reach: float = 1.5) -> DataFrame:
@@ -149,7 +151,9 @@ def histograms(
 ) -> DataFrame:
     """Equal-width density histograms, empty bins included, beside the normal curve of equal mean and deviation."""
     group = [*keys, "feature"]
-    shapes = derive(summary.where("min_value < max_value"), n_bins=f"IF({IS_HEAVY_TAILED}, {n_heavy_tail_bins}, {n_bins})")
+    shapes = derive(
+        summary.where("min_value < max_value"), n_bins=f"IF({IS_HEAVY_TAILED}, {n_heavy_tail_bins}, {n_bins})"
+    )
     bin_no = "least(int(((value - min_value) * n_bins) / (max_value - min_value)), n_bins - 1)"
     occupied = (
         long_values(rows, features, keys)
@@ -158,9 +162,9 @@ def histograms(
         .groupBy(*group, *named(bin_no=bin_no))
         .count()
     )
-    bins = shapes.selectExpr("*", "explode(sequence(0, n_bins - 1)) AS bin_no").join(occupied, [*group, "bin_no"], "left")
+    bins = shapes.selectExpr("*", "explode(sequence(0, n_bins - 1)) AS bin_no")
     return derive(
-        bins,
+        bins.join(occupied, [*group, "bin_no"], "left"),
         width="(max_value - min_value) / n_bins",
         bin_center="min_value + (bin_no + 0.5D) * width",
         n_values="coalesce(`count`, 0)",

@@ -11,6 +11,7 @@ The operators take a settled ``feature_summary`` for the groups and their sizes,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,17 @@ def _stretches(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(waiting)
 
 
+def _pieces(stretch: pa.Table, n_series: int) -> Iterator[tuple[float, list[Columns]]]:
+    """The stretch's first value, its inside and its last value, each as its lowest value and its rows by series."""
+    columns = {name: stretch[name].to_numpy() for name in stretch.column_names}
+    series, values = columns.pop("series").astype(np.min_scalar_type(n_series)), columns["value"]
+    inside = values.searchsorted(values[0], "right"), values.searchsorted(values[-1])
+    for start, end in pairwise(sorted({0, *inside, len(values)})):
+        order = start + series[start:end].argsort(kind="stable")
+        members = np.split(order, np.bincount(series[start:end], minlength=n_series).cumsum()[:-1])
+        yield values[start], [{name: column[own] for name, column in columns.items()} for own in members]
+
+
 class _Series:
     """Every group's every feature, numbered group by group, with its number of present values."""
 
@@ -64,23 +76,20 @@ class _Series:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stretch in _stretches(batches, n_rows):
-                columns = {name: stretch[name].to_numpy() for name in stretch.column_names}
-                series, values = columns.pop("series").astype(np.min_scalar_type(n_series)), columns["value"]
-                ends = sorted({0, values.searchsorted(values[0], "right"), values.searchsorted(values[-1]), len(values)})
-                for start, end in zip(ends, ends[1:]):
-                    order = start + series[start:end].argsort(kind="stable")
-                    members = np.split(order, np.bincount(series[start:end], minlength=n_series).cumsum()[:-1])
-                    found = np.array(summarise([{name: column[own] for name, column in columns.items()} for own in members]), float)
+                for lowest, piece in _pieces(stretch, n_series):
+                    found = np.array(summarise(piece), float)
                     kept = np.flatnonzero(found.any(axis=1))
-                    piece = {"series": kept, "lowest": np.full(len(kept), values[start])}
-                    yield pa.RecordBatch.from_pydict(piece | dict(zip(figures, found[kept].T)))
+                    place = {"series": kept, "lowest": np.full(len(kept), lowest)}
+                    yield pa.RecordBatch.from_pydict(place | dict(zip(figures, found[kept].T)))
 
         group_no = F.array_position(F.lit(self.groups), F.col(self.key)) - 1 if self.key else F.lit(0)
         return (
             rows.withColumn("first_series", group_no * len(self.features))
             .selectExpr("first_series", *carry, f"posexplode(array({', '.join(map(quoted, self.features))}))")
             .where("col IS NOT NULL")
-            .selectExpr("int(first_series + pos) AS series", "double(col) AS value", *carry, "spark_partition_id() AS salt")
+            .selectExpr(
+                "int(first_series + pos) AS series", "double(col) AS value", *carry, "spark_partition_id() AS salt"
+            )
             .repartitionByRange("value", "salt")
             .drop("salt")
             .sortWithinPartitions("value")
@@ -93,7 +102,9 @@ class _Series:
     def labelled(self, results: DataFrame) -> DataFrame:
         """Replace ``series`` by the key and the feature."""
         records = [(number, *name) for number, name in enumerate(self.names)]
-        names = literal_table(results.sparkSession, records, f"series BIGINT, {self.key or '_group'} STRING, feature STRING")
+        names = literal_table(
+            results.sparkSession, records, f"series BIGINT, {self.key or '_group'} STRING, feature STRING"
+        )
         return F.broadcast(names).join(results, "series").drop("series", "_group")
 
 
@@ -105,7 +116,9 @@ def _inner_ranks(series: Columns) -> tuple[float, float, float, float]:
     return len(values), labels.sum(), centred @ labels, centred @ centred
 
 
-def spearman_with_label(rows: DataFrame, features: Sequence[str], summary: DataFrame, key: str | None = None) -> DataFrame:
+def spearman_with_label(
+    rows: DataFrame, features: Sequence[str], summary: DataFrame, key: str | None = None
+) -> DataFrame:
     """The rank correlation ``rho`` of each feature's present values with the label, equal values sharing their rank."""
     series = _Series(summary, features, key)
     figures = dict.fromkeys(["size", "positives", "positive_ranks", "squares"], "sum")
@@ -125,7 +138,9 @@ def _inner_gaps(own: np.ndarray, anchor: np.ndarray, n: int, m: int) -> tuple[fl
     return len(own), len(anchor), inside.max(initial=0), inside.min(initial=0)
 
 
-def ks_distances(rows: DataFrame, features: Sequence[str], summary: DataFrame, key: str, anchors: Sequence[str]) -> DataFrame:
+def ks_distances(
+    rows: DataFrame, features: Sequence[str], summary: DataFrame, key: str, anchors: Sequence[str]
+) -> DataFrame:
     """The distance ``ks`` of each group from each ``anchor`` group, per feature, and ``ks_scale``, its size by chance.
 
     The widest gap lies at or just before one of the group's own values, so an anchor is never copied.
@@ -147,10 +162,14 @@ def ks_distances(rows: DataFrame, features: Sequence[str], summary: DataFrame, k
     for no in range(len(anchors)):
         figures |= {f"n_{no}": "sum", f"m_{no}": "sum", f"rise_{no}": "max", f"fall_{no}": "min"}
         for name, frame in (("before", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"), ("after", "")):
-            shares = (f"try_divide(sum({x}_{no}) {over(['series'], 'lowest', frame)}, sum({x}_{no}) {over(['series'])})" for x in "nm")
+            shares = (
+                f"try_divide(sum({x}_{no}) {over(['series'], 'lowest', frame)}, sum({x}_{no}) {over(['series'])})"
+                for x in "nm"
+            )
             gaps[f"{name}_{no}"] = f"coalesce({' - '.join(shares)}, 0D)"
         widest = f"max(greatest(abs(after_{no}), abs(before_{no} + rise_{no}), abs(before_{no} + fall_{no})))"
         scale = f"sqrt(try_divide(sum(n_{no} + m_{no}), sum(n_{no}) * sum(m_{no})))"
         distances.append(F.struct(F.lit(anchors[no]).alias("anchor"), *named(ks=widest, ks_scale=scale)))
-    measured = derive(series.sweep(rows, summarise, figures), **gaps).groupBy("series").agg(F.inline(F.array(*distances)))
+    pieces = derive(series.sweep(rows, summarise, figures), **gaps)
+    measured = pieces.groupBy("series").agg(F.inline(F.array(*distances)))
     return series.labelled(measured.where("ks_scale IS NOT NULL"))

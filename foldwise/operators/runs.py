@@ -50,12 +50,14 @@ def evaluated_entries(run_files: DataFrame) -> DataFrame:
 def merged_entries(*boards: DataFrame) -> DataFrame:
     """One entry per workspace and run, taken whole from the last of ``boards`` that has it."""
     figures = ", ".join(name for name in LEADERBOARD_CELLS if name != "run_id")
-    stacked = union_all(board.selectExpr(*RUN, f"struct({figures}) AS entry", f"{age} AS age") for age, board in enumerate(boards))
+    stacked = union_all(
+        board.selectExpr(*RUN, f"struct({figures}) AS entry", f"{age} AS age") for age, board in enumerate(boards)
+    )
     return stacked.groupBy(*RUN).agg(*named(entry="max_by(entry, age)")).select(*RUN, "entry.*")
 
 
 def with_best(entries: DataFrame) -> DataFrame:
-    """Mark each workspace's kept run with the highest confirmed gain. Aggregating first keeps a busy workspace spread out."""
+    """Mark each workspace's kept run with the highest confirmed gain. A window would gather a busy workspace."""
     kept = entries.where("decision = 'KEEP'").groupBy("workspace_id")
     best = kept.agg(*named(best_run="min_by(run_id, struct(conf_delta IS NULL, -conf_delta, run_id))"))
     return derive(entries.join(best, "workspace_id", "left"), is_best="run_id <=> best_run").drop("best_run")
@@ -90,6 +92,10 @@ def catalogue(run_files: DataFrame) -> DataFrame:
     )
     closest = "get(correlations, int(array_position(correlations.pearson_r, array_max(correlations.pearson_r))) - 1)"
     details = run_contents(run_files, "config", "correlations").selectExpr(
-        *RUN, "config.experiment_type", "config.timeout_s", f"{closest}.col AS closest_model", f"{closest}.pearson_r AS closest_r"
+        *RUN,
+        "config.experiment_type",
+        "config.timeout_s",
+        f"{closest}.col AS closest_model",
+        f"{closest}.pearson_r AS closest_r",
     )
     return files.join(details, list(RUN), "left")

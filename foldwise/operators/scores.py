@@ -74,7 +74,9 @@ def source_summary(stored: DataFrame, expected_ids: DataFrame) -> DataFrame:
 
 def candidate_coverage(cache: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per run its ``n_columns`` and ``is_complete``: whether it has a number in each of them for every cached row."""
-    offered = candidates.selectExpr("run_id", "row_id", "size(scores) AS n_columns", "isnan(array_max(scores)) AS has_nan")
+    offered = candidates.selectExpr(
+        "run_id", "row_id", "size(scores) AS n_columns", "isnan(array_max(scores)) AS has_nan"
+    )
     return (
         offered.join(cache.selectExpr("row_id", "true AS is_cached"), "row_id", "left")
         .groupBy("run_id")
@@ -134,4 +136,6 @@ def with_pseudo_labels(train: DataFrame, exam: DataFrame, confidence: DataFrame,
     """The training rows plus the exam rows whose ``score`` in ``confidence`` is confident, told apart by ``origin``."""
     own = train.selectExpr("'train' AS origin", "row_id", "label", "double(NULL) AS confidence", *features)
     guessed = exam.join(derive(confidence, label=pseudo_label("score")).where("label IS NOT NULL"), "row_id")
-    return own.unionByName(guessed.selectExpr("'pseudo' AS origin", "row_id", "label", "score AS confidence", *features))
+    return own.unionByName(
+        guessed.selectExpr("'pseudo' AS origin", "row_id", "label", "score AS confidence", *features)
+    )

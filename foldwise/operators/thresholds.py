@@ -104,7 +104,8 @@ def threshold_curves(scores: DataFrame, keys: Sequence[str], grid: Grid = FINE_G
 
 def best_thresholds(scores: DataFrame, keys: Sequence[str], grid: Grid = FINE_GRID) -> DataFrame:
     """Each group's best ``threshold`` and its ``f1``, with ``n_rows`` and ``n_positive``."""
-    return threshold_curves(scores, keys, grid).where("is_best").select(*keys, "n_rows", "n_positive", "threshold", "f1")
+    best = threshold_curves(scores, keys, grid).where("is_best")
+    return best.select(*keys, "n_rows", "n_positive", "threshold", "f1")
 
 
 def fit_threshold(scores: DataFrame, grid: Grid = FINE_GRID) -> float:
@@ -165,6 +166,10 @@ def precision_recall_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame
     distinct = cut_lineage(scores.groupBy(*keys, "score").agg(*named(ones="sum(label)", zeros="sum(1 - label)")))
     counted = running_counts(distinct, ["score"], keys, ["ones", "zeros"], pos="ones", neg="zeros")
     points = counted.selectExpr(
-        *keys, "value AS threshold", "pos_total - pos_below AS tp", "neg_total - neg_below AS fp", "pos_total AS n_positive"
+        *keys,
+        "value AS threshold",
+        "pos_total - pos_below AS tp",
+        "neg_total - neg_below AS fp",
+        "pos_total AS n_positive",
     )
     return derive(points, **_RATES).drop("n_positive", "f1")

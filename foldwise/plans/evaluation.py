@@ -11,8 +11,8 @@ from foldwise.operators.blending import search_blends
 from foldwise.operators.folds import N_REPEATS, SEED, assign_folds
 from foldwise.runtime import concurrently, cut_lineage, fetch, literal_table
 from foldwise.sources.predictions import write_predictions
-from foldwise.sources.store import Output
 from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS, doubles
+from foldwise.sources.store import Output
 from foldwise.sources.tables import DataDir, read_base_scores, read_caches, read_table
 
 BLENDED_MODELS = ("xgb", "mlp", "rf", "lgbm")
@@ -92,7 +92,7 @@ def stratum_predictions(spark: SparkSession, data_dir: DataDir, output_dir: str
 
 
 def prediction_sanity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Check that each base model predicts a plausible share of positives, and more where telling features are missing."""
+    """Check that each base model predicts a plausible share of positives, and more where f11 or f15 is missing."""
     best = thresholds.best_thresholds(thresholds.by_model(read_base_scores(spark, data_dir), BASE_MODELS), ["model"])
     learned = {row["model"]: row["threshold"] for row in fetch(best).to_pylist()}
     cuts = {model: number(learned.get(model, thresholds.DEFAULT_THRESHOLD)) for model in BASE_MODELS}
@@ -107,6 +107,8 @@ def prediction_sanity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def blend_weight_search(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Search the blend weights of four models for the best F1, on a coarse grid and then around its winner."""
     blends = search_blends(read_base_scores(spark, data_dir, spread=True), BLENDED_MODELS)
-    records = [(stage, *(round(w, 6) for w in blend.weights), blend.threshold, blend.f1) for stage, blend in blends.items()]
+    records = [
+        (stage, *(round(w, 6) for w in blend.weights), blend.threshold, blend.f1) for stage, blend in blends.items()
+    ]
     columns = doubles([*(f"w_{model}" for model in BLENDED_MODELS), "threshold", "f1"])
     return literal_table(spark, records, f"stage STRING, {columns}")

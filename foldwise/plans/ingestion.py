@@ -30,13 +30,16 @@ def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str
     rows = dataset_files.typed_rows(lines).hint("rebalance", *dataset_files.DIVIDED_BY)
     output = Output(spark, output_dir, "ingest_dataset_files")
     table = output.table("dataset_rows", partition_by=dataset_files.DIVIDED_BY)
-    concurrently(spark, lambda: table.replace(rows), lambda: output.publish(quarantine=dataset_files.quarantine(files, lines)))
+    concurrently(
+        spark, lambda: table.replace(rows), lambda: output.publish(quarantine=dataset_files.quarantine(files, lines))
+    )
     return table.read()
 
 
 def compare_families(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Compare the corrupted and the plain family: their size, their gaps and how the driving feature acts on the label."""
-    rows = dataset_files.typed_rows(dataset_files.checked_lines(_chosen_files(spark, data_dir).where("split = 'train'")))
+    """Compare the corrupted and the plain family: size, gaps and how the driving feature acts on the label."""
+    labelled = _chosen_files(spark, data_dir).where("split = 'train'")
+    rows = dataset_files.typed_rows(dataset_files.checked_lines(labelled))
     return (
         derive(rows, driver=driving_feature(), value=driving_value())
         .groupBy("family", "driver")

@@ -82,12 +82,13 @@ def stratified_folds(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -
 
 def repeated_folds(spark: SparkSession, data_dir: DataDir, repeats: int = N_REPEATS, seed: int = SEED) -> DataFrame:
     """Fix repeated stratified folds of the training rows, so that separate jobs compare models on the same splits."""
-    return assign_folds(read_table(spark, data_dir, "train_rows", spread=True).select("row_id", "label"), repeats, seed).select(
-        "row_id", "repeat_no", "label", "fold"
-    )
+    rows = read_table(spark, data_dir, "train_rows", spread=True).select("row_id", "label")
+    return assign_folds(rows, repeats, seed).select("row_id", "repeat_no", "label", "fold")
 
 
 def pseudo_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Enlarge the training set with the exam rows on which the three boosters are confident."""
-    train, exam, exam_scores = (read_table(spark, data_dir, name) for name in ("train_rows", "exam_rows", "exam_scores"))
+    train, exam, exam_scores = (
+        read_table(spark, data_dir, name) for name in ("train_rows", "exam_rows", "exam_scores")
+    )
     return scores.with_pseudo_labels(train, exam, scores.mean_scores(exam_scores, BOOSTERS), FEATURES)

@@ -13,7 +13,8 @@ pointwise AS (
     FROM binned
 ),
 scored AS (
-    SELECT dataset_id, feature, count(DISTINCT bin)::INT AS n_bins, avg(information) AS mutual_info FROM pointwise GROUP BY ALL
+    SELECT dataset_id, feature, count(DISTINCT bin)::INT AS n_bins, avg(information) AS mutual_info FROM pointwise
+    GROUP BY ALL
 )
 SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY round(mutual_info, 9) DESC, feature)::INT AS mi_rank,
        mi_rank <= 5 AS in_top_five

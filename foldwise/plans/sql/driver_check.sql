@@ -1,5 +1,6 @@
 WITH strengths AS (
-    SELECT dataset_id, feature, abs(nullif(corr(value * value, label), 'NaN'::DOUBLE)) AS strength FROM family_values GROUP BY ALL
+    SELECT dataset_id, feature, abs(nullif(corr(value * value, label), 'NaN'::DOUBLE)) AS strength FROM family_values
+    GROUP BY ALL
 )
 SELECT dataset_id, string_split(dataset_id, '')::INT[] AS bits, ('0b' || dataset_id)::INT AS id_number,
        driver AS expected_driver,

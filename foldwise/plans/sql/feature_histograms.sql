@@ -3,7 +3,8 @@ WITH shapes AS (
     FROM family_figures WHERE min_value < max_value
 ),
 counts AS (
-    SELECT dataset_id, feature, least(floor(((value - min_value) * n_bins) / (max_value - min_value)), n_bins - 1)::INT AS bin_no,
+    SELECT dataset_id, feature, least(floor(((value - min_value) * n_bins) / (max_value - min_value)),
+        n_bins - 1)::INT AS bin_no,
            count(*) AS n
     FROM family_values JOIN shapes USING (dataset_id, feature) WHERE value IS NOT NULL GROUP BY ALL
 ),

@@ -4,7 +4,8 @@ WITH strengths AS (
     FROM split_values JOIN derived_inputs USING (split, row_id, label) GROUP BY ALL
 ),
 strongest AS (
-    SELECT stratum, feature, abs_r, row_number() OVER (PARTITION BY stratum ORDER BY round(abs_r, 9) DESC, feature) AS place
+    SELECT stratum, feature, abs_r, row_number() OVER (PARTITION BY stratum ORDER BY round(abs_r, 9) DESC,
+        feature) AS place
     FROM strengths WHERE abs_r IS NOT NULL AND (stratum = 'none' OR stratum = 'both' AND n_rows > 50)
     QUALIFY place <= 8
 )

@@ -1,5 +1,6 @@
 WITH folded AS (
-    SELECT *, (row_number() OVER (PARTITION BY model, repeat_no, y ORDER BY md5('42:' || repeat_no || ':' || row_id)) - 1) % 5 AS fold
+    SELECT *, (row_number() OVER (PARTITION BY model, repeat_no,
+        y ORDER BY md5('42:' || repeat_no || ':' || row_id)) - 1) % 5 AS fold
     FROM cached_scores, range(10) AS repeats(repeat_no)
 ),
 counts AS (
@@ -8,7 +9,8 @@ counts AS (
     FROM folded, threshold_grid GROUP BY ALL
 ),
 curves AS (
-    SELECT *, hits / greatest(claims, 1) AS own, (sum(hits) OVER folds - hits) / greatest(sum(claims) OVER folds - claims, 1) AS rest
+    SELECT *, hits / greatest(claims, 1) AS own,
+           (sum(hits) OVER folds - hits) / greatest(sum(claims) OVER folds - claims, 1) AS rest
     FROM counts WINDOW folds AS (PARTITION BY model, repeat_no, threshold)
 ),
 honest AS (

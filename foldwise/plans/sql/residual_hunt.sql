@@ -1,5 +1,6 @@
 WITH forms AS (
-    SELECT feature, label - xgb AS residual, filled AS raw, abs(filled) AS abs, filled * filled AS sq, sign(filled)::DOUBLE AS sign
+    SELECT feature, label - xgb AS residual, filled AS raw, abs(filled) AS abs, filled * filled AS sq,
+           sign(filled)::DOUBLE AS sign
     FROM split_filled JOIN base_oof USING (row_id) WHERE split = 'train'
 ),
 strengths AS (

@@ -1,5 +1,6 @@
 WITH spread AS (
-    SELECT *, quantile_cont(filled, [0.25, 0.5, 0.75]) FILTER (split = 'train') OVER (PARTITION BY feature) AS q FROM split_filled
+    SELECT *, quantile_cont(filled, [0.25, 0.5, 0.75]) FILTER (split = 'train') OVER (PARTITION BY feature) AS q
+    FROM split_filled
 ),
 scaled AS (SELECT split, row_id, label, feature, (filled - q[2]) / if(q[3] = q[1], 1, q[3] - q[1]) AS x FROM spread)
 SELECT * FROM scaled PIVOT (max(x) FOR feature IN (

@@ -8,5 +8,6 @@ WITH counts AS (
     FROM base_scores, threshold_grid
     GROUP BY model, grid_no, threshold
 )
-SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, f1 = 0 AND threshold = 0.5 DESC, threshold) = 1 AS is_best
+SELECT *, row_number() OVER (PARTITION BY model ORDER BY f1 DESC, f1 = 0 AND threshold = 0.5 DESC,
+    threshold) = 1 AS is_best
 FROM counts

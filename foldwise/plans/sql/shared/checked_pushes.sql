@@ -6,6 +6,7 @@ WITH parsed AS (
 ),
 listed AS (SELECT *, if(json_type(document) = 'ARRAY', json_extract(document, '$[*]'), NULL) AS items FROM parsed)
 SELECT push_id, deck, pushed_at,
-       if(len([c FOR c IN items IF json_type(c, '$.front') = 'VARCHAR' AND json_type(c, '$.back') = 'VARCHAR']) = len(items),
+       if(len([c FOR c IN items IF json_type(c, '$.front') = 'VARCHAR'
+           AND json_type(c, '$.back') = 'VARCHAR']) = len(items),
           items, NULL) AS cards
 FROM listed

@@ -7,7 +7,9 @@ WITH runs AS (
     FROM latest_files WHERE run_id IS NOT NULL
     GROUP BY workspace_id, run_id
 ),
-deltas AS (SELECT *, (dev -> 'fold_deltas')::DOUBLE[] AS dev_deltas, (conf -> 'fold_deltas')::DOUBLE[] AS conf_deltas FROM runs)
+deltas AS (
+    SELECT *, (dev -> 'fold_deltas')::DOUBLE[] AS dev_deltas, (conf -> 'fold_deltas')::DOUBLE[] AS conf_deltas FROM runs
+)
 SELECT *,
        list_avg(dev_deltas) AS dev_delta, list_stddev_samp(dev_deltas) / sqrt(len(dev_deltas)) AS dev_se,
        list_avg(conf_deltas) AS conf_delta, list_stddev_samp(conf_deltas) / sqrt(len(conf_deltas)) AS conf_se,

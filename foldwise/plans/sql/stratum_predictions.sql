@@ -1,6 +1,7 @@
 WITH curves AS (
     SELECT stratum, threshold, count(*) > 40 AND sum(y) > 4 AS is_large,
-           2 * count(*) FILTER (score >= threshold AND y = 1) / greatest(count(*) FILTER (score >= threshold) + sum(y), 1) AS f1
+           2 * count(*) FILTER (score >= threshold AND y = 1)
+           / greatest(count(*) FILTER (score >= threshold) + sum(y), 1) AS f1
     FROM train_blend, threshold_grid GROUP BY threshold, ROLLUP (stratum)
 ),
 best AS (

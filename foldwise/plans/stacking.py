@@ -14,8 +14,8 @@ from foldwise.operators import scores, strategies, thresholds
 from foldwise.operators.folds import SEED
 from foldwise.runtime import concurrently, cut_lineage
 from foldwise.sources.predictions import write_predictions
-from foldwise.sources.store import Output
 from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS
+from foldwise.sources.store import Output
 from foldwise.sources.tables import DataDir, read_base_scores, read_caches, read_exam_scores, read_table
 
 
@@ -47,7 +47,8 @@ def sixth_learner_comparison(
     scored = derive(with_scores(validation.rows, trained), **blends)
 
     sides = {f"f1_{size}": f"max(IF(model = 'stack_{size}', f1, NULL))" for size in ("five", "six")}
-    folds = thresholds.repeated_fold_f1(scored, list(stacks), seed).groupBy("repeat_no", "fold", "n_rows").agg(*named(**sides))
+    per_stack = thresholds.repeated_fold_f1(scored, list(stacks), seed)
+    folds = per_stack.groupBy("repeat_no", "fold", "n_rows").agg(*named(**sides))
     all_folds = over(())
     comparison = derive(
         derive(folds, delta="f1_six - f1_five"),

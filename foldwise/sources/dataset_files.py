@@ -63,7 +63,7 @@ def without_superseded(files: DataFrame, loaded: DataFrame | None = None) -> Dat
 
 
 def checked_lines(files: DataFrame) -> DataFrame:
-    """The non-empty lines below a valid header, with ``line_no`` in the file, ``row_no`` among them, and ``is_good``."""
+    """The non-empty lines below a valid header, with ``line_no`` in the file, ``row_no`` and ``is_good``."""
     numbered = f"transform({parsing.lines('file_text')}, (line, index) -> named_struct('no', index + 1, 'text', line))"
     lines = files.where("header_ok").selectExpr(
         *FILE_KEY, "file_path", f"posexplode(filter({numbered}, entry -> entry.text != '')) AS (position, entry)"
@@ -71,7 +71,9 @@ def checked_lines(files: DataFrame) -> DataFrame:
     data = lines.where("position > 0").selectExpr(
         *FILE_KEY, "file_path", "entry.no AS line_no", "bigint(position - 1) AS row_no", "entry.text AS line"
     )
-    return derive(data, is_good=cases("split", {split: f"line RLIKE {text(form)}" for split, form in GOOD_LINE.items()}))
+    return derive(
+        data, is_good=cases("split", {split: f"line RLIKE {text(form)}" for split, form in GOOD_LINE.items()})
+    )
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -95,7 +97,8 @@ def quarantine(files: DataFrame, lines: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN size(split(line, ',')) != {len(FEATURES)} + int(split = 'train') THEN 'wrong number of cells'
                       WHEN line RLIKE {text(_FEATURE_CELLS + ',')} THEN 'label is not 0 or 1'
                       ELSE 'feature is not a number' END"""
-    return lines.where("NOT is_good").select("file_path", "line_no", *named(reason=reason), "line").unionByName(rejected)
+    bad_lines = lines.where("NOT is_good").select("file_path", "line_no", *named(reason=reason), "line")
+    return bad_lines.unionByName(rejected)
 
 
 def load_status(files: DataFrame, lines: DataFrame) -> DataFrame:

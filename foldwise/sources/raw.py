@@ -62,26 +62,33 @@ def exam_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def family_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ``<name>_data_<five bits>.csv``. A second download, ``... (1).csv``, stands in for an absent original."""
+    """A folder of ``<name>_data_<five bits>.csv``; a second download, ``... (1).csv``, may stand in for one."""
     chosen = {}
     for name in sorted(files.names_matching(spark, folder, "*.csv"), key=len):
         if match := re.search(DATASET_FILE, name):
             chosen.setdefault(match[1], files.glob_escaped(f"{folder}/{name}"))
     records = numbered_csv(spark, list(chosen.values()), f"{doubles(FEATURES)}, label INT", per_file=True)
     dataset_id = f"regexp_extract(file, {text(DATASET_FILE)}) AS dataset_id"
-    return cut_lineage(records.selectExpr(dataset_id, "position AS row_no", *FEATURES, "label", "modified_at AS loaded_at"))
+    return cut_lineage(
+        records.selectExpr(dataset_id, "position AS row_no", *FEATURES, "label", "modified_at AS loaded_at")
+    )
 
 
 def _texts(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:
     """Every file below ``folder`` with ``parts``, its path from there, its ``modified_at`` and its ``file_text``."""
     found = reader.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
     below = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    return found.select(F.split(below, "/").alias("parts"), *named(modified_at=_utc_clock("modificationTime"), file_text="string(content)"))
+    return found.select(
+        F.split(below, "/").alias("parts"),
+        *named(modified_at=_utc_clock("modificationTime"), file_text="string(content)"),
+    )
 
 
 def download_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:
     """A folder of ``<delivery>/<file>``."""
-    return _texts(spark, reader, folder).selectExpr("array_join(parts, '/') AS file_path", "modified_at AS fetched_at", "file_text")
+    return _texts(spark, reader, folder).selectExpr(
+        "array_join(parts, '/') AS file_path", "modified_at AS fetched_at", "file_text"
+    )
 
 
 def run_files(spark: SparkSession, reader: Reader, folder: str) -> DataFrame:

@@ -94,7 +94,7 @@ def unreadable_files(run_files: DataFrame) -> DataFrame:
 
 
 def leaderboard_entries(run_files: DataFrame) -> DataFrame:
-    """The runs in each workspace's Markdown leaderboard. A run's last line wins and cells beyond the seventh are ignored."""
+    """The runs in each workspace's Markdown leaderboard. A run's last line wins; an eighth cell is ignored."""
     boards = latest_contents(of_kinds(run_files, "board"), "board")
     lines = boards.selectExpr("workspace_id", "posexplode(board) AS (line_no, line)").where("line RLIKE '^[|] [0-9]'")
     cells = {
@@ -112,5 +112,8 @@ def tuned_parameters(run_files: DataFrame) -> DataFrame:
         "workspace_id", "try_element_at(tuned, 'oof_f1') AS scores", "explode(tuned) AS (model, parameters)"
     )
     return models.where("model != 'oof_f1'").selectExpr(
-        "workspace_id", "model", "explode(parameters) AS (param_name, param_value)", "try_element_at(scores, model) AS oof_f1"
+        "workspace_id",
+        "model",
+        "explode(parameters) AS (param_name, param_value)",
+        "try_element_at(scores, model) AS oof_f1",
     )

@@ -27,7 +27,10 @@ def stream_missing_monitor(
     daily = profile.feature_summary(rows, FEATURES, keys[:2]).where("n_missing > 0")
     output = Output(spark, output_dir, "stream_missing_monitor")
     table = output.table("daily_gaps", keys=keys)
-    drain(output, gaps=Flow(daily.select(*keys, "n_rows", "n_missing", "rate_missing", "rate_present"), table.add, "update"))
+    drain(
+        output,
+        gaps=Flow(daily.select(*keys, "n_rows", "n_missing", "rate_missing", "rate_present"), table.add, "update"),
+    )
     return table.read()
 
 

@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3, 1 - count(value) / count(*) AS share
+    SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
+           1 - count(value) / count(*) AS share
     FROM split_values WHERE split = 'train' GROUP BY feature
 )
 SELECT received_at::DATE AS received_date, feature, count(*) AS n_rows, count(*) - count(value) AS n_missing,

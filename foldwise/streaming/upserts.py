@@ -10,8 +10,8 @@ from foldwise.operators import cards, runs, scores, strategies, thresholds
 from foldwise.runtime import concurrently, literal_table
 from foldwise.sources import dataset_files, run_files
 from foldwise.sources.dataset_files import FILE_KEY
-from foldwise.sources.store import REMOVED, Output
 from foldwise.sources.schemas import BASE_MODELS
+from foldwise.sources.store import REMOVED, Output
 from foldwise.sources.tables import DataDir, read_table
 from foldwise.streaming.plumbing import Flow, drain, read_stream
 
@@ -59,7 +59,9 @@ def stream_exam_predictions(
         blend = read_table(spark, data_dir, "base_oof").selectExpr("y AS label", f"{row_mean(BASE_MODELS)} AS score")
         fixed.replace(literal_table(spark, [(thresholds.fit_threshold(blend),)], "threshold DOUBLE"))
 
-    exam = read_stream(spark, data_dir, "exam_rows", files_per_batch).selectExpr("row_id", f"{missing_stratum()} AS stratum")
+    exam = read_stream(spark, data_dir, "exam_rows", files_per_batch).selectExpr(
+        "row_id", f"{missing_stratum()} AS stratum"
+    )
     blend = scores.mean_scores(read_stream(spark, data_dir, "exam_scores", files_per_batch), BASE_MODELS)
     predicted = strategies.predict(exam.join(blend, "row_id"), fixed.read().first().threshold)
     drain(output, predictions=Flow(predicted, predictions.add, state_grows=True))
@@ -85,7 +87,9 @@ def stream_run_decisions(
     drain(
         output,
         decisions=Flow(changed, board.add, "update", state_grows=True),
-        unreadable=Flow(arriving.where(run_files.IS_UNREADABLE), lambda rows, batch: quarantine.add(rows.distinct(), batch)),
+        unreadable=Flow(
+            arriving.where(run_files.IS_UNREADABLE), lambda rows, batch: quarantine.add(rows.distinct(), batch)
+        ),
     )
     return board.read()
 

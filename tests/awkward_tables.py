@@ -41,7 +41,10 @@ def feature_rows(rng: np.random.Generator, n_rows: int, positive_share: float =
 def _modelling_tables(rng: np.random.Generator) -> dict[str, list[dict]]:
     train = feature_rows(rng, 420, f05=2.5, f06=None)
     train = [row | {"row_id": 3 * index - 20} for index, row in enumerate(train + train[:15])]
-    exam = [row | {"row_id": index, "received_at": at(index % 50)} for index, row in enumerate(feature_rows(rng, 60, f07=None))]
+    exam = [
+        row | {"row_id": index, "received_at": at(index % 50)}
+        for index, row in enumerate(feature_rows(rng, 60, f07=None))
+    ]
     datasets = {
         "00000": feature_rows(rng, 100, f04=None),
         "00001": feature_rows(rng, 100, f05=0.25, f13=np.nan),
@@ -100,7 +103,14 @@ def csv_line(first: str = "1.5", *more: str) -> str:
 def _download_files() -> list[dict]:
     cells = ["-2e-3", "+.5", "7.", "", "NaN", "nan", " 1", '"1"', "1e", "0x1F", "1d", "Infinity", "٣"]
     labelled = [csv_line(cell, str(index % 2)) for index, cell in enumerate(cells)]
-    labelled += [csv_line("1", "2"), csv_line("1", ""), csv_line(), csv_line("1", "0", "0"), f"{ROUGH},label", labelled[0]]
+    labelled += [
+        csv_line("1", "2"),
+        csv_line("1", ""),
+        csv_line(),
+        csv_line("1", "0", "0"),
+        f"{ROUGH},label",
+        labelled[0],
+    ]
     files = {
         "a/rough_data_11000.csv": f"\n\r\n{ROUGH},label\r\n\r\n" + "\r\n".join(labelled),
         "a/rough_data_11000 (1).csv": f"{ROUGH},label\n{csv_line('9', '1')}\n",
@@ -113,9 +123,17 @@ def _download_files() -> list[dict]:
         "b/rough_exam_00010.csv": f"{ROUGH}\n{csv_line()}\n".replace(",", ";"),
         "b/rough_exam_00011.csv": f"{ROUGH},label\n{csv_line('1', '0')}\n",
     }
-    strays = ["b/rough_exam_00100.CSV", "b/rough_exam_00102.csv", "b/rough_exam_00100 (2).csv", "b/rough_exam_00100.csv\n"]
+    strays = [
+        "b/rough_exam_00100.CSV",
+        "b/rough_exam_00102.csv",
+        "b/rough_exam_00100 (2).csv",
+        "b/rough_exam_00100.csv\n",
+    ]
     files |= dict.fromkeys(strays, f"{ROUGH}\n{csv_line()}\n")
-    return [{"file_path": path, "file_text": text, "fetched_at": at(-index)} for index, (path, text) in enumerate(files.items())]
+    return [
+        {"file_path": path, "file_text": text, "fetched_at": at(-index)}
+        for index, (path, text) in enumerate(files.items())
+    ]
 
 
 def metrics(deltas: list[float], candidate_mean: float = 0.68, **more) -> str:
@@ -143,7 +161,9 @@ def _run_files() -> list[dict]:
         return {"workspace_id": workspace, "run_id": run, "file_name": name, "file_text": text, "written_at": at(hour)}
 
     def proposals(*ids: str) -> str:
-        return json.dumps({"proposals": [{"id": name, "priority": index, "type": "variant"} for index, name in enumerate(ids)]})
+        return json.dumps(
+            {"proposals": [{"id": name, "priority": index, "type": "variant"} for index, name in enumerate(ids)]}
+        )
 
     stories = ["RKCDSEK", "RTK", "KLK", "REENENK", "RRRRCCEEK", "RRRRRRK" * 4]
     files = [
@@ -160,13 +180,20 @@ def _run_files() -> list[dict]:
         "| 20250302_000000_tie | same gain | -0.01 | 0.001 | 0.05 | 0.002 | KEEP |\n"
         f"| {first} | outdated | +0.0100 | 0.001 | — | — | FOLLOW-UP |"
     )
-    config = json.dumps({"experiment_type": "variant", "hypothesis_short": " Δ" + "x" * 37 + " cut here", "timeout_s": 60})
+    config = json.dumps(
+        {"experiment_type": "variant", "hypothesis_short": " Δ" + "x" * 37 + " cut here", "timeout_s": 60}
+    )
     files += [
         saved(0, first, "dev_metrics.json", metrics(GAIN), hour=-1),
         saved(0, third, "conf_metrics.json", metrics(GAIN * 10) + " trailing", hour=1),
         saved(1, first, "dev_metrics.json", "", hour=2),
         saved(0, second, "config.json", config),
-        saved(0, second, "fold_scores.csv", "fold,f1_baseline,f1_candidate,delta\r\n1,0.6,0.612,+0.012\r\n0,0.5,0.511,+0.011\r\n"),
+        saved(
+            0,
+            second,
+            "fold_scores.csv",
+            "fold,f1_baseline,f1_candidate,delta\r\n1,0.6,0.612,+0.012\r\n0,0.5,0.511,+0.011\r\n",
+        ),
         saved(0, first, "fold_scores.csv", "fold,f1_baseline,f1_candidate,delta\n0,0.5,0.5,0\n"),
         saved(0, second, "oof_correlation.csv", "col,pearson_r\nxgb,-0.99\nrf,0.5\ncat,0.5"),
         saved(0, second, "proposals.json", proposals("new", "queued", "New", "tried", "new", "other")),
@@ -175,7 +202,12 @@ def _run_files() -> list[dict]:
         saved(5, first, "proposals.json", proposals("stateless")),
         saved(0, None, "LEADERBOARD.md", board),
         saved(7, None, "LEADERBOARD.md", board),
-        saved(0, None, "tuned_params.json", '{"a.b": {"depth": 3, "Rate": null}, "b": {"x": 1e-3}, "c": {}, "oof_f1": {"a.b": 0.6}}'),
+        saved(
+            0,
+            None,
+            "tuned_params.json",
+            '{"a.b": {"depth": 3, "Rate": null}, "b": {"x": 1e-3}, "c": {}, "oof_f1": {"a.b": 0.6}}',
+        ),
         saved(1, None, "tuned_params.json", '{"a": {"depth": 3}}'),
         saved(1, None, "tuned_params.json", '{"a": {"depth": 4}', hour=1),
     ]
@@ -189,12 +221,21 @@ def _controller_states() -> list[dict]:
     def state(workspace: int, story: str, hours: float = 1, stop_reason=None, needs_review=False, queue=()) -> dict:
         history = [
             {"run_id": run_ids[index % 4], "decision": names[outcome]}
-            | ({"experiment_type": "variant", "runtime_s": 2.5, "delta_dev": index / 100, "reason": "why"} if index % 3 else {})
+            | (
+                {
+                    "experiment_type": "variant",
+                    "runtime_s": 2.5,
+                    "delta_dev": index / 100,
+                    "reason": "why",
+                } if index % 3 else {}
+            )
             for index, outcome in enumerate(story)
         ]
         entries = [{"id": name, "priority": index} for index, name in enumerate(queue)]
         times = {"start_time": START, "saved_at": at(hours)}
-        return times | dict(workspace_id=workspace, stop_reason=stop_reason, needs_review=needs_review, history=history, queue=entries)
+        return times | dict(
+            workspace_id=workspace, stop_reason=stop_reason, needs_review=needs_review, history=history, queue=entries
+        )
 
     return [
         state(0, "KRSKREIEI", stop_reason="", queue=["queued", "queued", "later"]),
@@ -221,11 +262,28 @@ def _card_tables() -> dict[str, list[dict]]:
         ("Default", 3, cards("x", "y")),
         ("Empty", 3, " [ ] "),
     ]
-    broken = [cards("cut")[:-1], cards("tail") + "]", cards("a") + "," + cards("b"), cards("object")[1:-1], "", "null", "[null]", "[1]"]
-    broken += ['[{"front": 1, "back": "b"}]', '[{"front": "f", "back": null}]', '[{"front": "f"}]', "[{'front': 'f', 'back': 'b'}]"]
+    broken = [
+        cards("cut")[:-1],
+        cards("tail") + "]",
+        cards("a") + "," + cards("b"),
+        cards("object")[1:-1],
+        "",
+        "null",
+        "[null]",
+        "[1]",
+    ]
+    broken += [
+        '[{"front": 1, "back": "b"}]',
+        '[{"front": "f", "back": null}]',
+        '[{"front": "f"}]',
+        "[{'front': 'f', 'back': 'b'}]",
+    ]
     broken += ['[{"Front": "f", "back": "b"}]', '[{"front": {"a": 1}, "back": "b"}]', '[[{"front": "f", "back": "b"}]]']
     pushes += [("Broken", 0, text) for text in broken]
-    pushed = [{"push_id": no, "deck": deck, "pushed_at": at(hour), "cards_json": text} for no, (deck, hour, text) in enumerate(pushes)]
+    pushed = [
+        {"push_id": no, "deck": deck, "pushed_at": at(hour), "cards_json": text}
+        for no, (deck, hour, text) in enumerate(pushes)
+    ]
     notes = [(7, "A", "known", "second", []), (3, "A", "known", "first", None), (9, "B", "new", "other deck", ["old"])]
     return {
         "card_pushes": pushed + pushed[:2] + pushed[-1:],

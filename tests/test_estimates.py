@@ -66,8 +66,14 @@ def test_approximate_distances_are_within_a_hundredth(spark, folder):
 
 def test_density_curves_are_within_one_percent_of_their_peak(spark, folder):
     columns = columns_by_dataset(folder)
-    hit = {key[1] for key, column in columns.items() if column.isna().mean() > 0.05 or column.kurt() > 5 or column.std() > 10}
-    curves = family.clean_feature_density(spark, folder).toPandas().sort_values("point_no").groupby(["dataset_id", "feature"])
+    hit = {
+        key[1]
+        for key, column in columns.items()
+        if column.isna().mean() > 0.05 or column.kurt() > 5 or column.std() > 10
+    }
+    curves = family.clean_feature_density(spark, folder).toPandas().sort_values("point_no").groupby(
+        ["dataset_id", "feature"]
+    )
     assert set(curves.groups) == {key for key, column in columns.items() if key[1] not in hit and column.nunique() > 1}
     for key, curve in curves:
         values = columns[key].dropna().to_numpy()
@@ -90,7 +96,9 @@ def test_neighbour_information_is_exact_without_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(3)
     labels = (rng.random(600) < 0.2).astype("int32")
-    frame = pd.DataFrame({"row_id": range(600), "label": labels, "a": rng.normal(labels), "b": rng.normal(5e4, 1 + 9 * labels)})
+    frame = pd.DataFrame(
+        {"row_id": range(600), "label": labels, "a": rng.normal(labels), "b": rng.normal(5e4, 1 + 9 * labels)}
+    )
     for row in neighbours.neighbour_information(spark.createDataFrame(frame), ["a", "b"]).collect():
         assert row.mutual_info == pytest.approx(information_by_hand(frame[row.feature].to_numpy(), labels), abs=1e-8)
 
@@ -117,7 +125,10 @@ def test_blend_search_matches_trying_every_blend(spark, awkward_dir):
 
     def best_of(candidates) -> tuple[float, ...]:
         scaled = [[w / np.cumsum(weights)[-1] for w in weights] for weights in candidates if sum(weights) >= 0.01]
-        tried = [(*weights, *best_f1(labels, sum(w * s for w, s in zip(weights, scores)), range(10, 190))) for weights in scaled]
+        tried = [
+            (*weights, *best_f1(labels, sum(w * s for w, s in zip(weights, scores)), range(10, 190)))
+            for weights in scaled
+        ]
         return max(tried, key=lambda blend: blend[-1])
 
     coarse = best_of(product([0, 0.25, 0.5, 0.75, 1], repeat=4))

@@ -67,10 +67,14 @@ def test_a_folds_labels_never_reach_its_scores(spark, frame, scores):
 def test_more_shards_than_can_search_splits_still_give_one_good_model(spark, frame):
     shards = Shards(spark.createDataFrame(frame), shard_rows=57)
     assert shards.n_shards > shards.n_search_shards
-    boosted, forest = train_all(shards, [Fit("x", Boosting(30, 2, 0.3, min_leaf_weight=0.5), INPUTS), Fit("x", Forest(30), INPUTS)])
+    boosted, forest = train_all(
+        shards, [Fit("x", Boosting(30, 2, 0.3, min_leaf_weight=0.5), INPUTS), Fit("x", Forest(30), INPUTS)]
+    )
     for trained in (boosted, forest):
         assert len(trained.predictor.trees.roots) == 30
-        assert area_under_roc(frame.label, pd.Series(trained.predictor.predict(frame[list(INPUTS)].to_numpy().T))) > 0.85
+        assert area_under_roc(
+            frame.label, pd.Series(trained.predictor.predict(frame[list(INPUTS)].to_numpy().T))
+        ) > 0.85
 
 
 def test_leaf_values_count_every_row(spark, frame):
@@ -107,7 +111,9 @@ def test_no_rows_give_no_scores_or_a_clear_error(spark, frame):
 
 
 def grown(inputs: np.ndarray, labels: np.ndarray, rules: SplitRules):
-    return grow_tree(*binned(inputs), np.arange(len(inputs)), labels * 1.0, np.ones(len(labels)), rules, np.random.default_rng(0))
+    return grow_tree(
+        *binned(inputs), np.arange(len(inputs)), labels * 1.0, np.ones(len(labels)), rules, np.random.default_rng(0)
+    )
 
 
 def test_a_split_can_tell_gaps_from_the_smallest_value():
@@ -151,7 +157,9 @@ def test_later_trials_gather_where_earlier_ones_did_well():
 
 
 def test_parameter_files_may_use_other_libraries_names():
-    booster = settings.with_parameters(Boosting(), {"n_estimators": 50.0, "depth": 3, "reg_lambda": None, "subsample": 1})
+    booster = settings.with_parameters(
+        Boosting(), {"n_estimators": 50.0, "depth": 3, "reg_lambda": None, "subsample": 1}
+    )
     assert booster == Boosting(n_trees=50, max_depth=3, subsample=1.0) and isinstance(booster.n_trees, int)
     with pytest.raises(ValueError, match="unheard_of"):
         settings.with_parameters(Boosting(), {"unheard_of": 1})

@@ -76,15 +76,22 @@ def short_stretches(spark, monkeypatch):
 
 
 def test_spearman_matches_pandas_across_stretches(rows, values, short_stretches):
-    found = rank_statistics.spearman_with_label(rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part").toPandas()
+    found = rank_statistics.spearman_with_label(
+        rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part"
+    ).toPandas()
     expected = values.groupby("part")[[*COLUMNS, "label"]].corr("spearman").label.drop("label", level=1).dropna()
     assert found.dropna().set_index(["part", "feature"]).rho.to_dict() == pytest.approx(expected.to_dict())
 
 
 def test_distances_match_comparing_at_every_value(rows, values, short_stretches):
     anchors = ["rest", "two", "absent"]
-    found = rank_statistics.ks_distances(rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part", anchors).collect()
-    columns = {key: np.sort(own) for key, own in values.melt("part", COLUMNS, "feature").dropna().groupby(["part", "feature"]).value}
+    found = rank_statistics.ks_distances(
+        rows, COLUMNS, feature_summary(rows, COLUMNS, ["part"]), "part", anchors
+    ).collect()
+    columns = {
+        key: np.sort(own)
+        for key, own in values.melt("part", COLUMNS, "feature").dropna().groupby(["part", "feature"]).value
+    }
     assert {(row.anchor, row.part, row.feature): row.ks for row in found} == pytest.approx(
         {
             (anchor, part, feature): widest_gap(own, columns[anchor, feature])

@@ -67,9 +67,13 @@ def test_an_absent_anchor_or_baseline_gives_no_distances(spark, awkward_dir, out
 
 
 def test_saving_a_source_again_replaces_only_that_source(spark, awkward_dir, out, tmp_path):
-    before = caches.score_store_upsert(spark, awkward_dir, out).toPandas().set_index(["source_name", "column_no"]).n_rows
+    before = caches.score_store_upsert(spark, awkward_dir, out).toPandas().set_index(
+        ["source_name", "column_no"]
+    ).n_rows
     write_table(tmp_path, "candidate_oof", [{"run_id": "two columns", "row_id": 1, "scores": [0.5]}])
-    after = caches.score_store_upsert(spark, [tmp_path, awkward_dir], out).toPandas().set_index(["source_name", "column_no"]).n_rows
+    after = caches.score_store_upsert(spark, [tmp_path, awkward_dir], out).toPandas().set_index(
+        ["source_name", "column_no"]
+    ).n_rows
     assert after.to_dict() == before.drop("two columns", level=0).to_dict() | {("two columns", 0): 1}
 
 

@@ -43,7 +43,9 @@ def raw_dir(awkward_dir, tmp_path_factory) -> Path:
         save(path, push["cards_json"] or "\n", push["pushed_at"])
     for state in tables["controller_states"]:
         folder = root / "controller_states" / str(state["workspace_id"])
-        save(folder / "state.json", json.dumps(state, default=lambda moment: f"{moment.isoformat()}Z"), state["saved_at"])
+        save(
+            folder / "state.json", json.dumps(state, default=lambda moment: f"{moment.isoformat()}Z"), state["saved_at"]
+        )
         if state["queue"]:
             save(folder / "queue.json", json.dumps(state["queue"]))
     return root

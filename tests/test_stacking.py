@@ -57,7 +57,8 @@ def assert_gated(row, cache, baseline_f1, inputs: np.ndarray, c=1.0, checks_leak
 
 
 def test_stack_scores_with_a_constant_model_and_stale_rows(spark, awkward_dir):
-    cache, stacked = agreeing_cache(awkward_dir), stacking.stack_oof(spark, awkward_dir).toPandas().sort_values("row_id")
+    cache = agreeing_cache(awkward_dir)
+    stacked = stacking.stack_oof(spark, awkward_dir).toPandas().sort_values("row_id")
     np.testing.assert_array_equal(stacked.fold, folds_by_hand(cache))
     np.testing.assert_allclose(stacked.score, cross_fit_by_hand(cache, ALL_MODELS, standardise=True), atol=1e-8)
 
@@ -69,7 +70,9 @@ def test_reproduced_stack(spark, sample_dir):
     assert rows.keys() == {*BASE_MODELS, "blend", "stack"}
     for model, row in rows.items():
         assert (row.n_rows, row.threshold, row.f1) == pytest.approx((len(cache), *best_f1(cache.label, cache[model])))
-    assert [model for model, row in rows.items() if row.chosen] == ["stack" if rows["stack"].f1 >= rows["blend"].f1 else "blend"]
+    assert [model for model, row in rows.items() if row.chosen] == [
+        "stack" if rows["stack"].f1 >= rows["blend"].f1 else "blend"
+    ]
 
 
 @pytest.mark.parametrize("job", [stacking.reproduce_stack, stacking.finalize_from_cache])
@@ -136,13 +139,22 @@ def test_combined_candidates(spark, sample_dir, cache, baseline_f1, out):
         added = pair if row.combination == "append" else pair.mean(1)
         assert_gated(row, cache, baseline_f1, np.c_[cache[list(ALL_MODELS)], added])
     n_confirmed = sum(row.collapses is not None for row in rows)
-    assert (len(stored(spark, out, "conf_metrics")), len(stored(spark, out, "fold_scores"))) == (n_confirmed, 50 * n_confirmed)
+    assert (len(stored(spark, out, "conf_metrics")), len(stored(spark, out, "fold_scores"))) == (
+        n_confirmed,
+        50 * n_confirmed,
+    )
 
 
 def test_meta_variants(spark, sample_dir, cache, baseline_f1):
     raw = cache[list(ALL_MODELS)]
     logit = np.log(raw.clip(1e-6, 1 - 1e-6) / (1 - raw.clip(1e-6, 1 - 1e-6)))
-    variants = {"logit": (logit, 1), "c01": (raw, 0.1), "c001": (raw, 0.01), "rank": (raw.rank(pct=True), 1), "logit_c01": (logit, 0.1)}
+    variants = {
+        "logit": (logit, 1),
+        "c01": (raw, 0.1),
+        "c001": (raw, 0.01),
+        "rank": (raw.rank(pct=True), 1),
+        "logit_c01": (logit, 0.1),
+    }
     for row in trials.meta_variant_trials(spark, sample_dir).collect():
         inputs, c = variants.pop(row.variant)
         assert_gated(row, cache, baseline_f1, inputs.to_numpy(), c)

@@ -41,7 +41,9 @@ def test_scores_on_and_beside_every_threshold_fall_on_the_right_side(spark, grid
     scores = np.concatenate([on_grid, np.nextafter(on_grid, 0), np.nextafter(on_grid, 1)])
     rows = spark.createDataFrame(pd.DataFrame({"model": "only", "label": 1, "score": scores}))
     curve = thresholds.threshold_curves(rows, ["model"], grid).collect()
-    assert {row.threshold: row.tp for row in curve} == {cut: (scores >= cut).sum() for cut in on_grid[grid.first : grid.last + 1]}
+    assert {row.threshold: row.tp for row in curve} == {
+        cut: (scores >= cut).sum() for cut in on_grid[grid.first : grid.last + 1]
+    }
 
 
 @pytest.mark.parametrize("label, score", [(0, 0.9), (1, 0.0199)], ids=["no positives", "all below the grid"])
