@@ -1,4 +1,4 @@
-"""The command line: ``python -m foldwise JOB --data FOLDER [--output FOLDER] [options of the job]``."""
+"""The command line: ``python -m foldwise JOB --data FOLDER [--result FOLDER] [options of the job]``."""
 
 from __future__ import annotations
 
@@ -9,25 +9,23 @@ from collections.abc import Sequence
 
 from foldwise.catalog import Job, jobs
 from foldwise.runtime import get_session
-from foldwise.sources.store import Output
+from foldwise.sources.store import Table
 
 OPTION_TYPES = {"int": int, "float": float, "str": str}
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument(
-        "--data", nargs="+", required=True, metavar="FOLDER", help="input folders; the first match wins"
-    )
-    command.add_argument(
-        "--output", metavar="FOLDER", help="where the job keeps its tables, with its result as 'result'"
-    )
+    command.add_argument("--data", nargs="+", required=True, metavar="FOLDER", help="input folders, first match wins")
+    command.add_argument("--result", metavar="FOLDER", help="store the returned rows as a table in this folder")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many returned rows to print")
     command.add_argument("--master", help="Spark master URL, such as local[8]")
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     for name, parameter in inspect.signature(job).parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
-        if kind == "bool":
+        if name == "output_dir":
+            command.add_argument("--output", dest=name, metavar="FOLDER", help="where the job keeps its tables")
+        elif kind == "bool":
             command.add_argument(flag, action="store_true")
-        elif kind in OPTION_TYPES and name != "output_dir":
+        elif kind in OPTION_TYPES:
             command.add_argument(flag, type=OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
 
 
@@ -46,19 +44,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show or store its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    name, data, output, master, n_shown = (options.pop(key) for key in ("job", "data", "output", "master", "show"))
+    name, data, result_dir, master, n_shown = (options.pop(key) for key in ("job", "data", "result", "master", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
 
     job, spark = jobs()[name], get_session(master)
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output
     try:
         result = job(spark, data, **options)
     except FileNotFoundError as absent:
         parser.exit(1, f"{absent}\n")
-    if output and not options.get("dry_run"):
-        result = Output(spark, output, name).table("result").replace(result).read()
+    if result_dir:
+        result = Table(spark, result_dir).replace(result).read()
     result.show(n_shown, truncate=40)
 
 

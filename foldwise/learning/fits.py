@@ -23,8 +23,9 @@ class Predictor(Protocol):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of a column-by-row matrix."""
 
-    def importances(self, n_inputs: int) -> np.ndarray | None:
-        """How much the model relies on each input, on any scale; ``None`` if it cannot tell."""
+    @property
+    def importances(self) -> np.ndarray | None:
+        """How much a model fitted on all rows relies on each input, on any scale; ``None`` if it cannot tell."""
 
 
 class Learner(Protocol):

@@ -33,7 +33,8 @@ class LinearModel(NamedTuple):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sigmoid(self.weights @ self.design(inputs))
 
-    def importances(self, n_inputs: int) -> np.ndarray:
+    @property
+    def importances(self) -> np.ndarray:
         return np.abs(self.weights[1:])
 
 

@@ -52,7 +52,8 @@ class SparkMlModel(NamedTuple):
         kept = [name for name in rows.columns if name != fit.score_column]
         return self.model.transform(_with_vectors(rows, fit)).select(*kept, score.alias(fit.score_column))
 
-    def importances(self, n_inputs: int) -> np.ndarray | None:
+    @property
+    def importances(self) -> np.ndarray | None:
         weights = getattr(self.model, "featureImportances", None) or getattr(self.model, "coefficients", None)
         return None if weights is None else np.abs(weights.toArray())
 

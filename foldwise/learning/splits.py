@@ -36,7 +36,6 @@ class Trees(NamedTuple):
     column: np.ndarray
     cut: np.ndarray
     left: np.ndarray
-    gain: np.ndarray
     depth: int
 
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
@@ -51,6 +50,16 @@ class Trees(NamedTuple):
                 node = self.left.take(node) + (values.take(column_start.take(node) + row) > self.cut.take(node))
             yield node
 
+    def column_gains(self, n_columns: int, gradient: np.ndarray, weight: np.ndarray, l2: float = 0.0) -> np.ndarray:
+        """The loss reduction of all splits on each column, from the sums of gradient and weight in the leaves."""
+        inner = np.flatnonzero(self.left != np.arange(len(self.left)))
+        sums, left = np.array([gradient, weight]), self.left[inner]
+        for _ in range(self.depth):
+            sums[:, inner] = sums[:, left] + sums[:, left + 1]
+        explained = sums[0] ** 2 / (sums[1] + l2 + _TINY)
+        gains = explained[left] + explained[left + 1] - explained[inner]
+        return np.bincount(self.column[inner], gains.clip(0), n_columns)
+
 
 def joined(parts: Sequence[Trees]) -> Trees:
     """Several sets of trees as one, with nodes numbered through."""
@@ -130,7 +139,7 @@ def grow_tree(
             splits[np.argsort(-gain)[rules.max_leaves - (first + n_open + 1) // 2 :]] = False
         child = 2 * (splits.cumsum() - 1)
         left = np.where(splits, first + n_open + child, np.arange(first, first + n_open))
-        levels.append((columns[column], np.where(splits, cuts[columns[column], cut], np.inf), left, gain * splits))
+        levels.append((columns[column], np.where(splits, cuts[columns[column], cut], np.inf), left))
 
         going_on = splits.take(node)
         node = child.take(node) + (bins.take((column * len(node)).take(node) + row) > cut.take(node))
@@ -139,13 +148,6 @@ def grow_tree(
             tiled = np.tile(amounts, width)
         first, n_open = first + n_open, 2 * int(splits.sum())
 
-    levels.append((np.zeros(n_open, int), np.full(n_open, np.inf), np.arange(first, first + n_open), np.zeros(n_open)))
-    column, cut, left, gain = map(np.concatenate, zip(*levels))
-    return Trees(
-        np.zeros(1, np.intp),
-        column.astype(np.int16),
-        cut.astype(np.float32),
-        left,
-        gain.astype(np.float32),
-        len(levels) - 1,
-    )
+    levels.append((np.zeros(n_open, int), np.full(n_open, np.inf), np.arange(first, first + n_open)))
+    column, cut, left = map(np.concatenate, zip(*levels))
+    return Trees(np.zeros(1, np.intp), column.astype(np.int16), cut.astype(np.float32), left, depth=len(levels) - 1)

@@ -26,6 +26,7 @@ class TreeModel(NamedTuple):
     trees: Trees
     values: np.ndarray
     is_boosted: bool
+    importances: np.ndarray | None = None
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
         """The sum of each row's leaf values."""
@@ -35,9 +36,6 @@ class TreeModel(NamedTuple):
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return sigmoid(self.total(inputs)) if self.is_boosted else self.total(inputs).clip(0, 1)
 
-    def importances(self, n_inputs: int) -> np.ndarray:
-        return np.bincount(self.trees.column, self.trees.gain, n_inputs)
-
 
 def _share(n_trees: int, part: int, n_parts: int) -> int:
     return len(range(part, n_trees, n_parts))
@@ -74,10 +72,12 @@ class Boosting:
             drafts = [[*draft, part] if part else draft for draft, part in zip(drafts, searched)]
         grown = [joined([part.trees for part in draft]) for draft in drafts]
         totals = shards.total(list(zip(fits, grown)), _leaf_derivatives, sum(2 * len(trees.left) for trees in grown))
-        return [
-            TreeModel(trees, fit.learner.leaf_values(*total.reshape(2, -1)), is_boosted=True)
-            for fit, trees, total in zip(fits, grown, totals)
-        ]
+        models = []
+        for fit, trees, total in zip(fits, grown, totals):
+            sums = total.reshape(2, -1)
+            gains = trees.column_gains(len(fit.inputs), *sums, fit.learner.l2) if fit.fold is None else None
+            models.append(TreeModel(trees, fit.learner.leaf_values(*sums), is_boosted=True, importances=gains))
+        return models
 
     @property
     def rules(self) -> SplitRules:
@@ -151,11 +151,13 @@ class Forest:
         forests = [joined(list(filter(None, groves[at : at + n_groves]))) for at in range(0, len(groves), n_groves)]
         totals = shards.total(list(zip(fits, forests)), _class_counts, sum(2 * len(trees.left) for trees in forests))
         models = []
-        for trees, total in zip(forests, totals):
+        for fit, trees, total in zip(fits, forests, totals):
             counts = total.reshape(-1, 2)
             weighted = counts * balanced_weights(counts.sum(), counts[:, 1].sum())
-            shares = weighted[:, 1] / np.maximum(weighted.sum(1), 1e-12)
-            models.append(TreeModel(trees, (shares / len(trees.roots)).astype(np.float32), is_boosted=False))
+            positive, weight = weighted[:, 1], weighted.sum(1)
+            votes = positive / np.maximum(weight, 1e-12) / len(trees.roots)
+            gains = trees.column_gains(len(fit.inputs), positive, weight) if fit.fold is None else None
+            models.append(TreeModel(trees, votes.astype(np.float32), is_boosted=False, importances=gains))
         return models
 
 

@@ -69,7 +69,7 @@ def with_scores(rows: DataFrame, trained: Sequence[Trained]) -> DataFrame:
 def importance_table(spark: SparkSession, trained: Trained) -> DataFrame | None:
     """Each input's share of a model's importance and its ``rank_no``; ``None`` for a model that has none."""
     inputs = trained.fit.inputs
-    weights = trained.predictor.importances(len(inputs))
+    weights = trained.predictor.importances
     if weights is None:
         return None
     shares = sorted(zip(inputs, (weights / (weights.sum() or 1)).tolist()), key=lambda pair: (-pair[1], pair[0]))

@@ -16,7 +16,7 @@ from foldwise.functions.sql import derive, named, number, over
 from foldwise.functions.statistics import array_mean, array_std, f1_score, ratio, strongest_first
 from foldwise.operators.folds import N_FOLDS, N_REPEATS, SEED, assign_folds
 from foldwise.operators.ordering import running_counts
-from foldwise.runtime import cut_lineage, reducer_count
+from foldwise.runtime import core_count, cut_lineage
 
 
 class Grid(NamedTuple):
@@ -71,7 +71,7 @@ def _grid_counts(scores: DataFrame, keys: Sequence[str], grid: Grid, fold: str,
         .agg(*named(counts="struct(count(*) AS size, count_if(label = 1) AS positives)"))
     )
     dense = (
-        occupied.repartition(reducer_count(scores.sparkSession), *keys)
+        occupied.repartition(core_count(scores.sparkSession), *keys)
         .groupBy(*keys)
         .agg(*named(slots="map_from_entries(collect_list(struct(slot, counts)))"))
         .selectExpr("*", f"explode(sequence(0, {n_folds - 1})) AS fold")

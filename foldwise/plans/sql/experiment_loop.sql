@@ -12,8 +12,8 @@ steps(workspace_id, run_id, step_no, decision, error_streak, no_progress, stop_r
            if(d.decision = 'ERROR', s.error_streak + 1, 0) AS errors,
            CASE d.decision WHEN 'KEEP' THEN 0
            WHEN 'SAFETY_BLOCKED' THEN s.no_progress ELSE s.no_progress + 1 END AS idle,
-           CASE WHEN d.decision = 'SAFETY_BLOCKED' THEN 'leakage' WHEN d.decision = 'KEEP'
-           AND confirmed_f1 > 0.70 THEN 'target'
+           CASE WHEN d.decision = 'SAFETY_BLOCKED' THEN 'leakage'
+                WHEN d.decision = 'KEEP' AND confirmed_f1 > 0.70 THEN 'target'
                 WHEN d.step_no = 20 THEN 'max_experiments' WHEN errors = 5 THEN 'consecutive_errors'
                 WHEN idle = 8 THEN 'no_progress' END
     FROM steps s JOIN decided d ON d.workspace_id = s.workspace_id AND d.step_no = s.step_no + 1

@@ -1,6 +1,7 @@
 WITH folded AS (
-    SELECT *, (row_number() OVER (PARTITION BY model, repeat_no,
-        y ORDER BY md5('42:' || repeat_no || ':' || row_id)) - 1) % 5 AS fold
+    SELECT *, (row_number() OVER (
+        PARTITION BY model, repeat_no, y ORDER BY md5('42:' || repeat_no || ':' || row_id)
+    ) - 1) % 5 AS fold
     FROM cached_scores, range(10) AS repeats(repeat_no)
 ),
 counts AS (

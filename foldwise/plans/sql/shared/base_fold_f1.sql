@@ -1,7 +1,8 @@
 -- Every base model's honest and optimistic F1 on each of the 50 folds.
 WITH folded AS (
-    SELECT *, (row_number() OVER (PARTITION BY model, repeat_no,
-        y ORDER BY md5('42:' || repeat_no || ':' || row_id)) - 1) % 5 AS fold
+    SELECT *, (row_number() OVER (
+        PARTITION BY model, repeat_no, y ORDER BY md5('42:' || repeat_no || ':' || row_id)
+    ) - 1) % 5 AS fold
     FROM base_scores, range(10) AS repeats(repeat_no)
 ),
 counts AS (

@@ -1,6 +1,7 @@
 WITH folded AS (
-    SELECT *, (row_number() OVER (PARTITION BY repeat_no,
-        y ORDER BY md5('42:' || repeat_no || ':' || row_id)) - 1) % 5 AS own
+    SELECT *, (row_number() OVER (
+        PARTITION BY repeat_no, y ORDER BY md5('42:' || repeat_no || ':' || row_id)
+    ) - 1) % 5 AS own
     FROM train_blend, range(10) AS repeats(repeat_no)
 ),
 sides AS (
@@ -27,8 +28,8 @@ best_cut AS (
     SELECT split_no, threshold FROM sides JOIN cuts USING (split_no) WHERE NOT held_out GROUP BY split_no, j, threshold
     QUALIFY row_number() OVER (
         PARTITION BY split_no
-        ORDER BY count(*) FILTER (score >= threshold AND y = 1) / (count(*) FILTER (score >= threshold) + sum(y)) DESC,
-            j
+        ORDER BY count(*) FILTER (score >= threshold AND y = 1)
+                 / (count(*) FILTER (score >= threshold) + sum(y)) DESC, j
     ) = 1
 ),
 predicted AS (

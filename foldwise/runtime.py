@@ -25,6 +25,7 @@ def get_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("foldwise").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from foldwise.runtime import core_count, reducer_count
 from foldwise.sources import files, raw
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.store import Output
@@ -27,6 +30,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Every state store is committed with every batch, so a summary's state is kept in few of them.
+SMALL_STATE_STORES = 64
+
 _starting = threading.Lock()
 
 Sink = Callable[[DataFrame, int], object]
@@ -57,20 +63,24 @@ class Flow:
     state_grows: bool = False
 
 
+def _state_settings(spark: SparkSession, flow: Flow) -> dict[str, str]:
+    if flow.state_grows:
+        return {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK
+    if flow.mode == "update":
+        return {"spark.sql.shuffle.partitions": str(min(reducer_count(spark), core_count(spark), SMALL_STATE_STORES))}
+    return {}
+
+
 def _start(output: Output, name: str, flow: Flow) -> StreamingQuery:
     """A query copies the session's settings when it starts, so they are changed only for that moment."""
     writer = flow.rows.writeStream.outputMode(flow.mode).trigger(availableNow=True).foreachBatch(flow.sink)
-    settings = output.spark.conf
-    with _starting:
-        unset = [key for key in STATE_ON_DISK if settings.get(key, None) is None]
-        changed = unset if flow.state_grows and STATE_STORE in unset else []
-        try:
-            for key in changed:
-                settings.set(key, STATE_ON_DISK[key])
-            return writer.start(checkpointLocation=f"{output.folder}/_checkpoints/{name}")
-        finally:
-            for key in changed:
-                settings.unset(key)
+    conf = output.spark.conf
+    with _starting, ExitStack() as restore:
+        for key, value in _state_settings(output.spark, flow).items():
+            before = conf.get(key, None)
+            restore.callback(partial(conf.unset, key) if before is None else partial(conf.set, key, before))
+            conf.set(key, value)
+        return writer.start(checkpointLocation=f"{output.folder}/_checkpoints/{name}")
 
 
 def drain(output: Output, **flows: Flow) -> None:

@@ -146,7 +146,7 @@ def test_unreadable_files_are_reported(spark, awkward_dir, out):
 
 
 def test_command_line_passes_options_and_stores_the_result(spark, awkward_dir, out, capsys):
-    main(["recent_history", "--data", awkward_dir, "--output", out, "--n-entries", "1"])
+    main(["recent_history", "--data", awkward_dir, "--result", f"{out}/result", "--n-entries", "1"])
     assert stored(spark, out, "result").workspace_id.is_unique and "open_slots" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["reproduce_stack", "--data", out])
