@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import derive, named, number, over
+from foldwise.functions.sql import derive, named, number, over, quoted
 from foldwise.functions.statistics import array_mean, array_std, f1_score, ratio, strongest_first
 from foldwise.operators.folds import N_FOLDS, N_REPEATS, SEED, assign_folds
 from foldwise.operators.ordering import running_counts
@@ -26,6 +26,11 @@ class Grid(NamedTuple):
     last: int
     steps: int
 
+    def step_reached(self, score: str) -> str:
+        """The largest ``k`` with ``score >= k / steps``. Multiplying alone can round across a threshold."""
+        nearest = f"int(rint({score} * {self.steps}))"
+        return f"({nearest} - int({score} < {nearest} / {self.steps}))"
+
 
 FINE_GRID = Grid(4, 189, 200)
 BLEND_GRID = Grid(10, 189, 200)
@@ -63,8 +68,7 @@ def confusion(scores: DataFrame, keys: Sequence[str], threshold: str = number(DE
 
 def _grid_counts(scores: DataFrame, keys: Sequence[str], grid: Grid, fold: str, n_folds: int) -> DataFrame:
     """``tp``, ``fp`` and the totals for every group, fold and grid step, including the empty ones."""
-    nearest = f"int(rint(score * {grid.steps}))"
-    step = f"least(greatest({nearest} - int(score < {nearest} / {grid.steps}), {grid.first - 1}), {grid.last})"
+    step = f"least(greatest({grid.step_reached('score')}, {grid.first - 1}), {grid.last})"
     occupied = (
         scores.where("score IS NOT NULL")
         .groupBy(*keys, *named(slot=f"{fold} * {grid.steps} + {step}"))
@@ -142,9 +146,14 @@ def fold_f1(scores: DataFrame, keys: Sequence[str], grid: Grid = FINE_GRID) -> D
 
 
 def repeated_fold_f1(rows: DataFrame, models: Sequence[str], seed: int = SEED, repeats: int = N_REPEATS) -> DataFrame:
-    """``fold_f1`` per ``model`` for rows with a score column each, all on the same repeated folds."""
-    folded = assign_folds(rows.select("row_id", "label", *models), repeats, seed)
-    return fold_f1(by_model(folded, models, ["label", "repeat_no", "fold"]), ["model"])
+    """``fold_f1`` per ``model`` for rows with a score column each, all on the same repeated folds.
+
+    Rows are shuffled once per repeat, so they carry their grid steps, which compress far better than scores.
+    """
+    steps = named(**{model: FINE_GRID.step_reached(quoted(model)) for model in models})
+    folded = assign_folds(rows.select("row_id", "label", *steps), repeats, seed)
+    per_model = by_model(folded, models, ["label", "repeat_no", "fold"])
+    return fold_f1(derive(per_model, score=f"score / {FINE_GRID.steps}"), ["model"])
 
 
 def fold_series(folds: DataFrame, keys: Sequence[str], figure: str = "f1") -> DataFrame:

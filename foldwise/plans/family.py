@@ -128,7 +128,7 @@ def clean_feature_density(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def train_exam_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check before predicting that each feature is distributed in the exam rows as in the training rows."""
-    rows = read_train_and_exam(spark, data_dir)
+    rows = read_train_and_exam(spark, data_dir, spread=True)
     summary = settle(profile.feature_summary(rows, FEATURES, ["split"]))
     distances = ks_distances(rows, FEATURES, summary, "split", ["train"])
     return drift.exam_changes(profile.splits_side_by_side(summary), distances)

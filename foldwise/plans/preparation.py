@@ -56,7 +56,7 @@ def impute_median_by_fold(spark: SparkSession, data_dir: DataDir, seed: int = SE
 
 def scale_robust(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Fill and scale all features by training median and interquartile range, so heavy tails don't dominate."""
-    filled = preparation.filled_inputs(read_train_and_exam(spark, data_dir), FEATURES, ROW)
+    filled = preparation.filled_inputs(read_train_and_exam(spark, data_dir, spread=True), FEATURES, ROW)
     return preparation.rescale(filled, FEATURES, preparation.fit_robust_scales(filled.where(IS_TRAIN), FEATURES))
 
 

@@ -15,6 +15,8 @@ from foldwise.sources.store import Table
 
 DataDir = str | PathLike | Sequence[str | PathLike]
 
+# Below the first size one core is quickest; the second is what a task can expect of a row group.
+WORTH_SPREADING_BYTES = 256 * 2**10
 SPLIT_BYTES = 128 * 2**20
 
 
@@ -57,7 +59,8 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str, spread: bool =
     """
     path = table_path(spark, data_dir, name)
     rows, cores = _open(spark, path, name), core_count(spark)
-    if spread and len(rows.inputFiles()) < cores and files.size_in_bytes(spark, path) < cores * SPLIT_BYTES:
+    has_few_files = spread and len(rows.inputFiles()) < cores
+    if has_few_files and WORTH_SPREADING_BYTES < files.size_in_bytes(spark, path) < cores * SPLIT_BYTES:
         rows = rows.repartition(cores)
     return nan_as_null(rows)
 
@@ -86,11 +89,11 @@ def read_exam_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
         return scores
 
 
-def read_train_and_exam(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def read_train_and_exam(spark: SparkSession, data_dir: DataDir, spread: bool = False) -> DataFrame:
     """Training and exam rows as one table of ``split``, ``row_id``, ``label`` (null for exam) and the features."""
-    train = read_table(spark, data_dir, "train_rows").selectExpr("'train' AS split", "row_id", "label", *FEATURES)
-    exam = read_table(spark, data_dir, "exam_rows").selectExpr("'exam' AS split", "row_id", "int(NULL)", *FEATURES)
-    return train.union(exam)
+    train, exam = (read_table(spark, data_dir, name, spread) for name in ("train_rows", "exam_rows"))
+    labelled = train.selectExpr("'train' AS split", "row_id", "label", *FEATURES)
+    return labelled.union(exam.selectExpr("'exam' AS split", "row_id", "int(NULL) AS label", *FEATURES))
 
 
 def require_same_features(spark: SparkSession, data_dir: DataDir) -> None:
