@@ -105,7 +105,7 @@ class Trained(NamedTuple):
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * margin)
+    return 1 / (1 + np.exp(np.minimum(-margin, 80)))
 
 
 def balanced_weights(n_rows: float, n_positive: float) -> tuple[float, float]:

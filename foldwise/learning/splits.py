@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +85,7 @@ def binned(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _split_gains(slots: np.ndarray, amounts: np.ndarray, shape: tuple[int, int, int], rules: SplitRules) -> np.ndarray:
     """The second-order loss reduction of every node, column and cut; -1 where the rules forbid the cut."""
-    gradient, weight, *count = (np.bincount(slots, row, np.prod(shape)).reshape(shape).cumsum(2) for row in amounts)
+    gradient, weight, *count = (np.bincount(slots, row, prod(shape)).reshape(shape).cumsum(2) for row in amounts)
     all_gradient, all_weight, l2 = gradient[:, :, -1:], weight[:, :, -1:], rules.l2 + _TINY
     right_weight = all_weight - weight
     gains = gradient**2 / (weight + l2) + (all_gradient - gradient) ** 2 / (right_weight + l2)

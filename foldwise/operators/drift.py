@@ -96,7 +96,7 @@ def approximate_distance_matrix(family: DataFrame, features: Sequence[str], n_ed
 def positional_dependence(family: DataFrame, feature: str) -> DataFrame:
     """For every two datasets, how alike the labels and one feature are at equal ``row_no``.
 
-    A position becomes one row with a column per dataset, so pairs of rows are never produced.
+    A position becomes one row with a column for each of the at most 32 datasets, so pairs of rows are never produced.
     """
 
     def by_dataset(column: str) -> DataFrame:
@@ -104,7 +104,8 @@ def positional_dependence(family: DataFrame, feature: str) -> DataFrame:
         return pairwise_moments(by_position.select(*named(**columns)), DATASET_IDS)
 
     cell = f"struct(dataset_id, struct(double(label) AS label, {feature} AS value))"
-    by_position = cut_lineage(family.groupBy("row_no").agg(*named(cells=f"map_from_entries(collect_list({cell}))")))
+    all_positions = family.groupBy("row_no").agg(*named(cells=f"map_from_entries(collect_list({cell}))"))
+    by_position = cut_lineage(all_positions.where("size(cells) > 1"))
     labels, values = concurrently(family.sparkSession, lambda: by_dataset("label"), lambda: by_dataset("value"))
     values = values.selectExpr("column_a", "column_b", "n_pairs AS n_values", "r AS value_r")
     chance = "mean_a * mean_b + (1 - mean_a) * (1 - mean_b)"

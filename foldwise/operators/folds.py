@@ -17,6 +17,7 @@ from foldwise.runtime import reducer_count
 N_FOLDS = 5
 N_REPEATS = 10
 SEED = 42
+RANGES_PER_REDUCER = 4
 
 
 def assign_folds(
@@ -25,16 +26,15 @@ def assign_folds(
     """Each row once per ``repeat_no``, with its ``fold``; sizes differ by at most one per group and ``label``.
 
     Digests are uniform, so their leading digits cut even the majority class into equal ranges.
-    There are at most 4,096 of them per group, repeat and label.
     """
-    digits = 2 if reducer_count(rows.sparkSession) <= 64 else 3
+    digits = len(f"{RANGES_PER_REDUCER * reducer_count(rows.sparkSession):x}")
     repeated = rows.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat_no")
     shuffled = derive(
         repeated,
         digest=f"unhex(md5(concat('{int(seed)}:', repeat_no, ':', {quoted(row_id)})))",
-        digest_range=f"left(hex(left(digest, 2)), {digits})",
+        digest_range=f"left(hex(left(digest, 4)), {digits})",
     )
-    dealt = positions(shuffled, [*keys, "repeat_no", "label"], ["digest_range"], ["digest", row_id], few_ranges=True)
+    dealt = positions(shuffled, [*keys, "repeat_no", "label"], ["digest_range"], ["digest", row_id])
     return dealt.selectExpr(*map(quoted, rows.columns), "repeat_no", f"int(position % {N_FOLDS}) AS fold")
 
 

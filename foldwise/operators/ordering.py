@@ -21,7 +21,7 @@ from foldwise.functions.sql import derive, listed, named, numbers, over, quoted,
 from foldwise.runtime import core_count, cut_lineage, fetch, reducer_count
 
 MAX_RANGES = 4096
-MAX_EDGES = 8_000_000
+MAX_EDGES = 2_500_000
 MAX_CELLS_PER_WINDOW = 1_000_000
 BRACKET_ACCURACY = 2_000
 
@@ -225,17 +225,15 @@ def exact_quantiles(
     return rank_cells(rows, columns, list(shares.values()), keys).groupBy(*keys, "feature").agg(*named(**quantiles))
 
 
-def positions(
-    rows: DataFrame, keys: Sequence[str], ranges: Sequence[str], order: Sequence[str], few_ranges: bool = False
-) -> DataFrame:
+def positions(rows: DataFrame, keys: Sequence[str], ranges: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``position`` from 0 in its group, ordered by ``ranges`` and then ``order``.
 
-    ``ranges`` are columns that cut a group into pieces small enough to sort in one task. Say
-    ``few_ranges`` when their number over all groups is bounded, and their offsets are broadcast.
+    ``ranges`` are columns that cut a group into pieces small enough to sort in one task. The pieces'
+    offsets are joined on the keys of that sort, so the rows are shuffled only once.
     """
     piece = [*ranges, *keys]
     start = f"sum(`count`) {over(keys, listed(ranges))} - `count`"
     offsets = rows.groupBy(*piece).count().select(*piece, *named(range_start=start))
     numbered = derive(rows, position=f"row_number() {over(piece, listed(order))}")
-    joined = numbered.join(F.broadcast(offsets) if few_ranges else offsets, piece)
+    joined = numbered.join(offsets, piece)
     return joined.selectExpr(*map(quoted, rows.columns), "range_start + position - 1 AS position")

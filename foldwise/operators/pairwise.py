@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import derive, named, number, quoted
+from foldwise.functions.sql import derive, named, number, quoted, text
 from foldwise.runtime import fetch
 
 # What is kept per ordered pair (a, b) about column a on the rows that also have b, and how parts combine.
@@ -38,7 +38,7 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], key: str | None =
     column means; summing around them keeps ``r`` accurate for columns that lie far from zero.
     """
     columns = list(columns)
-    grouped = rows.selectExpr(f"{quoted(key) if key else repr('')} AS _group", *map(quoted, columns))
+    grouped = rows.selectExpr(f"{quoted(key) if key else text('all')} AS _group", *map(quoted, columns))
     means = fetch(
         grouped.groupBy("_group").agg(*named(**{name: f"coalesce(avg({quoted(name)}), 0D)" for name in columns}))
     )

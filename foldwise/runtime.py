@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 200_000
+MAX_CONCURRENT_ACTIONS = 20
 
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -85,7 +86,7 @@ def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(calls) <= 1:
         return [call() for call in calls]
-    with ThreadPoolExecutor(len(calls)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 

@@ -11,8 +11,8 @@ from foldwise.operators import profile
 from foldwise.operators.corruption import feature_states
 from foldwise.operators.ordering import OUTER_QUARTILES, exact_quantiles, long_values
 from foldwise.sources.store import Output
-from foldwise.sources.tables import DataDir, read_table
-from foldwise.streaming.plumbing import Flow, drain, read_stream
+from foldwise.sources.tables import DataDir, read_stream, read_table
+from foldwise.streaming.plumbing import Flow, drain
 
 
 def stream_missing_monitor(

@@ -1,4 +1,4 @@
-"""What all streams share: file sources, resumable queries and sinks into stored tables.
+"""What all streams share: resumable queries and sinks into stored tables.
 
 A stream's progress is kept under ``_checkpoints`` in the job's output folder. Sinks write each batch under
 its batch id, so a batch that is replayed after a stop takes the place of its first attempt.
@@ -17,10 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from foldwise.runtime import core_count, reducer_count
-from foldwise.sources import files, raw
-from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.store import Output
-from foldwise.sources.tables import DataDir, nan_as_null, table_path
 
 # Settings for state that grows with the rows. They apply unless the session has chosen a state store itself.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -38,21 +35,6 @@ _starting = threading.Lock()
 Sink = Callable[[DataFrame, int], object]
 
 
-def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of an input table as they arrive, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = table_path(spark, data_dir, name)
-    if not path.endswith(".parquet"):
-        if name not in raw.FILE_TABLES:
-            raise ValueError(f"To be read as a stream, {name} must arrive as Parquet files in {name}.parquet")
-        return raw.FILE_TABLES[name](spark, reader, path)
-    folder, _, table = path.rpartition("/")
-    # A file source accepts a single file only as a pattern, and a folder either way.
-    return nan_as_null(reader.parquet(f"{files.glob_escaped(folder)}/{{{table}}}"))
-
-
 @dataclass(frozen=True)
 class Flow:
     """A stream and where its batches go. State that grows with the rows belongs on disk, not on the heap."""

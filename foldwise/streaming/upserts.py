@@ -12,8 +12,8 @@ from foldwise.sources import dataset_files, run_files
 from foldwise.sources.dataset_files import FILE_KEY
 from foldwise.sources.schemas import BASE_MODELS
 from foldwise.sources.store import REMOVED, Output
-from foldwise.sources.tables import DataDir, read_table
-from foldwise.streaming.plumbing import Flow, drain, read_stream
+from foldwise.sources.tables import DataDir, read_stream, read_table
+from foldwise.streaming.plumbing import Flow, drain
 
 
 def stream_file_ingest(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from hashlib import md5
 from pathlib import Path
 
@@ -71,6 +73,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differing, f"{differing} in {got}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def f1_at(labels, scores, threshold) -> float:
     """F1 of predicting ``scores >= threshold``."""
     labels, predicted = np.asarray(labels) == 1, np.asarray(scores) >= threshold
