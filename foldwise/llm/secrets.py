@@ -1,0 +1,129 @@
+"""Secret scanning of versioned texts with a ledger, from built-in Spark functions only.
+
+Every version is addressed by the SHA-256 of its content. The ledger records which versions of which rules each
+such blob has been scanned with, and where they matched, but never the secrets. A run scans only the pairs of blob
+and rule version that the ledger lacks, and joins the findings back to all places that hold the blob.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.llm.expressions import located_matches
+from foldwise.llm.joins import salted_lookup
+from foldwise.runtime import cut_lineage
+from foldwise.sources.store import Table
+
+FINDINGS = "array<struct<start: int, end: int, secret_start: int, kind: string, rule_version: long>>"
+
+
+@dataclass(frozen=True)
+class SecretRule:
+    """Finds the leftmost non-overlapping matches of a Java pattern.
+
+    Group ``secret_group`` is the secret and must close the match. Matches with a shorter secret than
+    ``min_length`` are dropped, but still use up their part of the text.
+    """
+
+    kind: str
+    pattern: str
+    secret_group: int = 0
+    min_length: int = 1
+
+    @property
+    def version(self) -> int:
+        """A digest of the rule, so that any edit makes it due on all blobs again."""
+        return int.from_bytes(hashlib.sha256(repr(astuple(self)).encode()).digest()[:8], signed=True)
+
+    def findings(self, text: Column) -> Column:
+        """This rule's ``FINDINGS`` in a text."""
+
+        def finding(match: Column) -> Column:
+            secret = F.regexp_extract(match.value, self.pattern, self.secret_group) if self.secret_group else match.value
+            return F.struct(match.start, match.end, match.end - F.length(secret), F.lit(self.kind), F.lit(self.version))
+
+        found = F.transform(located_matches(text, self.pattern), finding).cast(FINDINGS)
+        return F.filter(found, lambda match: match.end - match.secret_start >= self.min_length)
+
+
+# Generic shapes of secrets, then the publicly documented formats of common keys and tokens.
+BASE_RULES = (
+    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
+    SecretRule("hex", r"[0-9a-f]{32,}"),
+)
+RULES = (
+    *BASE_RULES,
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]+-----)?"),
+    SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
+    SecretRule("url_login", r"://[^\s:/@]++:([^\s/@]++@)", 1, 4),
+)
+
+
+def _blob_id() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("blob_id")
+
+
+@dataclass(frozen=True)
+class BlobLedger:
+    """A ``table`` of ``blob_id``, ``rule_versions`` and ``findings``, to which every run adds one atomic version.
+
+    ``place`` names the columns that identify a version of a text, such as a path and a commit.
+    """
+
+    table: Table
+    rules: Sequence[SecretRule] = RULES
+    place: Sequence[str] = ("doc_id",)
+
+    def scan(self, versions: DataFrame) -> DataFrame:
+        """Bring the ledger up to date, and give every row's ``place`` columns, ``blob_id`` and ``findings``.
+
+        Findings are ordered by start, then as the rules are. Positions count code points from 0, end exclusive;
+        ``start`` to ``end`` is the match and ``secret_start`` is where the secret in it begins. Only the current
+        rules' findings are given. A null text is the empty blob, and null is a value like any other in ``place``.
+        """
+        sightings = cut_lineage(versions.select(F.struct(*self.place).alias("place"), _blob_id()))
+        self.table.add(self._new_entries(versions, self._due(sightings)))
+        found = salted_lookup(sightings, self._findings(), "blob_id", spread_by="place")
+        findings = F.coalesce("findings", F.array().cast(FINDINGS))
+        return found.select("place.*", F.lower(F.hex("blob_id")).alias("blob_id"), findings.alias("findings"))
+
+    def _rule_versions(self) -> Column:
+        return F.lit([rule.version for rule in self.rules]).cast("array<long>")
+
+    def _due(self, sightings: DataFrame) -> DataFrame:
+        """The blobs that lack a rule version, each with one ``spot`` at which its text can be fetched."""
+        blobs = sightings.groupBy("blob_id").agg(F.min(F.xxhash64("place")).alias("spot"))
+        if not self.table.exists():
+            return blobs.withColumn("rule_versions", self._rule_versions())
+        done = self.table.read().groupBy("blob_id").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
+        due = F.array_except(self._rule_versions(), F.coalesce("done", F.array())).alias("rule_versions")
+        return blobs.join(done, "blob_id", "left").select("blob_id", "spot", due).where("size(rule_versions) > 0")
+
+    def _new_entries(self, versions: DataFrame, due: DataFrame) -> DataFrame:
+        texts = versions.select(_blob_id(), F.xxhash64(F.struct(*self.place)).alias("spot"), "text")
+        text, nothing = F.col("text"), F.array().cast(FINDINGS)
+        by_rule = (
+            F.when(F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern), rule.findings(text))
+            for rule in self.rules
+        )
+        findings = F.concat(*(found.otherwise(nothing) for found in by_rule)).alias("findings")
+        return texts.join(due, ["blob_id", "spot"]).select("blob_id", "rule_versions", findings).distinct()
+
+    def _findings(self) -> DataFrame:
+        """The findings of the current rules, for the blobs that have any."""
+
+        def rule_no(finding: Column) -> Column:
+            return F.array_position(self._rule_versions(), finding.rule_version)
+
+        current = F.filter(F.flatten(F.collect_list("findings")), lambda finding: rule_no(finding) > 0)
+        keyed = F.transform(current, lambda finding: F.struct(finding.start, rule_no(finding), finding.alias("finding")))
+        entries = self.table.read().where("size(findings) > 0")
+        return entries.groupBy("blob_id").agg(F.sort_array(keyed).finding.alias("findings"))
