@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from foldwise.functions.sql import quoted
 from foldwise.runtime import concurrently, shared_folder
 from foldwise.sources import files
 
@@ -98,7 +99,7 @@ class Table:
             rows = rows.withColumn("_version", F.substring_index(from_version, "-", 1).cast("int"))
             newest = rows.groupBy(*keys).agg(F.max("_version").alias("_version"))
             rows = rows.join(newest, [*keys, "_version"], "left_semi")
-        return (rows.where(f"{REMOVED} IS NOT TRUE") if has_removals else rows).select(*columns)
+        return (rows.where(f"{REMOVED} IS NOT TRUE") if has_removals else rows).select(*map(quoted, columns))
 
     def _is_mostly_changes(self) -> bool:
         """Compacting only then keeps the total amount written proportional to the amount added."""
