@@ -43,13 +43,13 @@ def gear_hashes(content: np.ndarray) -> np.ndarray:
 
 
 def _local_minima(values: np.ndarray, radius: int) -> np.ndarray:
-    """Positions whose value is below the ``radius`` values before it and not above the ``radius`` after it."""
+    """Positions whose value is the lowest within ``radius`` places on either side."""
     lowest, covered = values, 1
     while covered < radius:
         step = min(covered, radius - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
     inner = values[radius:-radius]
-    return radius + np.flatnonzero((inner < lowest[: len(inner)]) & (inner <= lowest[radius + 1 :]))
+    return radius + np.flatnonzero((inner <= lowest[: len(inner)]) & (inner <= lowest[radius + 1 :]))
 
 
 def _cut_points(content: np.ndarray, radius: int) -> np.ndarray:
@@ -58,7 +58,12 @@ def _cut_points(content: np.ndarray, radius: int) -> np.ndarray:
     scores += (content[:-1] > ord(" ")) * np.uint32(INSIDE_WORD)
     scores += ((content[1:] >> 6 == 2) | (content[1:] == ord(FILLER))) * np.uint32(INSIDE_CHARACTER)
     minima = _local_minima(scores, radius)
-    return minima[scores[minima] < INSIDE_CHARACTER] + 1
+    minima = minima[scores[minima] < INSIDE_CHARACTER]
+
+    # Periodic text ties for the minimum over and over; such a run is cut once per usual length of a chunk.
+    opens_run = np.diff(minima, prepend=-radius) > radius
+    strides = (minima - np.maximum.accumulate(minima * opens_run)) // (2 * radius)
+    return minima[opens_run | (np.diff(strides, prepend=0) > 0)] + 1
 
 
 def digest_chunks(texts: pa.Array, radius: int = RADIUS, min_bytes: int = MIN_BYTES) -> pa.Table:
@@ -135,7 +140,7 @@ def _merged(spans: Column) -> Column:
 
 def _without(content: Column, spans: Column) -> Column:
     """What is left of some bytes outside the spans, as text."""
-    starts, ends = F.array_prepend(spans.start, 0), F.array_append(spans.end, F.length(content))
+    starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(content))
     kept = F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start).cast("string"))
     return F.array_join(kept, "")
 
