@@ -3,7 +3,8 @@
 Each shingle is hashed once; the hash picks a bin, and a bin keeps its smallest value (Li, Owen and Zhang 2012).
 An empty bin follows its own sequence of random probes to the first filled bin and takes that value (optimal
 densification, Shrivastava 2017). Only the lowest bits of each bin are stored (Li and König 2010), and the
-estimate of the likeness corrects for the bins that then agree by chance.
+estimate of the likeness corrects for the bins that then agree by chance. A borrowed value is hashed with the
+number of its new bin, or two short texts would agree by chance in all their bins at once.
 """
 
 from __future__ import annotations
@@ -89,8 +90,9 @@ class MinHash:
 
     def _fingerprints(self, first_probes: np.ndarray, texts: pa.Array) -> pa.Array:
         minima = self.bin_minima(texts)
-        for row in minima:
-            row[:] = row[first_probes[row != EMPTY].min(axis=0) % self.n_bins]
+        donors = np.array([first_probes[is_filled].min(axis=0) for is_filled in minima != EMPTY]) % self.n_bins
+        borrowed = scramble(np.take_along_axis(minima, donors, 1) + np.arange(self.n_bins, dtype=np.uint64) * EMPTY)
+        minima = np.where(minima == EMPTY, borrowed, minima)
         places = np.arange(0, 64, self.bits, dtype=np.uint64)
         packed = np.bitwise_or.reduce((minima % 2**self.bits).reshape(-1, len(places)) << places, axis=1)
         return as_lists(packed.view(np.int64), np.full(len(texts), self.n_bins // len(places)))
