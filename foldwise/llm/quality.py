@@ -44,6 +44,7 @@ MEASURES = (
     "n_stop_words",
     "n_upper_words",
     "n_top_word",
+    "n_distinct_words",
 )
 
 # Before any data, every rule counts as having cast this many votes on each class, with this accuracy.
@@ -73,7 +74,8 @@ RULES = (
     Rule("capitals", "n_upper_words < 0.1 * n_words", "n_upper_words > 0.5 * n_words"),
     Rule("repeated_lines", "n_lines >= 3 AND n_dup_lines = 0", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", "n_repeat_words < 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
-    Rule("variety", "n_top_word < 0.15 * n_words", "n_words >= 20 AND n_top_word > 0.3 * n_words"),
+    Rule("variety", "n_distinct_words > 3 * sqrt(n_words)", "n_distinct_words < sqrt(n_words)"),
+    Rule("top_word", "n_top_word < 0.15 * n_words", "n_words >= 20 AND n_top_word > 0.3 * n_words"),
     Rule("finished_lines", "n_finished_lines > 0.7 * n_lines", "n_finished_lines < 0.2 * n_lines"),
 )
 
@@ -106,6 +108,7 @@ def _measure(texts: pa.Array) -> pa.Array:
         "n_stop_words": words.total(pc.is_in(pc.utf8_lower(words.distinct), pa.array(STOP_WORDS))),
         "n_upper_words": words.total(pc.utf8_is_upper(words.distinct)),
         "n_top_word": top_word,
+        "n_distinct_words": np.bincount(text_no, minlength=len(texts)),
     }
     return pa.StructArray.from_arrays([measures[name] for name in MEASURES], MEASURES)
 

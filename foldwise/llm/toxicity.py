@@ -48,8 +48,8 @@ STEM_LENGTHS = (4, 6)
 BIAS = "(bias)"
 SLICE_BYTES = 2 * 2**20
 
-# A term enters the model if a G-test finds it commoner in toxic texts, at a significance of about 0.0001.
-MIN_G_STATISTIC = 15.0
+# A term enters the model if a G-test finds it commoner in toxic texts, at a significance of 0.001.
+MIN_G_STATISTIC = 10.83
 # The bias is an input of this size, so that the penalty on the weights leaves it practically free.
 BIAS_INPUT = 10
 
