@@ -8,6 +8,7 @@ penalised (counterfactual logit pairing, Garg et al. 2019).
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -124,19 +124,14 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
 
 def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
     """Each ``sentence`` that names a group beside its ``rewritten`` forms, whose weights sum to 1 per named group."""
-    swaps = [
-        F.struct(F.lit(rf"(?U)\b{regex.escape(term)}\b").alias("term"), F.lit([*sorted({*kind} - {term}), ""]).alias("to"))
-        for kind in identity_terms
-        for term in kind
-    ]
-    lower, any_term = F.lower("text"), F.lit([term for kind in identity_terms for term in kind])
-    mentions = examples.where(F.arrays_overlap(F.split(lower, SEPARATOR), any_term))
-    sentences = mentions.select(F.explode(F.split(lower, SENTENCE_END)).alias("sentence"))
-    named = sentences.select("*", F.inline(F.filter(F.array(*swaps), lambda swap: F.regexp_like("sentence", swap.term))))
-    return named.select("*", F.explode("to").alias("other")).select(
+    others = {term: [*sorted({*kind} - {term}), ""] for kind in identity_terms for term in kind}
+    swaps, terms = F.from_json(F.lit(json.dumps(others)), "map<string, array<string>>"), F.lit(list(others))
+    sentences = examples.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
+    named = sentences.select("*", F.explode(F.array_intersect(F.split("sentence", SEPARATOR), terms)).alias("term"))
+    return named.select("*", F.explode(swaps[named.term]).alias("other")).select(
         "sentence",
-        F.regexp_replace("sentence", F.col("term"), F.col("other")).alias("rewritten"),
-        (1 / F.size("to")).alias("weight"),
+        F.regexp_replace("sentence", F.format_string(r"(?U)\b%s\b", "term"), F.col("other")).alias("rewritten"),
+        (1 / F.size(swaps[named.term])).alias("weight"),
     )
 
 
