@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 MAX_TOKENS = 2**20
 NO_MERGE = np.iinfo(np.int32).max
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 4 * 2**20
 SLICE_TOKENS = 2**19
 
 
@@ -137,23 +137,39 @@ def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
 
+def _regrouped(lists: pa.ListArray, firsts: np.ndarray) -> pa.ListArray:
+    """The lists from each of ``firsts`` up to the next one, joined into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(firsts), lists.values)
+
+
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """No piece goes on with a space after a visible character, so only the distinct words need the pattern."""
+    texts = pa.concat_arrays([texts])
+    bounds = np.cumulative_sum(pc.binary_length(texts).to_numpy(), include_initial=True)
+    content = np.frombuffer(texts.buffers()[2], np.uint8, bounds[-1])
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[1:-1] = (content[1:] == ord(" ")) & (content[:-1].view(np.int8) > ord(" "))
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pc.dictionary_encode(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), texts.buffers()[2]))
+
+    split = regex.compile(SPLIT_PATTERN).findall
+    pieces = pa.array(map(split, np.asarray(words.dictionary)), pa.list_(pa.binary()), size=len(words.dictionary))
+    distinct = pc.dictionary_encode(pieces.values)
+    per_word = _regrouped(vocabulary.encode_pieces(distinct.dictionary).take(distinct.indices), pieces.offsets)
+    return _regrouped(per_word.take(words.indices), np.searchsorted(cuts, bounds))
+
+
 class Tokenizer:
     """Column functions between texts and token ids. Neither shuffles; the vocabulary is broadcast once."""
 
-    def __init__(self, spark: SparkSession, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
-        self.vocabulary, self.pattern = spark.sparkContext.broadcast(vocabulary), regex.compile(pattern)
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
+        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, none for a null or empty one. Names of special tokens are ordinary text."""
-        vocabulary, pattern = self.vocabulary, self.pattern
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            pieces = [pa.array(pattern.findall(text), pa.string()) for text in np.asarray(texts)]
-            distinct = pc.dictionary_encode(pa.concat_arrays(pieces).cast(pa.binary()))
-            ids = vocabulary.value.encode_pieces(distinct.dictionary).take(distinct.indices)
-            return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum([0, *map(len, pieces)])), ids.values)
-
-        return apply_to_texts(encode_texts, text, "array<int>", SLICE_BYTES)
+        vocabulary = self.vocabulary
+        return apply_to_texts(lambda texts: _encode_texts(texts, vocabulary.value), text, "array<int>", SLICE_BYTES)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for, which may end inside a character.
