@@ -25,9 +25,10 @@ def running_sums(numbers: Column) -> Column:
         distance = F.pow(2, power).cast("int")
         return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - distance), F.lit(0)))
 
-    return let(
-        numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, add_from_behind)
-    )
+    def summed(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start) + 1))), start, add_from_behind)
+
+    return let(numbers, summed)
 
 
 def located_matches(text: Column, pattern: str) -> Column:

@@ -14,7 +14,7 @@ from foldwise.llm.minhash import MinHash, as_hex, hex_digits
 from foldwise.llm.mixing import Mixture, mix_sources
 from foldwise.llm.pseudonyms import pseudonymise
 from foldwise.llm.quality import judge_quality
-from foldwise.llm.secrets import BASE_RULES, BlobLedger
+from foldwise.llm.secret_scans import BASE_RULES, BlobLedger
 from foldwise.llm.simhash import near_duplicate_groups
 from foldwise.llm.toxicity import labelled_examples, train_toxicity
 from foldwise.llm.warc_reader import read_warc
@@ -26,6 +26,17 @@ from foldwise.sources.tables import DataDir
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 TOXIC_FROM = 0.5
 
+# What ``archive_pages`` returns, stated for DuckDB without any archive.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, payload_bytes, payload_digest,
+       IF(holder > page_id, 'revisit', 'response') AS record_type, IF(holder > page_id, holder, NULL) AS refers_to
+FROM (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           IF(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), NULL) AS holder
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 
 def temperature_mix(
     spark: SparkSession,
@@ -41,7 +52,8 @@ def temperature_mix(
 
 def document_fingerprints(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every document a MinHash fingerprint of 128 bytes, from which its likeness to others can be estimated."""
-    return read_corpus_table(spark, data_dir).select("doc_id", as_hex(MinHash().fingerprint("text")).alias("fingerprint"))
+    fingerprint = as_hex(MinHash().fingerprint("text"))
+    return read_corpus_table(spark, data_dir).select("doc_id", fingerprint.alias("fingerprint"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -75,10 +87,11 @@ def archive_pages(spark: SparkSession, data_dir: DataDir, output_dir: str | None
     folder = f"{Output(spark, output_dir, 'archive_pages').folder}/archives"
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     fields, is_revisit = F.col("fields"), F.col("record_type") == "revisit"
-    stated_bytes, stated_digest = fields["warc-payload-length"], F.substring_index(fields["warc-payload-digest"], ":", -1)
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    stated_bytes = fields["warc-payload-length"].cast("long")
     return read_warc(spark, files.glob_escaped(folder)).select(
         page_id_of(fields["warc-record-id"]).alias("page_id"),
-        F.when(is_revisit, stated_bytes.cast("long")).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, stated_digest).otherwise(F.sha1("payload")).alias("payload_digest"),
         "record_type",
         page_id_of(fields["warc-refers-to"]).alias("refers_to"),
@@ -120,7 +133,8 @@ def secret_findings(spark: SparkSession, data_dir: DataDir, output_dir: str | No
 
 def simhash_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id in its group of near copies."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir)).withColumn("fingerprint", hex_digits("fingerprint"))
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir))
+    return groups.withColumn("fingerprint", hex_digits("fingerprint"))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame:

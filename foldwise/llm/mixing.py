@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import apply_to_texts
@@ -100,7 +100,7 @@ class Mixture:
         return sizes.sparkSession.createDataFrame(pa.table(dict(zip(totals.column_names, totals.columns)) | columns))
 
 
-def _sum_before(column: str, window) -> Column:
+def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
 
 
@@ -116,14 +116,15 @@ def _schedule(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     summed up within shelves and then over the shelves, of which a source has a fixed number.
     """
     blocks = _in_blocks(sizes, sources).groupBy("source_no", "block").agg(F.sum("n_tokens").alias("size"))
-    last_epoch = F.expr("greatest(quota - 1, 0) DIV source_tokens")
-    passes = blocks.join(F.broadcast(sources), "source_no").withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    epochs = F.expr("sequence(0, greatest(quota - 1, 0) DIV source_tokens)")
+    passes = blocks.join(F.broadcast(sources), "source_no").withColumn("epoch", F.explode(epochs))
     passes = passes.withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
     passes = passes.withColumn("shelf", F.shiftright("turn", 64 - SHELF_BITS))
 
     in_epoch, on_shelf = ["source_no", "epoch"], ["source_no", "epoch", "shelf"]
     shelves = passes.groupBy(on_shelf).agg(F.sum("size").alias("size"))
-    shelves = shelves.select(*on_shelf, _sum_before("size", Window.partitionBy(in_epoch).orderBy("shelf")).alias("base"))
+    below_shelf = _sum_before("size", Window.partitionBy(in_epoch).orderBy("shelf"))
+    shelves = shelves.select(*on_shelf, below_shelf.alias("base"))
     within_shelf = _sum_before("size", Window.partitionBy(on_shelf).orderBy("turn", "block"))
     start = F.col("epoch") * F.col("source_tokens") + F.col("base") + within_shelf
     scheduled = passes.join(shelves, on_shelf).withColumn("block_start", start).where("block_start < quota")

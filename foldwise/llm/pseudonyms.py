@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from foldwise.llm.expressions import array_sum, let, located_matches
 
 N_PASSES = 10
+SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 # Dates move within the 17 * 4297 days of the years 1900 to 2099.
 FIRST_DAY = "1900-01-01"
@@ -89,7 +90,7 @@ def _luhn_sum(digits: Column) -> Column:
 def _card(value: Column, cipher: Feistel) -> Column:
     """Keeps the first digit, which names the card's industry, and a valid Luhn sum."""
     digits = _digits(value)
-    first, middle = digits[1:1], digits.substr(F.lit(2), F.length(digits) - 2)
+    first, middle = digits.substr(1, 1), digits.substr(F.lit(2), F.length(digits) - 2)
     number = let(
         F.concat(first, cipher.within(first).digits(middle)),
         lambda body: F.concat_ws("", body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10)),
@@ -99,7 +100,7 @@ def _card(value: Column, cipher: Feistel) -> Column:
 
 def _iban(value: Column, cipher: Feistel) -> Column:
     """Keeps the country, the account's letters and valid check digits."""
-    country, account = value[1:2], F.substr(value, F.lit(5))
+    country, account = value.substr(1, 2), F.substr(value, F.lit(5))
 
     def check_digits(of: Column) -> Column:
         symbols = F.split(F.concat(F.replace(of, F.lit(" ")), country, F.lit("00")), "")
@@ -109,7 +110,8 @@ def _iban(value: Column, cipher: Feistel) -> Column:
         return F.format_string("%02d", 98 - remainder)
 
     permuted = _refilled(account, cipher.within(country).digits(_digits(account)))
-    return F.when(check_digits(account) == value[3:2], let(permuted, lambda new: F.concat(country, check_digits(new), new)))
+    pseudonym = let(permuted, lambda new: F.concat(country, check_digits(new), new))
+    return F.when(check_digits(account) == value.substr(3, 2), pseudonym)
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -137,7 +139,7 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
-    """A day gets the same new day in every layout."""
+    """A day gets the same new day in every layout. With slashes the month comes first."""
     high, low = DAY_RADICES
     first_day, layouts = F.lit(FIRST_DAY).cast("date"), DATE_LAYOUTS.items()
     fields = {mark: dict(zip(layout.split(mark), (_numbers(value)[at] for at in range(3)))) for mark, layout in layouts}
@@ -165,7 +167,7 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     permuted = F.transform(cipher.permute(national, lambda at: 10 - lowest(at)), lambda digit, at: digit + lowest(at))
     american = F.concat(F.left(digits, F.length(digits) - 10), _joined(permuted))
 
-    # Under +1, a number outside the numbering plan keeps the digit that breaks it, so it meets no valid one's pseudonym.
+    # Under +1, a number outside the numbering plan keeps the digit that breaks it, and so stays outside.
     kept = F.regexp_extract(digits, "^(1[01]|1...[01]|..)", 1)
     foreign = F.concat(kept, cipher.within(kept).digits(F.substr(digits, F.length(kept) + 1)))
     return F.when(digits.rlike("^1?[2-9]..[2-9].{6}$") & ~value.rlike(r"^\+[^1]"), _refilled(value, american)).when(
@@ -246,7 +248,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     rewritten = _joined(F.zip_with(F.split(row.text, pattern), values, lambda gap, value: F.concat_ws("", gap, value)))
     spans = F.transform(
         F.filter(found, lambda each: each.new.pseudonym.isNotNull()),
-        lambda each: F.struct(each.new.kind.alias("kind"), each.match.start.alias("start"), each.match.end.alias("end")),
+        lambda each: F.struct(each.new.kind, each.match.start, each.match.end),
     )
-    new_row = row.withField("text", F.when(F.size(found) > 0, rewritten).otherwise(row.text)).withField("pii_spans", spans)
+    new_text = F.when(F.size(found) > 0, rewritten).otherwise(row.text)
+    new_row = row.withField("text", new_text).withField("pii_spans", spans.cast(SPANS))
     return scanned.select(new_row.alias("row")).select("row.*")

@@ -44,7 +44,9 @@ class SecretRule:
         """This rule's ``FINDINGS`` in a text."""
 
         def finding(match: Column) -> Column:
-            secret = F.regexp_extract(match.value, self.pattern, self.secret_group) if self.secret_group else match.value
+            secret = match.value
+            if self.secret_group:
+                secret = F.regexp_extract(secret, self.pattern, self.secret_group)
             return F.struct(match.start, match.end, match.end - F.length(secret), F.lit(self.kind), F.lit(self.version))
 
         found = F.transform(located_matches(text, self.pattern), finding).cast(FINDINGS)
@@ -53,7 +55,12 @@ class SecretRule:
 
 # Generic shapes of secrets, then the publicly documented formats of common keys and tokens.
 BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    SecretRule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        secret_group=2,
+        min_length=8,
+    ),
     SecretRule("access", r"AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
@@ -124,6 +131,6 @@ class BlobLedger:
             return F.array_position(self._rule_versions(), finding.rule_version)
 
         current = F.filter(F.flatten(F.collect_list("findings")), lambda finding: rule_no(finding) > 0)
-        keyed = F.transform(current, lambda finding: F.struct(finding.start, rule_no(finding), finding.alias("finding")))
+        keyed = F.transform(current, lambda each: F.struct(each.start, rule_no(each), each.alias("finding")))
         entries = self.table.read().where("size(findings) > 0")
         return entries.groupBy("blob_id").agg(F.sort_array(keyed).finding.alias("findings"))

@@ -148,8 +148,9 @@ def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Seq
     changes = sides.groupBy(lost.alias("lost"), gained.alias("gained")).agg(F.sum("weight").alias("weight"))
     for side in ("lost", "gained"):
         changes = vectoriser.setInputCol(side).setOutputCol(f"{side}_inputs").transform(changes)
-    difference = F.zip_with(vector_to_array(changes.lost_inputs), vector_to_array(changes.gained_inputs), lambda a, b: a - b)
-    return changes.select(array_to_vector(difference).alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
+    lost, gained = vector_to_array(changes.lost_inputs), vector_to_array(changes.gained_inputs)
+    difference = array_to_vector(F.zip_with(lost, gained, lambda before, after: before - after))
+    return changes.select(difference.alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000) -> DataFrame:

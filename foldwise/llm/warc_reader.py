@@ -23,9 +23,9 @@ SPLIT_BYTES = 4 * 2**20
 TASK_BYTES = 64 * 2**20
 UNREADABLE = "unreadable"
 
-OFFSETS = pa.list_(pa.int64())
 CANDIDATES = pa.schema(
-    {"path": pa.string(), "start": pa.int64(), "end": pa.int64(), "offsets": OFFSETS, "successors": OFFSETS, "exits": OFFSETS}
+    {"path": pa.string(), "start": pa.int64(), "end": pa.int64()}
+    | dict.fromkeys(["offsets", "successors", "exits"], pa.list_(pa.int64()))
 )
 RECORDS = pa.schema(
     {

@@ -88,15 +88,24 @@ class Archive(io.BufferedReader):
         self.seek(offset)
         if self.magic == PLAIN_MAGIC:
             return _read_plain(self, self.size, with_block)
-        inflater, member = zlib.decompressobj(GZIP_FORMAT), io.BytesIO()
         try:
-            while not inflater.eof and (packed := self.read(READ_BYTES)):
-                member.write(inflater.decompress(packed))
+            member = self._inflate_member()
         except zlib.error:
             return None
-        size = member.tell()
-        member.seek(0)
-        record = _read_plain(member, size, with_block)
-        if not (inflater.eof and record and record.end == size):
-            return None
-        return Record(record.fields, record.block, self.tell() - len(inflater.unused_data))
+        record = _read_plain(io.BytesIO(member), len(member), with_block)
+        return record and Record(record.fields, record.block, self.tell())
+
+    def _inflate_member(self) -> bytes:
+        """The gzip member that starts here, or nothing as soon as it turns out not to be a single record."""
+        inflater, member, stated_size = zlib.decompressobj(GZIP_FORMAT), bytearray(), None
+        while not inflater.eof:
+            if not (packed := self.read(READ_BYTES)):
+                return b""
+            member += inflater.decompress(packed)
+            if stated_size is None and (BLANK_LINE in member or not PLAIN_MAGIC.startswith(member[: len(PLAIN_MAGIC)])):
+                fields = _read_header(header := io.BytesIO(member))
+                stated_size = header.tell() + int(fields["content-length"]) + len(BLANK_LINE) if fields else 0
+            if stated_size is not None and len(member) > stated_size:
+                return b""
+        self.seek(-len(inflater.unused_data), io.SEEK_CUR)
+        return bytes(member)

@@ -20,6 +20,7 @@ from foldwise.sources import files
 
 MIN_REVISIT_BYTES = 1000
 GZIP_LEVEL = 1
+HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -44,9 +45,9 @@ def _revisits(contents: DataFrame, min_bytes: int) -> DataFrame:
 def _record_bytes(captured_at: datetime) -> Column:
     page_id, refers_to, size = F.col("page_id"), F.col("refers_to"), F.length("payload")
     is_revisit, date = refers_to.isNotNull(), f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n", size)
+    http = F.format_string(HTTP_HEADER, size)
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
-    url = F.replace(F.replace(F.coalesce("url", F.lit("about:blank")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    url = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("about:blank")), "\r", "%0D"), "\n", "%0A")
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": record_id(page_id),

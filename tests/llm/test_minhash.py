@@ -36,7 +36,8 @@ def test_likeness_is_unbiased_for_short_and_long_texts(spark, bits, spread):
     for seed in range(300):
         size = (20, 100, 2000)[seed % 3]
         shared = prose(seed, size)
-        pairs.append((f"{shared} {prose(-seed - 1000, size // 4)}", f"{prose(seed + 5000, seed % 7 * size // 6)} {shared}"))
+        before, after = prose(seed + 5000, seed % 7 * size // 6), prose(-seed - 1000, size // 4)
+        pairs.append((f"{shared} {after}", f"{before} {shared}"))
     minhash = MinHash(bits=bits)
     rows = spark.createDataFrame(pairs, "one string, other string")
     estimates = rows.select(minhash.likeness(minhash.fingerprint("one"), minhash.fingerprint("other"))).collect()

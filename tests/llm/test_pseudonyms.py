@@ -34,13 +34,15 @@ def shape(text: str) -> str:
 
 
 # All personal data here is made up for the tests.
+ACCOUNTS = {"DE": "{:018}", "GB": " TEST 0000 0000 {:04} 00"}
+PHONES = ("+1 (202) 555-01{:02}", "+1 (013) 555-01{:02}", "+44 20 7946 09{:02}")
 VALUES = {
     "card": [card(body.format(no)) for no in range(100) for body in ("400000000000{:03}", "5100-0000-0000-{:03}")],
-    "iban": [iban(*parts) for no in range(100) for parts in (("DE", f"{no:018}"), ("GB", f" TEST 0000 0000 {no:04} 00"))],
+    "iban": [iban(country, account.format(no)) for no in range(100) for country, account in ACCOUNTS.items()],
     "social_security": [f"{area:03}-01-0001" for area in range(600, 900) if area != 666],
     "ip_address": [f"192.0.{no % 20}.{no}" for no in range(256)],
     "date": [str(date(1999, 12, 1) + timedelta(days)) for days in range(200)] + ["1900-01-01", "2099-12-31"],
-    "phone": [each.format(no) for no in range(50) for each in ("+1 (202) 555-01{:02}", "+1 (013) 555-01{:02}", "+44 20 7946 09{:02}")],
+    "phone": [each.format(no) for no in range(50) for each in PHONES],
     "email": [f"Jo.Müller_{no}@mail.example.com" for no in range(200)],
 }
 IS_VALID = {
@@ -86,9 +88,11 @@ def test_a_whole_small_format_is_permuted(spark):
 
 
 def test_a_value_stays_linked_across_its_spellings(spark):
-    spellings = ["2001-02-03", "03.02.2001", "02/03/2001", "+1 202-555-0100", "(202) 555-0100", "Jo@Example.org", "jo@example.org"]
+    spellings = ["2001-02-03", "03.02.2001", "02/03/2001", "+1 202-555-0100", "(202) 555-0100"]
+    spellings += ["Jo@Example.org", "jo@example.org"]
     iso, dotted, slashed, long, short, upper, lower = (row.text for row in rewritten(spark, spellings))
-    assert datetime.fromisoformat(iso) == datetime.strptime(dotted, "%d.%m.%Y") == datetime.strptime(slashed, "%m/%d/%Y")
+    assert datetime.fromisoformat(iso) == datetime.strptime(dotted, "%d.%m.%Y")
+    assert datetime.fromisoformat(iso) == datetime.strptime(slashed, "%m/%d/%Y")
     assert re.sub(r"\D", "", long) == "1" + re.sub(r"\D", "", short) and upper.lower() == lower != spellings[-1]
 
 

@@ -97,11 +97,13 @@ def test_groups_of_odd_texts_and_near_copies(spark, as_folder):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     one, two, three = (prose(seed, 50) for seed in range(3))
-    docs = documents(spark, [one, one.upper().replace("Ü", "ü").replace("Ñ", "ñ"), one, one, two, three, None, " "], [5, 3, 3, None, 5, None, 8, 9])
+    texts = [one, one.replace("a", "A"), one, one, two, three, None, " "]
+    docs = documents(spark, texts, ids=[5, 3, 3, None, 5, None, 8, 9])
     docs = with_clashes(docs.union(docs), "identity", "copy_no")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [(row.doc_id, row.text and row.text.lower()) for row in by_id(kept)] == [(3, one), (5, two), (8, None), (None, three)]
+    survivors = [(row.doc_id, row.text and row.text.lower()) for row in by_id(kept)]
+    assert survivors == [(3, one), (5, two), (8, None), (None, three)]
 
 
 def test_no_rows(no_docs):

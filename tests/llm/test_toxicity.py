@@ -4,7 +4,6 @@ import zlib
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from foldwise.llm.jobs import toxicity_scores
 from foldwise.llm.toxicity import counterfactuals, labelled_examples, train_toxicity
@@ -48,7 +47,8 @@ def test_odd_texts_are_scored_and_length_hides_nothing(spark, model, odd_docs, n
 def test_whole_words_are_swapped_in_their_own_sentence(spark):
     examples = spark.createDataFrame([("Many cats sleep. Two CATS, no bobcats! Nothing",)], "text string")
     rows = counterfactuals(examples, [("cats", "dogs")]).collect()
-    assert {row.rewritten for row in rows} == {"many dogs sleep", "many  sleep", " two dogs, no bobcats", " two , no bobcats"}
+    expected = {"many dogs sleep", "many  sleep", " two dogs, no bobcats", " two , no bobcats"}
+    assert {row.rewritten for row in rows} == expected
     assert {row.weight for row in rows} == {0.5}
 
 
@@ -64,7 +64,7 @@ def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, sample_dir,
 
 
 def test_the_number_of_labels_is_bounded(spark, odd_docs):
-    labels = odd_docs.select("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id") % 2).alias("toxic"), F.lit("").alias("text"))
+    labels = odd_docs.selectExpr("doc_id", "IF(doc_id > 0, doc_id % 2, NULL) AS toxic", "'' AS text")
     docs = with_clashes(odd_docs, "label", "toxic")
     assert [labelled_examples(docs, labels.union(labels), bound).count() for bound in (4, 100)] == [4, 11]
 

@@ -4,18 +4,22 @@ import gzip
 import hashlib
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from foldwise.llm.jobs import archive_pages
+from foldwise.llm.jobs import ARCHIVED_PAGES_SQL, archive_pages
 from foldwise.llm.warc_reader import UNREADABLE, read_warc
 from foldwise.llm.warc_writer import write_warc
 from tests.llm.texts import by_id, prose, with_clashes
+from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: one\r\n two\r\ncontent-length: %d" % len(block)
+    return b"%s\r\n\r\n%s\r\n\r\n" % (header, block)
 
 
 def test_round_trip_with_revisits(spark, as_folder):
@@ -24,13 +28,16 @@ def test_round_trip_with_revisits(spark, as_folder):
     urls = [None, "https://example.org/\r\n\r\nWARC/1.1", *["https://example.org/ü"] * 8]
     rows = [*zip(range(10), urls, htmls), (2, None, large), (None, None, large)]
     folder = as_folder(pages=with_clashes(spark.createDataFrame(rows, PAGES), "digest", "refers_to"))
-    refers_to = {2: 4, 3: 4, 7: 9}
+    revisits = {2: ("revisit", 4), 3: ("revisit", 4), 7: ("revisit", 9)}
     expected = [
-        (page_id, len(payload), hashlib.sha1(payload).hexdigest(), "revisit" if page_id in refers_to else "response", refers_to.get(page_id))
+        (page_id, len(payload), hashlib.sha1(payload).hexdigest(), *revisits.get(page_id, ("response", None)))
         for page_id, _, html in sorted(rows, key=lambda row: 99 if row[0] is None else row[0])
         for payload in [(html or "").encode()]
     ]
-    assert [tuple(row) for row in by_id(archive_pages(spark, folder), "page_id")] == expected
+    records = archive_pages(spark, folder)
+    assert [tuple(row) for row in by_id(records, "page_id")] == expected
+    pages = duckdb.read_parquet(f"{folder}/pages.parquet/*.parquet")
+    assert_same_rows(records, pa.table(pages.query("pages", ARCHIVED_PAGES_SQL)))
 
 
 def test_the_bytes_follow_the_standard(spark, tmp_path):
@@ -54,18 +61,20 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path: Path, split_bytes
         return gzip.compress(content, compresslevel=0)
 
     # The third block ends in a false record that shares its closing blank line, and so leads to a true record.
-    blocks = [b"", record(b"inner") * 12, b"x" + record(b"rejoins")[:-4], stored(record(b"member")) * 8, bytes(range(256)) * 3]
+    blocks = [b"", record(b"inner") * 12, b"x" + record(b"rejoins")[:-4], stored(record(b"member")) * 8]
+    blocks.append(bytes(range(256)) * 3)
     expected = set()
     for name, pack in (("plain.warc", bytes), ("members.warc.gz", stored)):
         parts = [pack(record(block)) for block in blocks]
         (tmp_path / name).write_bytes(b"".join(parts))
         expected |= {(name, sum(map(len, parts[:no])), "resource", block) for no, block in enumerate(blocks)}
-    # Damaged on purpose: an archive that is cut short, and a file that is none.
+    # Damaged on purpose: an archive that is cut short, a file that is none, and one that is packed as a whole.
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(record(b"inner") * 9)[:-20])
     (tmp_path / "other.warc").write_bytes(b"no archive " + record(b"inner"))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(b"one") * 2))
     (tmp_path / "empty.warc").touch()
     expected |= {("cut.warc", 0, "resource", b"whole"), ("cut.warc", len(record(b"whole")), UNREADABLE, None)}
-    expected |= {("other.warc", 0, UNREADABLE, None)}
+    expected |= {(name, 0, UNREADABLE, None) for name in ("other.warc", "whole.warc.gz")}
 
     rows = read_warc(spark, str(tmp_path), split_bytes).collect()
     assert {(Path(row.path).name, row.offset, row.record_type, row.payload) for row in rows} == expected

@@ -19,7 +19,8 @@ def prose(seed: int, n_words: int) -> str:
     rng = random.Random(seed)
 
     def word(at: int) -> str:
-        stem = rng.choice(FUNCTION_WORDS) if rng.random() < 0.3 else "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
+        is_common = rng.random() < 0.3
+        stem = rng.choice(FUNCTION_WORDS) if is_common else "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
         return stem + ("." if at == n_words else ".\n" if at % 36 == 0 else ". " if at % 12 == 0 else " ")
 
     return "".join(word(at) for at in range(1, n_words + 1))
