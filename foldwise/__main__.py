@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from foldwise.catalog import Job, jobs
 from foldwise.runtime import get_session
@@ -29,26 +29,27 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A sub-command per job, with the job's simple parameters as options."""
     parser = argparse.ArgumentParser("foldwise", description="Run one job. See JOB --help for its options.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run the job that the command line names, and show or store its result."""
-    parser = build_parser()
+    available = available or jobs()
+    parser = build_parser(available)
     options = vars(parser.parse_args(arguments))
     name, data, result_dir, master, n_shown = (options.pop(key) for key in ("job", "data", "result", "master", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
 
-    job, spark = jobs()[name], get_session(master)
+    job, spark = available[name], get_session(master)
     try:
         result = job(spark, data, **options)
     except FileNotFoundError as absent:

@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,20 @@ from foldwise import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, in its order."""
+    found = {}
+    for name, function in vars(module).items():
+        is_own = inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Job]:
     """The jobs, grouped by the module that defines them."""
     found = {}
     for package in (plans, streaming):
         for entry in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in vars(import_module(entry.name)).items():
-                is_own = inspect.isfunction(function) and function.__module__ == entry.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+            found |= jobs_in(import_module(entry.name))
     return found
