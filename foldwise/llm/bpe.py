@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from os import PathLike
 from pathlib import Path
 
@@ -26,49 +27,57 @@ from foldwise.llm.words import GOLDEN_GAMMA
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
-MAX_TOKENS = 2**20
+ID_BITS = 24
+PADDING = 2**ID_BITS - 1
 NO_MERGE = np.iinfo(np.int32).max
 SLICE_BYTES = 4 * 2**20
 SLICE_TOKENS = 2**19
 
 
+def _home_slots(keys: np.ndarray, n_slots: int) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN_GAMMA >> (65 - n_slots.bit_length())).view(np.int64)
+
+
+@dataclass(frozen=True)
 class Vocabulary:
     """The tokens by rank, and an open-addressing table from two adjacent tokens to the rank of their union."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= MAX_TOKENS:
-            raise ValueError(f"A vocabulary needs a token for every byte, and ranks below {MAX_TOKENS}")
-        by_rank = {rank: token for token, rank in ranks.items()}
-        self.padding = max(by_rank) + 1
-        self.tokens = pa.array([by_rank.get(rank) for rank in range(self.padding)], pa.binary())
-        self.byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        pairs = [
-            (ranks[token[:cut]] * MAX_TOKENS + ranks[token[cut:]], rank)
+    tokens: pa.BinaryArray
+    byte_ids: np.ndarray
+    slot_keys: np.ndarray
+    slot_ranks: np.ndarray
+
+    @classmethod
+    def of(cls, ranks: Mapping[bytes, int]) -> Vocabulary:
+        """The vocabulary in which each token's rank is also its id."""
+        if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= PADDING:
+            raise ValueError(f"A vocabulary needs a token for every byte, and ranks below {PADDING}")
+        pairs = {
+            ranks[token[:cut]] << ID_BITS | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self.slot_bits = len(pairs).bit_length() + 2
-        self.slot_keys = np.full(2**self.slot_bits, -1, np.int64)
-        self.slot_ranks = np.full(2**self.slot_bits, NO_MERGE, np.int32)
-        for slot, (key, rank) in zip(self._slots(np.array([key for key, _ in pairs], np.int64)).tolist(), pairs):
-            while self.slot_keys[slot] >= 0:
-                slot = (slot + 1) % len(self.slot_keys)
-            self.slot_keys[slot], self.slot_ranks[slot] = key, rank
+        }
+        n_slots = 4 << len(pairs).bit_length()
+        slot_keys, slot_ranks = np.full(n_slots, -1, np.int64), np.full(n_slots, NO_MERGE, np.int32)
+        for slot, (key, rank) in zip(_home_slots(np.fromiter(pairs, np.int64), n_slots).tolist(), pairs.items()):
+            while slot_keys[slot] >= 0:
+                slot = (slot + 1) % n_slots
+            slot_keys[slot], slot_ranks[slot] = key, rank
+        by_rank = {rank: token for token, rank in ranks.items()}
+        tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        return cls(tokens, np.array([ranks[bytes([value])] for value in range(256)], np.int32), slot_keys, slot_ranks)
 
     @classmethod
     def read(cls, path: str | PathLike) -> Vocabulary:
         """Read a rank file, whose lines hold a token in Base64 and its rank."""
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        return (keys.view(np.uint64) * GOLDEN_GAMMA >> (64 - self.slot_bits)).view(np.int64)
+        return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that each pair merges into, or ``NO_MERGE``."""
-        keys = (left.astype(np.int64) * MAX_TOKENS + right).ravel()
-        slots = self._slots(keys)
+        keys = (left.astype(np.int64) << ID_BITS | right).ravel()
+        slots = _home_slots(keys, len(self.slot_keys))
         found = self.slot_keys[slots]
         searching = np.flatnonzero((found != keys) & (found >= 0))
         while len(searching):
@@ -79,7 +88,7 @@ class Vocabulary:
 
     def _merge_rows(self, ids: np.ndarray) -> np.ndarray:
         """Merge every row of a matrix as far as it goes. Its first and last column are padding."""
-        merged, row_no = np.full_like(ids, self.padding), np.arange(len(ids))
+        merged, row_no = np.full_like(ids, PADDING), np.arange(len(ids))
         ranks = self.pair_ranks(ids[:, :-1], ids[:, 1:])
         while len(row_no):
             at = ranks.argmin(axis=1)
@@ -98,11 +107,11 @@ class Vocabulary:
 
     def _encode_bucket(self, pieces: pa.Array, width: int) -> pa.ListArray:
         lengths = pc.binary_length(pieces).to_numpy()
-        ids = np.full((len(pieces), width + 2), self.padding, np.int32)
+        ids = np.full((len(pieces), width + 2), PADDING, np.int32)
         content = np.frombuffer(pieces.buffers()[2], np.uint8, lengths.sum())
         np.put(ids, ranges(np.arange(len(pieces)) * (width + 2) + 1, lengths), self.byte_ids[content])
         merged = self._merge_rows(ids)
-        return as_lists(merged[merged != self.padding], (merged != self.padding).sum(axis=1))
+        return as_lists(merged[merged != PADDING], (merged != PADDING).sum(axis=1))
 
     def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. A piece that is a token itself is not taken apart."""
@@ -164,22 +173,27 @@ class Tokenizer:
     """Column functions between texts and token ids. Neither shuffles; the vocabulary is broadcast once."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
-        self.vocabulary = spark.sparkContext.broadcast(vocabulary)
+        # As plain arrays, so that executors need no copy of this package to unpickle them.
+        self.arrays = spark.sparkContext.broadcast(vars(vocabulary))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, none for a null or empty one. Names of special tokens are ordinary text."""
-        vocabulary = self.vocabulary
-        return apply_to_texts(lambda texts: _encode_texts(texts, vocabulary.value), text, "array<int>", SLICE_BYTES)
+        arrays = self.arrays
+
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            return _encode_texts(texts, Vocabulary(**arrays.value))
+
+        return apply_to_texts(encode_texts, text, "array<int>", SLICE_BYTES)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for, which may end inside a character.
 
         A null list gives no bytes. A list with a null or unknown id gives null.
         """
-        vocabulary = self.vocabulary
+        arrays = self.arrays
 
         def decode_lists(lists: pa.Array) -> pa.Array:
-            tokens, ids = vocabulary.value.tokens, lists.flatten().fill_null(-1).to_numpy()
+            tokens, ids = arrays.value["tokens"], lists.flatten().fill_null(-1).to_numpy()
             known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
             return pc.binary_join(as_lists(tokens.take(known), lists.value_lengths().to_numpy()), b"")
 

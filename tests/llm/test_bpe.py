@@ -54,7 +54,7 @@ def test_ids_equal_those_of_tiktoken(spark, name):
 def test_ties_merge_leftmost_under_any_ranks(tokens, pieces):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     pieces = [*pieces, pieces[0] * (600 // len(pieces[0]))]
-    encoded = Vocabulary(ranks).encode_pieces(pa.array(pieces, pa.binary()))
+    encoded = Vocabulary.of(ranks).encode_pieces(pa.array(pieces, pa.binary()))
     assert encoded.to_pylist() == [library(ranks, ".+").encode_ordinary(piece) for piece in pieces]
 
 
@@ -76,4 +76,4 @@ def test_decoding_of_nulls_and_unknown_ids(spark, no_docs):
 
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every byte"):
-        Vocabulary({b"a": 0})
+        Vocabulary.of({b"a": 0})
