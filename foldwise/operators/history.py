@@ -10,7 +10,7 @@ from foldwise.functions.sql import derive, named, number, over
 from foldwise.operators.ordering import positions
 from foldwise.operators.runs import gated, run_contents
 from foldwise.runtime import cut_lineage
-from foldwise.sources.run_files import RUN, latest_contents
+from foldwise.sources.run_files import RUN
 
 # A loop stops at the first of these limits.
 MAX_EXPERIMENTS = 20
@@ -62,11 +62,12 @@ def next_steps(run_files: DataFrame, done: DataFrame | None, max_steps: int = MA
 
     No loop outlives ``MAX_EXPERIMENTS``, so only that many runs of a workspace ever meet in one task.
     """
-    waiting = latest_contents(run_files.where("run_id IS NOT NULL"), "dev", "conf")
+    waiting = run_files.where("run_id IS NOT NULL").select(*RUN).distinct()
     if done is not None:
         waiting = waiting.join(done, list(RUN), "left_anti")
     upcoming = derive(waiting, place=f"row_number() {over(['workspace_id'], 'run_id')}")
     upcoming = upcoming.where(f"place <= {min(max_steps, MAX_EXPERIMENTS)}")
+    upcoming = upcoming.join(run_contents(run_files, "dev", "conf"), list(RUN), "left")
     steps = gated(upcoming, LOOP_GATES).selectExpr(
         *RUN, "decision", "reason", "conf.candidate_mean AS confirmed_f1", "int(NULL) AS step_no", "place"
     )
@@ -164,6 +165,15 @@ def queue_entries(states: DataFrame) -> DataFrame:
     return entries.selectExpr("workspace_id", "position + 1 AS queue_position", "item")
 
 
+def entries_to_append(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``current`` queue entries whose id is not ``stored`` yet, placed behind their workspace's stored ones."""
+    known = stored.select("workspace_id", "item.id")
+    new = derive(current, id="item.id").join(known, ["workspace_id", "id"], "left_anti")
+    position = f"int(coalesce(`count`, 0) + row_number() {over(['workspace_id'], 'queue_position')})"
+    placed = new.join(stored.groupBy("workspace_id").count(), "workspace_id", "left")
+    return placed.select("workspace_id", *named(queue_position=position), "item")
+
+
 def new_proposals(run_files: DataFrame, states: DataFrame, queued: DataFrame) -> DataFrame:
     """Each first proposal ``item`` whose id is neither ``queued`` nor in a history, with its ``queue_position``.
 
@@ -179,6 +189,6 @@ def new_proposals(run_files: DataFrame, states: DataFrame, queued: DataFrame) ->
     tried = past_runs.selectExpr("workspace_id", f"{run_slug('run_id')} AS id")
     fresh = first.join(queued.select("workspace_id", "item.id").union(tried), ["workspace_id", "id"], "left_anti")
     fresh = cut_lineage(derive(fresh, run_minute=f"left(run_id, {len('yyyymmdd_hhmm')})"))
-    ordered = positions(fresh, ["workspace_id"], ["run_minute"], ["run_id", "item_no"])
-    placed = ordered.join(queued.groupBy("workspace_id").count(), "workspace_id", "left")
-    return placed.selectExpr(*RUN, "int(coalesce(`count`, 0) + position + 1) AS queue_position", "item")
+    lengths = queued.groupBy("workspace_id").agg(*named(first_position="count(*)"))
+    placed = positions(fresh, ["workspace_id"], ["run_minute"], ["run_id", "item_no"], starts=lengths)
+    return placed.selectExpr(*RUN, "int(position + 1) AS queue_position", "item")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, listed, named, numbers, over, quoted, text
-from foldwise.runtime import core_count, cut_lineage, fetch, reducer_count
+from foldwise.runtime import cut_lineage, fetch, reducer_count
 
 MAX_RANGES = 4096
 MAX_EDGES = 2_500_000
@@ -40,17 +40,13 @@ def long_values(rows: DataFrame, columns: Sequence[str], carry: Sequence[str] =
 def sketch(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and column ``n_present`` and ``edges``, the quantiles at ``shares`` within ``1 / accuracy`` in rank.
-
-    One task merges a group's partial sketches, so their number is tied to the cores and not to the data.
-    """
+    """Per group and column ``n_present`` and ``edges``, the quantiles at ``shares`` within ``1 / accuracy`` in rank."""
     summaries = ", ".join(
         f"struct({text(column)} AS feature, count({quoted(column)}) AS n_present, "
         f"percentile_approx(double({quoted(column)}), {numbers(shares)}, {accuracy}) AS edges)"
         for column in columns
     )
-    per_group = rows.coalesce(2 * core_count(rows.sparkSession)).groupBy(*keys)
-    return per_group.agg(*named(columns=f"array({summaries})")).select(*keys, F.inline("columns"))
+    return rows.groupBy(*keys).agg(*named(columns=f"array({summaries})")).select(*keys, F.inline("columns"))
 
 
 def _fetch_sketch(
@@ -225,15 +221,21 @@ def exact_quantiles(
     return rank_cells(rows, columns, list(shares.values()), keys).groupBy(*keys, "feature").agg(*named(**quantiles))
 
 
-def positions(rows: DataFrame, keys: Sequence[str], ranges: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` from 0 in its group, ordered by ``ranges`` and then ``order``.
+def positions(
+    rows: DataFrame, keys: Sequence[str], ranges: Sequence[str], order: Sequence[str], starts: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's ``position`` in its group, ordered by ``ranges`` and then ``order``.
 
     ``ranges`` are columns that cut a group into pieces small enough to sort in one task. The pieces'
-    offsets are joined on the keys of that sort, so the rows are shuffled only once.
+    offsets are joined on the keys of that sort, so the rows are shuffled only once. Positions count from 0, or
+    from the ``first_position`` that ``starts`` has for the group.
     """
     piece = [*ranges, *keys]
     start = f"sum(`count`) {over(keys, listed(ranges))} - `count`"
     offsets = rows.groupBy(*piece).count().select(*piece, *named(range_start=start))
+    if starts is not None:
+        moved = named(range_start="range_start + coalesce(first_position, 0)")
+        offsets = offsets.join(starts, list(keys), "left").select(*piece, *moved)
     numbered = derive(rows, position=f"row_number() {over(piece, listed(order))}")
     joined = numbered.join(offsets, piece)
     return joined.selectExpr(*map(quoted, rows.columns), "range_start + position - 1 AS position")

@@ -59,8 +59,8 @@ def merged_entries(*boards: DataFrame) -> DataFrame:
 def with_best(entries: DataFrame) -> DataFrame:
     """Mark each workspace's kept run with the highest confirmed gain. A window would gather a busy workspace."""
     kept = entries.where("decision = 'KEEP'").groupBy("workspace_id")
-    best = kept.agg(*named(best_run="min_by(run_id, struct(conf_delta IS NULL, -conf_delta, run_id))"))
-    return derive(entries.join(best, "workspace_id", "left"), is_best="run_id <=> best_run").drop("best_run")
+    best = kept.agg(*named(run_id="min_by(run_id, struct(conf_delta IS NULL, -conf_delta, run_id))", is_best="true"))
+    return derive(entries.join(best, list(RUN), "left"), is_best="is_best IS TRUE")
 
 
 def fold_deltas(run_files: DataFrame) -> DataFrame:

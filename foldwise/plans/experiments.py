@@ -67,14 +67,15 @@ def fresh_proposals(spark: SparkSession, data_dir: DataDir, output_dir: str | No
     """Extend each workspace's queue with the proposals that are neither queued nor already run, and return those.
 
     The table ``queues`` holds a row per entry. It starts from the saved states, and later runs with the
-    same ``output_dir`` extend it, so merging the same proposals again adds nothing.
+    same ``output_dir`` extend it: first by what the states have gained since, then by the proposals. So
+    merging the same proposals again adds nothing.
     """
     states = read_table(spark, data_dir, "controller_states")
     queues = Output(spark, output_dir, "fresh_proposals").table("queues")
     queued = unsaved = history.queue_entries(states)
     if queues.exists():
         stored = queues.read()
-        unsaved = queued.join(stored.select("workspace_id").distinct(), "workspace_id", "left_anti")
+        unsaved = cut_lineage(history.entries_to_append(stored, queued))
         queued = stored.unionByName(unsaved)
     fresh = cut_lineage(history.new_proposals(read_table(spark, data_dir, "run_files"), states, queued))
     queues.add(unsaved.unionByName(fresh.drop("run_id")))
@@ -91,12 +92,13 @@ def fresh_proposals(spark: SparkSession, data_dir: DataDir, output_dir: str | No
 def leaderboard_merge(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Merge newly evaluated runs into each workspace's earlier leaderboard and mark its best confirmed run.
 
+    An evaluated run outranks its line in the Markdown file, and that line outranks the stored entry.
     The entries that changed are upserted into the table ``leaderboard``, which is returned.
     """
     files = read_table(spark, data_dir, "run_files")
     table = Output(spark, output_dir, "leaderboard_merge").table("leaderboard", keys=RUN)
     stored = [table.read()] if table.exists() else []
-    entries = runs.merged_entries(run_files.leaderboard_entries(files), *stored, runs.evaluated_entries(files))
+    entries = runs.merged_entries(*stored, run_files.leaderboard_entries(files), runs.evaluated_entries(files))
     board = runs.with_best(cut_lineage(entries))
     return table.add(board.subtract(stored[0]) if stored else board).read()
 

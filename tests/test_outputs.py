@@ -1,5 +1,6 @@
 """What the batch jobs write beside their result, and what happens when they run again."""
 
+import json
 from pathlib import Path
 
 import pandas as pd
@@ -138,6 +139,31 @@ def test_leaderboard_merge_is_an_upsert(spark, awkward_dir, out, tmp_path):
     assert [row.run_id for row in third.where("workspace_id = 0 AND is_best").collect()] == [run["run_id"]]
 
 
+def test_a_changed_leaderboard_line_replaces_the_stored_entry(spark, tmp_path, out):
+    for hour, decision in enumerate(["FOLLOW-UP", "KEEP"]):
+        line = f"| 20250301_000000_run | idea | +0.01 | 0.002 | +0.01 | 0.001 | {decision} |"
+        board = {"workspace_id": 0, "file_name": "LEADERBOARD.md", "written_at": at(hour), "file_text": line}
+        write_table(tmp_path, "run_files", [board], part=f"part-{hour}")
+        experiments.leaderboard_merge(spark, tmp_path, out)
+        assert stored(spark, out, "leaderboard")[["decision", "is_best"]].values.tolist() == [[decision, hour == 1]]
+
+
+def test_entries_queued_by_hand_since_the_last_merge_are_not_proposed(spark, tmp_path, out):
+    def merged(step: str, queue: list[str], proposed: list[str]) -> list[tuple]:
+        content = json.dumps({"proposals": [{"id": name} for name in proposed]})
+        saved = {"run_id": "20250301_0_run", "file_name": "proposals.json", "written_at": at(0), "file_text": content}
+        state = {"history": [], "queue": [{"id": name} for name in queue]}
+        for name, record in (("run_files", saved), ("controller_states", state)):
+            write_table(tmp_path / step, name, [record | {"workspace_id": 0}])
+        fresh = experiments.fresh_proposals(spark, tmp_path / step, out)
+        return fresh.select("queue_position", "proposal_id").collect()
+
+    assert merged("first", ["q1"], ["p1"]) == [(2, "p1")]
+    assert merged("second", ["p1", "hand"], ["p1", "hand", "p2"]) == [(4, "p2")]
+    queue = Table(spark, f"{out}/queues").read().select("queue_position", "item.id").collect()
+    assert sorted(queue) == list(enumerate(["q1", "p1", "hand", "p2"], 1))
+
+
 def test_unreadable_files_are_reported(spark, awkward_dir, out):
     experiments.tuned_params_long(spark, awkward_dir, out)
     assert list(stored(spark, out, "unreadable_files").workspace_id) == [1]

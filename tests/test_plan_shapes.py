@@ -5,6 +5,9 @@ import re
 import pytest
 
 from foldwise.catalog import jobs
+from foldwise.operators import history, runs
+from foldwise.operators.ordering import sketch
+from foldwise.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -56,5 +59,24 @@ def test_folds_shuffle_the_rows_once_and_never_by_label_alone(plan):
     assert re.search(r"row_number\(\) windowspecdefinition\(digest_range", folded)
 
 
+@pytest.mark.parametrize("step", [runs.with_best, history.new_proposals], ids=["leaderboard", "proposals"])
+def test_a_workspaces_rows_never_meet_in_one_task(spark, sample_dir, plan, step):
+    files, states = (read_table(spark, sample_dir, name) for name in ("run_files", "controller_states"))
+    queued = history.queue_entries(states)
+    arguments = [runs.evaluated_entries(files)] if step is runs.with_best else [files, states, queued]
+    pattern = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(workspace_id#\d+L, \d+\)"
+    by_workspace = re.findall(pattern, plan_of(step(*arguments)))
+    assert by_workspace and not re.search("run_id|item", " ".join(by_workspace))
+
+
+def test_the_sketch_keeps_one_task_per_split(spark):
+    assert "Coalesce" not in plan_of(sketch(spark.range(0, 1000, 1, 100), ["id"], [0.5], 100))
+
+
+def test_the_loop_reads_only_the_text_of_metric_files(plan):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan("experiment_loop", dry_run=True))
+    assert len(scans) == 2 and all("In(file_name" in pushed for pushed, columns in scans if "file_text" in columns)
+
+
 def test_a_busy_workspace_is_cut_down_before_its_runs_meet(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("experiment_loop", dry_run=True))

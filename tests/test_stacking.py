@@ -131,6 +131,20 @@ def test_broken_candidates_dont_stop_the_others_and_reruns_add_no_entries(spark,
     assert stored(spark, out, "decisions").reason.notna().all()
 
 
+def test_a_run_that_fails_on_a_second_try_loses_its_confirmatory_files(spark, sample_dir, tmp_path, out):
+    first = trials.evaluate_candidates(spark, sample_dir, out).toPandas().dropna(subset="collapses")
+    for phase in ("dev", "conf"):
+        written = first.merge(stored(spark, out, f"{phase}_metrics"), "left", "run_id")
+        np.testing.assert_allclose(written[["delta_mean", "delta_se"]], first[[f"{phase}_delta", f"{phase}_se"]])
+
+    kept = first.run_id[first.decision == "KEEP"].iloc[0]
+    offer = load(sample_dir, "candidate_oof").query("run_id == @kept")
+    offer.assign(scores=[[0.5]] * len(offer)).to_parquet(tmp_path / "candidate_oof.parquet")
+    assert trials.evaluate_candidates(spark, [tmp_path, sample_dir], out).first().decision == "REJECT"
+    for name in ("conf_metrics", "fold_scores"):
+        assert set(stored(spark, out, name).run_id) == set(first.run_id) - {kept}
+
+
 def test_combined_candidates(spark, sample_dir, cache, baseline_f1, out):
     rows = trials.combined_candidate_trials(spark, sample_dir, out).collect()
     assert len(rows) == len(stored(spark, out, "leaderboard")) == 12
