@@ -8,7 +8,7 @@ from foldwise.functions.features import FEATURES, missing_count
 from foldwise.functions.identifiers import driving_feature, driving_value, id_number
 from foldwise.functions.sql import derive, named
 from foldwise.functions.statistics import pearson
-from foldwise.runtime import concurrently
+from foldwise.runtime import concurrently, cut_lineage
 from foldwise.sources import dataset_files
 from foldwise.sources.store import Output
 from foldwise.sources.tables import DataDir, read_table
@@ -26,7 +26,7 @@ def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str
     both, so no row is ever there twice.
     """
     files = _chosen_files(spark, data_dir)
-    lines = dataset_files.checked_lines(files)
+    lines = cut_lineage(dataset_files.checked_lines(files))
     rows = dataset_files.typed_rows(lines).hint("rebalance", *dataset_files.DIVIDED_BY)
     output = Output(spark, output_dir, "ingest_dataset_files")
     table = output.table("dataset_rows", partition_by=dataset_files.DIVIDED_BY)

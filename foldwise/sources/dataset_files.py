@@ -76,6 +76,12 @@ def checked_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the files that ``without_superseded`` has ``chosen``. Only second downloads need the join."""
+    stand_ins = lines.where(IS_SECOND).join(chosen, "file_path", "left_semi")
+    return lines.where(f"NOT {IS_SECOND}").unionByName(stand_ins)
+
+
 def typed_rows(lines: DataFrame) -> DataFrame:
     """The good lines as features and ``label``, under the same names for both families, with gaps as nulls."""
     parsed = derive(lines.where("is_good"), cells=f"from_csv(line, {text(LINE_SCHEMA)})")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.features import missing_stratum, row_mean
 from foldwise.functions.sql import derive
 from foldwise.operators import cards, runs, scores, strategies, thresholds
-from foldwise.runtime import concurrently, literal_table
+from foldwise.runtime import concurrently, cut_lineage, literal_table
 from foldwise.sources import dataset_files, run_files
 from foldwise.sources.dataset_files import FILE_KEY
 from foldwise.sources.schemas import BASE_MODELS
@@ -29,11 +29,14 @@ def stream_file_ingest(
     status_table = output.table("load_status", keys=FILE_KEY)
 
     def load(arrived: DataFrame, batch_id: int) -> None:
-        files = dataset_files.without_superseded(arrived, status_table.read() if status_table.exists() else None)
-        lines = dataset_files.checked_lines(files)
+        arrived = cut_lineage(arrived)
+        all_lines = cut_lineage(dataset_files.checked_lines(arrived))
+        loaded = status_table.read() if status_table.exists() else None
+        files = cut_lineage(dataset_files.without_superseded(arrived.drop("file_text"), loaded))
+        lines = dataset_files.lines_of(files, all_lines)
         # An original without a single good line must still take its second download's rows away.
         cleared = files.selectExpr(*FILE_KEY, f"true AS {REMOVED}")
-        rejects = dataset_files.quarantine(arrived, dataset_files.checked_lines(arrived))
+        rejects = dataset_files.quarantine(arrived, all_lines)
         concurrently(
             spark,
             lambda: rows_table.add(dataset_files.typed_rows(lines).unionByName(cleared, True), batch_id),
