@@ -7,21 +7,19 @@ from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 
 from foldwise.operators.folds import N_FOLDS, SEED, fold_column
 
 if TYPE_CHECKING:
-    from foldwise.learning.shards import Shards
+    from foldwise.learning.rows import TrainingRows
 
 Block = Mapping[str, np.ndarray]
 """Some rows inside a task, as a float array per column with NaN for null."""
 
 
 class Predictor(Protocol):
-    """A trained model."""
-
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row of a column-by-row matrix."""
+    """A trained model. Those of Spark ML score in the JVM; linear ones ``predict`` a column-by-row matrix."""
 
     @property
     def importances(self) -> np.ndarray | None:
@@ -32,7 +30,7 @@ class Learner(Protocol):
     """The settings of one kind of model."""
 
     @staticmethod
-    def train(shards: Shards, fits: Sequence[Fit]) -> list[Predictor]:
+    def train(training: TrainingRows, fits: Sequence[Fit]) -> list[Predictor]:
         """Train all ``fits`` of this kind together, whatever their settings."""
 
 
@@ -52,7 +50,7 @@ class Fit:
     seed: int = SEED
     label: str = "label"
     group: int | None = None
-    fill: Sequence[float] | None = None
+    fill: Sequence[float | None] | None = None
 
     @property
     def score_column(self) -> str:
@@ -63,9 +61,28 @@ class Fit:
         """This fit once for every held-out fold."""
         return [replace(self, repeat_no=repeat, fold=fold) for repeat in range(repeats) for fold in range(N_FOLDS)]
 
-    def random(self, *step: int) -> np.random.Generator:
-        """Random numbers that depend only on the seed, the fold and ``step``, so a retried task draws the same."""
-        return np.random.default_rng([self.seed, self.repeat_no, N_FOLDS if self.fold is None else self.fold, *step])
+    def seed_for(self, step: int) -> int:
+        """A seed that depends only on the fit's own seed, its fold and ``step``."""
+        entropy = [self.seed, self.repeat_no, N_FOLDS if self.fold is None else self.fold, step]
+        return int(np.random.SeedSequence(entropy).generate_state(1)[0])
+
+    @property
+    def is_learned(self) -> str:
+        """``training_rows`` as a SQL condition."""
+        return self._condition(f"{self.label} IS NOT NULL", in_fold="IS NOT TRUE")
+
+    @property
+    def is_scored(self) -> str:
+        """``held_out_rows`` as a SQL condition."""
+        return self._condition("true", in_fold="IS TRUE")
+
+    def _condition(self, condition: str, in_fold: str) -> str:
+        """Spark compiles a number into its code but not an array, so written thus all folds share their code."""
+        if self.group is not None:
+            condition += f" AND group_no = {self.group}"
+        if self.fold is not None:
+            condition += f" AND array_contains(array({self.fold}), {fold_column(self.repeat_no)}) {in_fold}"
+        return condition
 
     def training_rows(self, block: Block) -> np.ndarray:
         """Which rows the fit learns from."""
@@ -81,7 +98,7 @@ class Fit:
         """The inputs of the chosen rows, column by row."""
         rows = np.flatnonzero(chosen)
         inputs = np.array([block[name].take(rows) for name in self.inputs])
-        return inputs if self.fill is None else np.where(np.isnan(inputs), np.array(self.fill)[:, None], inputs)
+        return inputs if self.fill is None else np.where(np.isnan(inputs), np.array(self.fill, float)[:, None], inputs)
 
     def training_data(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The inputs and labels of the training rows."""
@@ -103,6 +120,17 @@ class Trained(NamedTuple):
         return Trained(replace(self.fit, model=column, fold=None, repeat_no=0), self.predictor)
 
 
+def columns_of(fits: Sequence[Fit], available: Sequence[str]) -> list[str]:
+    """Those of the ``available`` columns that the fits read."""
+    wanted = {name for fit in fits for name in (*fit.inputs, fit.label, fold_column(fit.repeat_no), "group_no")}
+    return [name for name in available if name in wanted]
+
+
+def as_block(batch: pa.RecordBatch) -> Block:
+    """A batch of numeric columns as a ``Block``."""
+    return {name: batch[name].to_numpy(zero_copy_only=False).astype(float) for name in batch.column_names}
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """Log-odds as probabilities, without overflow."""
     return 1 / (1 + np.exp(np.minimum(-margin, 80)))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from foldwise.learning.fits import Block, Fit, balanced_weights, sigmoid
-from foldwise.learning.shards import Shards
+from foldwise.learning.rows import TrainingRows
 
 MAX_PASSES = 100
 CONVERGED_BELOW = 1e-9
@@ -47,19 +47,19 @@ class Logistic:
     standardise: bool = False
 
     @staticmethod
-    def train(shards: Shards, fits: Sequence[Fit]) -> list[LinearModel]:
-        descents = [_Descent(fit, moments) for fit, moments in zip(fits, shards.total(fits, _moments))]
+    def train(training: TrainingRows, fits: Sequence[Fit]) -> list[LinearModel]:
+        descents = [_Descent(fit, moments) for fit, moments in zip(fits, training.total(fits, fits, _moments))]
         for _ in range(MAX_PASSES):
             running = [descent for descent in descents if not descent.finished]
             if not running:
                 return [descent.model for descent in descents]
             n_values = sum(len(descent.model.weights) ** 2 for descent in running)
-            for descent, derivatives in zip(running, shards.total(running, _Descent.derivatives, n_values)):
+            for descent, derivatives in zip(running, training.total(fits, running, _Descent.derivatives, n_values)):
                 descent.advance(derivatives)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def _moments(fit: Fit, block: Block, shard_no: int) -> np.ndarray:
+def _moments(fit: Fit, block: Block) -> np.ndarray:
     inputs, labels = fit.training_data(block)
     return np.concatenate([[len(labels), labels.sum()], inputs.sum(1), (inputs * inputs).sum(1)])
 
@@ -83,8 +83,8 @@ class _Descent:
         self.model = LinearModel(mean, np.sqrt(np.where(is_scaled, variance, 1.0)), weights)
         self.loss, self.step = np.inf, np.zeros_like(weights)
 
-    def derivatives(self, block: Block, shard_no: int) -> np.ndarray:
-        """A shard's part of the loss, its gradient and its Hessian."""
+    def derivatives(self, block: Block) -> np.ndarray:
+        """A block's part of the loss, its gradient and its Hessian."""
         inputs, labels = self.fit.training_data(block)
         design = self.model.design(inputs)
         margin = self.model.weights @ design

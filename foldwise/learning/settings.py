@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import fields, replace
 
@@ -9,35 +10,30 @@ from foldwise.learning.fits import Learner
 from foldwise.learning.logistic import Logistic
 from foldwise.learning.network import Network
 from foldwise.learning.search import Range, SearchSpace
-from foldwise.learning.trees import Boosting, Forest
+from foldwise.learning.trees import DEEPEST_TREE, Boosting, Forest
+
+log = logging.getLogger(__name__)
 
 STANDARD_BOOSTER = Boosting(n_trees=400, max_depth=4, learning_rate=0.05, positive_weight=9)
 SELECTION_BOOSTER = replace(STANDARD_BOOSTER, n_trees=250)
-WEIGHTED_BOOSTER = Boosting(n_trees=300, max_depth=5, learning_rate=0.1, positive_weight=9, min_leaf_weight=5)
-
-# Two other kinds of boosted tree: limited by their number of leaves, and with one split per level.
-LEAFY_BOOSTER = Boosting(min_leaf_weight=0.001, min_gain=0, min_leaf_rows=20, max_leaves=31)
-SYMMETRIC_BOOSTER = Boosting(column_share=1, min_leaf_weight=0, min_gain=0, l2=3, symmetric=True)
-
-RAW_INPUT_BOOSTER = replace(
-    LEAFY_BOOSTER,
-    n_trees=700,
-    max_depth=5,
-    learning_rate=0.085,
-    positive_weight=6.7,
-    subsample=0.95,
-    l2=4,
-    min_leaf_rows=15,
-)
-RANDOMISED_FOREST = Forest(n_trees=500, max_depth=24, min_leaf_rows=1, max_leaves=1024, random_cuts=True)
+WEIGHTED_BOOSTER = Boosting(n_trees=300, max_depth=5, learning_rate=0.1, positive_weight=9)
+
+# The three boosters of the stack, under the names of their columns in the score cache, before any tuning:
+# a plain one, one with large leaves and few inputs per split, and one with coarse bins and strong damping.
+STACK_BOOSTERS = {
+    "xgb": Boosting(400, 4, 0.03),
+    "lgbm": Boosting(500, 5, 0.03, column_share=0.3, min_leaf_rows=20),
+    "cat": Boosting(500, 5, 0.03, min_leaf_rows=5, damping=0.1, max_bins=16),
+}
+
+RAW_INPUT_BOOSTER = Boosting(700, 5, learning_rate=0.085, positive_weight=6.7, subsample=0.95, min_leaf_rows=15)
+RANDOMISED_FOREST = Forest(500, DEEPEST_TREE, min_leaf_rows=1, split_inputs="3")
 LINEAR_BASELINE = Logistic(balanced=True, standardise=True)
 
 FIRST_MODELS = {
     "logistic": Logistic(balanced=True),
     "forest": Forest(n_trees=300, max_depth=10, min_leaf_rows=5),
-    "boosted": Boosting(
-        200, 4, 0.1, positive_weight=1, column_share=1, min_leaf_weight=0, min_gain=0, min_leaf_rows=10
-    ),
+    "boosted": Boosting(n_trees=200, max_depth=4, learning_rate=0.1, positive_weight=1),
     "network": Network(hidden=(64, 32)),
 }
 BASE_LEARNERS = {
@@ -46,33 +42,33 @@ BASE_LEARNERS = {
     "boosted": STANDARD_BOOSTER,
     "network": Network(hidden=(128, 64)),
 }
+UNTUNED_STACK_LEARNERS = {"mlp": BASE_LEARNERS["network"], "rf": BASE_LEARNERS["forest"]}
 
-# Trees, depth, learning rate, positive weight, row share, column share, least leaf weight, least gain.
+# Trees, depth, learning rate, positive weight, row share.
 BOOSTER_GRID = (
-    Boosting(300, 4, 0.05, 9, 0.8, 0.8, 3, 0.1),
-    Boosting(500, 5, 0.03, 9, 0.7, 0.7, 5, 0.2),
-    Boosting(400, 6, 0.05, 8, 0.8, 0.8, 1, 0),
-    Boosting(300, 3, 0.1, 10, 0.9, 0.9, 5, 0.1),
-    Boosting(600, 4, 0.02, 9, 0.8, 0.7, 3, 0.05),
-    Boosting(400, 5, 0.05, 7, 0.85, 0.85, 2, 0.1),
+    Boosting(300, 4, 0.05, 9, 0.8),
+    Boosting(500, 5, 0.03, 9, 0.7),
+    Boosting(400, 6, 0.05, 8, 0.8),
+    Boosting(300, 3, 0.1, 10, 0.9),
+    Boosting(600, 4, 0.02, 9, 0.8),
+    Boosting(400, 5, 0.05, 7, 0.85),
 )
 
-# The first three settings again, limited by least rows per leaf and most leaves instead.
+# The first three settings again, with fewer inputs per split and other least numbers of rows per leaf.
 LEAFY_GRID = tuple(
-    replace(setting, min_leaf_weight=0.001, min_gain=0, min_leaf_rows=rows, max_leaves=leaves)
-    for setting, (rows, leaves) in zip(BOOSTER_GRID, [(10, 31), (20, 50), (5, 63)])
+    replace(setting, column_share=0.3, min_leaf_rows=rows) for setting, rows in zip(BOOSTER_GRID, (10, 20, 5))
 )
 
-# Hidden layers, weight penalty, learning rate.
+# Hidden layers.
 NETWORK_GRID = (
-    Network((128, 64), 0.001, 0.001),
-    Network((256, 128, 64), 0.0005, 0.001),
-    Network((64, 32, 16), 0.01, 0.001),
-    Network((128, 64, 32), 0.001, 0.0005),
-    Network((512, 256, 128), 0.0001, 0.001),
-    Network((64, 64), 0.005, 0.002),
-    Network((128,), 0.01, 0.001),
-    Network((256, 128), 0.001, 0.0003),
+    Network((128, 64)),
+    Network((256, 128, 64)),
+    Network((64, 32, 16)),
+    Network((128, 64, 32)),
+    Network((512, 256, 128)),
+    Network((64, 64)),
+    Network((128,)),
+    Network((256, 128)),
 )
 
 # The four kinds of learner in the weighted blend, in the order of its weights.
@@ -89,34 +85,15 @@ _RANGES = {
     "learning_rate": Range(0.01, 0.15, logarithmic=True),
     "positive_weight": Range(5, 12),
 }
-_SAMPLING_RANGES = {"subsample": Range(0.6, 1), "column_share": Range(0.5, 1)}
+_SAMPLING_RANGES = {"subsample": Range(0.6, 1), "column_share": Range(0.3, 0.8)}
 
 BOOSTER_SPACE = SearchSpace(STANDARD_BOOSTER, _RANGES | {"subsample": Range(0.6, 1)})
-
-# The three tuned boosters of the stack, under the names of their columns in the score cache.
 STACK_SPACES = {
-    "xgb": SearchSpace(
-        STANDARD_BOOSTER,
-        {
-            **_RANGES,
-            **_SAMPLING_RANGES,
-            "min_leaf_weight": Range(1, 8, step=1),
-            "min_gain": Range(0, 0.4),
-            "l2": Range(0.5, 5),
-        },
-    ),
-    "lgbm": SearchSpace(
-        LEAFY_BOOSTER,
-        {
-            **_RANGES,
-            **_SAMPLING_RANGES,
-            "max_depth": Range(3, 8, step=1),
-            "max_leaves": Range(15, 80, step=1),
-            "min_leaf_rows": Range(5, 40, step=1),
-            "l2": Range(0, 5),
-        },
+    "xgb": SearchSpace(STACK_BOOSTERS["xgb"], _RANGES | _SAMPLING_RANGES | {"damping": Range(0.02, 0.1)}),
+    "lgbm": SearchSpace(STACK_BOOSTERS["lgbm"], _RANGES | _SAMPLING_RANGES | {"min_leaf_rows": Range(5, 40, step=1)}),
+    "cat": SearchSpace(
+        STACK_BOOSTERS["cat"], _RANGES | {"n_trees": Range(200, 600, step=50), "damping": Range(0.05, 0.2)}, n_trials=25
     ),
-    "cat": SearchSpace(SYMMETRIC_BOOSTER, _RANGES | {"n_trees": Range(200, 600, step=50), "l2": Range(1, 10)}),
 }
 
 # What the common boosting libraries call our settings, so that their parameter files can be reused.
@@ -126,26 +103,50 @@ SYNONYMS = {
     "depth": "max_depth",
     "scale_pos_weight": "positive_weight",
     "colsample_bytree": "column_share",
-    "min_child_weight": "min_leaf_weight",
     "min_child_samples": "min_leaf_rows",
-    "num_leaves": "max_leaves",
-    "gamma": "min_gain",
-    "reg_lambda": "l2",
-    "l2_leaf_reg": "l2",
 }
+# Their settings for which Spark ML's trees have no counterpart.
+FOREIGN_PARAMETERS = {"min_child_weight", "num_leaves", "gamma", "reg_alpha", "reg_lambda", "l2_leaf_reg"}
+
+_KINDS = {field.name: type(field.default) for field in fields(Boosting)}
+
+
+def is_applicable(parameter: str) -> bool:
+    """Whether a name in a tuned-parameter file stands for one of the booster's settings."""
+    return SYNONYMS.get(parameter, parameter) in _KINDS
 
 
 def with_parameters(booster: Boosting, parameters: Mapping[str, float | None]) -> Boosting:
-    """Apply one model's entry of a tuned-parameter file; a null keeps the setting that ``booster`` has."""
+    """Apply one model's entry of a tuned-parameter file; a null keeps the setting that ``booster`` has.
+
+    Settings that only other libraries have are skipped with a warning, and unknown names are an error.
+    """
     given = {SYNONYMS.get(name, name): value for name, value in parameters.items() if value is not None}
-    kinds = {field.name: type(field.default) for field in fields(Boosting)}
-    if unknown := given.keys() - kinds.keys():
+    if unknown := given.keys() - _KINDS.keys() - FOREIGN_PARAMETERS:
         raise ValueError(f"Unknown booster parameters: {sorted(unknown)}")
-    return replace(booster, **{name: kinds[name](value) for name, value in given.items()})
+    if skipped := given.keys() & FOREIGN_PARAMETERS:
+        log.warning("Spark ML's trees have no settings like %s", sorted(skipped))
+    return replace(booster, **{name: _KINDS[name](value) for name, value in given.items() if name in _KINDS})
 
 
 def on_budget(learner: Learner, budget: float) -> Learner:
     """The learner with its number of trees multiplied by ``budget``, for a quicker or a more thorough run."""
     if not isinstance(learner, (Boosting, Forest)):
         return learner
-    return replace(learner, n_trees=max(round(learner.n_trees * budget), 1))
+    return replace(learner, n_trees=_scaled(learner.n_trees, budget))
+
+
+def spaces_on_budget(spaces: Mapping[str, SearchSpace], budget: float) -> dict[str, SearchSpace]:
+    """The search spaces with their numbers of trees multiplied by ``budget``."""
+
+    def scaled(space: SearchSpace) -> SearchSpace:
+        ranges = dict(space.ranges)
+        if trees := ranges.get("n_trees"):
+            ranges["n_trees"] = Range(*(_scaled(value, budget) for value in (trees.low, trees.high, trees.step)))
+        return space._replace(learner=on_budget(space.learner, budget), ranges=ranges)
+
+    return {name: scaled(space) for name, space in spaces.items()}
+
+
+def _scaled(n_trees: int, budget: float) -> int:
+    return max(round(n_trees * budget), 1)

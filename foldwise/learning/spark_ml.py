@@ -1,106 +1,139 @@
-"""Any ``pyspark.ml`` classifier as a learner.
-
-Spark ML trains one fit at a time, and its trees search every split on all rows. That takes a pass per
-tree level and fit, so it suits a final model or a second opinion better than a large search.
-"""
+"""Spark ML estimators as learners. Each fit reads all of its rows, and the fits of a job run side by side."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml import classification as ml
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import IsotonicRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import number, quoted
 from foldwise.learning.fits import Fit, balanced_weights
-from foldwise.learning.shards import Shards
-from foldwise.operators.folds import fold_column
+from foldwise.learning.rows import TrainingRows
 from foldwise.runtime import concurrently
 
+Scorer = Callable[[DataFrame], DataFrame]
+"""Adds ``prediction``, the probability of label 1, to rows that have ``features``."""
+
+LOWEST = number(np.finfo(float).min)
 
-def _with_vectors(rows: DataFrame, fit: Fit) -> DataFrame:
-    fills = fit.fill or [None] * len(fit.inputs)
-    values = ", ".join(f"coalesce(double({quoted(name)}), {number(fill)})" for name, fill in zip(fit.inputs, fills))
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
+class Inputs(NamedTuple):
+    """A fit's inputs as a vector of doubles.
 
-def _in_group(fit: Fit) -> str:
-    return "true" if fit.group is None else f"group_no = {fit.group}"
+    Spark ML knows no gaps. So in the ``gappy`` inputs a gap becomes the lowest double, and each of them is
+    followed by a flag with which one split tells the gaps from all present values.
+    """
 
+    fit: Fit
+    gappy: Sequence[str]
 
-def _in_fold(fit: Fit, otherwise: str) -> str:
-    return otherwise if fit.fold is None else f"({fold_column(fit.repeat_no)} <=> {fit.fold})"
+    def vector(self) -> Column:
+        """The column ``features``."""
+        fills = zip(self.fit.inputs, self.fit.fill or [None] * len(self.fit.inputs))
+        values = [f"coalesce(double({quoted(name)}), {number(fill)}, {LOWEST})" for name, fill in fills]
+        elements = [*values, *(f"double({quoted(name)} IS NULL)" for name in self.gappy)]
+        kinds = {"numeric": range(len(values)), "binary": range(len(values), len(elements))}
+        attributes = {kind: [{"idx": at} for at in places] for kind, places in kinds.items() if places}
+        vector = array_to_vector(F.expr(f"array({', '.join(elements)})"))
+        return vector.alias("features", metadata={"ml_attr": {"num_attrs": len(elements), "attrs": attributes}})
+
+    def per_input(self, weights: np.ndarray) -> np.ndarray:
+        """Add up a figure for each element of the vector by the input that it comes from."""
+        return np.bincount([self.fit.inputs.index(name) for name in (*self.fit.inputs, *self.gappy)], weights)
 
 
 class SparkMlModel(NamedTuple):
-    """A fitted ``pyspark.ml`` model; it scores in the JVM."""
+    """A fitted model that scores in the JVM."""
 
-    model: Model
+    inputs: Inputs
+    scorer: Scorer
+    vector_importances: Callable[[], Sequence[float]] | None = None
 
     def fill_scores(self, rows: DataFrame, fit: Fit) -> DataFrame:
         """Put the model's probabilities into the fit's score column, for the rows that the fit scores."""
-        earlier = F.col(fit.score_column) if fit.score_column in rows.columns else F.lit(None)
-        is_scored = F.expr(f"{_in_group(fit)} AND {_in_fold(fit, otherwise='true')}")
-        score = F.when(is_scored, vector_to_array("probability")[1]).otherwise(earlier)
-        kept = [name for name in rows.columns if name != fit.score_column]
-        return self.model.transform(_with_vectors(rows, fit)).select(*kept, score.alias(fit.score_column))
+        kept, column = [quoted(name) for name in rows.columns if name != fit.score_column], quoted(fit.score_column)
+        earlier = column if fit.score_column in rows.columns else "NULL"
+        scored = self.scorer(rows.select("*", self.inputs.vector()))
+        return scored.selectExpr(*kept, f"IF({fit.is_scored}, prediction, {earlier}) AS {column}")
 
     @property
     def importances(self) -> np.ndarray | None:
-        weights = getattr(self.model, "featureImportances", None) or getattr(self.model, "coefficients", None)
-        return None if weights is None else np.abs(weights.toArray())
+        return self.vector_importances and self.inputs.per_input(np.abs(list(self.vector_importances())))
 
 
-@dataclass(frozen=True)
-class SparkMl:
-    """``make(n_inputs, total_weight)`` builds the estimator. Class weights apply if it has a ``weightCol``."""
-
-    make: Callable[[int, float], Estimator]
-    balanced: bool = False
-    positive_weight: float = 1.0
+class SparkMlLearner(ABC):
+    """A learner whose fits are Spark ML jobs of their own."""
 
     @staticmethod
-    def train(shards: Shards, fits: Sequence[Fit]) -> list[SparkMlModel]:
-        return concurrently(shards.rows.sparkSession, *(partial(_fit_one, shards.rows, fit) for fit in fits))
+    def train(training: TrainingRows, fits: Sequence[Fit]) -> list[SparkMlModel]:
+        if not training.n_rows:
+            raise ValueError("There are no rows to train on.")
+        rows = training.in_fixed_order
+
+        def fit_one(fit: Fit) -> SparkMlModel:
+            inputs = Inputs(fit, [] if fit.fill else list(filter(training.has_gaps, fit.inputs)))
+            label = F.expr(f"double({fit.label}) AS label")
+            return fit.learner.fit(rows.where(fit.is_learned).select("row_id", label, inputs.vector()), inputs)
+
+        return concurrently(rows.sparkSession, *(partial(fit_one, fit) for fit in fits))
 
+    @abstractmethod
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        """Train one model on all ``examples``, which have ``row_id``, ``label`` and ``features``."""
 
-def _fit_one(rows: DataFrame, fit: Fit) -> SparkMlModel:
-    chosen = rows.where(f"{fit.label} IS NOT NULL AND {_in_group(fit)} AND NOT {_in_fold(fit, otherwise='false')}")
-    labelled = _with_vectors(chosen, fit).selectExpr("features", f"double({fit.label}) AS label")
-    n_rows, n_positive = labelled.selectExpr("count(*)", "count_if(label = 1)").first()
-    if not n_rows:
-        raise ValueError("There are no rows to train on.")
-    learner = fit.learner
-    negative, positive = balanced_weights(n_rows, n_positive) if learner.balanced else (1.0, learner.positive_weight)
-    estimator = learner.make(len(fit.inputs), negative * (n_rows - n_positive) + positive * n_positive)
-    settings = {"weightCol": "weight", "seed": fit.seed}
-    overrides = {estimator.getParam(name): value for name, value in settings.items() if estimator.hasParam(name)}
-    weighted = labelled.selectExpr("*", f"IF(label = 1, {number(positive)}, {number(negative)}) AS weight")
-    return SparkMlModel(estimator.fit(weighted, overrides))
 
+def weighted(examples: DataFrame, negative: float, positive: float) -> DataFrame:
+    """Add each row's ``weight`` by its class."""
+    return examples.selectExpr("*", f"IF(label = 1, {number(positive)}, {number(negative)}) AS weight")
 
-def logistic(c: float = 1.0, balanced: bool = True) -> SparkMl:
-    """Spark averages the loss, so the penalty that equals ``c`` shrinks with the rows."""
-    return SparkMl(lambda _, total: ml.LogisticRegression(regParam=1 / (c * total), standardization=False), balanced)
 
+def class_sizes(examples: DataFrame) -> tuple[int, int]:
+    """The number of rows and of positive rows."""
+    return tuple(examples.selectExpr("count(*)", "count_if(label = 1)").first())
 
-def forest(**params) -> SparkMl:
-    """A balanced ``RandomForestClassifier``."""
-    return SparkMl(lambda *_: ml.RandomForestClassifier(**params), balanced=True)
 
+def probability_scorer(transform: Callable[[DataFrame], DataFrame]) -> Scorer:
+    """The scorer of a classification model's ``transform``."""
+    return lambda rows: transform(rows).withColumn("prediction", vector_to_array("probability")[1])
 
-def boosted(positive_weight: float = 9.0, **params) -> SparkMl:
-    """A ``GBTClassifier`` with weighted positives."""
-    return SparkMl(lambda *_: ml.GBTClassifier(**params), positive_weight=positive_weight)
+
+@dataclass(frozen=True)
+class Classifier(SparkMlLearner):
+    """Any ``pyspark.ml`` classifier, built by ``make(n_rows)``. Classes are balanced if it has a ``weightCol``."""
+
+    make: Callable[[int], Estimator]
+
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        n_rows, n_positive = class_sizes(examples)
+        estimator, settings = self.make(n_rows), {"weightCol": "weight", "seed": inputs.fit.seed}
+        overrides = {estimator.getParam(name): value for name, value in settings.items() if estimator.hasParam(name)}
+        model = estimator.fit(weighted(examples, *balanced_weights(n_rows, n_positive)), overrides)
+        return SparkMlModel(inputs, probability_scorer(model.transform))
 
 
-def network(hidden: Sequence[int] = (64, 32), **params) -> SparkMl:
-    """A ``MultilayerPerceptronClassifier``, which knows no class weights."""
-    return SparkMl(lambda n_inputs, _: ml.MultilayerPerceptronClassifier(layers=[n_inputs, *hidden, 2], **params))
+def logistic(c: float = 1.0) -> Classifier:
+    """Spark's ``LogisticRegression``. It averages the loss, so the penalty that equals ``c`` shrinks with the rows."""
+    return Classifier(lambda n_rows: LogisticRegression(regParam=1 / (c * n_rows), standardization=False))
+
+
+@dataclass(frozen=True)
+class Isotonic(SparkMlLearner):
+    """The non-decreasing function of one input with the least squared error. One class alone gives no scores."""
+
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        ties = examples.groupBy(vector_to_array("features").alias("value"))
+        points = ties.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        model = IsotonicRegression(weightCol="weight").fit(points.withColumn("features", array_to_vector("value")))
+        if set(model.predictions.toArray()) in (set(), {0}, {1}):
+            return SparkMlModel(inputs, lambda rows: rows.selectExpr("*", "double(NULL) AS prediction"))
+        return SparkMlModel(inputs, model.transform)

@@ -1,52 +1,61 @@
-"""Boosted trees and random forests with a single pass over all rows, however many trees and fits there are.
+"""Boosted trees and forests. Spark ML grows every tree, and searches every split on all rows of the fit.
 
-Both methods search each tree's splits on a random part of the rows by design; here that part is a shard.
-The leaf values, which decide the scores, are then fitted on all rows by adding up their statistics over
-every shard. The result is one ordinary model of ``n_trees`` trees, whatever the size of the table.
+Ensembles stay JVM objects here, because PySpark's model classes build a Python wrapper for each single tree,
+which takes longer than growing it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import accumulate
 
-import numpy as np
+from py4j.java_gateway import JavaObject
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.learning.fits import Block, Fit, balanced_weights, sigmoid
-from foldwise.learning.shards import Shards
-from foldwise.learning.splits import SplitRules, Trees, binned, grow_tree, joined
+from foldwise.functions.sql import derive, number
+from foldwise.learning.fits import balanced_weights
+from foldwise.learning.spark_ml import Inputs, SparkMlLearner, SparkMlModel, class_sizes, weighted
 
-MAX_STAGES = 8
+DEEPEST_TREE = 30
+MAX_BROADCAST_NODES = 20_000_000
 
 
-class TreeModel(NamedTuple):
-    """Trees with a value per node. A row's leaf values add up to a probability, or to log-odds if ``is_boosted``."""
+def _predicted(ensemble: JavaObject, rows: DataFrame) -> DataFrame:
+    """Add the ensemble's ``prediction``. Spark ML broadcasts the trees, so their size is checked."""
+    if (n_nodes := ensemble.totalNumNodes()) > MAX_BROADCAST_NODES:
+        raise ValueError(f"A model of {n_nodes} nodes is too large to broadcast; grow fewer or smaller trees.")
+    return DataFrame(ensemble.transform(rows._jdf), rows.sparkSession)
 
-    trees: Trees
-    values: np.ndarray
-    is_boosted: bool
-    importances: np.ndarray | None = None
 
-    def total(self, inputs: np.ndarray) -> np.ndarray:
-        """The sum of each row's leaf values."""
-        parts = (self.values.take(leaves).sum(0, float) for leaves in self.trees.leaves(inputs))
-        return sum(parts, np.zeros(inputs.shape[1]))
+def _summed(spark: SparkSession, ensembles: list[JavaObject], weights: JavaObject | float) -> JavaObject:
+    """One Spark ML model that adds up the weighted trees of several."""
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression, parts = jvm.org.apache.spark.ml.regression, [ensemble.trees() for ensemble in ensembles]
+    trees = new_array(regression.DecisionTreeRegressionModel, sum(map(len, parts)))
+    for part, start in zip(parts, accumulate(map(len, parts), initial=0)):
+        jvm.System.arraycopy(part, 0, trees, start, len(part))
+    if isinstance(weights, float):
+        weight, weights = weights, new_array(jvm.double, len(trees))
+        jvm.java.util.Arrays.fill(weights, weight)
+    return regression.GBTRegressionModel("trees", trees, weights, ensembles[0].numFeatures())
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        return sigmoid(self.total(inputs)) if self.is_boosted else self.total(inputs).clip(0, 1)
 
+def _tree_model(inputs: Inputs, ensemble: JavaObject, probability: str) -> SparkMlModel:
+    def scorer(rows: DataFrame) -> DataFrame:
+        return derive(_predicted(ensemble, rows), prediction=probability)
 
-def _share(n_trees: int, part: int, n_parts: int) -> int:
-    return len(range(part, n_trees, n_parts))
+    return SparkMlModel(inputs, scorer, lambda: ensemble.featureImportances().toArray())
 
 
 @dataclass(frozen=True)
-class Boosting:
-    """Second-order gradient boosting of the log loss. Gaps need no filling: a split can isolate them.
+class Boosting(SparkMlLearner):
+    """Gradient boosting of the log loss. Gaps need no filling: a split can isolate them.
 
-    Splits are searched in up to ``MAX_STAGES`` stages, each on a shard of its own and starting from the
-    trees so far. One pass over all rows then fits the leaf values of all trees.
+    ``GBTClassifier`` passes over the rows once per level of every tree, and is used when ``trees_per_step`` is 1.
+    Otherwise that many randomised trees are grown in the same passes and make one Newton step together, as far
+    as so many single steps of ``learning_rate`` would go. ``damping`` is then added to each row's curvature.
     """
 
     n_trees: int = 400
@@ -54,136 +63,71 @@ class Boosting:
     learning_rate: float = 0.05
     positive_weight: float = 9.0
     subsample: float = 0.8
-    column_share: float = 0.8
-    min_leaf_weight: float = 3.0
-    min_gain: float = 0.1
-    l2: float = 1.0
-    min_leaf_rows: int = 1
-    max_leaves: int = 0
-    symmetric: bool = False
-
-    @staticmethod
-    def train(shards: Shards, fits: Sequence[Fit]) -> list[TreeModel]:
-        drafts = [[] for _ in fits]
-        n_stages = min(shards.n_search_shards, MAX_STAGES)
-        for no in range(n_stages):
-            stages = [(fit, draft, no, _share(fit.learner.n_trees, no, n_stages)) for fit, draft in zip(fits, drafts)]
-            searched = shards.on_one_shard([(no, stage) for stage in stages], _search_stage)
-            drafts = [[*draft, part] if part else draft for draft, part in zip(drafts, searched)]
-        grown = [joined([part.trees for part in draft]) for draft in drafts]
-        totals = shards.total(list(zip(fits, grown)), _leaf_derivatives, sum(2 * len(trees.left) for trees in grown))
-        models = []
-        for fit, trees, total in zip(fits, grown, totals):
-            sums = total.reshape(2, -1)
-            gains = trees.column_gains(len(fit.inputs), *sums, fit.learner.l2) if fit.fold is None else None
-            models.append(TreeModel(trees, fit.learner.leaf_values(*sums), is_boosted=True, importances=gains))
-        return models
-
-    @property
-    def rules(self) -> SplitRules:
-        """The limits on a single tree."""
-        return SplitRules(**{name: getattr(self, name) for name in SplitRules._fields if hasattr(self, name)})
-
-    def leaf_values(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """The shrunken Newton step of each leaf."""
-        return (-self.learning_rate * gradient / (curvature + max(self.l2, 1e-3))).astype(np.float32)
-
-
-def _derivatives(margin: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    p = sigmoid(margin)
-    return weight * (p - labels), weight * p * (1 - p)
-
-
-def _search_stage(stage: tuple[Fit, list[TreeModel], int, int], block: Block) -> TreeModel | None:
-    """Choose the next trees' splits by boosting on one shard. Their leaf values only guide the next stage."""
-    fit, earlier, stage_no, n_trees = stage
-    learner, rng = fit.learner, fit.random(stage_no)
-    inputs, labels = fit.training_data(block)
-    margin = sum((part.total(inputs) for part in earlier), np.zeros(len(labels)))
-    weight, rules = np.where(labels == 1, learner.positive_weight, 1.0), learner.rules
-    inputs = inputs.astype(np.float32)
-    bins, cuts = binned(inputs)
-    n_columns, grown, values = max(round(learner.column_share * len(inputs)), 1), [], []
-    for _ in range(n_trees):
-        derivatives = _derivatives(margin, labels, weight * (rng.random(len(labels)) < learner.subsample))
-        tree = grow_tree(bins, cuts, np.sort(rng.permutation(len(inputs))[:n_columns]), *derivatives, rules, rng)
-        leaf = next(tree.leaves(inputs))[0]
-        grown.append(tree)
-        values.append(learner.leaf_values(*(np.bincount(leaf, amounts, len(tree.left)) for amounts in derivatives)))
-        margin += values[-1].take(leaf)
-    return TreeModel(joined(grown), np.concatenate(values), is_boosted=True) if grown else None
-
-
-def _leaf_derivatives(booster: tuple[Fit, Trees], block: Block, shard_no: int) -> np.ndarray:
-    """Boost a shard through the given trees and report the gradient and curvature that each leaf meets."""
-    fit, trees = booster
-    inputs, labels = fit.training_data(block)
-    margin, weight = np.zeros(len(labels)), np.where(labels == 1, fit.learner.positive_weight, 1.0)
-    sums, bounds = np.zeros((2, len(trees.left))), [*trees.roots.tolist(), len(trees.left)]
-    per_tree = (leaf for leaves in trees.leaves(inputs) for leaf in leaves)
-    for leaf, start, end in zip(per_tree, bounds, bounds[1:]):
-        own = leaf - start
-        met = [np.bincount(own, amounts, end - start) for amounts in _derivatives(margin, labels, weight)]
-        sums[:, start:end] = met
-        margin += fit.learner.leaf_values(*met).take(own)
-    return sums.ravel()
+    column_share: float = 0.5
+    min_leaf_rows: int = 10
+    damping: float = 0.05
+    max_bins: int = 32
+    trees_per_step: int = 50
+
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        spark, rows = examples.sparkSession, weighted(examples, 1, self.positive_weight)
+        tree = {
+            "maxDepth": self.max_depth,
+            "maxBins": self.max_bins,
+            "minInstancesPerNode": self.min_leaf_rows,
+            "subsamplingRate": self.subsample,
+            "featureSubsetStrategy": str(float(self.column_share)),
+            "seed": inputs.fit.seed,
+        }
+        if self.trees_per_step == 1:
+            boosted = GBTClassifier(maxIter=self.n_trees, stepSize=self.learning_rate, weightCol="weight", **tree)
+            grown = boosted._fit_java(rows)
+            return _tree_model(inputs, _summed(spark, [grown], grown.treeWeights()), "1 / (1 + exp(-2 * prediction))")
+
+        n_steps = -(-self.n_trees // self.trees_per_step)
+        tree_weight = (1 - (1 - self.learning_rate) ** (self.n_trees / n_steps)) * n_steps / self.n_trees
+        forest, forests = RandomForestRegressor(labelCol="target", weightCol="pull", bootstrap=False, **tree), []
+        rows = rows.selectExpr("features", "label", "weight", "0D AS margin")
+        for step in range(n_steps):
+            if forests:
+                moved = f"margin + {number(tree_weight * forest.getNumTrees())} * prediction AS margin"
+                rows = _predicted(forests[-1], rows).selectExpr("features", "label", "weight", moved)
+            residuals = rows.selectExpr(
+                "features",
+                "1 / (1 + exp(-margin)) AS p",
+                f"p * (1 - p) + {number(self.damping)} AS curvature",
+                "(label - p) / curvature AS target",
+                "weight * curvature AS pull",
+            )
+            forest.setNumTrees(len(range(step, self.n_trees, n_steps))).setSeed(inputs.fit.seed_for(step))
+            forests.append(forest._fit_java(residuals))
+        return _tree_model(inputs, _summed(spark, forests, tree_weight), "1 / (1 + exp(-prediction))")
 
 
 @dataclass(frozen=True)
-class Forest:
-    """An average of independently randomised trees with balanced classes.
+class Forest(SparkMlLearner):
+    """An average of trees with balanced classes, each grown on its own resample of the rows.
 
-    A split chooses among the square root of the number of inputs. With ``random_cuts`` each of them
-    offers one random cut instead of its best, and the rows are not resampled.
+    On labels of 0 and 1, regression trees make the splits that the Gini index would. ``split_inputs`` is Spark's
+    ``featureSubsetStrategy``.
     """
 
     n_trees: int = 500
     max_depth: int = 12
     min_leaf_rows: int = 3
-    max_leaves: int = 0
-    random_cuts: bool = False
-
-    @staticmethod
-    def train(shards: Shards, fits: Sequence[Fit]) -> list[TreeModel]:
-        n_groves = shards.n_search_shards
-        placed = [(no, (fit, no, _share(fit.learner.n_trees, no, n_groves))) for fit in fits for no in range(n_groves)]
-        groves = shards.on_one_shard(placed, _search_grove)
-        forests = [joined(list(filter(None, groves[at : at + n_groves]))) for at in range(0, len(groves), n_groves)]
-        totals = shards.total(list(zip(fits, forests)), _class_counts, sum(2 * len(trees.left) for trees in forests))
-        models = []
-        for fit, trees, total in zip(fits, forests, totals):
-            counts = total.reshape(-1, 2)
-            weighted = counts * balanced_weights(counts.sum(), counts[:, 1].sum())
-            positive, weight = weighted[:, 1], weighted.sum(1)
-            votes = positive / np.maximum(weight, 1e-12) / len(trees.roots)
-            gains = trees.column_gains(len(fit.inputs), positive, weight) if fit.fold is None else None
-            models.append(TreeModel(trees, votes.astype(np.float32), is_boosted=False, importances=gains))
-        return models
-
-
-def _search_grove(grove: tuple[Fit, int, int], block: Block) -> Trees | None:
-    fit, grove_no, n_trees = grove
-    learner, rng = fit.learner, fit.random(grove_no)
-    inputs, labels = fit.training_data(block)
-    bins, cuts = binned(inputs)
-    rules = SplitRules(
-        learner.max_depth,
-        min_leaf_rows=learner.min_leaf_rows,
-        max_leaves=learner.max_leaves,
-        columns_per_split=max(int(np.sqrt(len(inputs))), 1),
-        random_cuts=learner.random_cuts,
-    )
-    balance, grown = np.take(balanced_weights(len(labels), labels.sum()), labels.astype(int)), []
-    for _ in range(n_trees):
-        weight = balance if learner.random_cuts else balance * rng.poisson(1.0, len(labels))
-        grown.append(grow_tree(bins, cuts, np.arange(len(inputs)), weight * labels, weight, rules, rng))
-    return joined(grown) if grown else None
-
-
-def _class_counts(forest: tuple[Fit, Trees], block: Block, shard_no: int) -> np.ndarray:
-    fit, trees = forest
-    inputs, labels = fit.training_data(block)
-    counts, classes = np.zeros(2 * len(trees.left)), labels.astype(np.intp)
-    for leaves in trees.leaves(inputs):
-        np.add.at(counts, (2 * leaves + classes).ravel(), 1.0)
-    return counts
+    split_inputs: str = "sqrt"
+    max_bins: int = 32
+
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        forest = RandomForestRegressor(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=self.split_inputs,
+            weightCol="weight",
+            cacheNodeIds=True,
+            seed=inputs.fit.seed_for(0),
+        )
+        grown = forest._fit_java(weighted(examples, *balanced_weights(*class_sizes(examples))))
+        return _tree_model(inputs, grown, "least(greatest(prediction, 0D), 1D)")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, named, over, quoted, text
-from foldwise.learning.fits import Fit, Trained
-from foldwise.learning.shards import Shards
+from foldwise.learning.fits import Fit, Trained, as_block, columns_of
+from foldwise.learning.rows import TrainingRows
 from foldwise.learning.spark_ml import SparkMlModel
 from foldwise.operators import thresholds
 from foldwise.operators.folds import SEED, fold_column, with_fold_columns
-from foldwise.runtime import concurrently, cut_lineage, fetch, literal_table, on_all_cores
+from foldwise.runtime import concurrently, fetch, literal_table, settle, union_all
+
+# Searches train this many models side by side, each on all its folds, and keep only their figures.
+MODELS_AT_ONCE = 4
 
 
 class Quality(NamedTuple):
@@ -29,14 +32,14 @@ class Quality(NamedTuple):
     f1: float
 
 
-def train_all(shards: Shards, fits: Sequence[Fit]) -> list[Trained]:
-    """Train ``fits``. Those of one kind of learner share their passes, and different kinds run side by side."""
-    kinds = defaultdict(list)
+def train_all(training: TrainingRows, fits: Sequence[Fit]) -> list[Trained]:
+    """Train ``fits``. Each way of training gets all its fits at once, and the different ways run side by side."""
+    ways = defaultdict(list)
     for fit in fits:
-        kinds[type(fit.learner)].append(fit)
-    results = concurrently(shards.rows.sparkSession, *(partial(kind.train, shards, own) for kind, own in kinds.items()))
-    predictors = {kind: iter(result) for kind, result in zip(kinds, results)}
-    return [Trained(fit, next(predictors[type(fit.learner)])) for fit in fits]
+        ways[fit.learner.train].append(fit)
+    results = concurrently(training.rows.sparkSession, *(partial(train, training, own) for train, own in ways.items()))
+    predictors = {train: iter(result) for train, result in zip(ways, results)}
+    return [Trained(fit, next(predictors[fit.learner.train])) for fit in fits]
 
 
 def with_scores(rows: DataFrame, trained: Sequence[Trained]) -> DataFrame:
@@ -51,12 +54,11 @@ def with_scores(rows: DataFrame, trained: Sequence[Trained]) -> DataFrame:
         return rows
 
     outputs = list(dict.fromkeys(fit.score_column for fit, _ in in_python))
-    wanted = {name for fit, _ in in_python for name in (*fit.inputs, fold_column(fit.repeat_no), "group_no")}
-    needed = [name for name in rows.columns if name in wanted]
+    needed = columns_of([fit for fit, _ in in_python], rows.columns)
 
     @F.arrow_udf(", ".join(f"{quoted(name)} DOUBLE" for name in outputs))
     def score(batch: pa.Array) -> pa.Array:
-        block = {name: batch.field(name).to_numpy(zero_copy_only=False).astype(float) for name in needed}
+        block = as_block(pa.RecordBatch.from_struct_array(batch))
         scores = {name: np.full(len(batch), np.nan) for name in outputs}
         for fit, predictor in in_python:
             chosen = fit.held_out_rows(block)
@@ -77,8 +79,23 @@ def importance_table(spark: SparkSession, trained: Trained) -> DataFrame | None:
     return literal_table(spark, records, "feature STRING, importance DOUBLE, rank_no INT")
 
 
+def _long_scores(rows: DataFrame, trained: Sequence[Trained]) -> DataFrame:
+    structs = dict.fromkeys(
+        f"struct({text(fit.model)} AS model, {fit.repeat_no} AS repeat_no, "
+        f"{fold_column(fit.repeat_no)} AS fold, {quoted(fit.score_column)} AS score)"
+        for fit, _ in trained
+    )
+    return with_scores(rows, trained).selectExpr("row_id", "label", f"inline(array({', '.join(structs)}))")
+
+
+def _qualities(best: DataFrame) -> dict[str, Quality]:
+    """By model; one that scored no row has the default threshold and F1 0."""
+    measured = {row["model"]: Quality(row["threshold"], row["f1"]) for row in fetch(best).to_pylist()}
+    return defaultdict(lambda: Quality(thresholds.DEFAULT_THRESHOLD, 0.0), measured)
+
+
 class CrossValidation:
-    """Labelled rows that are folded, stored and sharded once, and then serve any number of models.
+    """Labelled rows that are folded and stored once, and then serve any number of models.
 
     ``rows`` need ``row_id``, ``label`` and the inputs. Rows that already have a ``fold`` keep their folds.
     A model is described by a ``Fit`` without a fold.
@@ -86,43 +103,56 @@ class CrossValidation:
 
     def __init__(self, rows: DataFrame, repeats: int = 1, seed: int = SEED) -> None:
         self.seed = seed
-        self.rows = cut_lineage(rows if "fold" in rows.columns else with_fold_columns(rows, repeats, seed))
-        self.shards = Shards(self.rows)
+        self.training = TrainingRows(rows if "fold" in rows.columns else with_fold_columns(rows, repeats, seed))
+        self.rows = self.training.rows
 
     def cross_fit(self, models: Sequence[Fit], repeats: int = 1) -> list[Trained]:
         """Train every model once per held-out fold."""
         return train_all(
-            self.shards, [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)]
+            self.training, [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)]
         )
 
     def refit(self, models: Sequence[Fit]) -> list[Trained]:
         """Train every model on all rows."""
-        return train_all(self.shards, [replace(model, seed=self.seed) for model in models])
+        return train_all(self.training, [replace(model, seed=self.seed) for model in models])
 
     def score_columns(self, trained: Sequence[Trained]) -> DataFrame:
         """The rows with an out-of-fold score column per model and repeat."""
-        return with_scores(on_all_cores(self.rows), trained)
+        return with_scores(self.rows, trained)
 
     def scores(self, trained: Sequence[Trained]) -> DataFrame:
         """The out-of-fold scores as rows of ``row_id``, ``label``, ``model``, ``repeat_no``, ``fold`` and ``score``."""
-        structs = dict.fromkeys(
-            f"struct({text(fit.model)} AS model, {fit.repeat_no} AS repeat_no, "
-            f"{fold_column(fit.repeat_no)} AS fold, {quoted(fit.score_column)} AS score)"
-            for fit, _ in trained
-        )
-        return self.score_columns(trained).selectExpr("row_id", "label", f"inline(array({', '.join(structs)}))")
+        in_python = [item for item in trained if not isinstance(item.predictor, SparkMlModel)]
+        parts = [_long_scores(self.rows, in_python)] if in_python else []
+        parts += [
+            _long_scores(self.rows.where(item.fit.is_scored), [item])
+            for item in trained
+            if isinstance(item.predictor, SparkMlModel)
+        ]
+        return union_all(parts)
+
+    def summaries(self, models: Sequence[Fit], repeats: int, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Cross-fit each model and summarise its ``scores``. Few models are held at a time, however many are tried."""
+
+        def summary(model: Fit) -> DataFrame:
+            return settle(summarise(self.scores(self.cross_fit([model], repeats))))
+
+        calls = (partial(summary, model) for model in models)
+        return union_all(concurrently(self.rows.sparkSession, *calls, at_once=MODELS_AT_ONCE))
+
+    def compare(self, models: Sequence[Fit], grid: thresholds.Grid = thresholds.FINE_GRID) -> dict[str, Quality]:
+        """The ``pooled_quality`` of models that are trained only to be measured."""
+        return _qualities(self.summaries(models, 1, lambda scores: thresholds.best_thresholds(scores, ["model"], grid)))
 
     def pooled_quality(
         self, trained: Sequence[Trained], grid: thresholds.Grid = thresholds.FINE_GRID
     ) -> dict[str, Quality]:
         """Each model's best threshold and F1 over all its out-of-fold scores."""
-        best = fetch(thresholds.best_thresholds(self.scores(trained), ["model"], grid)).to_pylist()
-        unscored = {fit.model: Quality(thresholds.DEFAULT_THRESHOLD, 0.0) for fit, _ in trained}
-        return unscored | {row["model"]: Quality(row["threshold"], row["f1"]) for row in best}
+        return _qualities(thresholds.best_thresholds(self.scores(trained), ["model"], grid))
 
     def best_fold_f1(self, models: Sequence[Fit], repeats: int) -> DataFrame:
         """Per model, ``f1_mean`` and ``f1_std`` of the held-out folds' highest F1 at any threshold."""
-        folds = thresholds.fold_f1(self.scores(self.cross_fit(models, repeats)), ["model"])
+        folds = self.summaries(models, repeats, lambda scores: thresholds.fold_f1(scores, ["model"]))
         return thresholds.fold_series(folds, ["model"], "optimistic_f1").drop("fold_f1")
 
     def overfit_gaps(self, trained: Sequence[Trained]) -> DataFrame:

@@ -28,7 +28,7 @@ def stack_oof(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataF
 
 def reproduce_stack(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
     """Recompute from the cache the best F1 of each base model, their blend and their stack, and choose the ensemble."""
-    ensembles, _ = fit_stack(read_base_scores(spark, data_dir), BASE_MODELS, seed)
+    ensembles, _ = fit_stack(read_base_scores(spark, data_dir), BASE_MODELS, seed, refit=False)
     return compare_ensembles(ensembles, BASE_MODELS)
 
 

@@ -51,12 +51,6 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def on_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal stored rows out over the cores if they lie in fewer partitions than that."""
-    cores = core_count(stored.sparkSession)
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
-
-
 def fetch(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> pa.Table:
     """Collect a summary whose size depends on features, folds or models but not on the number of rows."""
     table = summary.limit(max_rows + 1).toArrow()
@@ -82,11 +76,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *calls: Callable[[], Any], at_once: int = MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     if len(calls) <= 1:
         return [call() for call in calls]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
 

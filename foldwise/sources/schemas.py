@@ -41,4 +41,8 @@ SCHEMAS = {
     ),
     "card_pushes": "push_id BIGINT, deck STRING, pushed_at TIMESTAMP_NTZ, cards_json STRING",
     "deck_notes": "note_id BIGINT, deck STRING, front STRING, back STRING, tags ARRAY<STRING>",
+    "network_weights": (
+        "checkpoint_id BIGINT, input_set STRING, weights_1 ARRAY<DOUBLE>, biases_1 ARRAY<DOUBLE>, "
+        "weights_2 ARRAY<DOUBLE>, biases_2 ARRAY<DOUBLE>"
+    ),
 }

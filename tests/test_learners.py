@@ -5,25 +5,24 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from foldwise.learning import search, settings, spark_ml
 from foldwise.learning.fits import Fit
 from foldwise.learning.logistic import Logistic
-from foldwise.learning.network import Network, NetworkModel
-from foldwise.learning.shards import Shards
-from foldwise.learning.splits import SplitRules, binned, grow_tree
+from foldwise.learning.network import Network
+from foldwise.learning.rows import TrainingRows
 from foldwise.learning.trees import Boosting, Forest
-from foldwise.learning.validation import CrossValidation, train_all
+from foldwise.learning.validation import CrossValidation, train_all, with_scores
 from tests.support import area_under_roc, cross_fit_by_hand
 
 INPUTS = ("a", "b", "noise", "constant")
 LEARNERS = {
-    "boosted": Boosting(60, learning_rate=0.2),
-    "leafy": replace(settings.LEAFY_BOOSTER, n_trees=60, learning_rate=0.2, max_leaves=6),
-    "symmetric": replace(settings.SYMMETRIC_BOOSTER, n_trees=60, learning_rate=0.2),
+    "boosted": Boosting(60, learning_rate=0.2, trees_per_step=20),
+    "tree_by_tree": Boosting(10, learning_rate=0.3, column_share=1, trees_per_step=1),
     "forest": Forest(60),
-    "randomised": replace(settings.RANDOMISED_FOREST, n_trees=60),
-    "network": Network((32, 16), learning_rate=0.005),
+    "randomised": replace(settings.RANDOMISED_FOREST, n_trees=60, split_inputs="sqrt"),
+    "network": Network((32, 16)),
 }
 MODELS = [Fit(name, learner, INPUTS) for name, learner in LEARNERS.items()]
 
@@ -64,24 +63,24 @@ def test_a_folds_labels_never_reach_its_scores(spark, frame, scores):
     assert (rescored[names][~held_out] - scores[names][~held_out]).abs().mean().min() > 0.02
 
 
-def test_more_shards_than_can_search_splits_still_give_one_good_model(spark, frame):
-    shards = Shards(spark.createDataFrame(frame), shard_rows=57)
-    assert shards.n_shards > shards.n_search_shards
-    boosted, forest = train_all(
-        shards, [Fit("x", Boosting(30, 2, 0.3, min_leaf_weight=0.5), INPUTS), Fit("x", Forest(30), INPUTS)]
-    )
-    for trained in (boosted, forest):
-        assert len(trained.predictor.trees.roots) == 30
-        assert area_under_roc(
-            frame.label, pd.Series(trained.predictor.predict(frame[list(INPUTS)].to_numpy().T))
-        ) > 0.85
+def test_splits_find_a_signal_that_lies_only_in_the_last_partition(spark, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.rows.PARTITION_ROWS", 100)
+    rows = spark.range(6999).selectExpr("id AS row_id", "randn(1) AS a", "randn(2) AS b").repartition(70, "row_id")
+    training = TrainingRows(rows.selectExpr("*", "int(spark_partition_id() = 69 AND b > 0) AS label"))
+    assert training.in_fixed_order.where("label = 1 AND spark_partition_id() < 69").isEmpty()
+    learners = [Boosting(5, 1, column_share=1), Forest(5, 1, split_inputs="all")]
+    for trained in train_all(training, [Fit("x", learner, ("a", "b")) for learner in learners]):
+        assert trained.predictor.importances.tolist() == [0, 1]
 
 
 def test_leaf_values_count_every_row(spark, frame):
-    shards = Shards(spark.createDataFrame(frame), shard_rows=200)
-    (stump,) = train_all(shards, [Fit("x", Boosting(1, learning_rate=1, positive_weight=1), ("constant",))])
-    newton_step = (frame.label - 0.5).sum() / (0.25 * len(frame) + 1)
-    assert stump.predictor.total(np.array([[0.1]])) == pytest.approx(newton_step)
+    training = TrainingRows(spark.createDataFrame(frame))
+    booster = Boosting(6, learning_rate=0.1, positive_weight=1, subsample=1, damping=0.05, trees_per_step=3)
+    stumps, margin = train_all(training, [Fit("x", booster, ("constant",))]), 0
+    for _ in range(2):
+        p = 1 / (1 + np.exp(-margin))
+        margin += (1 - 0.9**3) * (frame.label.mean() - p) / (p * (1 - p) + 0.05)
+    assert with_scores(training.rows, stumps).first().x == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
 @pytest.mark.parametrize("options", [{}, {"c": 0.01, "standardise": True}, {"balanced": True, "standardise": True}])
@@ -91,7 +90,8 @@ def test_logistic_regression_reaches_the_exact_optimum(validation, frame, option
 
 
 def test_spark_ml_classifiers_plug_in_and_agree_with_our_logistic_regression(validation):
-    learners = {"ours": Logistic(0.01, balanced=True), "theirs": spark_ml.logistic(0.01), "trees": spark_ml.forest()}
+    trees = spark_ml.Classifier(lambda _: RandomForestClassifier())
+    learners = {"ours": Logistic(0.01, balanced=True), "theirs": spark_ml.logistic(0.01), "trees": trees}
     scored = out_of_fold(validation, [Fit(name, learner, INPUTS[:3]) for name, learner in learners.items()])
     np.testing.assert_allclose(scored.ours, scored.theirs, atol=1e-3)
     assert area_under_roc(scored.label, scored.trees) > 0.88
@@ -110,41 +110,27 @@ def test_no_rows_give_no_scores_or_a_clear_error(spark, frame):
         empty.cross_fit(MODELS[:1])
 
 
-def grown(inputs: np.ndarray, labels: np.ndarray, rules: SplitRules):
-    return grow_tree(
-        *binned(inputs), np.arange(len(inputs)), labels * 1.0, np.ones(len(labels)), rules, np.random.default_rng(0)
-    )
-
-
-def test_a_split_can_tell_gaps_from_the_smallest_value():
-    inputs = np.array([[np.nan] * 20 + [-1e30] * 20 + [0.0] * 20])
-    leaf = next(grown(inputs, np.isnan(inputs[0]), SplitRules(max_depth=1)).leaves(inputs))[0]
-    assert len(set(leaf[:20])) == len(set(leaf[20:])) == 1 and leaf[0] != leaf[20]
-
+@pytest.mark.parametrize(
+    "value",
+    ["IF(label = 1, NULL, element_at(array(-1e39, -1.7976931348623157e308, 0D), int(id % 3) + 1))", "1e9 + label / 8"],
+    ids=["gaps against the lowest values", "small steps on a large offset"],
+)
+def test_one_split_tells_apart(spark, value):
+    training = TrainingRows(spark.range(400).selectExpr("id AS row_id", "int(id % 4 = 0) AS label", f"{value} AS a"))
+    stumps = train_all(training, [Fit("score", Boosting(50, 1, positive_weight=1, column_share=1), ("a",))])
+    assert with_scores(training.rows, stumps).where("abs(score - label) > 0.2").isEmpty()
 
-def test_trees_obey_their_rules(frame):
-    inputs, labels = frame[list(INPUTS)].to_numpy().T, frame.label.to_numpy()
 
-    def leaf_sizes(**rules) -> np.ndarray:
-        return np.unique(next(grown(inputs, labels, SplitRules(**rules)).leaves(inputs)), return_counts=True)[1]
-
-    assert len(leaf_sizes(max_depth=2)) == 4
-    assert len(leaf_sizes(max_depth=9, max_leaves=11)) == 11
-    assert leaf_sizes(max_depth=9, min_leaf_rows=150).min() >= 150
-    symmetric = grown(inputs, labels, SplitRules(max_depth=3, symmetric=True))
-    assert len({split for split in zip(symmetric.column, symmetric.cut) if np.isfinite(split[1])}) == 3
-
-
-def test_network_gradient_matches_finite_differences():
-    rng = np.random.default_rng(0)
-    model, rows, labels = NetworkModel((2, 3, 1), rng.normal(size=13)), rng.normal(size=(9, 2)), np.arange(9) % 2
+def test_a_model_that_is_too_large_is_not_broadcast(validation, monkeypatch):
+    monkeypatch.setattr("foldwise.learning.trees.MAX_BROADCAST_NODES", 10)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        validation.score_columns(validation.refit([Fit("x", Forest(5, 3), INPUTS)]))
 
-    def loss(weights: np.ndarray) -> float:
-        margin = model._replace(weights=weights).activations(rows)[-1][:, 0]
-        return np.mean(np.logaddexp(0, margin) - labels * margin)
 
-    slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in 1e-6 * np.eye(13)]
-    np.testing.assert_allclose(model.gradient(rows, labels, l2=0), slopes, atol=1e-6)
+def test_a_budget_shrinks_the_tuned_boosters_too():
+    spaces = settings.spaces_on_budget(settings.STACK_SPACES, 0.1)
+    sizes = [[space.at(np.full(len(space.ranges), end)).n_trees for end in (0, 1)] for space in spaces.values()]
+    assert sizes == [[20, 70], [20, 70], [20, 60]]
 
 
 def test_later_trials_gather_where_earlier_ones_did_well():
