@@ -15,6 +15,8 @@ from foldwise.operators.ordering import equally_full_bins, long_values
 from foldwise.operators.rank_statistics import spearman_with_label
 from foldwise.runtime import settle
 
+LINEAR_STRENGTH = {"abs_pearson": f"abs({stats.pearson('value', 'label')})"}
+
 
 def _rank(measure: str, keys: Sequence[str], ties: str = "feature") -> str:
     return f"row_number() {over(keys, stats.strongest_first(measure, ties))}"
@@ -52,11 +54,18 @@ def gap_label_tests(
     )
 
 
-def ranked_correlations(rows: DataFrame, features: Sequence[str], key: str | None = None) -> DataFrame:
-    """The strength of each feature's Pearson and Spearman correlation with the label, and its place by each."""
+def ranked_correlations(
+    rows: DataFrame, features: Sequence[str], key: str | None = None, summary: DataFrame | None = None
+) -> DataFrame:
+    """The strength of each feature's Pearson and Spearman correlation with the label, and its place by each.
+
+    A settled ``feature_summary`` with ``LINEAR_STRENGTH`` saves a scan.
+    """
     keys = [key] if key else []
-    values = long_values(rows, features, [*keys, "label"]).groupBy(*keys, "feature")
-    linear = settle(values.agg(*named(n_present="count(value)", abs_pearson=f"abs({stats.pearson('value', 'label')})")))
+    if summary is None:
+        values = long_values(rows, features, [*keys, "label"]).groupBy(*keys, "feature")
+        summary = settle(values.agg(*named(n_present="count(value)", **LINEAR_STRENGTH)))
+    linear = summary.select(*keys, "feature", "n_present", *LINEAR_STRENGTH)
     both = linear.join(spearman_with_label(rows, features, linear, key), [*keys, "feature"], "left")
     strengths = derive(both, abs_spearman="abs(rho)").drop("rho")
     return derive(strengths, pearson_rank=_rank("abs_pearson", keys), spearman_rank=_rank("abs_spearman", keys))

@@ -11,7 +11,7 @@ from foldwise.operators.profile import IS_HEAVY_TAILED
 # The states in the order of their codes. MNAR stands for "missing not at random".
 STATES = ("CLEAN", "SCALED", "HEAVY_TAIL", "MNAR")
 
-_IS_WIDE = "std > 10"
+IS_WIDE = "std > 10"
 
 # Each anomaly's measure and the test that it must pass.
 ANOMALIES = {
@@ -19,7 +19,7 @@ ANOMALIES = {
     "heavy_tail": ("kurtosis", IS_HEAVY_TAILED),
     "skewed": ("skewness", "abs(skewness) > 0.5D"),
     "shifted": ("mean", "abs(mean) > 5"),
-    "high_variance": ("std", _IS_WIDE),
+    "high_variance": ("std", IS_WIDE),
 }
 
 
@@ -30,7 +30,7 @@ def feature_states(summary: DataFrame) -> DataFrame:
         is_heavy_tailed=IS_HEAVY_TAILED,
         feature_state=f"""CASE WHEN 100 * n_missing > 5 * n_rows THEN 'MNAR'
                                WHEN is_heavy_tailed THEN 'HEAVY_TAIL'
-                               WHEN {_IS_WIDE} THEN 'SCALED'
+                               WHEN {IS_WIDE} THEN 'SCALED'
                                ELSE 'CLEAN' END""",
     )
 

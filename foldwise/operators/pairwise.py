@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldwise.functions.sql import derive, named, number, quoted, text
+from foldwise.operators.ordering import long_values
 from foldwise.runtime import fetch
 
 # What is kept per ordered pair (a, b) about column a on the rows that also have b, and how parts combine.
@@ -31,18 +32,23 @@ def _matrices(centered: np.ndarray) -> list[np.ndarray]:
     return [mask.T @ mask, values.T @ mask, (values * values).T @ mask, values.T @ values, lowest, highest]
 
 
-def pairwise_moments(rows: DataFrame, columns: Sequence[str], key: str | None = None) -> DataFrame:
+def pairwise_moments(
+    rows: DataFrame, columns: Sequence[str], key: str | None = None, summary: DataFrame | None = None
+) -> DataFrame:
     """``n_pairs``, ``mean_a``, ``mean_b``, ``covariance`` and ``r`` of each ``column_a`` and later ``column_b``.
 
     ``key`` names a string column with few values that are treated separately. A first scan finds the
-    column means; summing around them keeps ``r`` accurate for columns that lie far from zero.
+    column means, unless a ``feature_summary`` has them; summing around them keeps ``r`` accurate for columns
+    that lie far from zero.
     """
-    columns = list(columns)
-    grouped = rows.selectExpr(f"{quoted(key) if key else text('all')} AS _group", *map(quoted, columns))
-    means = fetch(
-        grouped.groupBy("_group").agg(*named(**{name: f"coalesce(avg({quoted(name)}), 0D)" for name in columns}))
-    )
-    centers = {row["_group"]: np.array([row[name] for name in columns]) for row in means.to_pylist()}
+    columns, keys = list(columns), [key] if key else []
+    group_name = f"{quoted(key) if key else text('all')} AS _group"
+    grouped = rows.selectExpr(group_name, *map(quoted, columns))
+    if summary is None:
+        summary = long_values(rows, columns, keys).groupBy(*keys, "feature").agg(*named(mean="avg(value)"))
+    listed = fetch(summary.selectExpr(group_name, "feature", "coalesce(mean, 0D) AS mean")).to_pylist()
+    means = {(row["_group"], row["feature"]): row["mean"] for row in listed}
+    centers = {group: np.array([means[group, name] for name in columns]) for group in {group for group, _ in means}}
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
@@ -83,8 +89,14 @@ def pairwise_moments(rows: DataFrame, columns: Sequence[str], key: str | None =
     return moments.select(*group, "column_a", "column_b", "n_pairs", "mean_a", "mean_b", "covariance", "r")
 
 
-def strong_pairs(rows: DataFrame, features: Sequence[str], key: str | None = None, limit: float = 0.3) -> DataFrame:
+def strong_pairs(
+    rows: DataFrame,
+    features: Sequence[str],
+    key: str | None = None,
+    limit: float = 0.3,
+    summary: DataFrame | None = None,
+) -> DataFrame:
     """The pairs of features that are correlated enough to be redundant."""
-    strong = pairwise_moments(rows, sorted(features), key).where(f"abs(r) > {number(limit)}")
+    strong = pairwise_moments(rows, sorted(features), key, summary).where(f"abs(r) > {number(limit)}")
     renamed = strong.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
     return renamed.drop("mean_a", "mean_b", "covariance")

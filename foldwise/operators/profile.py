@@ -42,10 +42,10 @@ SHAPE_FIGURES = {
 }
 
 
-def feature_summary(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Counts, label rates and moments of every feature in one aggregation. Also works on a stream."""
+def feature_summary(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), **more: str) -> DataFrame:
+    """Counts, label rates, moments and ``more`` figures of every feature in one aggregation. Also works on a stream."""
     values = long_values(rows, features, [*keys, "label"])
-    return values.groupBy(*keys, "feature").agg(*named(**GAP_FIGURES, **LABEL_FIGURES, **SHAPE_FIGURES))
+    return values.groupBy(*keys, "feature").agg(*named(**GAP_FIGURES, **LABEL_FIGURES, **SHAPE_FIGURES, **more))
 
 
 def class_balance(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

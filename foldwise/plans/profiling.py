@@ -2,47 +2,134 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.features import FEATURES
+from foldwise.functions.sql import named, text
 from foldwise.operators import association, profile
+from foldwise.operators.corruption import IS_WIDE
+from foldwise.operators.discovery import Discovery, numeric_columns
 from foldwise.operators.folds import SEED
 from foldwise.operators.neighbours import neighbour_information
 from foldwise.operators.ordering import OUTER_QUARTILES, QUARTILES, exact_quantiles
 from foldwise.operators.pairwise import strong_pairs
 from foldwise.operators.preparation import fill_gaps, fit_medians
-from foldwise.runtime import concurrently, settle
+from foldwise.runtime import concurrently, literal_table, settle, union_all
 from foldwise.sources.store import Output
-from foldwise.sources.tables import DataDir, read_family, read_table, read_train_and_exam, require_same_features
+from foldwise.sources.tables import DataDir, read_as_stored, read_family, read_table, read_train_and_exam
 
 BY_DATASET = ("dataset_id",)
+FEATURE_FIGURES = "n_missing BIGINT, exam_missing BIGINT, is_gap_column BOOLEAN, treatment STRING"
+
+
+class Source(NamedTuple):
+    """A labelled table, its label column and its exam table."""
+
+    table: str
+    label: str
+    exam_table: str
+
+
+SOURCES = {"rows": Source("train_rows", "label", "exam_rows"), "scores": Source("base_oof", "y", "exam_scores")}
 
 
-def profile_report(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+def profile_report(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    table: str = "train_rows",
+    label: str = "label",
+    exam_table: str = "exam_rows",
+) -> DataFrame:
     """Profile the labelled dataset: size, class balance, gaps and distribution shape of every feature.
 
+    The features are all numeric columns but ``row_id`` and the label, and the exam table must have the same.
     Writes ``profile``, ``missing_label_tests``, ``outliers``, ``label_correlations``,
     ``mutual_information`` and ``correlated_pairs``.
     """
-    require_same_features(spark, data_dir)
-    train = read_table(spark, data_dir, "train_rows", spread=True)
-    summary, quartiles, correlations, pairs = concurrently(
+    labelled, exam = read_as_stored(spark, data_dir, table, spread=True), read_as_stored(spark, data_dir, exam_table)
+    if one_sided := (numeric_columns(labelled) ^ numeric_columns(exam)) - {"row_id", label}:
+        raise ValueError(f"Only one of {table} and {exam_table} has the features {sorted(one_sided)}")
+    found = Discovery(labelled, exam, label)
+    train, features = found.train, found.features
+    summary, quartiles = concurrently(
         spark,
-        lambda: settle(profile.feature_summary(read_train_and_exam(spark, data_dir), FEATURES, ["split"])),
-        lambda: settle(exact_quantiles(train, FEATURES, QUARTILES)),
-        lambda: association.ranked_correlations(train, FEATURES),
-        lambda: strong_pairs(train, FEATURES),
+        lambda: settle(profile.feature_summary(found.both, features, ["split"], **association.LINEAR_STRENGTH)),
+        lambda: settle(exact_quantiles(train, features, QUARTILES)),
     )
-    report = profile.describe(profile.splits_side_by_side(summary), quartiles)
-    Output(spark, output_dir, "profile_report").publish(
-        profile=report,
-        missing_label_tests=association.gap_label_tests(summary.where("split = 'train'")),
-        outliers=profile.outlier_table(train, FEATURES, profile.outlier_fences(quartiles)),
-        label_correlations=correlations,
-        mutual_information=association.binned_information(fill_gaps(train, FEATURES, quartiles), FEATURES),
-        correlated_pairs=pairs,
+    of_train = summary.where("split = 'train'")
+    reports = {
+        "profile": lambda: profile.describe(profile.splits_side_by_side(summary), quartiles),
+        "missing_label_tests": lambda: association.gap_label_tests(of_train),
+        "outliers": lambda: profile.outlier_table(train, features, profile.outlier_fences(quartiles)),
+        "label_correlations": lambda: association.ranked_correlations(train, features, summary=of_train),
+        "mutual_information": lambda: association.binned_information(fill_gaps(train, features, quartiles), features),
+        "correlated_pairs": lambda: strong_pairs(train, features, summary=of_train),
+    }
+    output = Output(spark, output_dir, "profile_report")
+
+    def publish(name: str) -> None:
+        output.table(name).replace(found.with_names(reports[name]()))
+
+    concurrently(spark, *(partial(publish, name) for name in reports))
+    return output.table("profile").read()
+
+
+def _source_dictionary(spark: SparkSession, data_dir: DataDir, name: str, source: Source) -> list[DataFrame]:
+    """One source's rows of the dictionary and, if it has features, their profile."""
+    labelled, exam = (read_as_stored(spark, data_dir, table) for table in (source.table, source.exam_table))
+    found = Discovery(labelled, exam, source.label)
+    records = [(name, *entry) for entry in found.roles.items()]
+    columns = literal_table(spark, records, "source_name STRING, column_name STRING, column_role STRING")
+    if not found.features:
+        return [columns.unionByName(literal_table(spark, [], FEATURE_FIGURES), allowMissingColumns=True)]
+
+    summary = settle(profile.feature_summary(found.both, found.features, ["split"]))
+    quartiles = exact_quantiles(found.train, found.features, QUARTILES)
+    report = settle(found.with_names(profile.describe(profile.splits_side_by_side(summary), quartiles)))
+    tests = found.with_names(association.gap_label_tests(summary.where("split = 'train'")))
+    figures = report.join(tests.select("feature", "label_dependent"), "feature", "left")
+    treatment = f"CASE WHEN is_heavy_tailed THEN 'signed_log' WHEN {IS_WIDE} THEN 'scale' ELSE 'keep' END"
+    of_features = {
+        "n_missing": "coalesce(n_missing, 0)",
+        "exam_missing": "coalesce(exam_missing, 0)",
+        "is_gap_column": "label_dependent IS TRUE",
+        "treatment": treatment,
+    }
+    dictionary = columns.join(figures, columns.column_name == figures.feature, "left").select(
+        *columns.columns,
+        *named(**{key: f"IF(column_role = 'feature', {value}, NULL)" for key, value in of_features.items()}),
+    )
+    return [settle(dictionary), report.selectExpr(f"{text(name)} AS source_name", "*")]
+
+
+def feature_dictionary(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    table: str | None = None,
+    label: str = "label",
+    exam_table: str = "exam_rows",
+) -> DataFrame:
+    """Work out every column's role, the features whose gaps depend on the label, and how to treat each feature.
+
+    Without ``table`` it covers the training rows and the score cache. Writes ``profile``, and ``feature_lists``
+    with each source's ``features`` and ``gap_columns``.
+    """
+    sources = {table: Source(table, label, exam_table)} if table else SOURCES
+    found = concurrently(spark, *(partial(_source_dictionary, spark, data_dir, *entry) for entry in sources.items()))
+    dictionary, profiles = union_all(own[0] for own in found), [report for own in found for report in own[1:]]
+    lists = named(
+        features="sort_array(collect_list(IF(column_role = 'feature', column_name, NULL)))",
+        gap_columns="sort_array(collect_list(IF(is_gap_column, column_name, NULL)))",
     )
-    return report
+    reports = {"profile": union_all(profiles)} if profiles else {}
+    output = Output(spark, output_dir, "feature_dictionary")
+    output.publish(feature_lists=dictionary.groupBy("source_name").agg(*lists), **reports)
+    return dictionary
 
 
 def class_balance(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -58,11 +58,17 @@ def read_table(spark: SparkSession, data_dir: DataDir, name: str, spread: bool =
     is dealt out over the cores first. Larger tables are never shuffled here.
     """
     path = table_path(spark, data_dir, name)
-    rows, cores = _open(spark, path, name), core_count(spark)
-    has_few_files = spread and len(rows.inputFiles()) < cores
+    rows = _open(spark, path, name)
+    return nan_as_null(_spread(rows, path) if spread else rows)
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = core_count(spark)
+    has_few_files = len(rows.inputFiles()) < cores
     if has_few_files and WORTH_SPREADING_BYTES < files.size_in_bytes(spark, path) < cores * SPLIT_BYTES:
-        rows = rows.repartition(cores)
-    return nan_as_null(rows)
+        return rows.repartition(cores)
+    return rows
 
 
 def read_stream(spark: SparkSession, data_dir: DataDir, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -111,13 +117,13 @@ def read_train_and_exam(spark: SparkSession, data_dir: DataDir, spread: bool = F
     return labelled.union(exam.selectExpr("'exam' AS split", "row_id", "int(NULL) AS label", *FEATURES))
 
 
-def require_same_features(spark: SparkSession, data_dir: DataDir) -> None:
-    """Fail if the stored training and exam tables differ in their features, which would read as all missing."""
-
-    def stored_features(name: str) -> set[str]:
-        path = table_path(spark, data_dir, name)
-        stored = spark.read.parquet(path) if path.endswith(".parquet") else _open(spark, path, name)
-        return set(stored.columns) - {"row_id", "label", "received_at"}
-
-    if one_sided := stored_features("train_rows") ^ stored_features("exam_rows"):
-        raise ValueError(f"Only one of train_rows and exam_rows has the features {sorted(one_sided)}")
+def read_as_stored(spark: SparkSession, data_dir: DataDir, name: str, spread: bool = False) -> DataFrame:
+    """Any Parquet, CSV or stored table with the columns that it really has. ``spread`` works as in ``read_table``."""
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        rows = spark.read.parquet(path)
+    elif name in SCHEMAS or Table(spark, path).exists():
+        rows = _open(spark, path, name)
+    else:
+        rows = spark.read.csv(path, header=True, inferSchema=True)
+    return _spread(rows, path) if spread else rows
