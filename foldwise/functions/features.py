@@ -12,8 +12,9 @@ from foldwise.functions.sql import number
 
 FEATURES = tuple(f"f{index:02d}" for index in range(16))
 
-# Features whose gaps depend on the label, and features that no corruption has touched.
+# Features whose gaps depend on the label, those with heavy tails, and those that no corruption has touched.
 TELLING_GAPS = ("f11", "f15")
+HEAVY_TAILS = ("f09", "f15")
 CLEAN_FEATURES = (*FEATURES[:9], "f12")
 
 STRATA = ("none", "one", "both")

@@ -70,6 +70,14 @@ def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: DataFrame, keys:
     return _apply(rows, columns, medians, "coalesce({x}, {median})", keys)
 
 
+def winsorise(
+    rows: DataFrame, columns: Sequence[str], limits: DataFrame, keys: Sequence[str] = (), suffix: str = ""
+) -> DataFrame:
+    """Clip values to their feature's ``low`` and ``high``; with ``suffix``, into new columns. Gaps stay."""
+    clipped = "CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} THEN {high} ELSE {x} END"
+    return _apply(rows, columns, limits, clipped, keys, suffix)
+
+
 def fit_robust_scales(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Median and interquartile range as ``center`` and ``spread``, which heavy tails cannot distort."""
     quartiles = exact_quantiles(rows, columns, QUARTILES, keys)
