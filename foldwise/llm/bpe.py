@@ -30,7 +30,7 @@ BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 ID_BITS = 24
 PADDING = 2**ID_BITS - 1
 NO_MERGE = np.iinfo(np.int32).max
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 SLICE_TOKENS = 2**19
 
 
@@ -183,7 +183,8 @@ class Tokenizer:
         def encode_texts(texts: pa.Array) -> pa.Array:
             return _encode_texts(texts, Vocabulary(**arrays.value))
 
-        return apply_to_texts(encode_texts, text, "array<int>", SLICE_BYTES)
+        # Without an expression around it, Spark would encode again for each Python function that reads the ids.
+        return F.coalesce(apply_to_texts(encode_texts, text, "array<int>", SLICE_BYTES), F.array())
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for, which may end inside a character.
