@@ -14,16 +14,19 @@ from foldwise.learning.trees import DEEPEST_TREE, Boosting, Forest
 
 log = logging.getLogger(__name__)
 
+# Searches make hundreds of fits, so their boosters grow the same trees in fewer and larger steps.
+TREES_PER_SEARCH_STEP = 90
+
 STANDARD_BOOSTER = Boosting(n_trees=400, max_depth=4, learning_rate=0.05, positive_weight=9)
-SELECTION_BOOSTER = replace(STANDARD_BOOSTER, n_trees=250)
+SELECTION_BOOSTER = replace(STANDARD_BOOSTER, n_trees=250, trees_per_step=TREES_PER_SEARCH_STEP)
 WEIGHTED_BOOSTER = Boosting(n_trees=300, max_depth=5, learning_rate=0.1, positive_weight=9)
 
 # The three boosters of the stack, under the names of their columns in the score cache, before any tuning:
 # a plain one, one with large leaves and few inputs per split, and one with coarse bins and strong damping.
 STACK_BOOSTERS = {
-    "xgb": Boosting(400, 4, 0.03),
-    "lgbm": Boosting(500, 5, 0.03, column_share=0.3, min_leaf_rows=20),
-    "cat": Boosting(500, 5, 0.03, min_leaf_rows=5, damping=0.1, max_bins=16),
+    "xgb": Boosting(400, 4, 0.03, trees_per_step=TREES_PER_SEARCH_STEP),
+    "lgbm": Boosting(500, 5, 0.03, column_share=0.3, min_leaf_rows=20, trees_per_step=TREES_PER_SEARCH_STEP),
+    "cat": Boosting(500, 5, 0.03, min_leaf_rows=5, damping=0.1, max_bins=16, trees_per_step=TREES_PER_SEARCH_STEP),
 }
 
 RAW_INPUT_BOOSTER = Boosting(700, 5, learning_rate=0.085, positive_weight=6.7, subsample=0.95, min_leaf_rows=15)
@@ -87,7 +90,7 @@ _RANGES = {
 }
 _SAMPLING_RANGES = {"subsample": Range(0.6, 1), "column_share": Range(0.3, 0.8)}
 
-BOOSTER_SPACE = SearchSpace(STANDARD_BOOSTER, _RANGES | {"subsample": Range(0.6, 1)})
+BOOSTER_SPACE = SearchSpace(STACK_BOOSTERS["lgbm"], _RANGES | {"subsample": Range(0.6, 1)})
 STACK_SPACES = {
     "xgb": SearchSpace(STACK_BOOSTERS["xgb"], _RANGES | _SAMPLING_RANGES | {"damping": Range(0.02, 0.1)}),
     "lgbm": SearchSpace(STACK_BOOSTERS["lgbm"], _RANGES | _SAMPLING_RANGES | {"min_leaf_rows": Range(5, 40, step=1)}),
