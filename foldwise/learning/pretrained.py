@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import batched
-
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.features import FINAL_INPUTS, RAW_INPUTS
-from foldwise.functions.sql import derive, number
+from foldwise.functions.sql import derive, listed, numbers
 from foldwise.learning.fits import Fit
 from foldwise.learning.inputs import IS_LABELLED
 from foldwise.learning.logistic import Logistic
@@ -29,10 +26,12 @@ def choose_checkpoint(checkpoints: DataFrame, input_set: str, checkpoint_id: int
     return checkpoint
 
 
-def _layer(checkpoint: Row, layer_no: int, inputs: Sequence[str]) -> dict[str, str]:
-    units = zip(checkpoint[f"biases_{layer_no}"], batched(checkpoint[f"weights_{layer_no}"], len(inputs)), strict=True)
-    sums = ([number(bias), *(f"{number(w)} * {name}" for w, name in zip(weights, inputs))] for bias, weights in units)
-    return {f"unit_{layer_no}_{unit_no}": f"tanh({' + '.join(terms)})" for unit_no, terms in enumerate(sums)}
+def _layer(checkpoint: Row, layer_no: int, inputs: str) -> str:
+    """The array of a layer's units. Written out unit by unit, the code would be too large for the JVM to compile."""
+    biases, weights = checkpoint[f"biases_{layer_no}"], checkpoint[f"weights_{layer_no}"]
+    width = len(weights) // len(biases)
+    products = f"zip_with(slice({numbers(weights)}, unit * {width} + 1, {width}), {inputs}, (w, x) -> w * x)"
+    return f"transform({numbers(biases)}, (bias, unit) -> tanh(aggregate({products}, bias, (a, b) -> a + b)))"
 
 
 def with_encoding(filled: DataFrame, checkpoint: Row) -> tuple[DataFrame, Fit]:
@@ -43,7 +42,8 @@ def with_encoding(filled: DataFrame, checkpoint: Row) -> tuple[DataFrame, Fit]:
     inputs = INPUT_SETS[checkpoint.input_set]
     standardised = [name + STANDARDISED for name in inputs]
     rows = rescale(filled, inputs, fit_standard_scales(filled.where(IS_LABELLED), inputs), suffix=STANDARDISED)
-    hidden = _layer(checkpoint, 1, standardised)
-    encoding = _layer(checkpoint, 2, list(hidden))
-    encoded = derive(derive(rows, **hidden), **encoding).drop(*standardised, *hidden)
+    rows = derive(rows, hidden=_layer(checkpoint, 1, f"array({listed(standardised)})"))
+    rows = derive(rows, units=_layer(checkpoint, 2, "hidden"))
+    encoding = {f"unit_{no}": f"units[{no}]" for no in range(len(checkpoint.biases_2))}
+    encoded = derive(rows, **encoding).drop(*standardised, "hidden", "units")
     return encoded, Fit("tab", Logistic(), tuple(encoding))

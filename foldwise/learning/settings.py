@@ -30,7 +30,8 @@ STACK_BOOSTERS = {
 }
 
 RAW_INPUT_BOOSTER = Boosting(700, 5, learning_rate=0.085, positive_weight=6.7, subsample=0.95, min_leaf_rows=15)
-RANDOMISED_FOREST = Forest(500, DEEPEST_TREE, min_leaf_rows=1, split_inputs="3")
+# Spark ML has no random cuts, so these trees differ by their rows and inputs alone.
+RANDOMISED_FOREST = Forest(500, DEEPEST_TREE, min_leaf_rows=1, split_inputs="3", draws_per_row=0.3)
 LINEAR_BASELINE = Logistic(balanced=True, standardise=True)
 
 FIRST_MODELS = {

@@ -109,13 +109,14 @@ class Forest(SparkMlLearner):
     """An average of trees with balanced classes, each grown on its own resample of the rows.
 
     On labels of 0 and 1, regression trees make the splits that the Gini index would. ``split_inputs`` is Spark's
-    ``featureSubsetStrategy``.
+    ``featureSubsetStrategy``. A tree draws each row ``draws_per_row`` times on average; less makes trees differ more.
     """
 
     n_trees: int = 500
     max_depth: int = 12
     min_leaf_rows: int = 3
     split_inputs: str = "sqrt"
+    draws_per_row: float = 1.0
     max_bins: int = 32
 
     def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
@@ -125,6 +126,7 @@ class Forest(SparkMlLearner):
             maxBins=self.max_bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.split_inputs,
+            subsamplingRate=self.draws_per_row,
             weightCol="weight",
             cacheNodeIds=True,
             seed=inputs.fit.seed_for(0),
