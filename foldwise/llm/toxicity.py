@@ -1,9 +1,9 @@
 """A toxicity classifier whose score hardly changes when one group of people is named instead of another.
 
-It is a logistic regression on the words and word stems that a text contains. Labelled data often mentions groups
-mostly in insults, so a plain classifier also flags neutral mentions. Here every labelled sentence that names a
-group is rewritten for the other groups of its kind, and for none, and the change in the score's log-odds is
-penalised (counterfactual logit pairing, Garg et al. 2019).
+It is a logistic regression on the words and word stems that a text has, and on those that it has more than once.
+Labelled data often mentions groups mostly in insults, so a plain classifier also flags neutral mentions. Here
+every labelled sentence that names a group is rewritten for the other groups of its kind, and for none, and the
+change in the score's log-odds is penalised (counterfactual logit pairing, Garg et al. 2019).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.batches import apply_to_texts, as_lists, readable, text_slices
+from foldwise.llm.batches import apply_to_texts, as_lists, ranges, readable, text_slices
 from foldwise.llm.words import Pieces, words_of
 from foldwise.runtime import cut_lineage, fetch
 
@@ -44,7 +44,9 @@ IDENTITY_TERMS = (
 )
 SEPARATOR = r"[^\pL\pM\pN]+"
 SENTENCE_END = r"[.!?\n]+"
-STEM_LENGTHS = (4, 6)
+SHORTEST_STEM = 3
+LONGEST_ENDING = 4
+AGAIN = "+"
 BIAS = "(bias)"
 SLICE_BYTES = 2 * 2**20
 
@@ -59,9 +61,9 @@ def _terms(texts: pa.Array, known: pa.Array | None = None) -> Pieces:
     words = words_of(texts)
     parts = Pieces.of(pc.split_pattern_regex(pc.utf8_lower(words.distinct), SEPARATOR))
     forms = [parts.distinct]
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(parts.distinct, 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(parts.distinct), length), stems, None))
+    for ending in range(1, LONGEST_ENDING + 1):
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(parts.distinct, 0, -ending), "*", "")
+        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(parts.distinct), SHORTEST_STEM + ending), stems, None))
     if known is None:
         known = pc.unique(pa.concat_arrays(forms)).drop_null()
     numbers = np.column_stack([pc.index_in(form, known).fill_null(-1) for form in forms])[parts.kind]
@@ -70,18 +72,32 @@ def _terms(texts: pa.Array, known: pa.Array | None = None) -> Pieces:
     return Pieces(len(texts), np.repeat(words.text_no, n_terms[words.kind]), terms.to_numpy(), known)
 
 
+def _inputs(texts: pa.Array, known: Sequence[str] | None = None) -> Pieces:
+    """Each text's distinct terms, and with ``AGAIN`` appended those that it repeats; or only the ``known`` of these."""
+    wanted = None if known is None else pa.array(known, pa.string())
+    terms = _terms(texts, None if known is None else pc.unique(pc.utf8_rtrim(wanted, AGAIN)))
+    text_no, kind, occurrences = terms.tallies()
+    n_levels = np.minimum(occurrences, 2)
+    levels = ranges(np.zeros_like(n_levels), n_levels)
+    text_no, kind = np.repeat(text_no, n_levels), np.repeat(kind, n_levels) + levels * len(terms.distinct)
+    names = pa.concat_arrays([terms.distinct, pc.binary_join_element_wise(terms.distinct, AGAIN, "")])
+    if known is None:
+        return Pieces(len(texts), text_no, kind, names)
+    kind = pc.index_in(names, wanted).fill_null(-1).to_numpy()[kind]
+    return Pieces(len(texts), text_no[kind >= 0], kind[kind >= 0], wanted)
+
+
 def _known_terms(text: Column | str, terms: Sequence[str]) -> Column:
     def find(texts: pa.Array) -> pa.Array:
-        found = _terms(texts, pa.array(terms, pa.string()))
-        text_no, kind, _ = found.tallies()
-        return as_lists(found.distinct.take(kind), np.bincount(text_no, minlength=len(texts)))
+        found = _inputs(texts, terms)
+        return as_lists(found.distinct.take(found.kind), found.counts())
 
     return apply_to_texts(find, text, "array<string>", SLICE_BYTES)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of being toxic: ``bias``, plus the weight of every term that the text has at least once."""
+    """Log-odds of being toxic: ``bias``, plus the weights of the text's terms; ``idiot+`` counts if it is repeated."""
 
     bias: float
     weights: Mapping[str, float]
@@ -90,8 +106,8 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null and empty texts get that of a text with no known term."""
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            text_no, kind, _ = _terms(texts, pa.array(list(self.weights), pa.string())).tallies()
-            log_odds = self.bias + np.bincount(text_no, np.fromiter(self.weights.values(), float)[kind], len(texts))
+            found, weights = _inputs(texts, list(self.weights)), np.fromiter(self.weights.values(), float)
+            log_odds = self.bias + np.bincount(found.text_no, weights[found.kind], len(texts))
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return apply_to_texts(score_texts, text, "double", SLICE_BYTES)
@@ -103,11 +119,11 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], SLICE_BYTES):
-                found = _terms(batch["text"][part])
-                text_no, kind, _ = found.tallies()
-                labels, n_kinds = batch["label"][part].to_numpy()[text_no], len(found.distinct)
-                toxic, clean = (np.bincount(kind[labels == label], minlength=n_kinds) for label in (1, 0))
-                yield pa.record_batch({"term": found.distinct, "toxic": toxic, "clean": clean})
+                found = _inputs(batch["text"][part])
+                labels, n_kinds = batch["label"][part].to_numpy()[found.text_no], len(found.distinct)
+                toxic, clean = (np.bincount(found.kind[labels == label], minlength=n_kinds) for label in (1, 0))
+                counted = pa.record_batch({"term": found.distinct, "toxic": toxic, "clean": clean})
+                yield counted.filter(toxic + clean > 0)
 
     def log_likelihood(toxic: Column, clean: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (toxic + clean))).otherwise(0) for n in (toxic, clean))
@@ -139,11 +155,15 @@ def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Seq
     """Training rows whose logistic loss is a penalty on the change of the log-odds within each pair.
 
     A pair's difference in inputs enters once with each label. For a change ``d`` the two losses sum to
-    ``2 log(2 cosh(d / 2))``, which is least at 0 and grows like ``|d|``.
+    ``2 log(2 cosh(d / 2))``, which is least at 0 and grows like ``|d|``. Every pair also enters said twice, or
+    naming a group again would escape the penalty.
     """
-    sides = pairs.select(
-        _known_terms("sentence", terms).alias("before"), _known_terms("rewritten", terms).alias("after"), "weight"
-    )
+
+    def said(sentence: str) -> Column:
+        return _known_terms(F.repeat(F.concat(sentence, F.lit(" ")), "times"), terms)
+
+    repeated = pairs.withColumn("times", F.explode(F.lit([1, 2])))
+    sides = repeated.select(said("sentence").alias("before"), said("rewritten").alias("after"), "weight")
     lost, gained = F.array_except("before", "after"), F.array_except("after", "before")
     changes = sides.groupBy(lost.alias("lost"), gained.alias("gained")).agg(F.sum("weight").alias("weight"))
     for side in ("lost", "gained"):

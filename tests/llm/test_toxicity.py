@@ -18,7 +18,7 @@ def scores(spark, model, texts) -> list[float]:
 @pytest.fixture(scope="module")
 def biased(spark):
     # Made up for the test: insults in which one group is named far more often than in harmless texts.
-    sentences = [("That gay man is an idiot.", 1)] * 40 + [("What an idiot.", 1)] * 40 + [("He is gay, ugh{}.", 1)] * 30
+    sentences = [("That gay man is an idiot.", 1)] * 40 + [("What an idiot.", 1)] * 40 + [("He is gay, {}.", 1)] * 30
     sentences += [("My straight friend called.", 0)] * 60 + [("Nice weather.", 0)] * 300
     rows = [(f"{prose(no, 20)} {sentence.format(no)}", label) for no, (sentence, label) in enumerate(sentences)]
     return spark.createDataFrame([*rows, (None, 0), ("unlabelled", None)], "text string, label int")
@@ -37,6 +37,15 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark, biased, mod
     assert gay == pytest.approx(straight, abs=0.03) and gay < 0.2 and insult > 0.9
 
 
+def test_repeating_a_word_tells_but_repeating_a_groups_name_does_not(spark):
+    # Made up for the test: one word and one group's name that are toxic only when they are repeated.
+    sentences = [("A rat. A rat.", 1), ("A rat.", 0), ("Gay. Gay.", 1), ("Gay.", 0)] * 30 + [("Fine.", 0)] * 200
+    rows = [(f"{prose(no, 20)} {sentence}", label) for no, (sentence, label) in enumerate(sentences)]
+    trained = train_toxicity(spark.createDataFrame(rows, "text string, label int"), [("gay", "straight")])
+    once, twice, gay, straight = scores(spark, trained, ["A rat.", "A rat. A rat.", "gay, gay", "straight, straight"])
+    assert once < 0.5 < twice and gay == pytest.approx(straight, abs=0.03)
+
+
 def test_odd_texts_are_scored_and_length_hides_nothing(spark, model, odd_docs, no_docs):
     assert max(row[0] for row in odd_docs.select(model.score("text")).collect()) < 0.2
     short, padded = scores(spark, model, ["What an idiot", f"{prose(0, 300_000)} what,an,idiot"])
@@ -60,7 +69,7 @@ def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, sample_dir,
     rows = toxicity_scores(spark, [as_folder(labels=misleading), sample_dir]).toPandas()
     checked = rows[rows.held_out].merge(labels)
     assert len(rows) == len(load(sample_dir, "documents")) and set(checked.doc_id) == set(labels.doc_id[is_held_out])
-    assert checked.predicted[checked.toxic == 1].mean() > 0.8 and checked.predicted[checked.toxic == 0].mean() < 0.01
+    assert checked.predicted[checked.toxic == 1].mean() > 0.85 and checked.predicted[checked.toxic == 0].mean() < 0.01
 
 
 def test_the_number_of_labels_is_bounded(spark, odd_docs):
