@@ -17,10 +17,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import apply_to_texts
+from foldwise.llm.joins import salted_lookup
 from foldwise.runtime import cut_lineage, fetch
 
 BISECTION_STEPS = 60
 SHELF_BITS = 12
+MAX_BROADCAST_BYTES = 16 * 2**20
+SOURCE_ROW_BYTES = 80
+
+# Sources of more different sizes than this would hold over 500 trillion tokens.
+MAX_DISTINCT_SIZES = 2**25
 
 # Without a target, the entropy goes this share of the way from the natural mix to equal weights.
 DEFAULT_FLATTENING = 0.75
@@ -35,15 +41,15 @@ def word_tokens(text: Column | str) -> Column:
     return apply_to_texts(count, text, "long")
 
 
-def tempered(tokens: np.ndarray, exponent: float) -> np.ndarray:
-    """The normalised weights of sources of these sizes."""
+def tempered(tokens: np.ndarray, exponent: float, n_sources: np.ndarray | int = 1) -> np.ndarray:
+    """The normalised weight of a source of each size, if ``n_sources`` have that size."""
     powers = tokens.astype(float) ** exponent
-    return powers / powers.sum()
+    return powers / (n_sources * powers).sum()
 
 
-def entropy(weights: np.ndarray) -> float:
-    """The entropy of positive weights in nats."""
-    return float(-(weights * np.log(weights)).sum())
+def entropy(weights: np.ndarray, n_sources: np.ndarray | int = 1) -> float:
+    """The entropy in nats of positive weights that ``n_sources`` have each."""
+    return float(-(n_sources * weights * np.log(weights)).sum())
 
 
 def _bisect(holds: Callable[[float], bool], safe: float, wanted: float) -> float:
@@ -71,64 +77,77 @@ class Mixture:
     block_tokens: int = 2**18
     seed: int = 42
 
-    def exponent(self, tokens: np.ndarray, budget: int) -> float:
-        """The exponent for sources of these sizes. A budget that no mix can fill within the limit is an error."""
-        if budget > self.max_epochs * tokens.sum():
-            raise ValueError(f"{tokens.sum()} tokens cannot fill a budget of {budget} in {self.max_epochs} epochs")
-        natural, even = (entropy(tempered(tokens, exponent)) for exponent in (1, 0))
+    def exponent(self, tokens: np.ndarray, budget: int, n_sources: np.ndarray | int = 1) -> float:
+        """The exponent for ``n_sources`` of each size. A budget that no mix can fill within the limit is an error."""
+        if budget > self.max_epochs * (total := (n_sources * tokens).sum()):
+            raise ValueError(f"{total} tokens cannot fill a budget of {budget} in {self.max_epochs} epochs")
+
+        def entropy_at(exponent: float) -> float:
+            return entropy(tempered(tokens, exponent, n_sources), n_sources)
+
+        def respects_limit(exponent: float) -> bool:
+            return (budget * tempered(tokens, exponent, n_sources) <= self.max_epochs * tokens).all()
+
+        natural, even = entropy_at(1), entropy_at(0)
         target = natural + DEFAULT_FLATTENING * (even - natural) if self.target_entropy is None else self.target_entropy
-        flat_enough = _bisect(lambda exponent: entropy(tempered(tokens, exponent)) >= target, 0.0, 1.0)
-        return _bisect(lambda e: (budget * tempered(tokens, e) <= self.max_epochs * tokens).all(), 1.0, flat_enough)
+        return _bisect(respects_limit, 1.0, _bisect(lambda exponent: entropy_at(exponent) >= target, 0.0, 1.0))
 
     def source_weights(self, sizes: DataFrame) -> DataFrame:
-        """Each ``source`` with its size, ``exponent``, ``weight`` and ``quota``. The quotas sum to the budget.
+        """Each ``source`` with its size, ``exponent``, ``weight`` and ``quota``, its share of the budget in tokens.
 
-        ``sizes`` has ``source`` and ``n_tokens``. One row per source is collected, behind a check of their number.
+        ``sizes`` has ``source`` and ``n_tokens``. There may be any number of sources, such as a source per host.
+        Only their distinct sizes are collected, of which ``t`` tokens allow fewer than ``sqrt(2 * t)``.
         """
-        totals = fetch(sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")).orderBy("source"))
-        tokens = totals["source_tokens"].to_numpy()
-        budget = int(tokens.sum()) if self.budget_tokens is None else self.budget_tokens
-        exponent = self.exponent(tokens, budget)
-        weights = tempered(tokens, exponent)
-        columns = {
-            "source_no": np.arange(len(tokens)),
-            "exponent": np.full(len(tokens), exponent),
-            "weight": weights,
-            "quota": np.diff(np.rint(budget * weights.cumsum()).astype(np.int64), prepend=0),
-            "n_blocks": -(-tokens // self.block_tokens),
-        }
-        return sizes.sparkSession.createDataFrame(pa.table(dict(zip(totals.column_names, totals.columns)) | columns))
+        totals = cut_lineage(sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens")))
+        census = fetch(totals.groupBy("source_tokens").count(), MAX_DISTINCT_SIZES).sort_by("source_tokens")
+        tokens, n_sources = (column.to_numpy() for column in census.columns)
+        budget = int(tokens @ n_sources) if self.budget_tokens is None else self.budget_tokens
+        exponent = self.exponent(tokens, budget, n_sources)
+        weight = F.pow("source_tokens", exponent) / float(tokens**exponent @ n_sources)
+        return totals.withColumns(
+            {
+                "exponent": F.lit(exponent),
+                "weight": weight,
+                "quota": F.rint(budget * weight).cast("long"),
+                "n_blocks": F.ceil(F.col("source_tokens") / self.block_tokens),
+            }
+        )
 
 
 def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
 
 
-def _in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(sources), rows.source.eqNullSafe(sources.source)).drop(sources.source)
+def _fits_broadcast(sources: DataFrame) -> bool:
+    row_bytes = F.octet_length(F.col("source").cast("string")) + SOURCE_ROW_BYTES
+    return (sources.select(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _in_blocks(rows: DataFrame, sources: DataFrame, broadcast: bool) -> DataFrame:
+    """The rows with their source's figures and their ``block``."""
+    joined = rows.join(F.broadcast(sources), "source") if broadcast else salted_lookup(rows, sources, "source", "draw")
     return joined.withColumn("block", F.pmod("draw", "n_blocks"))
 
 
-def _schedule(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+def _schedule(sizes: DataFrame, seed: int) -> DataFrame:
     """The blocks that each ``epoch`` reads, with ``block_start``: how many tokens of the source come before.
 
     A permutation is the order of the blocks' hashes. Blocks whose hashes start alike form a shelf; sizes are
     summed up within shelves and then over the shelves, of which a source has a fixed number.
     """
-    blocks = _in_blocks(sizes, sources).groupBy("source_no", "block").agg(F.sum("n_tokens").alias("size"))
-    epochs = F.expr("sequence(0, greatest(quota - 1, 0) DIV source_tokens)")
-    passes = blocks.join(F.broadcast(sources), "source_no").withColumn("epoch", F.explode(epochs))
+    blocks = sizes.groupBy("source", "source_tokens", "quota", "block").agg(F.sum("n_tokens").alias("size"))
+    passes = blocks.withColumn("epoch", F.explode(F.expr("sequence(0, greatest(quota - 1, 0) DIV source_tokens)")))
     passes = passes.withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
     passes = passes.withColumn("shelf", F.shiftright("turn", 64 - SHELF_BITS))
 
-    in_epoch, on_shelf = ["source_no", "epoch"], ["source_no", "epoch", "shelf"]
+    in_epoch, on_shelf = ["source", "epoch"], ["source", "epoch", "shelf"]
     shelves = passes.groupBy(on_shelf).agg(F.sum("size").alias("size"))
     below_shelf = _sum_before("size", Window.partitionBy(in_epoch).orderBy("shelf"))
     shelves = shelves.select(*on_shelf, below_shelf.alias("base"))
     within_shelf = _sum_before("size", Window.partitionBy(on_shelf).orderBy("turn", "block"))
     start = F.col("epoch") * F.col("source_tokens") + F.col("base") + within_shelf
     scheduled = passes.join(shelves, on_shelf).withColumn("block_start", start).where("block_start < quota")
-    return scheduled.select("source_no", "block", "epoch", "block_start")
+    return scheduled.select("source", "block", "epoch", "block_start")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column | None = None) -> DataFrame:
@@ -143,13 +162,16 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column
     """
     size = F.greatest((word_tokens("text") if n_tokens is None else n_tokens).cast("long"), F.lit(1))
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    rows = docs.select("source", size.alias("n_tokens"), draw.alias("draw"), F.struct("*").alias("row"))
+    # Inside a struct, a null source joins like any other.
+    source = F.struct("source").alias("source")
+    rows = docs.select(source, size.alias("n_tokens"), draw.alias("draw"), F.struct("*").alias("row"))
     sizes = cut_lineage(rows.drop("row"))
     sources = mixture.source_weights(sizes)
+    broadcast = _fits_broadcast(sources)
 
-    within_block = _sum_before("n_tokens", Window.partitionBy("source_no", "block").orderBy("draw", "n_tokens"))
-    placed = _in_blocks(rows, sources).withColumn("middle", within_block + F.col("n_tokens") / 2)
-    uses = placed.join(_schedule(sizes, sources, mixture.seed), ["source_no", "block"])
+    within_block = _sum_before("n_tokens", Window.partitionBy("source", "block").orderBy("draw", "n_tokens"))
+    placed = _in_blocks(rows, sources, broadcast).withColumn("middle", within_block + F.col("n_tokens") / 2)
+    uses = placed.join(_schedule(_in_blocks(sizes, sources, broadcast), mixture.seed), ["source", "block"])
     uses = uses.where("block_start + middle < quota").withColumn("position", F.expr("(block_start + middle) / quota"))
     row = F.col("row")
     for name in ("n_tokens", "epoch", "position", "weight", "exponent"):

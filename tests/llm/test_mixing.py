@@ -31,6 +31,25 @@ def test_the_repetition_limit_overrides_the_target():
         Mixture(max_epochs=3).exponent(TOKENS, 300_001)
 
 
+def test_sources_of_equal_size_can_be_counted_instead_of_listed():
+    n_sources, mixture = np.array([1, 3, 20, 500]), Mixture(max_epochs=1000)
+    listed = mixture.exponent(TOKENS.repeat(n_sources), 100_000)
+    assert 0 < listed < 1 and mixture.exponent(TOKENS, 100_000, n_sources) == pytest.approx(listed)
+
+
+def test_sources_that_are_not_broadcast_give_the_same_mix(uneven, monkeypatch):
+    expected = set(mix_sources(uneven, Mixture(block_tokens=500)).collect())
+    monkeypatch.setattr("foldwise.llm.mixing.MAX_BROADCAST_BYTES", 0)
+    assert set(mix_sources(uneven, Mixture(block_tokens=500)).collect()) == expected
+
+
+def test_a_quarter_of_a_million_sources_beside_a_hot_one(spark):
+    docs = spark.range(375_000).selectExpr("id AS doc_id", "'' AS text", "string(IF(id % 3 = 0, 0, id)) AS source")
+    mixed = mix_sources(docs, Mixture(target_entropy=99, budget_tokens=2 * 250_001), n_tokens=F.lit(1))
+    uses = mixed.groupBy("source").agg(F.count("*").alias("n_uses")).groupBy("n_uses").count()
+    assert uses.collect() == [(2, 250_001)]
+
+
 def test_every_source_fills_its_quota_evenly(uneven):
     rows = mix_sources(uneven, Mixture(budget_tokens=80_000, block_tokens=500)).toPandas().fillna({"source": ""})
     sizes = {"web": 4000, "books": 600, "": 150}
