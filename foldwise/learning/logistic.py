@@ -1,7 +1,8 @@
 """Logistic regression, solved to its exact optimum by Newton's method.
 
-Each pass adds up the loss, gradient and Hessian of every unfinished fit over all rows. About eight passes
-finish any number of fits, where fitting them one by one takes dozens of passes each.
+Each pass adds up the loss, gradient and Hessian of every unfinished fit over all rows. The search starts from the
+mean of guesses that the tasks make while they count their rows. A guess cannot change the optimum, but with it
+about four passes finish any number of fits, where fitting them one by one takes dozens of passes each.
 """
 
 from __future__ import annotations
@@ -48,7 +49,8 @@ class Logistic:
 
     @staticmethod
     def train(training: TrainingRows, fits: Sequence[Fit]) -> list[LinearModel]:
-        descents = [_Descent(fit, moments) for fit, moments in zip(fits, training.total(fits, fits, _moments))]
+        looks = list(map(_FirstLook, fits))
+        descents = list(map(_FirstLook.descent, looks, training.total(fits, looks, _FirstLook.figures)))
         for _ in range(MAX_PASSES):
             running = [descent for descent in descents if not descent.finished]
             if not running:
@@ -64,6 +66,36 @@ def _moments(fit: Fit, block: Block) -> np.ndarray:
     return np.concatenate([[len(labels), labels.sum()], inputs.sum(1), (inputs * inputs).sum(1)])
 
 
+class _FirstLook:
+    """A fit's first pass. Every task has its own copy, and guesses once: by the optimum of one of its blocks."""
+
+    def __init__(self, fit: Fit) -> None:
+        self.fit, self.has_guessed = fit, False
+
+    def figures(self, block: Block) -> np.ndarray:
+        """The rows behind the block's guess, the guess times these rows, and the block's moments."""
+        moments, guess = _moments(self.fit, block), np.zeros(len(self.fit.inputs) + 2)
+        n_rows, n_positive = moments[:2]
+        if not self.has_guessed and 0 < n_positive < n_rows and np.isfinite(moments).all():
+            self.has_guessed, local = True, _Descent(self.fit, moments)
+            for _ in range(MAX_PASSES):
+                local.advance(local.derivatives(block))
+                if local.finished:
+                    center, spread, weights = local.model
+                    slopes = weights[1:] / spread
+                    guess = n_rows * np.concatenate([[1, weights[0] - slopes @ center], slopes])
+                    break
+        return np.concatenate([guess, moments])
+
+    def descent(self, totals: np.ndarray) -> _Descent:
+        """The start of the search, from the summed ``figures``."""
+        (n_guessed,), guess, moments = np.split(totals, [1, len(self.fit.inputs) + 2])
+        descent = _Descent(self.fit, moments)
+        if n_guessed:
+            descent.start_at(guess[0] / n_guessed, guess[1:] / n_guessed)
+        return descent
+
+
 class _Descent:
     """Where one fit stands between passes."""
 
@@ -82,6 +114,15 @@ class _Descent:
             weights[0] = np.log(n_positive / (n_rows - n_positive))
         self.model = LinearModel(mean, np.sqrt(np.where(is_scaled, variance, 1.0)), weights)
         self.loss, self.step = np.inf, np.zeros_like(weights)
+        class_totals = fit.learner.c * np.multiply(self.class_weights, [n_rows - n_positive, n_positive])
+        self.blind_loss = np.inf if self.finished else class_totals @ np.logaddexp(0, [weights[0], -weights[0]])
+        self.blind_weights = None
+
+    def start_at(self, intercept: float, slopes: np.ndarray) -> None:
+        """Go to a guess for the unscaled inputs. It is given up if it proves worse than ignoring the inputs."""
+        center, spread, weights = self.model
+        self.blind_weights = weights.copy()
+        weights[0], weights[1:] = intercept + slopes @ center, slopes * spread
 
     def derivatives(self, block: Block) -> np.ndarray:
         """A block's part of the loss, its gradient and its Hessian."""
@@ -98,6 +139,10 @@ class _Descent:
         weights = self.model.weights
         penalised = np.arange(len(weights)) > 0
         loss = derivatives[0] + weights[1:] @ weights[1:] / 2
+        fallback, self.blind_weights = self.blind_weights, None
+        if fallback is not None and loss > self.blind_loss:
+            weights[:] = fallback
+            return
         if loss > self.loss:
             self.step /= 2
             weights -= self.step
