@@ -7,6 +7,7 @@ which takes longer than growing it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from py4j.java_gateway import JavaObject
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.sql import derive, number
 from foldwise.learning.fits import balanced_weights
 from foldwise.learning.spark_ml import Inputs, SparkMlLearner, SparkMlModel, class_sizes, weighted
+from foldwise.runtime import concurrently
 
 DEEPEST_TREE = 30
+GROVES_AT_ONCE = 3
 MAX_BROADCAST_NODES = 20_000_000
 
 
@@ -110,6 +113,9 @@ class Forest(SparkMlLearner):
 
     On labels of 0 and 1, regression trees make the splits that the Gini index would. ``split_inputs`` is Spark's
     ``featureSubsetStrategy``. A tree draws each row ``draws_per_row`` times on average; less makes trees differ more.
+
+    The trees grow in groves of ``trees_per_grove``. Spark ML caches two numbers per row and tree while it grows
+    them, and a task updates the histograms of all their open nodes, so small groves need far less memory.
     """
 
     n_trees: int = 500
@@ -118,18 +124,25 @@ class Forest(SparkMlLearner):
     split_inputs: str = "sqrt"
     draws_per_row: float = 1.0
     max_bins: int = 32
+    trees_per_grove: int = 50
 
     def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
-        forest = RandomForestRegressor(
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=self.split_inputs,
-            subsamplingRate=self.draws_per_row,
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=inputs.fit.seed_for(0),
-        )
-        grown = forest._fit_java(weighted(examples, *balanced_weights(*class_sizes(examples))))
-        return _tree_model(inputs, grown, "least(greatest(prediction, 0D), 1D)")
+        spark, rows = examples.sparkSession, weighted(examples, *balanced_weights(*class_sizes(examples)))
+        n_groves = -(-self.n_trees // self.trees_per_grove)
+
+        def grow(grove_no: int) -> JavaObject:
+            grove = RandomForestRegressor(
+                numTrees=len(range(grove_no, self.n_trees, n_groves)),
+                maxDepth=self.max_depth,
+                maxBins=self.max_bins,
+                minInstancesPerNode=self.min_leaf_rows,
+                featureSubsetStrategy=self.split_inputs,
+                subsamplingRate=self.draws_per_row,
+                weightCol="weight",
+                cacheNodeIds=True,
+                seed=inputs.fit.seed_for(grove_no),
+            )
+            return grove._fit_java(rows)
+
+        groves = concurrently(spark, *(partial(grow, no) for no in range(n_groves)), at_once=GROVES_AT_ONCE)
+        return _tree_model(inputs, _summed(spark, groves, 1 / self.n_trees), "least(greatest(prediction, 0D), 1D)")

@@ -124,12 +124,13 @@ class CrossValidation:
         """The out-of-fold scores as rows of ``row_id``, ``label``, ``model``, ``repeat_no``, ``fold`` and ``score``."""
         in_python = [item for item in trained if not isinstance(item.predictor, SparkMlModel)]
         parts = [_long_scores(self.rows, in_python)] if in_python else []
-        parts += [
-            _long_scores(self.rows.where(item.fit.is_scored), [item])
+        # Planning such a part broadcasts its model, which takes seconds for a large forest.
+        plans = (
+            partial(_long_scores, self.rows.where(item.fit.is_scored), [item])
             for item in trained
             if isinstance(item.predictor, SparkMlModel)
-        ]
-        return union_all(parts)
+        )
+        return union_all(parts + concurrently(self.rows.sparkSession, *plans))
 
     def summaries(self, models: Sequence[Fit], repeats: int, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Cross-fit each model and summarise its ``scores``. Few models are held at a time, however many are tried."""

@@ -27,6 +27,12 @@ def get_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        # Growing and broadcasting trees serialises millions of small objects.
+        "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+        "spark.kryoserializer.buffer.max": "1g",
+        # Both cost a round trip: per class that generated code looks up, and per column expression.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("foldwise").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()

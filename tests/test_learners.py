@@ -89,6 +89,27 @@ def test_logistic_regression_reaches_the_exact_optimum(validation, frame, option
     np.testing.assert_allclose(scored.score, cross_fit_by_hand(frame, INPUTS, frame.fold, **options), atol=1e-8)
 
 
+def test_the_tasks_guesses_save_passes(validation, monkeypatch):
+    passes, total = [], validation.training.total
+    monkeypatch.setattr(validation.training, "total", lambda *given: passes.append(given) or total(*given))
+    validation.cross_fit([Fit("score", Logistic(), ("chance", "b"))])
+    assert len(passes) <= 6
+
+
+def test_misleading_guesses_do_not_change_the_optimum(spark):
+    # Within each partition the label falls with the input, but over both it rises.
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id AS row_id", "id DIV 1000 AS part", "randn(1) AS wobble")
+    rows = rows.selectExpr("row_id", "20 * part + wobble AS a", "int(wobble < 2 * part - 1) AS label")
+    scored = out_of_fold(CrossValidation(rows.withColumn("fold", rows.row_id % 5)), [Fit("x", Logistic(), ("a",))])
+    np.testing.assert_allclose(scored.x, cross_fit_by_hand(scored, ("a",), scored.fold), atol=1e-8)
+
+
+def test_unequal_groves_average_to_one_forest(spark, frame):
+    training = TrainingRows(spark.createDataFrame(frame.assign(a=frame.label)))
+    trained = train_all(training, [Fit("x", Forest(11, 1, trees_per_grove=4), ("a",))])
+    assert with_scores(training.rows, trained).where("abs(x - label) > 1e-9").isEmpty()
+
+
 def test_spark_ml_classifiers_plug_in_and_agree_with_our_logistic_regression(validation):
     trees = spark_ml.Classifier(lambda _: RandomForestClassifier())
     learners = {"ours": Logistic(0.01, balanced=True), "theirs": spark_ml.logistic(0.01), "trees": trees}
