@@ -3,7 +3,8 @@
 A value that passes its format's validation is turned into a list of symbols, each with its own radix. A keyed
 Feistel network permutes that list, and the result is written back into the original punctuation, with new check
 digits where the format has them. So a pseudonym is a valid value of the same length, equal values get equal
-pseudonyms in every document, and different values never share one. Nothing is stored or shuffled.
+pseudonyms in every document, and different values never share one. Nothing is stored or shuffled: the key
+alone restores the originals.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import string
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,15 @@ NUMBER_END = r"(?![A-Za-z0-9_]|[.-][0-9])"
 
 @dataclass(frozen=True)
 class Feistel:
-    """A keyed permutation of lists of symbols; another ``tweak`` gives an unrelated one."""
+    """A keyed permutation of lists of symbols; another ``tweak`` gives an unrelated one, ``inverse`` undoes it."""
 
     key: str
     tweak: Column
+    inverse: bool = False
 
     def within(self, context: Column) -> Feistel:
         """The permutation for the values that share an unchanged part, such as a domain."""
-        return Feistel(self.key, F.concat_ws("|", self.tweak, context))
+        return replace(self, tweak=F.concat_ws("|", self.tweak, context))
 
     def permute(self, symbols: Column, radix_at: Callable[[Column], Column]) -> Column:
         """Shift the even and the odd positions in turn, modulo their radices, by SHA-256 of the key and the others."""
@@ -50,14 +52,16 @@ class Feistel:
 
             def shifted(seed: Column, symbol: Column, at: Column) -> Column:
                 draw = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, at), 256), 1, 15), 16, 10).cast("long")
-                return F.when((at + turn) % 2 == 0, ((symbol + draw) % radix_at(at)).cast("int")).otherwise(symbol)
+                moved = F.pmod(symbol - draw if self.inverse else symbol + draw, radix_at(at))
+                return F.when((at + turn) % 2 == 0, moved.cast("int")).otherwise(symbol)
 
             return let(
                 F.sha2(F.concat_ws("|", F.lit(self.key), self.tweak, F.size(state), turn, others), 256),
                 lambda seed: F.transform(state, lambda symbol, at: shifted(seed, symbol, at)),
             )
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(N_PASSES)), symbols.cast("array<int>"), shift)
+        turns = F.sequence(F.lit(1), F.lit(N_PASSES))
+        return F.aggregate(F.reverse(turns) if self.inverse else turns, symbols.cast("array<int>"), shift)
 
     def digits(self, digits: Column) -> Column:
         """Permute a string of decimal digits."""
@@ -167,8 +171,8 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     permuted = F.transform(cipher.permute(national, lambda at: 10 - lowest(at)), lambda digit, at: digit + lowest(at))
     american = F.concat(F.left(digits, F.length(digits) - 10), _joined(permuted))
 
-    # Under +1, a number outside the numbering plan keeps the digit that breaks it, and so stays outside.
-    kept = F.regexp_extract(digits, "^(1[01]|1...[01]|..)", 1)
+    # Under +1, a number outside the numbering plan keeps the digits that can break it, and so stays outside.
+    kept = F.regexp_extract(digits, "^(1[01]|1....|..)", 1)
     foreign = F.concat(kept, cipher.within(kept).digits(F.substr(digits, F.length(kept) + 1)))
     return F.when(digits.rlike("^1?[2-9]..[2-9].{6}$") & ~value.rlike(r"^\+[^1]"), _refilled(value, american)).when(
         value.startswith("+"), _refilled(value, foreign)
@@ -226,15 +230,24 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     that fail validation, such as a card number with a wrong check digit, stay. Where formats tie at a position,
     the first one counts. A null text stays null and has no spans.
 
-    Whoever knows ``key`` can undo the pseudonyms. Spark shows a digest of it that is just as good in query plans
-    and event logs, so guard those like the key.
+    Whoever knows ``key`` can ``restore`` the originals. Spark shows a digest of it that is just as good in query
+    plans and event logs, so guard those like the key.
     """
+    return _permute_values(docs, key, formats, inverse=False)
+
+
+def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
+    """Undo ``pseudonymise``, with the same rules for odd rows. A wrong key gives other valid values, not an error."""
+    return _permute_values(docs, key, formats, inverse=True)
+
+
+def _permute_values(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
     digest, pattern = hashlib.sha256(key.encode()).hexdigest(), "|".join(each.pattern for each in formats)
     text = F.col("text")
 
     def replaced(match: Column) -> Column:
         def by(each: Format) -> Column:
-            pseudonym = each.pseudonym(match.value, Feistel(digest, F.lit(each.kind)))
+            pseudonym = each.pseudonym(match.value, Feistel(digest, F.lit(each.kind), inverse))
             return F.struct(F.lit(each.kind).alias("kind"), pseudonym.alias("pseudonym"))
 
         fitting = (F.when(match.value.rlike(f"^(?:{each.pattern})$"), by(each)) for each in formats)

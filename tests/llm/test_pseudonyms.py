@@ -7,9 +7,9 @@ import pytest
 
 from foldwise.llm.corpus import KEY_SETTING
 from foldwise.llm.jobs import pseudonymised_documents
-from foldwise.llm.pseudonyms import pseudonymise
+from foldwise.llm.pseudonyms import pseudonymise, restore
 from tests.llm.texts import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import plan_of
+from tests.support import load, plan_of
 
 
 def luhn(number: str) -> int:
@@ -87,6 +87,15 @@ def test_a_whole_small_format_is_permuted(spark):
     assert row.text.split() != addresses == sorted(row.text.split())
 
 
+def test_the_key_restores_every_text(spark, sample_dir):
+    overlong_phones = ", ".join(f"+1 202 555 01{no:03}" for no in range(100))
+    personal = [*map(", ".join, VALUES.values()), overlong_phones, "On 03.02.2001 or 02/03/2001."]
+    texts = [*personal, NOT_PERSONAL, *ODD_TEXTS, *load(sample_dir, "documents").text]
+    hidden = [row.text for row in rewritten(spark, texts)]
+    assert not any(map(str.__eq__, personal, hidden))
+    assert [row.text for row in by_id(restore(documents(spark, hidden), "one key"))] == texts
+
+
 def test_a_value_stays_linked_across_its_spellings(spark):
     spellings = ["2001-02-03", "03.02.2001", "02/03/2001", "+1 202-555-0100", "(202) 555-0100"]
     spellings += ["Jo@Example.org", "jo@example.org"]
