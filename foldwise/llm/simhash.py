@@ -83,9 +83,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The row with the smallest ``doc_id`` of each group, with all its columns, and once even if it is repeated."""
+    """The row with the smallest ``doc_id`` of each group, with all its columns, and once even if it is repeated.
+
+    Repeats are numbered before the join, which lets every task drop its own before any text is shuffled.
+    """
     prints = _grouped_prints(_fingerprint_rows(docs, shingle_words), max_distance)
     firsts = prints.groupBy("root").agg(F.min("identity").alias("identity"))
-    kept = docs.select(_identity().alias("identity"), F.struct("*").alias("row")).join(firsts, "identity", "semi")
+    rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
     copy_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    return kept.withColumn("copy_no", copy_no).where("copy_no = 1").select("row.*")
+    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").join(firsts, "identity", "semi").select("row.*")

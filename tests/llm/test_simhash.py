@@ -12,6 +12,7 @@ from foldwise.llm.components import connected_components
 from foldwise.llm.jobs import simhash_groups
 from foldwise.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes, words
+from tests.support import plan_of
 
 
 def fingerprint_by_hand(text: str | None) -> int:
@@ -106,5 +107,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert survivors == [(3, one), (5, two), (8, None), (None, three)]
 
 
+def test_repeats_of_one_row_do_not_meet_in_one_task(spark):
+    docs = spark.range(0, 3000, 1, 6).selectExpr("IF(id % 3 = 0, NULL, 7L) AS doc_id", "string(id % 3 = 0) AS text")
+    kept = drop_near_duplicates(docs)
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert by_id(kept) == [(7, "false"), (None, "true")]
+
+
 def test_no_rows(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
