@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 20
 
+# For a session on one machine; a cluster has JVM options of its own, and paths too long for socket files.
+LOCAL_SETTINGS = {
+    # Split search makes garbage quickly, and no job needs short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Iterative fits exchange many short messages with Python workers, which TCP holds back.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
+}
+
+
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"
+
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session for running jobs; without ``master`` the one given to ``spark-submit`` applies."""
@@ -34,6 +47,8 @@ def get_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
+    if _is_local(master):
+        defaults |= LOCAL_SETTINGS
     builder = SparkSession.builder.appName("foldwise").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -43,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="foldwise-")
     if not context.getCheckpointDir():
