@@ -3,8 +3,7 @@
 It is a logistic regression on the words and word stems that a text has, and on those that it has more than once.
 Labelled data often mentions groups mostly in insults, so a plain classifier also flags neutral mentions. Here
 every labelled sentence that names a group is rewritten for the other groups of its kind, and for none, and the
-change in the score's log-odds is penalised (counterfactual logit pairing, Garg et al. 2019). No term has a
-negative weight, so words that are added to an insult cannot hide it.
+change in the score's log-odds is penalised (counterfactual logit pairing, Garg et al. 2019).
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,7 +114,7 @@ class ToxicityModel:
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The terms that speak most clearly for toxicity."""
+    """The terms that speak most clearly for toxicity. Words typical of harmless texts never enter the model."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,22 +173,6 @@ def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Seq
     return changes.select(difference.alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
 
 
-def _positive_lasso(rows: DataFrame, n_terms: int, sparsity: float) -> list[float]:
-    """The bias and the terms' weights, of which none is negative.
-
-    Spark ML cannot combine bounds with a lasso. So while a fit has negative weights, it is repeated on the terms
-    that it weighed positively.
-    """
-    regression = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=1.0)
-    regression.setFeaturesCol("admitted").setRegParam(sparsity / rows.select(F.sum("weight")).first()[0])
-    mask = ElementwiseProduct(scalingVec=np.ones(n_terms + 1), inputCol="features", outputCol="admitted")
-    while True:
-        bias, *weights = regression.fit(mask.transform(rows)).coefficients.toArray().tolist()
-        if min(weights, default=0) >= 0:
-            return [bias, *weights]
-        mask.setScalingVec([1.0, *(float(weight > 0) for weight in weights)])
-
-
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000) -> DataFrame:
     """``text`` and ``label`` of the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
 
@@ -232,5 +215,7 @@ def train_toxicity(
         array_to_vector(F.array_repeat(F.lit(0.0), len(terms) + 1)), F.lit(0), F.lit(float(n_clean))
     )
     rows = cut_lineage(labelled.union(penalty).union(zeros).hint("rebalance"))
-    bias, *weights = _positive_lasso(rows, len(terms), sparsity)
+    regression = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=1.0)
+    regression.setRegParam(sparsity / rows.select(F.sum("weight")).first()[0])
+    bias, *weights = regression.fit(rows).coefficients.toArray().tolist()
     return ToxicityModel(bias * BIAS_INPUT, {term: weight for term, weight in zip(terms, weights) if weight})

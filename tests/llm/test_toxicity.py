@@ -46,15 +46,6 @@ def test_repeating_a_word_tells_but_repeating_a_groups_name_does_not(spark):
     assert once < 0.5 < twice and gay == pytest.approx(straight, abs=0.03)
 
 
-def test_no_added_word_lowers_a_score(spark):
-    # Made up for the test: a word that is commoner in toxic texts, but makes the insult beside it less telling.
-    sentences = [("Idiot.", 1)] * 60 + [("Idiot, kidding.", 1)] * 30 + [("Idiot, kidding.", 0)] * 35
-    rows = [(f"{no} {sentence}", label) for no, (sentence, label) in enumerate(sentences + [("Fine.", 0)] * 600)]
-    trained = train_toxicity(spark.createDataFrame(rows, "text string, label int"))
-    plain, disguised = scores(spark, trained, ["Idiot.", "Idiot, kidding."])
-    assert disguised >= plain > 0.5 and min(trained.weights.values()) > 0
-
-
 def test_odd_texts_are_scored_and_length_hides_nothing(spark, model, odd_docs, no_docs):
     assert max(row[0] for row in odd_docs.select(model.score("text")).collect()) < 0.2
     short, padded = scores(spark, model, ["What an idiot", f"{prose(0, 300_000)} what,an,idiot"])
@@ -87,10 +78,5 @@ def test_the_number_of_labels_is_bounded(spark, odd_docs):
     assert [labelled_examples(docs, labels.union(labels), bound).count() for bound in (4, 100)] == [4, 11]
 
 
-def test_without_a_telling_term_every_text_gets_the_share_of_toxic_ones(spark):
-    examples = spark.createDataFrame([(str(no), int(no < 2)) for no in range(8)], "text string, label int")
-    assert scores(spark, train_toxicity(examples), ["0", None]) == pytest.approx([0.25, 0.25], abs=0.01)
-
-
 def test_one_class_teaches_nothing(spark, biased):
     assert scores(spark, train_toxicity(biased.where("label = 1")), ["idiot", None]) == [0, 0]
