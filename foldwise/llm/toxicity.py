@@ -18,13 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.batches import apply_to_texts, as_lists, ranges, readable, text_slices
 from foldwise.llm.words import Pieces, words_of
-from foldwise.runtime import cut_lineage, fetch
+from foldwise.runtime import cut_lineage
 
 # Names of groups of people; those on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -113,8 +114,8 @@ class ToxicityModel:
         return apply_to_texts(score_texts, text, "double", SLICE_BYTES)
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The terms that speak most clearly for toxicity. Words typical of harmless texts never enter the model."""
+def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
+    """All terms that speak for toxicity, the clearest first. Words typical of harmless texts never enter the model."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +136,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
         "g", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     )
     telling = tested.where((toxic * n_clean > clean * n_toxic) & (F.col("g") >= MIN_G_STATISTIC))
-    return fetch(telling.orderBy(F.desc("g"), "term").limit(max_terms).select("term"), max_terms)["term"].to_pylist()
+    ranked = telling.select("term", "g").toArrow().sort_by([("g", "descending"), ("term", "ascending")])
+    return ranked["term"].to_pylist()
 
 
 def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -156,20 +158,23 @@ def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Seq
 
     A pair's difference in inputs enters once with each label. For a change ``d`` the two losses sum to
     ``2 log(2 cosh(d / 2))``, which is least at 0 and grows like ``|d|``. Every pair also enters said twice, or
-    naming a group again would escape the penalty.
+    naming a group again would escape the penalty. The rows are sparse, so their size does not grow with ``terms``.
     """
 
     def said(sentence: str) -> Column:
         return _known_terms(F.repeat(F.concat(sentence, F.lit(" ")), "times"), terms)
 
+    @F.udf(VectorUDT(), useArrow=False)
+    def sparse_difference(lost: SparseVector, gained: SparseVector) -> SparseVector:
+        return SparseVector(lost.size, [*zip(lost.indices, lost.values), *zip(gained.indices, -gained.values)])
+
     repeated = pairs.withColumn("times", F.explode(F.lit([1, 2])))
     sides = repeated.select(said("sentence").alias("before"), said("rewritten").alias("after"), "weight")
     lost, gained = F.array_except("before", "after"), F.array_except("after", "before")
     changes = sides.groupBy(lost.alias("lost"), gained.alias("gained")).agg(F.sum("weight").alias("weight"))
     for side in ("lost", "gained"):
         changes = vectoriser.setInputCol(side).setOutputCol(f"{side}_inputs").transform(changes)
-    lost, gained = vector_to_array(changes.lost_inputs), vector_to_array(changes.gained_inputs)
-    difference = array_to_vector(F.zip_with(lost, gained, lambda before, after: before - after))
+    difference = sparse_difference("lost_inputs", "gained_inputs")
     return changes.select(difference.alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
 
 
@@ -188,7 +193,6 @@ def train_toxicity(
     examples: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     counterfactual_weight: float = 5.0,
-    max_terms: int = 2000,
     sparsity: float = 0.3,
 ) -> ToxicityModel:
     """Fit the classifier with Spark ML on all ``examples``, which have ``text`` and a ``label`` of 0 or 1.
@@ -196,13 +200,16 @@ def train_toxicity(
     ``counterfactual_weight`` is how many labelled texts one rewritten mention weighs, and ``sparsity`` is the
     penalty on the absolute weights in the same unit. Copies of an example count once. Without examples of both
     classes nothing can be learned, and every text scores 0.
+
+    Every term that passes the G-test enters the fit, however many there are: near copies of one long toxic text
+    make thousands of its ordinary words pass ahead of real insults, and only the fit can tell them apart.
     """
     texts = examples.where("label IN (0, 1)").select(readable("text").alias("text"), F.col("label").cast("int"))
     examples = cut_lineage(texts.distinct())
     n_toxic, n_clean = examples.select(F.count_if(examples.label == 1), F.count_if(examples.label == 0)).first()
     if not n_toxic or not n_clean:
         return ToxicityModel(-math.inf, {})
-    terms = _telling_terms(examples, n_toxic, n_clean, max_terms)
+    terms = _telling_terms(examples, n_toxic, n_clean)
     vectoriser = CountVectorizerModel.from_vocabulary([BIAS, *terms], "terms", "features")
 
     inputs = F.concat(F.array_repeat(F.lit(BIAS), BIAS_INPUT), _known_terms("text", terms))

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from foldwise.llm.jobs import toxicity_scores
+from foldwise.llm.corpus import read_corpus_table
+from foldwise.llm.jobs import HELD_OUT, TOXIC_FROM, toxicity_scores
 from foldwise.llm.toxicity import counterfactuals, labelled_examples, train_toxicity
 from tests.llm.texts import by_id, documents, prose, with_clashes
 from tests.support import load
@@ -72,6 +73,18 @@ def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, sample_dir,
     assert checked.predicted[checked.toxic == 1].mean() > 0.85 and checked.predicted[checked.toxic == 0].mean() < 0.01
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_lower_held_out_recall(spark, sample_dir):
+    sample_dir = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    long_text = docs.where("doc_id = 7517").first().text
+    # Made up for the test: numbered copies of a toxic text of 1,969 words, with which over 4,000 terms pass the G-test.
+    copies = documents(spark, [f"{long_text} {no}" for no in range(100)]).selectExpr("text", "1 AS label")
+    trained = train_toxicity(labelled_examples(docs, labels.where(f"NOT ({HELD_OUT})")).union(copies))
+    held_out = labelled_examples(docs, labels.where(HELD_OUT))
+    checked = held_out.select("label", (trained.score("text") >= TOXIC_FROM).alias("predicted")).toPandas()
+    assert checked.predicted[checked.label == 1].mean() > 0.85 and checked.predicted[checked.label == 0].mean() < 0.01
+
+
 def test_the_number_of_labels_is_bounded(spark, odd_docs):
     labels = odd_docs.selectExpr("doc_id", "IF(doc_id > 0, doc_id % 2, NULL) AS toxic", "'' AS text")
     docs = with_clashes(odd_docs, "label", "toxic")
