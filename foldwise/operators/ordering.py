@@ -10,15 +10,18 @@ is checked. Results are long: ``feature`` names the input column and ``value`` h
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
+from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, listed, named, numbers, over, quoted, text
-from foldwise.runtime import cut_lineage, fetch, reducer_count
+from foldwise.operators import sketches
+from foldwise.runtime import cut_lineage, fetch, literal_table, reducer_count
 
 MAX_RANGES = 4096
 MAX_EDGES = 2_500_000
@@ -41,12 +44,10 @@ def sketch(
     rows: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and column ``n_present`` and ``edges``, the quantiles at ``shares`` within ``1 / accuracy`` in rank."""
-    summaries = ", ".join(
-        f"struct({text(column)} AS feature, count({quoted(column)}) AS n_present, "
-        f"percentile_approx(double({quoted(column)}), {numbers(shares)}, {accuracy}) AS edges)"
-        for column in columns
-    )
-    return rows.groupBy(*keys).agg(*named(columns=f"array({summaries})")).select(*keys, F.inline("columns"))
+    exact_ends = "(edge, share) -> CASE share WHEN 0 THEN lowest WHEN 1 THEN highest ELSE edge END"
+    edges = f"zip_with({sketches.quantiles('sketch', shares)}, {numbers(shares)}, {exact_ends})"
+    sketched = sketches.column_sketches(rows, columns, accuracy, keys)
+    return sketched.select(*keys, "feature", *named(n_present=sketches.n_values("sketch"), edges=edges))
 
 
 def _fetch_sketch(
@@ -142,18 +143,44 @@ def approximate_rank_shares(
     return placed.select(*carry, "feature", "value", *named(rank_share=share))
 
 
-def _brackets(shares: Sequence[Fraction]) -> list[float]:
-    """Starts and ends of disjoint share intervals that surround ``shares`` by twice the sketch's error."""
-    margin, bounds = 2 / BRACKET_ACCURACY, []
-    for share in sorted(shares):
-        start, end = max(share - margin, 0.0), min(share + margin, 1.0)
+def _disjoint(intervals: Iterable[tuple[float, float]]) -> list[float]:
+    """The starts and ends of the union of ``intervals``."""
+    bounds = []
+    for start, end in sorted(intervals):
         if bounds and start <= bounds[-1]:
-            bounds[-1] = end
+            bounds[-1] = max(bounds[-1], end)
         else:
             bounds += [start, end]
     return bounds
 
 
+def _brackets(shares: Iterable[Fraction]) -> list[float]:
+    """Starts and ends of disjoint share intervals that surround ``shares`` by twice the sketch's error."""
+    margin = 2 / BRACKET_ACCURACY
+    return _disjoint((max(share - margin, 0.0), min(share + margin, 1.0)) for share in shares)
+
+
+def _by_cell(values: DataFrame, group: Sequence[str], n_edges: int) -> GroupedData:
+    """A cell is one distinct value inside a bracket, or all values between two brackets."""
+    bracketed = F.expr("IF(range_no % 4 = 0, NULL, value) AS bracketed")
+    return _in_ranges(values, n_edges).groupBy(*group, "range_no", bracketed)
+
+
+def _counted(cells: DataFrame, keys: Sequence[str], figures: Sequence[str], n_bracketed: float) -> DataFrame:
+    """Add the cells' running counts. A group shares one window unless its ``n_bracketed`` values are too many."""
+    group = [*keys, "feature"]
+    if n_bracketed <= MAX_CELLS_PER_WINDOW:
+        through = f"sum(n_values) {over(group, 'lowest')}"
+        return derive(cells, n_through=through, n_below=f"{through} - n_values", n_total=f"sum(n_values) {over(group)}")
+    stored = cut_lineage(cells.withColumnRenamed("feature", "source"))
+    counted = running_counts(stored, ["lowest"], [*keys, "source"], ["n_values", "highest", *figures], n="n_values")
+    return counted.drop("feature").withColumnsRenamed({"source": "feature", "value": "lowest"})
+
+
+def _n_bracketed(edges: pa.Table, bounds: Sequence[float]) -> float:
+    return max(edges["n_present"].to_pylist(), default=0) * (sum(bounds[1::2]) - sum(bounds[::2]))
+
+
 def rank_cells(
     rows: DataFrame,
     columns: Sequence[str],
@@ -168,19 +195,12 @@ def rank_cells(
     A first scan brackets each share with a sketch. The second keeps the distinct values inside the
     brackets and merely counts the rest, so only two values in a thousand are shuffled per share.
     """
-    group, bounds = [*keys, "feature"], _brackets(shares)
+    bounds = _brackets(shares)
     edges = _fetch_sketch(rows, columns, bounds, BRACKET_ACCURACY, keys)
-    values = _in_ranges(_beside_edges(rows, columns, edges, keys, carry), len(bounds))
-    cells = values.groupBy(*group, "range_no", F.expr("IF(range_no % 4 = 0, NULL, value) AS bracketed")).agg(
+    cells = _by_cell(_beside_edges(rows, columns, edges, keys, carry), [*keys, "feature"], len(bounds)).agg(
         *named(n_values="count(*)", lowest="min(value)", highest="max(value)", **figures)
     )
-    bracketed_share = sum(bounds[1::2]) - sum(bounds[::2])
-    if max(edges["n_present"].to_pylist(), default=0) * bracketed_share <= MAX_CELLS_PER_WINDOW:
-        through = f"sum(n_values) {over(group, 'lowest')}"
-        return derive(cells, n_through=through, n_below=f"{through} - n_values", n_total=f"sum(n_values) {over(group)}")
-    stored = cut_lineage(cells.withColumnRenamed("feature", "source"))
-    counted = running_counts(stored, ["lowest"], [*keys, "source"], ["n_values", "highest", *figures], n="n_values")
-    return counted.drop("feature").withColumnsRenamed({"source": "feature", "value": "lowest"})
+    return _counted(cells, keys, list(figures), _n_bracketed(edges, bounds))
 
 
 def equally_full_bins(rows: DataFrame, columns: Sequence[str], n_bins: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -209,16 +229,60 @@ def _value_at(position: str) -> str:
                         ELSE raise_error('The quantile sketch exceeded its error bound') END)"""
 
 
-def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, Fraction], keys: Sequence[str] = ()
-) -> DataFrame:
-    """Exact, linearly interpolated quantiles: a row per group and column with values, a column per share."""
+def _interpolated(cells: DataFrame, shares: Mapping[str, Fraction], keys: Sequence[str]) -> DataFrame:
     quantiles = {}
     for name, share in shares.items():
         scaled, unit = f"((n_total - 1) * {share.numerator})", share.denominator
         lower, upper = _value_at(f"({scaled} DIV {unit})"), _value_at(f"(({scaled} + {unit - 1}) DIV {unit})")
         quantiles[name] = f"{lower} + ({upper} - {lower}) * (max({scaled} % {unit}) / {unit})"
-    return rank_cells(rows, columns, list(shares.values()), keys).groupBy(*keys, "feature").agg(*named(**quantiles))
+    return cells.groupBy(*keys, "feature").agg(*named(**quantiles))
+
+
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, Fraction], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles: a row per group and column with values, a column per share."""
+    return _interpolated(rank_cells(rows, columns, list(shares.values()), keys), shares, keys)
+
+
+def _versions(rows: DataFrame, inputs: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each row's distinct versions of its inputs: ``name``, ``value``, and ``without_<fold>`` where it counts."""
+    columns = {version: f"version_{no}" for no, version in enumerate(dict.fromkeys(chain(*inputs.values())))}
+    arrays = {name: f"array({', '.join(map(columns.get, own))})" for name, own in inputs.items()}
+    structs = (f"struct({text(name)} AS name, {own} AS own)" for name, own in arrays.items())
+    # Adding zero turns -0.0 into 0.0, which compares equal to it but would count as another version.
+    flat = rows.selectExpr("fold", *(f"({version}) + 0D AS {column}" for version, column in columns.items()))
+    values = flat.selectExpr("fold", f"inline(array({', '.join(structs)}))")
+    values = values.selectExpr("*", "explode(array_distinct(own)) AS value").where("value IS NOT NULL")
+    folds = range(max(map(len, inputs.values())))
+    counted = {f"without_{no}": f"IF(fold != {no} AND own[{no}] = value, value, NULL)" for no in folds}
+    return values.select("name", "value", *named(**counted))
+
+
+def quantiles_without_each_fold(
+    rows: DataFrame, inputs: Mapping[str, Sequence[str]], shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """For every ``fold`` and input, the ``exact_quantiles`` of the rows in all other folds. No row is copied per fold.
+
+    An input is a list of expressions, the version to use while each fold is held out. They mostly agree, and differ
+    only where, say, a gap is filled. All folds share one set of brackets, so each value goes into a single cell,
+    which counts its values less those of each fold.
+    """
+    values, bounds = _versions(rows, inputs), _brackets(shares.values())
+    without = values.columns[2:]
+    sketched, intervals = _fetch_sketch(values, without, bounds, BRACKET_ACCURACY, ["name"]), defaultdict(list)
+    for name, edges in zip(sketched["name"].to_pylist(), sketched["edges"].to_pylist()):
+        intervals[name] += batched(edges or (), 2)
+    records = [(name, _disjoint(own)) for name, own in intervals.items()]
+    shared = literal_table(rows.sparkSession, records, "name STRING, edges ARRAY<DOUBLE>")
+    placed = values.join(F.broadcast(shared), "name")
+    tallies = ", ".join(
+        f"struct({no} AS fold, count({column}) AS n_values, min({column}) AS lowest, max({column}) AS highest)"
+        for no, column in enumerate(without)
+    )
+    cells = _by_cell(placed, ["name"], len(without) * len(bounds)).agg(*named(tallies=f"array({tallies})"))
+    cells = cells.selectExpr("name AS feature", "inline(tallies)").where("n_values > 0")
+    return _interpolated(_counted(cells, ["fold"], (), _n_bracketed(sketched, bounds)), shares, ["fold"])
 
 
 def positions(

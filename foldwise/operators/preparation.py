@@ -6,19 +6,29 @@ projection, so statistics learned on training rows can be applied to exam rows w
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.features import formula, missing_mask, signed_log
-from foldwise.functions.sql import derive, named, number, quoted, text
+from foldwise.functions.features import formula, missing_flag, missing_mask, signed_log
+from foldwise.functions.sql import derive, listed, named, number, quoted, text
 from foldwise.functions.statistics import varies
-from foldwise.operators.folds import against_each_fold
-from foldwise.operators.ordering import MEDIAN, QUARTILES, exact_quantiles, long_values
+from foldwise.operators.folds import N_FOLDS
+from foldwise.operators.ordering import MEDIAN, QUARTILES, exact_quantiles, long_values, quantiles_without_each_fold
 from foldwise.operators.profile import IS_HEAVY_TAILED, feature_summary
 from foldwise.runtime import fetch, settle
 
+# How figures are applied: ``{x}`` is the column, and the other fields are what was learned about it.
+FILLED = "coalesce({x}, {median})"
+FILLED_OR_ZERO = "coalesce({x}, {median}, 0D)"
+CLIPPED = "CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} THEN {high} ELSE {x} END"
+RESCALED = "({x} - {center}) / IF({spread} = 0, 1D, {spread})"
+
+PerFold = dict[str, Sequence[str]]
+"""Named inputs, each as the expressions to use while one fold after the other is held out."""
+
 
 def build_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep`` followed by the named inputs; see ``functions.features`` for the names."""
@@ -37,7 +47,50 @@ def fit_medians(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = (
 
 def fit_fold_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every ``fold``, the medians of all the other folds."""
-    return fit_medians(against_each_fold(rows).where("NOT held_out"), columns, ["fold"])
+    return settle(quantiles_without_each_fold(rows, in_every_fold(columns), MEDIAN))
+
+
+def in_every_fold(columns: Sequence[str]) -> PerFold:
+    """Columns as they are, whichever fold is held out."""
+    return {name: [quoted(name)] * N_FOLDS for name in columns}
+
+
+def fold_fills(rows: DataFrame, columns: Sequence[str]) -> list[tuple[float, ...]]:
+    """For every fold, the other folds' median of each column, or 0 if they have no value."""
+    learned = {(row["fold"], row["feature"]): row["median"] for row in fit_fold_medians(rows, columns).collect()}
+    return [tuple(learned.get((fold, name), 0.0) for name in columns) for fold in range(N_FOLDS)]
+
+
+def by_fold(rows: DataFrame, inputs: PerFold, shares: Mapping[str, Fraction], template: str) -> PerFold:
+    """Rewrite every version of the inputs by ``template``, whose fields are its quantiles in the other folds."""
+    fitted = fetch(quantiles_without_each_fold(rows, inputs, shares)).to_pylist()
+    learned = {(row["feature"], row["fold"]): row for row in fitted}
+
+    def figures(name: str, fold: int) -> dict[str, str]:
+        return {share: number(learned.get((name, fold), {}).get(share)) for share in shares}
+
+    return {
+        name: [template.format(x=f"({version})", **figures(name, fold)) for fold, version in enumerate(versions)]
+        for name, versions in inputs.items()
+    }
+
+
+def robustly_scaled_by_fold(rows: DataFrame, inputs: PerFold) -> PerFold:
+    """Scale every version of the inputs by its median and interquartile range in the other folds."""
+    return by_fold(rows, inputs, QUARTILES, RESCALED.format(x="{x}", center="{median}", spread="({q3} - {q1})"))
+
+
+def expressions(columns: Sequence[str], fitted: DataFrame, template: str, suffix: str = "") -> dict[str, str]:
+    """Each column rewritten by ``template``, with its ``fitted`` figures as literals, under its name and ``suffix``."""
+    learned, rewritten = {row["feature"]: row for row in fetch(fitted).to_pylist()}, {}
+    for name in columns:
+        figures = {figure: number(learned.get(name, {}).get(figure)) for figure in _figures(fitted, template)}
+        rewritten[name + suffix] = template.format(x=quoted(name), **figures)
+    return rewritten
+
+
+def _figures(fitted: DataFrame, template: str) -> list[str]:
+    return [name for name in fitted.columns if f"{{{name}}}" in template]
 
 
 def _apply(
@@ -48,34 +101,23 @@ def _apply(
     keys: Sequence[str] = (),
     suffix: str = "",
 ) -> DataFrame:
-    """Rewrite each column by ``template``, where ``{x}`` is the column and other fields its ``fitted`` figures."""
-    figures = [name for name in fitted.columns if f"{{{name}}}" in template]
-    if keys:
-        arrays = {}
-        for figure in figures:
-            per_column = (f"max(IF(feature = {text(column)}, {figure}, NULL))" for column in columns)
-            arrays[f"_{figure}"] = f"array({', '.join(per_column)})"
-        per_group = fitted.groupBy(*keys).agg(*named(**arrays))
-        rows = rows.join(F.broadcast(per_group), list(keys), "left").select(*rows.columns, *arrays)
-        values = [{figure: f"_{figure}[{index}]" for figure in figures} for index in range(len(columns))]
-    else:
-        learned = {row["feature"]: row for row in fetch(fitted).to_pylist()}
-        values = [{figure: number(learned.get(column, {}).get(figure)) for figure in figures} for column in columns]
+    """Rewrite each column by ``template`` with the ``fitted`` figures of the row's group."""
+    if not keys:
+        return derive(rows, **expressions(columns, fitted, template, suffix))
+    figures, arrays = _figures(fitted, template), {}
+    for figure in figures:
+        per_column = (f"max(IF(feature = {text(column)}, {figure}, NULL))" for column in columns)
+        arrays[f"_{figure}"] = f"array({', '.join(per_column)})"
+    per_group = fitted.groupBy(*keys).agg(*named(**arrays))
+    rows = rows.join(F.broadcast(per_group), list(keys), "left").select(*rows.columns, *arrays)
+    values = [{figure: f"_{figure}[{index}]" for figure in figures} for index in range(len(columns))]
     rewritten = {column + suffix: template.format(x=quoted(column), **own) for column, own in zip(columns, values)}
-    return derive(rows, **rewritten).drop(*(f"_{figure}" for figure in figures))
+    return derive(rows, **rewritten).drop(*arrays)
 
 
 def fill_gaps(rows: DataFrame, columns: Sequence[str], medians: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Replace gaps by the medians of the row's group. A column without a median keeps its gaps."""
-    return _apply(rows, columns, medians, "coalesce({x}, {median})", keys)
-
-
-def winsorise(
-    rows: DataFrame, columns: Sequence[str], limits: DataFrame, keys: Sequence[str] = (), suffix: str = ""
-) -> DataFrame:
-    """Clip values to their feature's ``low`` and ``high``; with ``suffix``, into new columns. Gaps stay."""
-    clipped = "CASE WHEN {x} < {low} THEN {low} WHEN {x} > {high} THEN {high} ELSE {x} END"
-    return _apply(rows, columns, limits, clipped, keys, suffix)
+    return _apply(rows, columns, medians, FILLED, keys)
 
 
 def fit_robust_scales(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -95,7 +137,7 @@ def rescale(
     rows: DataFrame, columns: Sequence[str], scales: DataFrame, keys: Sequence[str] = (), suffix: str = ""
 ) -> DataFrame:
     """Compute ``(value - center) / spread``, a spread of 0 counting as 1; with ``suffix``, into new columns."""
-    return _apply(rows, columns, scales, "({x} - {center}) / IF({spread} = 0, 1D, {spread})", keys, suffix)
+    return _apply(rows, columns, scales, RESCALED, keys, suffix)
 
 
 def filled_inputs(rows: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ("row_id", "label")) -> DataFrame:
@@ -113,3 +155,16 @@ def repair_by_group(rows: DataFrame, features: Sequence[str], keys: Sequence[str
     marked = derive(rows, missing_mask=missing_mask(features))
     compressed = _apply(marked, features, tails, f"IF({{heavy}}, {signed_log('{x}')}, {{x}})", keys)
     return fill_gaps(compressed, features, fit_medians(compressed, features, keys), keys)
+
+
+def on_common_scale(rows: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Flag every feature's gaps, then fill and robustly scale it by its own group's statistics; 0 without values."""
+    flagged = derive(rows, **{f"{name}_missing": missing_flag(name) for name in features})
+    filled = fill_gaps(flagged, features, fit_medians(rows, features, keys), keys)
+    return rescale(filled, features, settle(fit_robust_scales(filled, features, keys)), keys).fillna(0.0, features)
+
+
+def rotated(rows: DataFrame, columns: Sequence[str], shift: str) -> DataFrame:
+    """Give each column the value of the one ``shift`` places after it, going round at the end."""
+    values = f"array({listed(columns)})"
+    return derive(rows, **{name: f"{values}[pmod({at} + {shift}, {len(columns)})]" for at, name in enumerate(columns)})

@@ -37,6 +37,18 @@ def _unpacked(parts: pa.Table) -> Vectors:
         yield part["key"], np.frombuffer(part["vector"])
 
 
+def merged(parts: DataFrame, n_origins: int, down_to: int = 1) -> DataFrame:
+    """Add up rows of ``key``, ``origin`` and ``vector`` in a tree, until no key has more than ``down_to`` of them."""
+
+    def merge(some: pa.Table) -> pa.Table:
+        return _packed(_added(_unpacked(some)), some["origin"][0].as_py() // FAN_IN)
+
+    while n_origins > down_to:
+        parts = parts.groupBy("key", F.expr(f"origin DIV {FAN_IN}")).applyInArrow(merge, _SCHEMA)
+        n_origins = -(-n_origins // FAN_IN)
+    return parts
+
+
 def summed_vectors(
     rows: DataFrame, contribute: Callable[[pa.RecordBatch], Vectors], n_partitions: int, n_values: int = 0
 ) -> dict[int, np.ndarray]:
@@ -51,11 +63,5 @@ def summed_vectors(
         totals = _added(vector for batch in batches for vector in contribute(batch))
         yield from _packed(totals, TaskContext.get().partitionId()).to_batches()
 
-    def merge(parts: pa.Table) -> pa.Table:
-        return _packed(_added(_unpacked(parts)), parts["origin"][0].as_py() // FAN_IN)
-
-    parts = rows.mapInArrow(per_partition, _SCHEMA)
-    while n_partitions > (FAN_IN if n_values * FAN_IN <= MAX_COLLECTED_VALUES else 1):
-        parts = parts.groupBy("key", F.expr(f"origin DIV {FAN_IN}")).applyInArrow(merge, _SCHEMA)
-        n_partitions = -(-n_partitions // FAN_IN)
-    return _added(_unpacked(parts.toArrow()))
+    n_collected = FAN_IN if n_values * FAN_IN <= MAX_COLLECTED_VALUES else 1
+    return _added(_unpacked(merged(rows.mapInArrow(per_partition, _SCHEMA), n_partitions, n_collected).toArrow()))

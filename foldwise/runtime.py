@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.functions.sql import quoted
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 20
+PARTITION_BYTES = 128 * 2**20
 
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -91,6 +95,17 @@ def concurrently(spark: SparkSession, *calls: Callable[[], Any], at_once: int =
         return [future.result() for future in futures]
 
 
+def digest(*settings: Any) -> str:
+    """A short name for some settings and checksums, which is the same in every session."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:32]
+
+
+def checksums(rows: DataFrame, row_id: str = "row_id") -> dict[str, int]:
+    """A checksum of every column's values under their ids. It does not depend on the order of the rows."""
+    per_column = (f"bit_xor(xxhash64({row_id}, {quoted(name)}))" for name in rows.columns)
+    return dict(zip(rows.columns, rows.selectExpr(*per_column).first()))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

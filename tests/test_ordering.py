@@ -55,6 +55,26 @@ def test_exact_quantiles_match_pandas(rows, values, monkeypatch, window_limit):
         np.testing.assert_allclose(actual[name].sort_index(), grouped.quantile(float(share)), rtol=1e-11)
 
 
+@pytest.mark.parametrize("window_limit", [ordering.MAX_CELLS_PER_WINDOW, 0], ids=["one window", "split window"])
+def test_quantiles_without_each_fold_hold_also_for_unlike_folds(rows, values, monkeypatch, window_limit):
+    monkeypatch.setattr(ordering, "MAX_CELLS_PER_WINDOW", window_limit)
+    folded = rows.selectExpr("*", "IF(wide > 1, 2, row_id % 2) AS fold")
+    folds = (values.row_id % 2).mask(values.wide > 1, 2)
+    inputs = {name: [name] * 4 for name in COLUMNS} | {"filled": [f"coalesce(sparse, -({no}D))" for no in range(4)]}
+    actual = ordering.quantiles_without_each_fold(folded, inputs, ordering.QUARTILES).toPandas()
+    assert len(actual) == 4 * (len(inputs) - 1)
+    for row in actual.itertuples():
+        column = values.assign(filled=values["sparse"].fillna(-row.fold))[row.feature]
+        np.testing.assert_allclose(row[3:], column[folds != row.fold].quantile([0.25, 0.5, 0.75]), rtol=1e-11)
+
+
+def test_sketches_merged_on_two_levels_keep_their_rank_error(rows, values, monkeypatch):
+    monkeypatch.setattr("foldwise.operators.sketches.FAN_IN", 2)
+    (found,) = ordering.sketch(rows, ["wide"], [0, 0.1, 0.5, 1], 200).collect()
+    assert found.n_present == len(values) and found.edges[::3] == [values.wide.min(), values.wide.max()]
+    assert [(values.wide <= edge).mean() for edge in found.edges[1:3]] == pytest.approx([0.1, 0.5], abs=1 / 200)
+
+
 @pytest.mark.parametrize("window_limit", [ordering.MAX_CELLS_PER_WINDOW, 0], ids=["one window", "split window"])
 def test_equally_full_bins_match_ranking_every_row(rows, values, monkeypatch, window_limit):
     monkeypatch.setattr(ordering, "MAX_CELLS_PER_WINDOW", window_limit)
