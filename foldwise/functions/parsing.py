@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from foldwise.functions.sql import text
 
+# A decimal number with optional sign and exponent. The quantifiers never give back, so junk fails in linear time.
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'malformed')"
 )

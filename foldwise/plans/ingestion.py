@@ -8,15 +8,18 @@ from foldwise.functions.features import FEATURES, missing_count
 from foldwise.functions.identifiers import driving_feature, driving_value, id_number
 from foldwise.functions.sql import derive, named
 from foldwise.functions.statistics import pearson
+from foldwise.operators import deliveries
 from foldwise.runtime import concurrently, cut_lineage
 from foldwise.sources import dataset_files
-from foldwise.sources.store import Output
-from foldwise.sources.tables import DataDir, read_table
+from foldwise.sources.files import glob_escaped
+from foldwise.sources.store import REMOVED, Output
+from foldwise.sources.tables import DataDir, folders_of, read_text_files
+from foldwise.sources.text_files import SplitFiles, TextFiles
 
 
-def _chosen_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    downloads = read_table(spark, data_dir, "download_files", spread=True)
-    return dataset_files.without_superseded(dataset_files.named_files(downloads))
+def _chosen_files(spark: SparkSession, data_dir: DataDir) -> tuple[TextFiles, DataFrame]:
+    source = read_text_files(spark, data_dir, "download_files")
+    return source, dataset_files.without_superseded(dataset_files.named_files(source.files))
 
 
 def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -25,8 +28,8 @@ def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str
     Writes ``dataset_rows``, divided by family, split and dataset, and ``quarantine``. A rerun replaces
     both, so no row is ever there twice.
     """
-    files = _chosen_files(spark, data_dir)
-    lines = cut_lineage(dataset_files.checked_lines(files))
+    source, files = _chosen_files(spark, data_dir)
+    lines = cut_lineage(dataset_files.checked_lines(source, files))
     rows = dataset_files.typed_rows(lines).hint("rebalance", *dataset_files.DIVIDED_BY)
     output = Output(spark, output_dir, "ingest_dataset_files")
     table = output.table("dataset_rows", partition_by=dataset_files.DIVIDED_BY)
@@ -38,8 +41,8 @@ def ingest_dataset_files(spark: SparkSession, data_dir: DataDir, output_dir: str
 
 def compare_families(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare the corrupted and the plain family: size, gaps and how the driving feature acts on the label."""
-    labelled = _chosen_files(spark, data_dir).where("split = 'train'")
-    rows = dataset_files.typed_rows(dataset_files.checked_lines(labelled))
+    source, files = _chosen_files(spark, data_dir)
+    rows = dataset_files.typed_rows(dataset_files.checked_lines(source, files.where("split = 'train'")))
     return (
         derive(rows, driver=driving_feature(), value=driving_value())
         .groupBy("family", "driver")
@@ -54,3 +57,48 @@ def compare_families(spark: SparkSession, data_dir: DataDir) -> DataFrame:
             )
         )
     )
+
+
+def _add_deliveries(output: Output, source: TextFiles, files: DataFrame) -> None:
+    """Store the summaries of the deliveries that ``files`` belong to, in place of any earlier ones of those names."""
+    used, cleared = files.where("status = 'used'"), files.selectExpr("delivery", f"true AS {REMOVED}").distinct()
+    lines = source.lines(used)
+
+    def upsert(name: str, rows: DataFrame) -> None:
+        output.table(name, keys=["delivery"]).add(rows.unionByName(cleared, allowMissingColumns=True))
+
+    concurrently(
+        output.spark,
+        lambda: upsert("column_summaries", deliveries.column_summaries(used, lines)),
+        lambda: upsert("file_reports", deliveries.file_reports(files, lines)),
+    )
+
+
+def _updated_profile(output: Output) -> DataFrame:
+    return output.table("profile").replace(deliveries.pooled_profile(output.table("column_summaries").read())).read()
+
+
+def add_csv_deliveries(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Add CSV files or folders of them, whatever their columns, to the stored ``profile``, and return it.
+
+    A file's delivery is the folder that holds it, and its name is its table's. Only the given files are read:
+    earlier deliveries count through their stored ``column_summaries``. A delivery that is added again replaces its
+    earlier version as a whole. ``file_reports`` lists ignored and empty files and each file's skipped lines.
+    """
+    source = SplitFiles(spark, [glob_escaped(str(path)) for path in folders_of(data_dir)], first_part=-2)
+    output = Output(spark, output_dir, "add_csv_deliveries")
+    _add_deliveries(output, source, deliveries.sorted_files(source.files))
+    return _updated_profile(output)
+
+
+def profile_csv_deliveries(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Profile every column of all downloaded CSV files, into the store that ``add_csv_deliveries`` goes on with.
+
+    The delivery with the last name is an update of its own, after the backlog of all the others.
+    """
+    source, output = read_text_files(spark, data_dir, "download_files"), Output(spark, output_dir, "csv_profile")
+    files = deliveries.sorted_files(source.files)
+    is_last = files.delivery == files.selectExpr("max(delivery)").first()[0]
+    for arrived in (files.where(~is_last), files.where(is_last)):
+        _add_deliveries(output, source, arrived)
+    return _updated_profile(output)

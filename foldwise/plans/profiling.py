@@ -78,32 +78,39 @@ def profile_report(
     return output.table("profile").read()
 
 
-def _source_dictionary(spark: SparkSession, data_dir: DataDir, name: str, source: Source) -> list[DataFrame]:
-    """One source's rows of the dictionary and, if it has features, their profile."""
-    labelled, exam = (read_as_stored(spark, data_dir, table) for table in (source.table, source.exam_table))
-    found = Discovery(labelled, exam, source.label)
-    records = [(name, *entry) for entry in found.roles.items()]
+def source_dictionary(name: str, found: Discovery) -> tuple[DataFrame, DataFrame | None]:
+    """One source's rows of the feature dictionary and, if it has features, their summary by split."""
+    spark, records = found.train.sparkSession, [(name, *entry) for entry in found.roles.items()]
     columns = literal_table(spark, records, "source_name STRING, column_name STRING, column_role STRING")
     if not found.features:
-        return [columns.unionByName(literal_table(spark, [], FEATURE_FIGURES), allowMissingColumns=True)]
+        return columns.unionByName(literal_table(spark, [], FEATURE_FIGURES), allowMissingColumns=True), None
 
     summary = settle(profile.feature_summary(found.both, found.features, ["split"]))
-    quartiles = exact_quantiles(found.train, found.features, QUARTILES)
-    report = settle(found.with_names(profile.describe(profile.splits_side_by_side(summary), quartiles)))
-    tests = found.with_names(association.gap_label_tests(summary.where("split = 'train'")))
-    figures = report.join(tests.select("feature", "label_dependent"), "feature", "left")
-    treatment = f"CASE WHEN is_heavy_tailed THEN 'signed_log' WHEN {IS_WIDE} THEN 'scale' ELSE 'keep' END"
+    tests = association.gap_label_tests(summary.where("split = 'train'")).select("feature", "label_dependent")
+    figures = found.with_names(profile.splits_side_by_side(summary).join(tests, "feature", "left"))
     of_features = {
         "n_missing": "coalesce(n_missing, 0)",
-        "exam_missing": "coalesce(exam_missing, 0)",
+        "exam_missing": "coalesce(exam_n_missing, 0)",
         "is_gap_column": "label_dependent IS TRUE",
-        "treatment": treatment,
+        "treatment": f"IF({profile.IS_HEAVY_TAILED}, 'signed_log', IF({IS_WIDE}, 'scale', 'keep'))",
     }
     dictionary = columns.join(figures, columns.column_name == figures.feature, "left").select(
         *columns.columns,
         *named(**{key: f"IF(column_role = 'feature', {value}, NULL)" for key, value in of_features.items()}),
     )
-    return [settle(dictionary), report.selectExpr(f"{text(name)} AS source_name", "*")]
+    return settle(dictionary), summary
+
+
+def _described_source(spark: SparkSession, data_dir: DataDir, name: str, source: Source) -> list[DataFrame]:
+    """One source's rows of the dictionary and, if it has features, their profile."""
+    labelled, exam = (read_as_stored(spark, data_dir, table) for table in (source.table, source.exam_table))
+    found = Discovery(labelled, exam, source.label)
+    dictionary, summary = source_dictionary(name, found)
+    if summary is None:
+        return [dictionary]
+    quartiles = exact_quantiles(found.train, found.features, QUARTILES)
+    report = found.with_names(profile.describe(profile.splits_side_by_side(summary), quartiles))
+    return [dictionary, report.selectExpr(f"{text(name)} AS source_name", "*")]
 
 
 def feature_dictionary(
@@ -120,7 +127,7 @@ def feature_dictionary(
     with each source's ``features`` and ``gap_columns``.
     """
     sources = {table: Source(table, label, exam_table)} if table else SOURCES
-    found = concurrently(spark, *(partial(_source_dictionary, spark, data_dir, *entry) for entry in sources.items()))
+    found = concurrently(spark, *(partial(_described_source, spark, data_dir, *entry) for entry in sources.items()))
     dictionary, profiles = union_all(own[0] for own in found), [report for own in found for report in own[1:]]
     lists = named(
         features="sort_array(collect_list(IF(column_role = 'feature', column_name, NULL)))",

@@ -1,7 +1,7 @@
 """Downloaded dataset files: which of them count, which of their lines are valid, and what those lines hold.
 
 A file is named ``<delivery>/<family>_<kind>_<five bits>.csv``. A browser saves a second download as
-``... (1).csv``, which serves only where the original is absent. Input rows have ``file_path`` and ``file_text``.
+``... (1).csv``, which serves only where the original is absent. Files and lines are those of ``text_files``.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from foldwise.functions.features import FEATURES
 from foldwise.functions.sql import cases, derive, named, text
 from foldwise.runtime import union_all
 from foldwise.sources.schemas import doubles
+from foldwise.sources.text_files import TextFiles
 
 FILE_KEY = ("delivery", "family", "split", "dataset_id")
 DIVIDED_BY = ("family", "split", "dataset_id")
 
 PATH = r"\A([^/]+)/(rough|plain)_(data|exam)_([01]{5})( \(1\))?\.csv\z"
+HAS_DATASET_NAME = f"file_path RLIKE {text(PATH)}"
 IS_SECOND = "endswith(file_path, ' (1).csv')"
 
 # The column names of each family; exam files lack the last.
@@ -27,8 +29,7 @@ COLUMNS = {
 }
 LINE_SCHEMA = f"{doubles(FEATURES)}, label INT"
 
-# A cell is a decimal number, NaN or empty. The quantifiers never give back, so a bad line fails in linear time.
-_CELL = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)?+"
+_CELL = f"(?:{parsing.DECIMAL}|NaN)?+"
 _FEATURE_CELLS = rf"\A{_CELL}(?:,{_CELL}){{{len(FEATURES) - 1}}}"
 GOOD_LINE = {"train": rf"{_FEATURE_CELLS},[01]\z", "exam": rf"{_FEATURE_CELLS}\z"}
 
@@ -39,17 +40,19 @@ def named_files(downloads: DataFrame) -> DataFrame:
     def part(group: int) -> str:
         return f"regexp_extract(file_path, {text(PATH)}, {group})"
 
-    files = downloads.where(f"file_path RLIKE {text(PATH)}").select(
-        *named(delivery=part(1), family=part(2), split=f"IF({part(3)} = 'data', 'train', 'exam')", dataset_id=part(4)),
-        "file_path",
-        "file_text",
+    headers = {
+        f"{family} {split}": text(",".join(names))
+        for family, columns in COLUMNS.items()
+        for split, names in (("train", columns), ("exam", columns[:-1]))
+    }
+    return derive(
+        downloads.where(HAS_DATASET_NAME),
+        delivery=part(1),
+        family=part(2),
+        split=f"IF({part(3)} = 'data', 'train', 'exam')",
+        dataset_id=part(4),
+        header_ok=f"header = {cases("concat(family, ' ', split)", headers)}",
     )
-    checks = {}
-    for family, columns in COLUMNS.items():
-        for split, names in (("train", columns), ("exam", columns[:-1])):
-            first_line = rf"\A(?:\r?\n)*+{','.join(names)}(?:\r?\n|\z)"
-            checks[f"{family} {split}"] = f"file_text RLIKE {text(first_line)}"
-    return derive(files, header_ok=cases("concat(family, ' ', split)", checks))
 
 
 def without_superseded(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
@@ -62,15 +65,9 @@ def without_superseded(files: DataFrame, loaded: DataFrame | None = None) -> Dat
     return files.where(f"NOT {IS_SECOND}").unionByName(stand_ins)
 
 
-def checked_lines(files: DataFrame) -> DataFrame:
+def checked_lines(source: TextFiles, files: DataFrame) -> DataFrame:
     """The non-empty lines below a valid header, with ``line_no`` in the file, ``row_no`` and ``is_good``."""
-    numbered = f"transform({parsing.lines('file_text')}, (line, index) -> named_struct('no', index + 1, 'text', line))"
-    lines = files.where("header_ok").selectExpr(
-        *FILE_KEY, "file_path", f"posexplode(filter({numbered}, entry -> entry.text != '')) AS (position, entry)"
-    )
-    data = lines.where("position > 0").selectExpr(
-        *FILE_KEY, "file_path", "entry.no AS line_no", "bigint(position - 1) AS row_no", "entry.text AS line"
-    )
+    data = source.lines(files.where("header_ok")).select(*FILE_KEY, "file_path", "line_no", "row_no", "line")
     return derive(
         data, is_good=cases("split", {split: f"line RLIKE {text(form)}" for split, form in GOOD_LINE.items()})
     )
@@ -91,15 +88,8 @@ def typed_rows(lines: DataFrame) -> DataFrame:
 
 def quarantine(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Rejected files and bad lines as ``file_path``, ``line_no``, ``reason`` and the offending ``line``."""
-    blank_start = r"regexp_extract(file_text, '\\A(?:\r?\n)*+', 0)"
-    rejected = files.where("NOT header_ok").select(
-        "file_path",
-        *named(
-            line_no=f"size({parsing.lines(blank_start)})",
-            line=f"element_at({parsing.lines('file_text')}, line_no)",
-            reason="IF(line = '', 'empty file', 'unexpected header')",
-        ),
-    )
+    refusal = named(line_no="header_no", line="header", reason="IF(header = '', 'empty file', 'unexpected header')")
+    rejected = files.where("NOT header_ok").select("file_path", *refusal)
     reason = f"""CASE WHEN size(split(line, ',')) != {len(FEATURES)} + int(split = 'train') THEN 'wrong number of cells'
                       WHEN line RLIKE {text(_FEATURE_CELLS + ',')} THEN 'label is not 0 or 1'
                       ELSE 'feature is not a number' END"""

@@ -10,10 +10,11 @@ import re
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from foldwise.functions.features import FEATURES
 from foldwise.functions.parsing import whole_json
-from foldwise.functions.sql import named, text
+from foldwise.functions.sql import named, quoted, text
 from foldwise.operators.ordering import positions
 from foldwise.runtime import cut_lineage
 from foldwise.sources import files
@@ -30,15 +31,31 @@ def _utc_clock(instant: str) -> str:
     return f"convert_timezone('UTC', CAST({instant} AS TIMESTAMP_NTZ))"
 
 
-def numbered_csv(spark: SparkSession, paths: str | list[str], schema: str, per_file: bool = False) -> DataFrame:
-    """CSV records with their ``file``, its ``modified_at``, and their ``position`` from 0 in file name and line order.
+def csv_records(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+    """The records of CSV files. Headers must match ``schema`` and every line must fit it."""
+    return spark.read.schema(schema).csv(paths, header=True, enforceSchema=False, nullValue="NaN", mode="FAILFAST")
+
+
+def csv_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns that the header names, typed by all their cells. One without any value counts as numeric."""
+    records = spark.read.csv(path, header=True, inferSchema=True, nullValue="NaN")
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    counts = [f"count({quoted(name)})" for name in texts]
+    n_values = dict(zip(texts, records.selectExpr(*counts).first())) if texts else {}
+    kinds = (DoubleType() if n_values.get(field.name) == 0 else field.dataType for field in records.schema)
+    return StructType(list(map(StructField, records.columns, kinds)))
+
 
-    Headers must match ``schema`` and every line must fit it. Large files are read in parallel blocks.
+def numbered_records(
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, per_file: bool = False
+) -> DataFrame:
+    """Each CSV ``record`` with its ``file``, that file's ``modified_at``, and its ``position`` from 0.
+
+    Positions follow file names and then lines. Large files are read in parallel blocks.
     """
-    records = spark.read.schema(schema).csv(paths, header=True, enforceSchema=False, nullValue="NaN", mode="FAILFAST")
-    located = records.select(
-        "*",
+    located = csv_records(spark, paths, schema).select(
         *named(
+            record="struct(*)",
             file="_metadata.file_path",
             modified_at=_utc_clock("_metadata.file_modification_time"),
             block="_metadata.file_block_start",
@@ -49,6 +66,11 @@ def numbered_csv(spark: SparkSession, paths: str | list[str], schema: str, per_f
     return positions(cut_lineage(located), keys, ranges, ["read_order"]).drop("block", "read_order")
 
 
+def numbered_csv(spark: SparkSession, paths: str | list[str], schema: str, per_file: bool = False) -> DataFrame:
+    """``numbered_records`` with the fields as columns of their own."""
+    return numbered_records(spark, paths, schema, per_file).select("record.*", "file", "modified_at", "position")
+
+
 def train_rows(spark: SparkSession, path: str) -> DataFrame:
     """A labelled CSV file; a row's position is its id."""
     records = numbered_csv(spark, path, f"{doubles(FEATURES)}, label INT")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -38,6 +38,10 @@ class Version(NamedTuple):
     is_whole: bool
     path: str
 
+    def manifest(self, spark: SparkSession) -> dict:
+        """What the writer said about the files."""
+        return json.loads(files.read_text(spark, f"{self.path}/{MANIFEST}"))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -70,6 +74,10 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, self._next_number(), "whole")
 
+    def replace_files(self, write: Callable[[str], dict]) -> Table:
+        """Make a whole version of other files than rows: ``write`` fills the folder that it gets and describes it."""
+        return self._commit(write, self._next_number(), "whole")
+
     def add(self, rows: DataFrame, batch_id: int | None = None) -> Table:
         """Append ``rows``, or upsert them if the table has keys. A replayed stream batch counts once."""
         number = self._next_number() if batch_id is None else batch_id + 1
@@ -78,8 +86,11 @@ class Table:
             self._write(self.read(), number, "whole")
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. Schema, format and keys come from the manifest, so a reader needs only the folder."""
+    def read(self, with_replaced: bool = False) -> DataFrame:
+        """The current rows. Schema, format and keys come from the manifest, so a reader needs only the folder.
+
+        ``with_replaced`` also gives the rows that later ones of their key have replaced, and so needs no shuffle.
+        """
         paths = [version.path for version in self.versions()]
         if not paths:
             raise FileNotFoundError(f"No table has been written to {self.folder}")
@@ -94,13 +105,22 @@ class Table:
             ignoreInvalidPartitionPaths=True,
             **FORMAT_OPTIONS.get(file_format, {}),
         )
-        if keys and len(paths) > 1:
+        if keys and len(paths) > 1 and not with_replaced:
             from_version = F.substring_index("_metadata.file_path", "/", -2 - len(manifest["partition_by"]))
             rows = rows.withColumn("_version", F.substring_index(from_version, "-", 1).cast("int"))
             newest = rows.groupBy(*keys).agg(F.max("_version").alias("_version"))
             rows = rows.join(newest, [*keys, "_version"], "left_semi")
         return (rows.where(f"{REMOVED} IS NOT TRUE") if has_removals else rows).select(*map(quoted, columns))
 
+    def manifest_of(self, rows: DataFrame) -> dict:
+        """What a reader needs to know about a version that holds ``rows``."""
+        return {
+            "format": self.file_format,
+            "keys": list(self.keys),
+            "partition_by": list(self.partition_by),
+            "schema": rows.drop(REMOVED).schema.jsonValue(),
+        }
+
     def _is_mostly_changes(self) -> bool:
         """Compacting only then keeps the total amount written proportional to the amount added."""
         first, *later = (files.size_in_bytes(self.spark, version.path) for version in self.versions())
@@ -109,19 +129,19 @@ class Table:
     def _next_number(self) -> int:
         return max((version.number + 1 for version in self.versions()), default=0)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> Table:
+    def _commit(self, write: Callable[[str], dict], number: int, kind: str) -> Table:
         path = f"{self.folder}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS.get(self.file_format, {}))
-        writer.partitionBy(*self.partition_by).save(path)
-        manifest = {
-            "format": self.file_format,
-            "keys": list(self.keys),
-            "partition_by": list(self.partition_by),
-            "schema": rows.drop(REMOVED).schema.jsonValue(),
-        }
-        files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(manifest))
+        files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(write(path)))
         return self
 
+    def _write(self, rows: DataFrame, number: int, kind: str) -> Table:
+        def write(path: str) -> dict:
+            writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS.get(self.file_format, {}))
+            writer.partitionBy(*self.partition_by).save(path)
+            return self.manifest_of(rows)
+
+        return self._commit(write, number, kind)
+
 
 class Output:
     """The folder of one job's tables. Without ``folder`` the job gets a new one in the shared folder."""

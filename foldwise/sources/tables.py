@@ -8,10 +8,12 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.functions.features import FEATURES
-from foldwise.runtime import core_count
+from foldwise.functions.sql import derive
+from foldwise.runtime import core_count, cut_lineage
 from foldwise.sources import files, raw
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.store import Table
+from foldwise.sources.text_files import SplitFiles, StoredTexts, TextFiles
 
 DataDir = str | PathLike | Sequence[str | PathLike]
 
@@ -20,9 +22,14 @@ WORTH_SPREADING_BYTES = 256 * 2**10
 SPLIT_BYTES = 128 * 2**20
 
 
+def folders_of(data_dir: DataDir) -> Sequence[str | PathLike]:
+    """The one or several locations that a job was given."""
+    return [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
+
+
 def table_path(spark: SparkSession, data_dir: DataDir, name: str) -> str:
     """Find ``<name>.parquet``, ``<name>.csv`` or the folder ``<name>`` in the first data folder that has one."""
-    folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else data_dir
+    folders = folders_of(data_dir)
     for path in (f"{folder}/{name}{ending}" for folder in folders for ending in (".parquet", ".csv", "")):
         if files.exists(spark, path):
             return path
@@ -117,13 +124,40 @@ def read_train_and_exam(spark: SparkSession, data_dir: DataDir, spread: bool = F
     return labelled.union(exam.selectExpr("'exam' AS split", "row_id", "int(NULL) AS label", *FEATURES))
 
 
+def _holds_csv(spark: SparkSession, path: str, name: str) -> bool:
+    is_known = name in raw.FILE_TABLES or name in ("family_rows", "controller_states")
+    return not (path.endswith(".parquet") or is_known or Table(spark, path).exists())
+
+
 def read_as_stored(spark: SparkSession, data_dir: DataDir, name: str, spread: bool = False) -> DataFrame:
     """Any Parquet, CSV or stored table with the columns that it really has. ``spread`` works as in ``read_table``."""
     path = table_path(spark, data_dir, name)
-    if path.endswith(".parquet"):
-        rows = spark.read.parquet(path)
-    elif name in SCHEMAS or Table(spark, path).exists():
-        rows = _open(spark, path, name)
+    if _holds_csv(spark, path, name):
+        rows = raw.csv_records(spark, path, raw.csv_schema(spark, path))
     else:
-        rows = spark.read.csv(path, header=True, inferSchema=True)
+        rows = spark.read.parquet(path) if path.endswith(".parquet") else _open(spark, path, name)
     return _spread(rows, path) if spread else rows
+
+
+def read_numbered(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
+    """``read_as_stored`` with a ``row_id``. In a CSV file that has none, it is the row's position from 0."""
+    rows, path = read_as_stored(spark, data_dir, name), table_path(spark, data_dir, name)
+    if "row_id" in rows.columns:
+        return derive(rows, row_id="bigint(row_id)")
+    if not _holds_csv(spark, path, name):
+        raise ValueError(f"The table {name} needs a column row_id; only CSV files have an order to number rows by.")
+    return cut_lineage(raw.numbered_records(spark, path, rows.schema).selectExpr("position AS row_id", "record.*"))
+
+
+def folder_of_files(spark: SparkSession, data_dir: DataDir, name: str) -> str | None:
+    """Where a table's rows lie as plain files; ``None`` if it is a Parquet or a stored table."""
+    path = table_path(spark, data_dir, name)
+    return None if path.endswith(".parquet") or Table(spark, path).exists() else path
+
+
+def read_text_files(spark: SparkSession, data_dir: DataDir, name: str, only: Sequence[str] = ("",)) -> TextFiles:
+    """A table of text files. A folder is read by byte range, or ``only`` some paths below it."""
+    if not (folder := folder_of_files(spark, data_dir, name)):
+        return StoredTexts(read_table(spark, data_dir, name, spread=True))
+    depth = sum(map(bool, files.qualified(spark, folder).split("/")))
+    return SplitFiles(spark, [files.glob_escaped(f"{folder}/{path}") for path in only], first_part=depth + 1)

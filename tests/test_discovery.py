@@ -46,3 +46,11 @@ def test_the_default_sources(spark, sample_dir):
     assert rows.query("column_role == 'feature'").source_name.value_counts().to_dict() == {"rows": 16, "scores": 5}
     assert set(rows.column_name[rows.column_role == "exam_only"]) == {"received_at", "scored_at", "tab"}
     assert set(rows.column_name[rows.is_gap_column.eq(True)]) == {"f11", "f15"}
+
+
+def test_the_training_csv_may_have_any_columns(spark, tmp_path):
+    (tmp_path / "train_rows.csv").write_text("a,b,label\n1,,0\n3,NaN,1\n")
+    (tmp_path / "exam_rows.csv").write_text("b,a\n0.5,\n")
+    roles = profiling.feature_dictionary(spark, tmp_path, table="train_rows").select("column_name", "column_role")
+    assert dict(roles.collect()) == {"a": "feature", "b": "feature", "label": "label"}
+    assert dict(profiling.profile_report(spark, tmp_path).select("feature", "mean").collect()) == {"a": 2, "b": None}
