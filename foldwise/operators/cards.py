@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.functions.parsing import whole_json
 from foldwise.functions.sql import derive, named, text
+from foldwise.operators.bloom import possible_matches
 
 DEFAULT_DECK = "Default"
 IMPORT_TAG = "imported"
@@ -34,23 +36,35 @@ def rejected_pushes(checked: DataFrame) -> DataFrame:
 
 
 def first_cards(checked: DataFrame) -> DataFrame:
-    """The earliest pushed card of every deck and front. Repeats collapse before the shuffle. Also works on a stream."""
+    """The earliest pushed card of every deck and front. Repeats collapse before the shuffle."""
     # A plain explode would make Spark filter for non-empty arrays first, parsing the JSON again for that.
     cards = checked.selectExpr("deck", "pushed_at", "push_id", "posexplode_outer(cards) AS (card_no, card)")
     earliest = cards.where("card_no IS NOT NULL").groupBy("deck", *named(front="card.front")).agg(
         *named(first="min(struct(pushed_at, push_id, card_no, card.back AS back))")
     )
-    return earliest.select(*CARD, "first.back", "first.push_id")
+    return earliest.select(*CARD, "first.back", "first.push_id", "first.pushed_at")
 
 
 def unknown_cards(cards: DataFrame, notes: DataFrame) -> DataFrame:
-    """The cards whose deck does not hold their front yet."""
-    return cards.join(notes.select(*CARD).distinct(), list(CARD), "left_anti")
+    """The cards whose deck does not hold their front yet. Only the notes that may match a card are shuffled."""
+    return cards.join(possible_matches(notes.select(*CARD), cards, CARD).distinct(), list(CARD), "left_anti")
+
+
+def leading_cards(cards: DataFrame, notes: DataFrame) -> DataFrame:
+    """The cards whose front is held neither by an original note nor by the note of an earlier push.
+
+    Both have the shape of ``first_cards``. A card does not lose to its own note, so a replay gives the same cards.
+    """
+    rivals = possible_matches(notes.select(*CARD, "pushed_at", "push_id"), cards, CARD)
+    is_earlier = "note.push_id IS NULL OR (note.pushed_at, note.push_id) < (card.pushed_at, card.push_id)"
+    beats = F.expr(f"note.deck = card.deck AND note.front = card.front AND ({is_earlier})")
+    return cards.alias("card").join(rivals.alias("note"), beats, "left_anti")
 
 
 def distinct_notes(notes: DataFrame) -> DataFrame:
     """The oldest note of every deck and front, in the shape of ``first_cards``."""
-    return notes.groupBy(*CARD).agg(*named(back="min_by(back, note_id)", push_id="bigint(NULL)"))
+    oldest = named(back="min_by(back, note_id)", push_id="bigint(NULL)", pushed_at="CAST(NULL AS TIMESTAMP_NTZ)")
+    return notes.groupBy(*CARD).agg(*oldest)
 
 
 def as_notes(cards: DataFrame, notes: DataFrame) -> DataFrame:

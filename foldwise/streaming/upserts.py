@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.features import missing_stratum, row_mean
 from foldwise.functions.sql import derive
 from foldwise.operators import cards, runs, scores, strategies, thresholds
-from foldwise.runtime import concurrently, cut_lineage, literal_table
+from foldwise.runtime import concurrently, cut_lineage, fetch, literal_table
 from foldwise.sources import dataset_files, run_files
-from foldwise.sources.dataset_files import FILE_KEY
+from foldwise.sources.dataset_files import FILE_KEY, HAS_DATASET_NAME
 from foldwise.sources.schemas import BASE_MODELS
 from foldwise.sources.store import REMOVED, Output
-from foldwise.sources.tables import DataDir, read_stream, read_table
+from foldwise.sources.tables import DataDir, folder_of_files, read_stream, read_table, read_text_files
+from foldwise.sources.text_files import StoredTexts
 from foldwise.streaming.plumbing import Flow, drain
 
 
@@ -28,9 +29,13 @@ def stream_file_ingest(
     rows_table = output.table("dataset_rows", keys=FILE_KEY, partition_by=["family", "split"])
     status_table = output.table("load_status", keys=FILE_KEY)
 
-    def load(arrived: DataFrame, batch_id: int) -> None:
-        arrived = cut_lineage(arrived)
-        all_lines = cut_lineage(dataset_files.checked_lines(arrived))
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if "file_text" in batch.columns:
+            source = StoredTexts(cut_lineage(batch))
+        else:
+            source = read_text_files(spark, data_dir, "download_files", fetch(batch)["file_path"].to_pylist())
+        arrived = dataset_files.named_files(source.files)
+        all_lines = cut_lineage(dataset_files.checked_lines(source, arrived))
         loaded = status_table.read() if status_table.exists() else None
         files = cut_lineage(dataset_files.without_superseded(arrived.drop("file_text"), loaded))
         lines = dataset_files.lines_of(files, all_lines)
@@ -45,7 +50,9 @@ def stream_file_ingest(
         )
 
     downloads = read_stream(spark, data_dir, "download_files", files_per_batch)
-    drain(output, files=Flow(dataset_files.named_files(downloads), load))
+    # Of plain files the stream reports only the names, and each batch reads them by byte range.
+    is_plain = folder_of_files(spark, data_dir, "download_files")
+    drain(output, files=Flow(downloads.select("file_path") if is_plain else downloads.where(HAS_DATASET_NAME), load))
     return status_table.read()
 
 
@@ -103,21 +110,23 @@ def stream_cards_upsert(
     """Apply card pushes to the decks as they arrive, never adding a front twice, and return the resulting ``notes``.
 
     An earlier push that arrives late takes over its fronts from later pushes, but never from an existing
-    note. Rejected pushes go to ``rejected_pushes``.
+    note. Rejected pushes go to ``rejected_pushes``. The stream keeps no state: each batch is compared with those
+    stored notes that pass a Bloom filter of its cards.
     """
     output = Output(spark, output_dir, "stream_cards_upsert")
-    existing = read_table(spark, data_dir, "deck_notes")
     notes, rejected = output.table("notes", keys=cards.CARD), output.table("rejected_pushes", keys=["push_id"])
     if not notes.exists():
-        notes.replace(cards.distinct_notes(existing))
+        notes.replace(cards.distinct_notes(read_table(spark, data_dir, "deck_notes")))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        notes.add(cards.unknown_cards(changed, existing), batch_id)
+    def upsert(arrived: DataFrame, batch_id: int) -> None:
+        pushes = cut_lineage(arrived)
+        leading = cards.leading_cards(cards.first_cards(pushes), notes.read(with_replaced=True))
+        concurrently(
+            spark,
+            lambda: notes.add(leading, batch_id),
+            lambda: rejected.add(cards.rejected_pushes(pushes).distinct(), batch_id),
+        )
 
-    pushes = cards.checked_pushes(read_stream(spark, data_dir, "card_pushes", files_per_batch))
-    drain(
-        output,
-        cards=Flow(cards.first_cards(pushes), upsert, "update", state_grows=True),
-        rejected=Flow(cards.rejected_pushes(pushes), lambda rows, batch: rejected.add(rows.distinct(), batch)),
-    )
-    return notes.read()
+    arriving = read_stream(spark, data_dir, "card_pushes", files_per_batch)
+    drain(output, pushes=Flow(cards.checked_pushes(arriving), upsert))
+    return notes.read().drop("pushed_at")

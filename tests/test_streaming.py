@@ -1,12 +1,14 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the stops in between."""
 
+import json
 import random
+from pathlib import Path
 
 import pytest
 
 from foldwise.catalog import jobs
 from foldwise.sources.store import Table
-from foldwise.streaming.upserts import stream_file_ingest, stream_run_decisions
+from foldwise.streaming.upserts import stream_cards_upsert, stream_file_ingest, stream_run_decisions
 from tests.awkward_tables import GAIN, at, awkward_tables, metrics
 from tests.support import assert_same_rows, by_definition, stored, write_table
 
@@ -84,3 +86,14 @@ def test_a_run_is_revised_by_each_newer_version_and_by_no_older_one(spark, tmp_p
         version = {"workspace_id": 1, "run_id": "a", "file_name": name, "written_at": at(hour), "file_text": text}
         write_table(tmp_path, "run_files", [version], f"part-{hour}")
         assert [row.decision for row in stream_run_decisions(spark, tmp_path, out).collect()] == expected
+
+
+def test_an_earlier_push_takes_over_its_front_without_any_stream_state(spark, tmp_path, out):
+    write_table(tmp_path, "deck_notes", [{"note_id": 1, "deck": "A", "front": "old", "back": "note"}])
+    for push_id, hour, holder in [(5, 2, 5), (6, 3, 5), (4, 2, 4), (9, 1, 9)]:
+        sides = json.dumps([{"front": front, "back": str(push_id)} for front in ("old", "new")])
+        push = {"push_id": push_id, "deck": "A", "pushed_at": at(hour), "cards_json": sides}
+        write_table(tmp_path, "card_pushes", [push], f"part-{push_id}")
+        notes = stream_cards_upsert(spark, tmp_path, out).collect()
+        assert sorted(notes) == [("A", "new", str(holder), holder), ("A", "old", "note", None)]
+    assert list(Path(out).glob("_checkpoints/*/commits")) and not list(Path(out).glob("_checkpoints/*/state"))
