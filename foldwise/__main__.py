@@ -25,6 +25,10 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--output", dest=name, metavar="FOLDER", help="where the job keeps its tables")
         elif kind == "bool":
             command.add_argument(flag, action="store_true")
+        elif kind == "Sequence[str]":
+            command.add_argument(flag, nargs="+", default=parameter.default)
+        elif kind in OPTION_TYPES and parameter.default is parameter.empty:
+            command.add_argument(flag, type=OPTION_TYPES[kind], required=True)
         elif kind in OPTION_TYPES:
             command.add_argument(flag, type=OPTION_TYPES[kind], default=parameter.default, help="default: %(default)s")
 

@@ -19,7 +19,7 @@ Block = Mapping[str, np.ndarray]
 
 
 class Predictor(Protocol):
-    """A trained model. Those of Spark ML score in the JVM; linear ones ``predict`` a column-by-row matrix."""
+    """A trained model. Those of Spark ML score in the JVM; all others ``predict`` a column-by-row matrix."""
 
     @property
     def importances(self) -> np.ndarray | None:
@@ -58,8 +58,9 @@ class Fit:
         return f"{self.model}_{self.repeat_no}" if self.repeat_no else self.model
 
     def per_fold(self, repeats: int = 1) -> list[Fit]:
-        """This fit once for every held-out fold."""
-        return [replace(self, repeat_no=repeat, fold=fold) for repeat in range(repeats) for fold in range(N_FOLDS)]
+        """This fit once for every held-out fold, of its own repeat and of those that follow."""
+        repeat_nos = range(self.repeat_no, self.repeat_no + repeats)
+        return [replace(self, repeat_no=repeat_no, fold=fold) for repeat_no in repeat_nos for fold in range(N_FOLDS)]
 
     def seed_for(self, step: int) -> int:
         """A seed that depends only on the fit's own seed, its fold and ``step``."""
@@ -126,7 +127,7 @@ def columns_of(fits: Sequence[Fit], available: Sequence[str]) -> list[str]:
     return [name for name in available if name in wanted]
 
 
-def as_block(batch: pa.RecordBatch) -> Block:
+def as_block(batch: pa.RecordBatch | pa.Table) -> Block:
     """A batch of numeric columns as a ``Block``."""
     return {name: batch[name].to_numpy(zero_copy_only=False).astype(float) for name in batch.column_names}
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.sql import derive
 from foldwise.learning.fits import Fit, Learner
 from foldwise.learning.settings import on_budget
-from foldwise.learning.trees import Boosting, Forest
+from foldwise.learning.trees import TreeLearner
 from foldwise.operators.preparation import filled_inputs, fit_robust_scales, rescale
 
 SCALED = "_scaled"
@@ -31,6 +31,6 @@ def models_on(inputs: Sequence[str], learners: Mapping[str, Learner], budget: fl
     """One model per learner. Trees read the inputs themselves and all other learners the scaled copies."""
     scaled = tuple(name + SCALED for name in inputs)
     return [
-        Fit(name, on_budget(learner, budget), tuple(inputs) if isinstance(learner, (Boosting, Forest)) else scaled)
+        Fit(name, on_budget(learner, budget), tuple(inputs) if isinstance(learner, TreeLearner) else scaled)
         for name, learner in learners.items()
     ]

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.features import FINAL_INPUTS, RAW_INPUTS
-from foldwise.functions.sql import derive, listed, numbers
+from foldwise.functions.sql import numbers
 from foldwise.learning.fits import Fit
 from foldwise.learning.inputs import IS_LABELLED
 from foldwise.learning.logistic import Logistic
-from foldwise.operators.preparation import fit_standard_scales, rescale
+from foldwise.learning.projection import Projection
+from foldwise.operators.preparation import RESCALED, expressions, fit_standard_scales
 
 INPUT_SETS = {"engineered": FINAL_INPUTS, "raw": RAW_INPUTS}
-STANDARDISED = "_standardised"
 
 
 def choose_checkpoint(checkpoints: DataFrame, input_set: str, checkpoint_id: int | None = None) -> Row:
@@ -29,21 +29,26 @@ def choose_checkpoint(checkpoints: DataFrame, input_set: str, checkpoint_id: int
 def _layer(checkpoint: Row, layer_no: int, inputs: str) -> str:
     """The array of a layer's units. Written out unit by unit, the code would be too large for the JVM to compile."""
     biases, weights = checkpoint[f"biases_{layer_no}"], checkpoint[f"weights_{layer_no}"]
-    width = len(weights) // len(biases)
-    products = f"zip_with(slice({numbers(weights)}, unit * {width} + 1, {width}), {inputs}, (w, x) -> w * x)"
+    # Naming the inputs more than once keeps Spark from computing them anew for every unit.
+    own_weights = f"slice({numbers(weights)}, unit * size({inputs}) + 1, size({inputs}))"
+    products = f"zip_with({own_weights}, {inputs}, (w, x) -> w * x)"
     return f"transform({numbers(biases)}, (bias, unit) -> tanh(aggregate({products}, bias, (a, b) -> a + b)))"
 
 
-def with_encoding(filled: DataFrame, checkpoint: Row) -> tuple[DataFrame, Fit]:
-    """The rows with the network's last layer added, and the model ``tab``: a logistic head on that layer.
+def fit_encoder(rows: DataFrame, checkpoint: Row) -> tuple[Projection, Fit]:
+    """A stage that adds the network's last layer, and the model ``tab``: a logistic head on that layer.
 
-    ``filled`` has the checkpoint's inputs without gaps. They are standardised by the labelled rows.
+    ``rows`` have the checkpoint's inputs. Their labelled rows standardise these, after which a gap counts as 0.
     """
     inputs = INPUT_SETS[checkpoint.input_set]
-    standardised = [name + STANDARDISED for name in inputs]
-    rows = rescale(filled, inputs, fit_standard_scales(filled.where(IS_LABELLED), inputs), suffix=STANDARDISED)
-    rows = derive(rows, hidden=_layer(checkpoint, 1, f"array({listed(standardised)})"))
-    rows = derive(rows, units=_layer(checkpoint, 2, "hidden"))
+    scales = fit_standard_scales(rows.where(IS_LABELLED), inputs)
+    standardised = expressions(inputs, scales, f"coalesce({RESCALED}, 0D)").values()
     encoding = {f"unit_{no}": f"units[{no}]" for no in range(len(checkpoint.biases_2))}
-    encoded = derive(rows, **encoding).drop(*standardised, "hidden", "units")
-    return encoded, Fit("tab", Logistic(), tuple(encoding))
+    encoder = (
+        Projection()
+        .then({"standardised": f"array({', '.join(standardised)})"})
+        .then({"hidden": _layer(checkpoint, 1, "standardised")})
+        .then({"units": _layer(checkpoint, 2, "hidden")})
+        .then(encoding, drop=["standardised", "hidden", "units"])
+    )
+    return encoder, Fit("tab", Logistic(), tuple(encoding))

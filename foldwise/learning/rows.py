@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import TypeVar
 
@@ -10,21 +10,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foldwise.functions.sql import quoted
+from foldwise.functions.sql import derive, quoted
 from foldwise.learning.fits import Block, Fit, as_block, columns_of
 from foldwise.operators.sums import Vectors, summed_vectors
-from foldwise.runtime import cut_lineage
+from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch
 
-PARTITION_ROWS = 100_000
+LEAST_PARTITION_ROWS = 5_000
 
 Item = TypeVar("Item")
 
 
 class TrainingRows:
-    """``rows`` need a unique ``row_id``, and the labels, inputs and folds that the fits name."""
+    """``rows`` need a unique ``row_id``, and the labels, inputs and folds that the fits name.
 
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = cut_lineage(rows)
+    ``derived`` columns are not stored; every pass computes them from their expressions.
+    """
+
+    def __init__(self, rows: DataFrame, derived: Mapping[str, str] | None = None, is_stored: bool = False) -> None:
+        self._stored, self._derived = rows if is_stored else cut_lineage(rows), dict(derived or {})
+        self.rows = self._with_derived(self._stored)
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, **self._derived) if self._derived else rows
+
+    def deriving(self, columns: Mapping[str, str]) -> TrainingRows:
+        """The same stored rows with further derived columns."""
+        return TrainingRows(self._stored, self._derived | columns, is_stored=True)
 
     @cached_property
     def _counts(self) -> tuple[int, dict[str, int]]:
@@ -32,6 +43,10 @@ class TrainingRows:
         n_rows, *n_present = self.rows.selectExpr("count(*)", *present).first()
         return n_rows, dict(zip(self.rows.columns, n_present))
 
+    @cached_property
+    def _checksums(self) -> dict[str, int]:
+        return checksums(self.rows)
+
     @property
     def n_rows(self) -> int:
         """How many rows there are."""
@@ -41,11 +56,27 @@ class TrainingRows:
         """Whether a column is null in any row."""
         return self._counts[1][column] < self.n_rows
 
+    def contents(self, fits: Sequence[Fit]) -> dict[str, int]:
+        """A checksum of every column that the fits read. It does not depend on the order of the rows."""
+        return {name: self._checksums[name] for name in sorted(columns_of(fits, self._checksums))}
+
+    def class_sizes(self, fits: Sequence[Fit]) -> list[tuple[int, int]]:
+        """For each fit, from how many rows it learns and how many of these are positive."""
+        pairs = (f"struct(count_if({fit.is_learned}), count_if({fit.is_learned} AND {fit.label} = 1))" for fit in fits)
+        return list(map(tuple, self.rows.selectExpr(*pairs).first()))
+
+    def sample(self, fits: Sequence[Fit], n_rows: int) -> Block:
+        """The columns of ``fits`` for about ``n_rows`` rows, drawn by their ids."""
+        drawn = self.rows.where(f"pmod(xxhash64(row_id, 'sample'), {max(self.n_rows, 1)}) < {n_rows}")
+        return as_block(fetch(drawn.select(columns_of(fits, self.rows.columns)), 2 * n_rows + 100))
+
     @cached_property
     def in_fixed_order(self) -> DataFrame:
-        """All rows, placed by their ids. Spark ML draws by position, so this makes a seed repeat its result."""
-        placed = self.rows.repartition(self.n_rows // PARTITION_ROWS + 1, "row_id")
-        return cut_lineage(placed.sortWithinPartitions("row_id"))
+        """All rows, placed by their ids. Spark ML draws by position, so on one cluster a seed repeats its result."""
+        for_memory = -(-8 * self.n_rows * len(self._stored.columns) // PARTITION_BYTES)
+        for_cores = min(core_count(self.rows.sparkSession), self.n_rows // LEAST_PARTITION_ROWS)
+        placed = self._stored.repartition(max(for_memory, for_cores), "row_id").sortWithinPartitions("row_id")
+        return self._with_derived(cut_lineage(placed))
 
     def total(
         self,

@@ -10,28 +10,25 @@ from foldwise.learning.fits import Learner
 from foldwise.learning.logistic import Logistic
 from foldwise.learning.network import Network
 from foldwise.learning.search import Range, SearchSpace
-from foldwise.learning.trees import DEEPEST_TREE, Boosting, Forest
+from foldwise.learning.spark_ml import GradientBoosted
+from foldwise.learning.trees import Boosting, Forest, TreeLearner
 
 log = logging.getLogger(__name__)
 
-# Searches make hundreds of fits, so their boosters grow the same trees in fewer and larger steps.
-TREES_PER_SEARCH_STEP = 90
-
 STANDARD_BOOSTER = Boosting(n_trees=400, max_depth=4, learning_rate=0.05, positive_weight=9)
-SELECTION_BOOSTER = replace(STANDARD_BOOSTER, n_trees=250, trees_per_step=TREES_PER_SEARCH_STEP)
+SELECTION_BOOSTER = replace(STANDARD_BOOSTER, n_trees=250)
 WEIGHTED_BOOSTER = Boosting(n_trees=300, max_depth=5, learning_rate=0.1, positive_weight=9)
 
 # The three boosters of the stack, under the names of their columns in the score cache, before any tuning:
-# a plain one, one with large leaves and few inputs per split, and one with coarse bins and strong damping.
+# a plain one, one with large leaves and few inputs per split, and one with coarse bins and a strong penalty.
 STACK_BOOSTERS = {
-    "xgb": Boosting(400, 4, 0.03, trees_per_step=TREES_PER_SEARCH_STEP),
-    "lgbm": Boosting(500, 5, 0.03, column_share=0.3, min_leaf_rows=20, trees_per_step=TREES_PER_SEARCH_STEP),
-    "cat": Boosting(500, 5, 0.03, min_leaf_rows=5, damping=0.1, max_bins=16, trees_per_step=TREES_PER_SEARCH_STEP),
+    "xgb": Boosting(400, 4, 0.03),
+    "lgbm": Boosting(500, 5, 0.03, column_share=0.3, min_leaf_rows=20),
+    "cat": Boosting(500, 5, 0.03, l2=3, max_bins=16),
 }
 
 RAW_INPUT_BOOSTER = Boosting(700, 5, learning_rate=0.085, positive_weight=6.7, subsample=0.95, min_leaf_rows=15)
-# Spark ML has no random cuts, so these trees differ by their rows and inputs alone.
-RANDOMISED_FOREST = Forest(500, DEEPEST_TREE, min_leaf_rows=1, split_inputs="3", draws_per_row=0.3)
+RANDOMISED_FOREST = Forest(500, max_depth=30, min_leaf_rows=1, split_inputs=3, subsample=0.3)
 LINEAR_BASELINE = Logistic(balanced=True, standardise=True)
 
 FIRST_MODELS = {
@@ -48,6 +45,13 @@ BASE_LEARNERS = {
 }
 UNTUNED_STACK_LEARNERS = {"mlp": BASE_LEARNERS["network"], "rf": BASE_LEARNERS["forest"]}
 
+CURVE_BOOSTERS = {
+    "base": STANDARD_BOOSTER,
+    **{f"rate_{rate}": replace(STANDARD_BOOSTER, learning_rate=rate) for rate in (0.01, 0.1, 0.15)},
+    "min_child_weight_8": replace(STANDARD_BOOSTER, min_child_weight=8),
+    "gamma_0.4": replace(STANDARD_BOOSTER, gamma=0.4),
+}
+
 # Trees, depth, learning rate, positive weight, row share.
 BOOSTER_GRID = (
     Boosting(300, 4, 0.05, 9, 0.8),
@@ -93,10 +97,12 @@ _SAMPLING_RANGES = {"subsample": Range(0.6, 1), "column_share": Range(0.3, 0.8)}
 
 BOOSTER_SPACE = SearchSpace(STACK_BOOSTERS["lgbm"], _RANGES | {"subsample": Range(0.6, 1)})
 STACK_SPACES = {
-    "xgb": SearchSpace(STACK_BOOSTERS["xgb"], _RANGES | _SAMPLING_RANGES | {"damping": Range(0.02, 0.1)}),
+    "xgb": SearchSpace(
+        STACK_BOOSTERS["xgb"], _RANGES | _SAMPLING_RANGES | {"min_child_weight": Range(1, 8), "gamma": Range(0, 0.4)}
+    ),
     "lgbm": SearchSpace(STACK_BOOSTERS["lgbm"], _RANGES | _SAMPLING_RANGES | {"min_leaf_rows": Range(5, 40, step=1)}),
     "cat": SearchSpace(
-        STACK_BOOSTERS["cat"], _RANGES | {"n_trees": Range(200, 600, step=50), "damping": Range(0.05, 0.2)}, n_trials=25
+        STACK_BOOSTERS["cat"], _RANGES | {"n_trees": Range(200, 600, step=50), "l2": Range(1, 10)}, n_trials=25
     ),
 }
 
@@ -108,9 +114,12 @@ SYNONYMS = {
     "scale_pos_weight": "positive_weight",
     "colsample_bytree": "column_share",
     "min_child_samples": "min_leaf_rows",
+    "reg_alpha": "l1",
+    "reg_lambda": "l2",
+    "l2_leaf_reg": "l2",
 }
-# Their settings for which Spark ML's trees have no counterpart.
-FOREIGN_PARAMETERS = {"min_child_weight", "num_leaves", "gamma", "reg_alpha", "reg_lambda", "l2_leaf_reg"}
+# Their settings that mean nothing for trees which grow level by level.
+FOREIGN_PARAMETERS = {"num_leaves"}
 
 _KINDS = {field.name: type(field.default) for field in fields(Boosting)}
 
@@ -129,13 +138,18 @@ def with_parameters(booster: Boosting, parameters: Mapping[str, float | None]) -
     if unknown := given.keys() - _KINDS.keys() - FOREIGN_PARAMETERS:
         raise ValueError(f"Unknown booster parameters: {sorted(unknown)}")
     if skipped := given.keys() & FOREIGN_PARAMETERS:
-        log.warning("Spark ML's trees have no settings like %s", sorted(skipped))
+        log.warning("The booster has no settings like %s", sorted(skipped))
     return replace(booster, **{name: _KINDS[name](value) for name, value in given.items() if name in _KINDS})
 
 
+def tuned_booster(model: str, parameters: Mapping[str, float | None]) -> Boosting:
+    """A model's entry of a tuned-parameter file, laid over that model's own defaults."""
+    return with_parameters(STACK_BOOSTERS.get(model, STANDARD_BOOSTER), parameters)
+
+
 def on_budget(learner: Learner, budget: float) -> Learner:
     """The learner with its number of trees multiplied by ``budget``, for a quicker or a more thorough run."""
-    if not isinstance(learner, (Boosting, Forest)):
+    if not isinstance(learner, (TreeLearner, GradientBoosted)):
         return learner
     return replace(learner, n_trees=_scaled(learner.n_trees, budget))
 

@@ -9,8 +9,8 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,16 @@ class SparkMlModel(NamedTuple):
 
     inputs: Inputs
     scorer: Scorer
-    vector_importances: Callable[[], Sequence[float]] | None = None
+    classifier: Transformer | None = None
+
+    @classmethod
+    def of_classifier(cls, inputs: Inputs, classifier: Transformer) -> SparkMlModel:
+        """From a fitted classifier that adds a ``probability`` vector."""
+
+        def scorer(rows: DataFrame) -> DataFrame:
+            return classifier.transform(rows).withColumn("prediction", vector_to_array("probability")[1])
+
+        return cls(inputs, scorer, classifier)
 
     def fill_scores(self, rows: DataFrame, fit: Fit) -> DataFrame:
         """Put the model's probabilities into the fit's score column, for the rows that the fit scores."""
@@ -68,7 +77,8 @@ class SparkMlModel(NamedTuple):
 
     @property
     def importances(self) -> np.ndarray | None:
-        return self.vector_importances and self.inputs.per_input(np.abs(list(self.vector_importances())))
+        weights = getattr(self.classifier, "featureImportances", None)
+        return None if weights is None else self.inputs.per_input(weights.toArray())
 
 
 class SparkMlLearner(ABC):
@@ -102,11 +112,6 @@ def class_sizes(examples: DataFrame) -> tuple[int, int]:
     return tuple(examples.selectExpr("count(*)", "count_if(label = 1)").first())
 
 
-def probability_scorer(transform: Callable[[DataFrame], DataFrame]) -> Scorer:
-    """The scorer of a classification model's ``transform``."""
-    return lambda rows: transform(rows).withColumn("prediction", vector_to_array("probability")[1])
-
-
 @dataclass(frozen=True)
 class Classifier(SparkMlLearner):
     """Any ``pyspark.ml`` classifier, built by ``make(n_rows)``. Classes are balanced if it has a ``weightCol``."""
@@ -118,7 +123,7 @@ class Classifier(SparkMlLearner):
         estimator, settings = self.make(n_rows), {"weightCol": "weight", "seed": inputs.fit.seed}
         overrides = {estimator.getParam(name): value for name, value in settings.items() if estimator.hasParam(name)}
         model = estimator.fit(weighted(examples, *balanced_weights(n_rows, n_positive)), overrides)
-        return SparkMlModel(inputs, probability_scorer(model.transform))
+        return SparkMlModel.of_classifier(inputs, model)
 
 
 def logistic(c: float = 1.0) -> Classifier:
@@ -126,6 +131,43 @@ def logistic(c: float = 1.0) -> Classifier:
     return Classifier(lambda n_rows: LogisticRegression(regParam=1 / (c * n_rows), standardization=False))
 
 
+class _LeanBoostedModel(GBTClassificationModel):
+    """PySpark would build a wrapper for each single tree as soon as a model is fitted, which takes longer than that."""
+
+    trees = None
+
+
+class _LeanBooster(GBTClassifier):
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _LeanBoostedModel(java_model)
+
+
+@dataclass(frozen=True)
+class GradientBoosted(SparkMlLearner):
+    """Spark's ``GBTClassifier``. It takes gradient steps, not Newton steps, and a pass per level of every tree."""
+
+    n_trees: int = 400
+    max_depth: int = 4
+    step_size: float = 0.05
+    positive_weight: float = 9.0
+    subsample: float = 0.8
+    column_share: float = 0.5
+    min_leaf_rows: int = 10
+
+    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
+        booster = _LeanBooster(
+            maxIter=self.n_trees,
+            maxDepth=self.max_depth,
+            stepSize=self.step_size,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(float(self.column_share)),
+            minInstancesPerNode=self.min_leaf_rows,
+            weightCol="weight",
+            seed=inputs.fit.seed,
+        )
+        return SparkMlModel.of_classifier(inputs, booster.fit(weighted(examples, 1, self.positive_weight)))
+
+
 @dataclass(frozen=True)
 class Isotonic(SparkMlLearner):
     """The non-decreasing function of one input with the least squared error. One class alone gives no scores."""

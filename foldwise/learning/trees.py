@@ -1,148 +1,229 @@
-"""Boosted trees and forests. Spark ML grows every tree, and searches every split on all rows of the fit.
-
-Ensembles stay JVM objects here, because PySpark's model classes build a Python wrapper for each single tree,
-which takes longer than growing it.
-"""
+"""Boosted trees and forests. All their fits in a job share the passes of ``growth``. Gaps need no filling."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
+from math import ceil, log, sqrt
+from typing import NamedTuple
+
+import numpy as np
+
+from foldwise.learning.binning import to_bins
+from foldwise.learning.fits import Fit, sigmoid
+from foldwise.learning.groves import BinnedRows, Grove, Shape
+from foldwise.learning.growth import Growth, Recipe
+from foldwise.learning.rows import TrainingRows
+
+# Limits on a model, on the part of a forest that grows at one time, and on the histograms of one of its groves.
+MAX_LEAVES = 10_000_000
+MAX_GROWING_LEAVES = 2_500_000
+MAX_GROVE_CELLS = 2**23
+MAX_GROVE_TREES = 25
+
+# Gradients are rounded to multiples of this, which doubles add up exactly in any order.
+GRAIN = 2.0**-20
+NOISE_GAIN = 1e-9
+LONGEST_STEP = 4.0
+
+
+class TreeModel(NamedTuple):
+    """Trees with the bin edges of their inputs. A forest has no ``first_margin``, and averages its trees."""
+
+    edges: Sequence[np.ndarray]
+    n_bins: int
+    first_margin: float | None
+    groves: list[Grove]
+
+    @property
+    def n_trees(self) -> int:
+        """How many trees there are."""
+        return sum(grove.n_trees for grove in self.groves)
+
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        return self.staged(inputs, [self.n_trees])[0]
+
+    def staged(self, inputs: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
+        """For each of the rising ``sizes``, the probabilities from so many of the first trees."""
+        rows, sums = BinnedRows.of(to_bins(inputs, self.edges), self.n_bins), np.zeros((len(sizes), inputs.shape[1]))
+        for grove, first in zip(self.groves, accumulate((grove.n_trees for grove in self.groves), initial=0)):
+            bounds = np.clip(np.array([0, *sizes]) - first, 0, grove.n_trees)
+            for stage in np.flatnonzero(np.diff(bounds)):
+                sums[stage] += grove.margins(rows, slice(bounds[stage], bounds[stage + 1]))
+        sums = sums.cumsum(0)
+        return sums / np.c_[sizes] if self.first_margin is None else sigmoid(self.first_margin + sums)
+
+    def n_leaves(self) -> np.ndarray:
+        """How many leaves each tree has."""
+        return np.concatenate([grove.n_leaves() for grove in self.groves])
+
+    @property
+    def importances(self) -> np.ndarray:
+        levels = (level for grove in self.groves for level in grove.nodes())
+        return sum(np.bincount(level["column"], level["gain"], len(self.edges)) for level in levels)
+
+
+@dataclass(frozen=True, kw_only=True)
+class TreeLearner(ABC):
+    """Splits are searched among ``max_bins`` bins per input, one of them for gaps, on the sums of all rows.
+
+    Only the edges of these bins come from a sample, of about ``edge_rows`` rows drawn by their ids.
+    """
 
-from py4j.java_gateway import JavaObject
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+    max_bins: int = 32
+    edge_rows: int = 20_000
+
+    def __post_init__(self) -> None:
+        if not (3 <= self.max_bins <= 256 and 0 < self.subsample <= 1 and min(self.n_trees, self.max_depth) >= 1):
+            raise ValueError(f"Trees need 3 to 256 bins, a share of the rows, and a number and depth from 1: {self}")
+
+    @staticmethod
+    def train(training: TrainingRows, fits: Sequence[Fit]) -> list[TreeModel]:
+        growth, models = Growth(training, fits), []
+        for no, fit in enumerate(fits):
+            edges = [growth.views[no].edges[column] for column in growth.columns[no]]
+            models.append(TreeModel(edges, fit.learner.max_bins, growth.recipes[no].first_margin, []))
+        for no, grove in growth.groves():
+            models[no].groves.append(grove)
+        return models
+
+    @abstractmethod
+    def recipe(self, fit: Fit, n_rows: int, n_positive: int) -> Recipe:
+        """How to grow a fit that learns from so many rows."""
+
+    def _groves(self, fit: Fit, trees_per_grove: int, leaves_per_tree: int) -> list[Grove]:
+        """The seedlings. Scoring broadcasts the model, so its largest possible size is checked before it grows."""
+        if (n_leaves := self.n_trees * leaves_per_tree) > MAX_LEAVES:
+            raise ValueError(f"A model of {n_leaves} leaves is too large to broadcast; grow fewer or smaller trees.")
+        seed, firsts = fit.seed_for(0), range(0, self.n_trees, trees_per_grove)
+        return [Grove(min(trees_per_grove, self.n_trees - first), seed << 32 | first) for first in firsts]
+
+    def _shape(self, fit: Fit, n_candidates: float) -> Shape:
+        n_inputs = len(fit.inputs)
+        return Shape(self.max_depth, self.max_bins, n_inputs, min(max(ceil(n_candidates), 1), n_inputs), self.subsample)
 
-from foldwise.functions.sql import derive, number
-from foldwise.learning.fits import balanced_weights
-from foldwise.learning.spark_ml import Inputs, SparkMlLearner, SparkMlModel, class_sizes, weighted
-from foldwise.runtime import concurrently
 
-DEEPEST_TREE = 30
-GROVES_AT_ONCE = 3
-MAX_BROADCAST_NODES = 20_000_000
+@dataclass(frozen=True)
+class Boosting(TreeLearner):
+    """Newton boosting of the log loss, in which every tree counts with ``learning_rate``.
 
+    A step grows ``1 / learning_rate`` trees at once, which differ by their ``subsample`` of the rows and their
+    ``column_share`` of the inputs. A new step starts in every pass while the earlier ones go deeper, so a fit takes
+    ``n_trees * learning_rate + max_depth`` passes. Splits and leaf values always use the margins of all finished
+    steps. ``one_by_one`` finishes each tree before the next begins: nearly the same model, for a pass per level.
 
-def _predicted(ensemble: JavaObject, rows: DataFrame) -> DataFrame:
-    """Add the ensemble's ``prediction``. Spark ML broadcasts the trees, so their size is checked."""
-    if (n_nodes := ensemble.totalNumNodes()) > MAX_BROADCAST_NODES:
-        raise ValueError(f"A model of {n_nodes} nodes is too large to broadcast; grow fewer or smaller trees.")
-    return DataFrame(ensemble.transform(rows._jdf), rows.sparkSession)
+    Each side of a split needs ``min_child_weight`` of summed ``weight * p * (1 - p)``, and as much of it as
+    ``min_leaf_rows`` average rows of the node have. A split must lower the summed loss by more than ``gamma``.
+    ``l1`` and ``l2`` penalise the leaf values.
+    """
 
+    n_trees: int = 400
+    max_depth: int = 4
+    learning_rate: float = 0.05
+    positive_weight: float = 9.0
+    subsample: float = 0.8
+    column_share: float = 0.5
+    min_leaf_rows: int = 0
+    min_child_weight: float = 1.0
+    gamma: float = 0.0
+    l1: float = 0.0
+    l2: float = 1.0
+    one_by_one: bool = False
 
-def _summed(spark: SparkSession, ensembles: list[JavaObject], weights: JavaObject | float) -> JavaObject:
-    """One Spark ML model that adds up the weighted trees of several."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression, parts = jvm.org.apache.spark.ml.regression, [ensemble.trees() for ensemble in ensembles]
-    trees = new_array(regression.DecisionTreeRegressionModel, sum(map(len, parts)))
-    for part, start in zip(parts, accumulate(map(len, parts), initial=0)):
-        jvm.System.arraycopy(part, 0, trees, start, len(part))
-    if isinstance(weights, float):
-        weight, weights = weights, new_array(jvm.double, len(trees))
-        jvm.java.util.Arrays.fill(weights, weight)
-    return regression.GBTRegressionModel("trees", trees, weights, ensembles[0].numFeatures())
+    @property
+    def trees_per_step(self) -> int:
+        """As many as add up to one whole Newton step."""
+        return 1 if self.one_by_one else max(int(round(1 / self.learning_rate, 6)), 1)
 
+    def recipe(self, fit: Fit, n_rows: int, n_positive: int) -> Recipe:
+        steps = self._groves(fit, self.trees_per_step, min(2**self.max_depth, n_rows))
+        starts = [no * (self.max_depth if self.one_by_one else 1) for no in range(len(steps))]
+        prior = log((self.positive_weight * n_positive + 0.5) / (n_rows - n_positive + 0.5))
+        return Recipe(self._shape(fit, self.column_share * len(fit.inputs)), self._criterion(), steps, starts, prior)
 
-def _tree_model(inputs: Inputs, ensemble: JavaObject, probability: str) -> SparkMlModel:
-    def scorer(rows: DataFrame) -> DataFrame:
-        return derive(_predicted(ensemble, rows), prediction=probability)
+    def _criterion(self) -> _LogLoss:
+        limits = self.min_child_weight, self.min_leaf_rows, max(self.gamma, NOISE_GAIN)
+        return _LogLoss(self.learning_rate, self.positive_weight, self.l1, max(self.l2, GRAIN), *limits)
 
-    return SparkMlModel(inputs, scorer, lambda: ensemble.featureImportances().toArray())
 
+class _LogLoss(NamedTuple):
+    """A row pulls with the negative gradient of its weighted log loss, and its size is the curvature."""
 
-@dataclass(frozen=True)
-class Boosting(SparkMlLearner):
-    """Gradient boosting of the log loss. Gaps need no filling: a split can isolate them.
+    rate: float
+    positive_weight: float
+    l1: float
+    l2: float
+    least_weight: float
+    least_rows: int
+    least_gain: float
 
-    ``GBTClassifier`` passes over the rows once per level of every tree, and is used when ``trees_per_step`` is 1.
-    Otherwise that many randomised trees are grown in the same passes and make one Newton step together, as far
-    as so many single steps of ``learning_rate`` would go. ``damping`` is then added to each row's curvature.
-    """
+    def figures(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        p, weights = sigmoid(margins.astype(float)), np.where(labels, self.positive_weight, 1) / GRAIN
+        return (np.rint(np.stack([weights * (labels - p), weights * p * (1 - p)], 1)) * GRAIN).view(complex)[:, 0]
 
-    n_trees: int = 400
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    positive_weight: float = 9.0
-    subsample: float = 0.8
-    column_share: float = 0.5
-    min_leaf_rows: int = 10
-    damping: float = 0.05
-    max_bins: int = 32
-    trees_per_step: int = 50
-
-    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
-        spark, rows = examples.sparkSession, weighted(examples, 1, self.positive_weight)
-        tree = {
-            "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "subsamplingRate": self.subsample,
-            "featureSubsetStrategy": str(float(self.column_share)),
-            "seed": inputs.fit.seed,
-        }
-        if self.trees_per_step == 1:
-            boosted = GBTClassifier(maxIter=self.n_trees, stepSize=self.learning_rate, weightCol="weight", **tree)
-            grown = boosted._fit_java(rows)
-            return _tree_model(inputs, _summed(spark, [grown], grown.treeWeights()), "1 / (1 + exp(-2 * prediction))")
-
-        n_steps = -(-self.n_trees // self.trees_per_step)
-        tree_weight = (1 - (1 - self.learning_rate) ** (self.n_trees / n_steps)) * n_steps / self.n_trees
-        forest, forests = RandomForestRegressor(labelCol="target", weightCol="pull", bootstrap=False, **tree), []
-        rows = rows.selectExpr("features", "label", "weight", "0D AS margin")
-        for step in range(n_steps):
-            if forests:
-                moved = f"margin + {number(tree_weight * forest.getNumTrees())} * prediction AS margin"
-                rows = _predicted(forests[-1], rows).selectExpr("features", "label", "weight", moved)
-            residuals = rows.selectExpr(
-                "features",
-                "1 / (1 + exp(-margin)) AS p",
-                f"p * (1 - p) + {number(self.damping)} AS curvature",
-                "(label - p) / curvature AS target",
-                "weight * curvature AS pull",
-            )
-            forest.setNumTrees(len(range(step, self.n_trees, n_steps))).setSeed(inputs.fit.seed_for(step))
-            forests.append(forest._fit_java(residuals))
-        return _tree_model(inputs, _summed(spark, forests, tree_weight), "1 / (1 + exp(-prediction))")
+    def _shrunk(self, pull: np.ndarray) -> np.ndarray:
+        return pull - pull.clip(-self.l1, self.l1) if self.l1 else pull
 
+    def quality(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.square(self._shrunk(pull)) / (2 * (size + self.l2))
 
-@dataclass(frozen=True)
-class Forest(SparkMlLearner):
-    """An average of trees with balanced classes, each grown on its own resample of the rows.
+    def value(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return self.rate * (self._shrunk(pull) / (size + self.l2)).clip(-LONGEST_STEP, LONGEST_STEP)
+
+    def least_size(self, size: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+        return np.maximum(self.least_rows * size / np.maximum(n_rows, 1), max(self.least_weight, GRAIN))
+
+    def may_split(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """All stay open, so that every leaf gets its value on the last level, from the newest margins."""
+        return np.ones(size.shape, bool)
 
-    On labels of 0 and 1, regression trees make the splits that the Gini index would. ``split_inputs`` is Spark's
-    ``featureSubsetStrategy``. A tree draws each row ``draws_per_row`` times on average; less makes trees differ more.
 
-    The trees grow in groves of ``trees_per_grove``. Spark ML caches two numbers per row and tree while it grows
-    them, and a task updates the histograms of all their open nodes, so small groves need far less memory.
+@dataclass(frozen=True)
+class Forest(TreeLearner):
+    """An average of trees with balanced classes, each grown on its own ``subsample`` of the rows.
+
+    The default share is that which a bootstrap draws at least once. A split chooses among ``split_inputs`` of the
+    inputs, by default the root of their number. Leaves need ``min_leaf_rows``, and enough rows to keep a tree to
+    about ``max_leaves``, so the model stops growing with the table.
     """
 
     n_trees: int = 500
     max_depth: int = 12
     min_leaf_rows: int = 3
-    split_inputs: str = "sqrt"
-    draws_per_row: float = 1.0
-    max_bins: int = 32
-    trees_per_grove: int = 50
-
-    def fit(self, examples: DataFrame, inputs: Inputs) -> SparkMlModel:
-        spark, rows = examples.sparkSession, weighted(examples, *balanced_weights(*class_sizes(examples)))
-        n_groves = -(-self.n_trees // self.trees_per_grove)
-
-        def grow(grove_no: int) -> JavaObject:
-            grove = RandomForestRegressor(
-                numTrees=len(range(grove_no, self.n_trees, n_groves)),
-                maxDepth=self.max_depth,
-                maxBins=self.max_bins,
-                minInstancesPerNode=self.min_leaf_rows,
-                featureSubsetStrategy=self.split_inputs,
-                subsamplingRate=self.draws_per_row,
-                weightCol="weight",
-                cacheNodeIds=True,
-                seed=inputs.fit.seed_for(grove_no),
-            )
-            return grove._fit_java(rows)
-
-        groves = concurrently(spark, *(partial(grow, no) for no in range(n_groves)), at_once=GROVES_AT_ONCE)
-        return _tree_model(inputs, _summed(spark, groves, 1 / self.n_trees), "least(greatest(prediction, 0D), 1D)")
+    split_inputs: int | None = None
+    subsample: float = 0.632
+    max_leaves: int = 20_000
+
+    def recipe(self, fit: Fit, n_rows: int, n_positive: int) -> Recipe:
+        shape, n_drawn = self._shape(fit, self.split_inputs or sqrt(len(fit.inputs))), self.subsample * n_rows
+        least_rows = max(self.min_leaf_rows, ceil(n_drawn / self.max_leaves), 1)
+        n_leaves = max(min(2**self.max_depth, int(n_drawn / least_rows)), 1)
+        n_trees = min(max(MAX_GROVE_CELLS // (n_leaves * shape.n_candidates * shape.n_bins), 1), MAX_GROVE_TREES)
+        groves = self._groves(fit, n_trees, n_leaves)
+        starts = [no * n_trees * n_leaves // MAX_GROWING_LEAVES * self.max_depth for no in range(len(groves))]
+        return Recipe(shape, _Gini(max(n_rows - n_positive, 1) / max(n_positive, 1), least_rows), groves, starts)
+
+
+class _Gini(NamedTuple):
+    """A node's pull counts its positive rows and its size all its rows."""
+
+    positive_weight: float
+    least_rows: int
+    least_gain: float = NOISE_GAIN
+
+    def figures(self, labels: np.ndarray, margins: None) -> np.ndarray:
+        return labels + 1j
+
+    def quality(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return pull * self.value(pull, size)
+
+    def value(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return pull / np.maximum(pull + (size - pull) * (1 / self.positive_weight), NOISE_GAIN)
+
+    def least_size(self, size: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
+        return np.full(size.shape, self.least_rows)
+
+    def may_split(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (size >= 2 * self.least_rows) & (0 < pull) & (pull < size)

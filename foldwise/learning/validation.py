@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, named, over, quoted, text
 from foldwise.learning.fits import Fit, Trained, as_block, columns_of
+from foldwise.learning.growth import Growth
 from foldwise.learning.rows import TrainingRows
 from foldwise.learning.spark_ml import SparkMlModel
+from foldwise.learning.trees import Boosting
 from foldwise.operators import thresholds
 from foldwise.operators.folds import SEED, fold_column, with_fold_columns
 from foldwise.runtime import concurrently, fetch, literal_table, settle, union_all
 
-# Searches train this many models side by side, each on all its folds, and keep only their figures.
-MODELS_AT_ONCE = 4
-
 
 class Quality(NamedTuple):
     """A model's best threshold on its pooled out-of-fold scores, and the F1 there."""
@@ -101,16 +100,25 @@ class CrossValidation:
     A model is described by a ``Fit`` without a fold.
     """
 
-    def __init__(self, rows: DataFrame, repeats: int = 1, seed: int = SEED) -> None:
-        self.seed = seed
-        self.training = TrainingRows(rows if "fold" in rows.columns else with_fold_columns(rows, repeats, seed))
+    def __init__(
+        self, rows: DataFrame, repeats: int = 1, seed: int = SEED, derived: Mapping[str, str] | None = None
+    ) -> None:
+        folded = rows if "fold" in rows.columns else with_fold_columns(rows, repeats, seed)
+        self.seed, self.training = seed, TrainingRows(folded, derived)
         self.rows = self.training.rows
 
+    def _per_fold(self, models: Sequence[Fit], repeats: int = 1) -> list[Fit]:
+        return [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)]
+
     def cross_fit(self, models: Sequence[Fit], repeats: int = 1) -> list[Trained]:
         """Train every model once per held-out fold."""
-        return train_all(
-            self.training, [fit for model in models for fit in replace(model, seed=self.seed).per_fold(repeats)]
-        )
+        return train_all(self.training, self._per_fold(models, repeats))
+
+    def cross_fit_and_refit(self, models: Sequence[Fit]) -> tuple[list[Trained], list[Trained]]:
+        """The results of ``cross_fit`` and of ``refit``, from the same passes."""
+        whole = [replace(model, seed=self.seed) for model in models]
+        trained = train_all(self.training, whole + self._per_fold(models))
+        return trained[len(models) :], trained[: len(models)]
 
     def refit(self, models: Sequence[Fit]) -> list[Trained]:
         """Train every model on all rows."""
@@ -122,28 +130,24 @@ class CrossValidation:
 
     def scores(self, trained: Sequence[Trained]) -> DataFrame:
         """The out-of-fold scores as rows of ``row_id``, ``label``, ``model``, ``repeat_no``, ``fold`` and ``score``."""
-        in_python = [item for item in trained if not isinstance(item.predictor, SparkMlModel)]
-        parts = [_long_scores(self.rows, in_python)] if in_python else []
-        # Planning such a part broadcasts its model, which takes seconds for a large forest.
-        plans = (
-            partial(_long_scores, self.rows.where(item.fit.is_scored), [item])
-            for item in trained
-            if isinstance(item.predictor, SparkMlModel)
-        )
-        return union_all(parts + concurrently(self.rows.sparkSession, *plans))
-
-    def summaries(self, models: Sequence[Fit], repeats: int, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Cross-fit each model and summarise its ``scores``. Few models are held at a time, however many are tried."""
-
-        def summary(model: Fit) -> DataFrame:
-            return settle(summarise(self.scores(self.cross_fit([model], repeats))))
-
-        calls = (partial(summary, model) for model in models)
-        return union_all(concurrently(self.rows.sparkSession, *calls, at_once=MODELS_AT_ONCE))
+        parts = defaultdict(list)
+        for item in trained:
+            parts[item.fit.is_scored].append(item)
+        plans = (partial(_long_scores, self.rows.where(is_scored), own) for is_scored, own in parts.items())
+        return union_all(concurrently(self.rows.sparkSession, *plans))
+
+    def held_out_scores(self, models: Sequence[Fit], repeats: int = 1) -> DataFrame:
+        """The ``scores`` of models that are trained only to be measured. Boosters then keep none of their trees."""
+        boosters = [model for model in models if isinstance(model.learner, Boosting)]
+        others = [model for model in models if not isinstance(model.learner, Boosting)]
+        ways = [lambda: self.scores(self.cross_fit(others, repeats))] if others else []
+        if boosters:
+            ways.append(lambda: Growth(self.training, self._per_fold(boosters, repeats)).held_out_scores())
+        return union_all(concurrently(self.rows.sparkSession, *ways))
 
     def compare(self, models: Sequence[Fit], grid: thresholds.Grid = thresholds.FINE_GRID) -> dict[str, Quality]:
         """The ``pooled_quality`` of models that are trained only to be measured."""
-        return _qualities(self.summaries(models, 1, lambda scores: thresholds.best_thresholds(scores, ["model"], grid)))
+        return _qualities(thresholds.best_thresholds(self.held_out_scores(models), ["model"], grid))
 
     def pooled_quality(
         self, trained: Sequence[Trained], grid: thresholds.Grid = thresholds.FINE_GRID
@@ -153,7 +157,7 @@ class CrossValidation:
 
     def best_fold_f1(self, models: Sequence[Fit], repeats: int) -> DataFrame:
         """Per model, ``f1_mean`` and ``f1_std`` of the held-out folds' highest F1 at any threshold."""
-        folds = self.summaries(models, repeats, lambda scores: thresholds.fold_f1(scores, ["model"]))
+        folds = settle(thresholds.fold_f1(self.held_out_scores(models, repeats), ["model"]))
         return thresholds.fold_series(folds, ["model"], "optimistic_f1").drop("fold_f1")
 
     def overfit_gaps(self, trained: Sequence[Trained]) -> DataFrame:

@@ -1,72 +1,89 @@
-"""Ways to tame heavy tails and to fill gaps, prepared for every fold from the statistics of the other folds."""
+"""Ways to tame heavy tails and to fill gaps, prepared for every fold from the statistics of the other folds.
+
+The rows are stored once. A variant's statistics are a few numbers, which are applied as one expression per fold.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldwise.functions.features import FEATURES, FLAGS, HEAVY_TAILS, TELLING_GAPS, formula, signed_log
-from foldwise.functions.sql import cases, derive
-from foldwise.learning.fits import Fit
+from foldwise.functions.features import FEATURES, FLAGS, FORMS, HEAVY_TAILS, TELLING_GAPS, formula, signed_log
+from foldwise.functions.sql import number
+from foldwise.learning.fits import Fit, Learner
 from foldwise.learning.least_squares import LeastSquares
 from foldwise.learning.rows import TrainingRows
 from foldwise.learning.validation import train_all, with_scores
 from foldwise.operators import preparation
 from foldwise.operators.folds import N_FOLDS
-from foldwise.operators.ordering import exact_quantiles
-from foldwise.runtime import cut_lineage, settle
+from foldwise.operators.ordering import MEDIAN
+from foldwise.operators.preparation import PerFold, in_every_fold
 
 TAILS = ("kept", "winsorised", "signed_log")
 IMPUTATIONS = ("median", "median_flags", "regression")
-INPUTS = (*FEATURES, *FLAGS, "f12_sq")
-N_GROUPS = N_FOLDS * len(TAILS) * len(IMPUTATIONS)
+VARIANTS = {f"{tails}_{imputation}": (tails, imputation) for tails, imputation in product(TAILS, IMPUTATIONS)}
 
 CLIP_SHARES = {"low": Fraction(1, 100), "high": Fraction(99, 100)}
-BY_GROUP = ["group_no"]
-IS_FITTED = f"fold != group_no % {N_FOLDS}"
 
 
-def _once_per(rows: DataFrame, name: str, choices: tuple[str, ...], n_groups: int) -> DataFrame:
-    repeated = rows.select("*", F.posexplode(F.lit(list(choices))).alias(f"{name}_no", name))
-    return derive(repeated, group_no=f"group_no + {n_groups} * {name}_no")
+def _treated(feature: str, tails: str) -> str:
+    return f"{feature}_{tails}" if feature in HEAVY_TAILS else feature
+
+
+def _guessed(feature: str, tails: str) -> str:
+    return f"{feature}_{tails}_guessed"
 
 
-def _with_tails(rows: DataFrame) -> DataFrame:
-    limits = settle(exact_quantiles(rows.where(IS_FITTED), HEAVY_TAILS, CLIP_SHARES, BY_GROUP))
-    clipped = preparation.winsorise(rows, HEAVY_TAILS, limits, BY_GROUP, suffix="_clipped")
-    forms = {x: cases("tails", dict(zip(TAILS, (x, f"{x}_clipped", signed_log(x))))) for x in HEAVY_TAILS}
-    return derive(_once_per(clipped, "tails", TAILS, N_FOLDS), **forms)
+def _columns(inputs: PerFold) -> dict[str, str]:
+    return {f"{name}_{fold}": version for name, versions in inputs.items() for fold, version in enumerate(versions)}
 
 
-def _with_imputations(rows: DataFrame) -> DataFrame:
-    n_groups, others = N_FOLDS * len(TAILS), [name for name in FEATURES if name not in TELLING_GAPS]
-    medians = preparation.fit_medians(rows.where(IS_FITTED), FEATURES, BY_GROUP)
-    given = derive(rows, **{f"{name}_given": name for name in TELLING_GAPS})
-    training = TrainingRows(preparation.fill_gaps(given, FEATURES, medians, BY_GROUP).fillna(0.0, FEATURES))
-    regressions = [
-        Fit(f"{name}_guess", LeastSquares(), others, group % N_FOLDS, label=f"{name}_given", group=group)
-        for name in TELLING_GAPS
-        for group in range(n_groups)
+def _per_fold(name: str, learner: Learner, inputs: Sequence[str], label: str | None = None) -> list[Fit]:
+    """Each fold's fit reads that fold's own version of the inputs, and of the ``label`` if one is named."""
+    return [
+        Fit(name, learner, tuple(f"{x}_{fold}" for x in inputs), fold, label=f"{label}_{fold}" if label else "label")
+        for fold in range(N_FOLDS)
     ]
-    planes = [item.for_any_row(item.fit.model) for item in train_all(training, regressions)]
-    return derive(
-        _once_per(with_scores(training.rows, planes), "imputation", IMPUTATIONS, n_groups),
-        **{x: f"IF(imputation = 'regression', coalesce({x}_given, {x}_guess), {x})" for x in TELLING_GAPS},
-        **{flag: f"IF(imputation = 'median_flags', {flag}, 0)" for flag in FLAGS},
-        f12_sq=formula("f12_sq"),
-    )
-
-
-def prepared_variants(folded: DataFrame) -> DataFrame:
-    """Each row's robustly scaled ``INPUTS`` once per ``tails``, ``imputation`` and held-out fold.
-
-    These combinations are numbered in ``group_no``, whose remainder by the number of folds is the held-out one.
-    """
-    kept = ["row_id", "label", "fold", f"explode(sequence(0, {N_FOLDS - 1})) AS group_no"]
-    rows = _with_imputations(_with_tails(preparation.build_inputs(cut_lineage(folded), FEATURES + FLAGS, kept)))
-    keys = ["row_id", "label", "fold", "group_no", "tails_no", "tails", "imputation_no", "imputation"]
-    rows = cut_lineage(rows.select(*keys, *INPUTS))
-    scales = settle(preparation.fit_robust_scales(rows.where(IS_FITTED), INPUTS, BY_GROUP))
-    return preparation.rescale(rows, INPUTS, scales, BY_GROUP)
+
+
+def _with_tails_treated(rows: DataFrame) -> PerFold:
+    clipped = preparation.by_fold(rows, in_every_fold(HEAVY_TAILS), CLIP_SHARES, preparation.CLIPPED)
+    treated = in_every_fold([x for x in FEATURES if x not in HEAVY_TAILS])
+    for x in HEAVY_TAILS:
+        forms = [x] * N_FOLDS, clipped[x], [signed_log(x)] * N_FOLDS
+        treated |= {_treated(x, tails): versions for tails, versions in zip(TAILS, forms)}
+    return treated
+
+
+def _filled_by_regression(training: TrainingRows, treated: PerFold, filled: PerFold) -> PerFold:
+    others = [x for x in FEATURES if x not in TELLING_GAPS]
+    targets = {_guessed(x, tails): treated[_treated(x, tails)] for x in TELLING_GAPS for tails in TAILS}
+    fits = []
+    for x, tails in product(TELLING_GAPS, TAILS):
+        name = _guessed(x, tails)
+        fits += _per_fold(name, LeastSquares(), [_treated(other, tails) for other in others], label=name)
+    columns, guessed = _columns(filled | targets), {name: [] for name in targets}
+    for fit, plane in train_all(training.deriving(columns), fits):
+        terms = " + ".join(f"{number(slope)} * {columns[x]}" for slope, x in zip(plane.slopes, fit.inputs))
+        guessed[fit.model].append(f"coalesce({columns[fit.label]}, {number(plane.intercept)} + {terms})")
+    return guessed
+
+
+def _inputs(tails: str, imputation: str) -> list[str]:
+    guessed = TELLING_GAPS if imputation == "regression" else ()
+    values = (_guessed(x, tails) if x in guessed else _treated(x, tails) for x in FEATURES)
+    return [*values, *(FLAGS if imputation == "median_flags" else ()), "f12_sq"]
+
+
+def variant_scores(training: TrainingRows, learner: Learner, variants: Mapping[str, tuple] = VARIANTS) -> DataFrame:
+    """The folded rows with an out-of-fold score column per variant, whose inputs are all robustly scaled."""
+    treated = _with_tails_treated(training.rows)
+    filled = preparation.by_fold(training.rows, treated, MEDIAN, preparation.FILLED_OR_ZERO)
+    extras = {flag: [formula(flag)] * N_FOLDS for flag in FLAGS} | {"f12_sq": list(map(FORMS["sq"], filled["f12"]))}
+    unscaled = filled | _filled_by_regression(training, treated, filled) | extras
+    prepared = training.deriving(_columns(preparation.robustly_scaled_by_fold(training.rows, unscaled)))
+    fits = [fit for name, variant in variants.items() for fit in _per_fold(name, learner, _inputs(*variant))]
+    return with_scores(prepared.rows, train_all(prepared, fits)).select("row_id", "label", *variants)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from foldwise.functions import gates
 from foldwise.functions.features import row_mean
-from foldwise.functions.sql import derive, named, number, over
+from foldwise.functions.sql import derive, named, number, over, text
 from foldwise.functions.statistics import array_mean, array_standard_error, pearson
+from foldwise.operators.ordering import average_ranks
 from foldwise.operators.thresholds import by_model
 from foldwise.runtime import union_all
 
@@ -72,6 +73,12 @@ def source_summary(stored: DataFrame, expected_ids: DataFrame) -> DataFrame:
     )
 
 
+def rank_shares(cache: DataFrame, models: Sequence[str], suffix: str = "") -> DataFrame:
+    """Per ``row_id``, each model's average rank over the number of rows; with ``suffix``, under new names."""
+    shares = {model + suffix: f"max(IF(feature = {text(model)}, rank_share, NULL))" for model in models}
+    return average_ranks(cache, models, carry=["row_id"]).groupBy("row_id").agg(*named(**shares))
+
+
 def candidate_coverage(cache: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per run its ``n_columns`` and ``is_complete``: whether it has a number in each of them for every cached row."""
     offered = candidates.selectExpr(

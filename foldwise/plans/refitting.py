@@ -1,4 +1,4 @@
-"""Scoring new exam rows from saved settings."""
+"""Scoring new exam rows from saved settings, or from a saved model."""
 
 from __future__ import annotations
 
@@ -8,18 +8,42 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.features import FINAL_INPUTS
+from foldwise.functions.features import FINAL_INPUTS, TELLING_GAPS
+from foldwise.functions.sql import number
 from foldwise.learning import pretrained, settings
-from foldwise.learning.inputs import model_inputs, models_on, with_scaled_copies
+from foldwise.learning.feature_sets import FeatureSet
+from foldwise.learning.inputs import models_on
 from foldwise.learning.rows import TrainingRows
+from foldwise.learning.saved import SavedModel, decision_stage, scoring_stages
+from foldwise.learning.stacking import fit_stack
 from foldwise.learning.trees import Boosting
-from foldwise.learning.validation import train_all, with_scores
+from foldwise.learning.validation import train_all
+from foldwise.operators import scores, strategies, thresholds
 from foldwise.operators.folds import SEED
-from foldwise.runtime import literal_table
+from foldwise.runtime import concurrently, cut_lineage, literal_table
 from foldwise.sources.parameters import Parameters, read_document, workspace_document
+from foldwise.sources.predictions import write_predictions
 from foldwise.sources.schemas import ALL_MODELS
 from foldwise.sources.store import Output
-from foldwise.sources.tables import DataDir, read_table, read_train_and_exam
+from foldwise.sources.tables import DataDir, read_caches, read_numbered, read_table
+
+SETTINGS_SCHEMA = "model STRING, setting STRING, value DOUBLE, applied BOOLEAN"
+
+
+def _saved_settings(
+    spark: SparkSession, data_dir: DataDir, workspace_id: int | None, params_path: str | None
+) -> tuple[int | None, Parameters]:
+    if params_path:
+        return workspace_id, read_document(spark, params_path)
+    return workspace_document(read_table(spark, data_dir, "run_files"), workspace_id)
+
+
+def _boosters(saved: Parameters) -> dict[str, Boosting]:
+    boosters = {}
+    for model, untuned in settings.STACK_BOOSTERS.items():
+        applicable = {name: value for name, value in (saved.get(model) or {}).items() if settings.is_applicable(name)}
+        boosters[model] = settings.with_parameters(untuned, applicable)
+    return boosters
 
 
 def _settings_report(boosters: Mapping[str, Boosting], saved: Parameters) -> Iterator[tuple]:
@@ -31,6 +55,21 @@ def _settings_report(boosters: Mapping[str, Boosting], saved: Parameters) -> Ite
                 yield model, name, value, False
 
 
+def _base_models(spark: SparkSession, data_dir: DataDir, boosters: Mapping[str, Boosting], seed: int) -> SavedModel:
+    """The preparation and all six base models, fitted on the training rows."""
+    train, feature_set = read_table(spark, data_dir, "train_rows"), FeatureSet.named(FINAL_INPUTS)
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("A refit needs training rows of both classes.")
+    checkpoint = pretrained.choose_checkpoint(read_table(spark, data_dir, "network_weights"), "engineered")
+    preparation = feature_set.fit(train)
+    encoder, head = pretrained.fit_encoder(preparation.transform(train), checkpoint)
+    models = [*models_on(FINAL_INPUTS, boosters | settings.UNTUNED_STACK_LEARNERS), head]
+    training = TrainingRows(encoder.transform(preparation.transform(train)))
+    refitted = train_all(training, [replace(model, seed=seed) for model in models])
+    used = {"learners": {model.model: asdict(model.learner) for model in models}, "inputs": FINAL_INPUTS, "seed": seed}
+    return SavedModel([preparation, encoder, *scoring_stages(refitted)], list(feature_set.columns), used)
+
+
 def refit_exam_scores(
     spark: SparkSession,
     data_dir: DataDir,
@@ -45,29 +84,12 @@ def refit_exam_scores(
     ``workspace_id``, by default the lowest workspace whose file is readable. Writes ``exam_scores``, from which
     ``finalize_from_cache`` predicts, and ``settings``: those used, and the saved ones that were not applied.
     """
-    if params_path:
-        saved = read_document(spark, params_path)
-    else:
-        workspace_id, saved = workspace_document(read_table(spark, data_dir, "run_files"), workspace_id)
-    boosters = {}
-    for model, untuned in settings.STACK_BOOSTERS.items():
-        applicable = {name: value for name, value in (saved.get(model) or {}).items() if settings.is_applicable(name)}
-        boosters[model] = settings.with_parameters(untuned, applicable)
-
-    filled = model_inputs(read_train_and_exam(spark, data_dir), FINAL_INPUTS, ["split"])
-    checkpoint = pretrained.choose_checkpoint(read_table(spark, data_dir, "network_weights"), "engineered")
-    rows, head = pretrained.with_encoding(with_scaled_copies(filled, FINAL_INPUTS), checkpoint)
-    training = TrainingRows(rows.where("split = 'train'"))
-    if training.rows.select("label").distinct().count() < 2:
-        raise ValueError("A refit needs training rows of both classes.")
-    models = [*models_on(FINAL_INPUTS, boosters | settings.UNTUNED_STACK_LEARNERS), head]
-    refitted = train_all(training, [replace(model, seed=seed) for model in models])
-
-    output, exam = Output(spark, output_dir, "refit_exam_scores"), rows.where("split = 'exam'")
-    report = _settings_report(boosters, saved)
+    workspace_id, saved = _saved_settings(spark, data_dir, workspace_id, params_path)
+    boosters, output = _boosters(saved), Output(spark, output_dir, "refit_exam_scores")
+    scored = _base_models(spark, data_dir, boosters, seed).predict(read_table(spark, data_dir, "exam_rows"))
     output.publish(
-        exam_scores=with_scores(exam, refitted).selectExpr("row_id", *ALL_MODELS, "localtimestamp() AS scored_at"),
-        settings=literal_table(spark, report, "model STRING, setting STRING, value DOUBLE, applied BOOLEAN"),
+        exam_scores=scored.selectExpr("row_id", *ALL_MODELS, "localtimestamp() AS scored_at"),
+        settings=literal_table(spark, _settings_report(boosters, saved), SETTINGS_SCHEMA),
     )
     constants = {
         "workspace_id": F.lit(workspace_id).cast("long"),
@@ -75,3 +97,74 @@ def refit_exam_scores(
         "max_depths": F.lit([booster.max_depth for booster in boosters.values()]),
     }
     return output.table("exam_scores").read().drop("scored_at").withColumns(constants)
+
+
+def save_stack(
+    spark: SparkSession,
+    data_dir: DataDir,
+    model_dir: str,
+    output_dir: str | None = None,
+    workspace_id: int | None = None,
+    params_path: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Fit the six base models and their meta-model, and save them with preparation and threshold in ``model_dir``.
+
+    The base models are those of ``refit_exam_scores``; the meta-model and its threshold are learned from the cached
+    rows that agree with the current labels. No exam row is read. Writes ``misaligned_rows``, and returns and writes
+    the ``settings``.
+    """
+    workspace_id, saved = _saved_settings(spark, data_dir, workspace_id, params_path)
+    boosters, output = _boosters(saved), Output(spark, output_dir, "save_stack")
+    caches, train = read_caches(spark, data_dir), read_table(spark, data_dir, "train_rows")
+    report = literal_table(spark, _settings_report(boosters, saved), SETTINGS_SCHEMA)
+
+    def meta_stages() -> list:
+        aligned = scores.agreeing_rows(*caches).join(train.select("row_id", "label"), ["row_id", "label"])
+        ensembles, meta_model = fit_stack(aligned, ALL_MODELS, seed)
+        threshold = thresholds.fit_threshold(ensembles.selectExpr("label", "stack AS score"))
+        return [*scoring_stages([meta_model]), decision_stage("stack", number(threshold))]
+
+    base, meta, _ = concurrently(
+        spark,
+        lambda: _base_models(spark, data_dir, boosters, seed),
+        meta_stages,
+        lambda: output.publish(settings=report, misaligned_rows=scores.misaligned_rows(*caches, train)),
+    )
+    used = base.settings | {"workspace_id": workspace_id}
+    SavedModel([*base.stages, *meta], base.columns, used, TELLING_GAPS, ALL_MODELS).save(spark, model_dir)
+    return report
+
+
+def score_saved_model(
+    spark: SparkSession, data_dir: DataDir, model_dir: str, output_dir: str | None = None, table: str = "exam_rows"
+) -> DataFrame:
+    """Predict the rows of any table from the model that a training job saved in ``model_dir``, fitting nothing.
+
+    Reads nothing else and leaves the model as it is. Writes ``predictions_csv``, ``predictions``, and
+    ``prediction_rates`` by the gaps that tell about the label.
+    """
+    model, output = SavedModel.load(spark, model_dir), Output(spark, output_dir, "score_saved_model")
+    shown = ["row_id", *model.score_columns, "score", "threshold", "prediction"]
+    predicted = cut_lineage(model.predict(read_numbered(spark, data_dir, table)).select(*shown, "gap_values"))
+    gaps = {name: f"gap_values[{no}]" for no, name in enumerate(model.gap_columns)}
+    concurrently(
+        spark,
+        lambda: write_predictions(output, predicted.select(shown)),
+        lambda: output.publish(prediction_rates=strategies.segment_rates(predicted, gaps=gaps).drop("model")),
+    )
+    return predicted.select(shown)
+
+
+def score_saved_stack(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    workspace_id: int | None = None,
+    params_path: str | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """Save the six-model stack as ``model`` with ``save_stack``, then predict the exam rows from those files alone."""
+    folder = Output(spark, output_dir, "score_saved_stack").folder
+    save_stack(spark, data_dir, f"{folder}/model", folder, workspace_id, params_path, seed)
+    return score_saved_model(spark, data_dir, f"{folder}/model", folder)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.features import TELLING_GAPS, row_mean
-from foldwise.functions.sql import derive, named, over
+from foldwise.functions.features import TELLING_GAPS
 from foldwise.learning.fits import Fit
-from foldwise.learning.logistic import Logistic
-from foldwise.learning.stacking import META_LEARNER, compare_ensembles, fit_stack
+from foldwise.learning.stacking import META_LEARNER, compare_ensembles, compare_sixth, fit_stack
 from foldwise.learning.validation import CrossValidation, with_scores
 from foldwise.operators import scores, strategies, thresholds
 from foldwise.operators.folds import SEED
@@ -40,27 +38,9 @@ def sixth_learner_comparison(
     Writes ``fold_comparison``, ``best_f1`` of the single models and ensembles, and ``misaligned_rows``.
     """
     caches = read_caches(spark, data_dir)
-    validation = CrossValidation(scores.agreeing_rows(*caches), seed=seed)
-    stacks = {"stack_five": BASE_MODELS, "stack_six": ALL_MODELS}
-    blends = {"blend_five": row_mean(BASE_MODELS), "blend_six": row_mean(ALL_MODELS)}
-    trained = validation.cross_fit([Fit(name, Logistic(), inputs) for name, inputs in stacks.items()])
-    scored = derive(with_scores(validation.rows, trained), **blends)
-
-    sides = {f"f1_{size}": f"max(IF(model = 'stack_{size}', f1, NULL))" for size in ("five", "six")}
-    per_stack = thresholds.repeated_fold_f1(scored, list(stacks), seed)
-    folds = per_stack.groupBy("repeat_no", "fold", "n_rows").agg(*named(**sides))
-    all_folds = over(())
-    comparison = derive(
-        derive(folds, delta="f1_six - f1_five"),
-        delta_mean=f"avg(delta) {all_folds}",
-        delta_se=f"stddev_samp(delta) {all_folds} / sqrt(count(*) {all_folds})",
-    )
+    comparison, best = compare_sixth(scores.agreeing_rows(*caches), seed)
     output = Output(spark, output_dir, "sixth_learner_comparison")
-    output.publish(
-        fold_comparison=derive(comparison, helps="delta_mean > 2 * delta_se"),
-        best_f1=thresholds.best_thresholds(thresholds.by_model(scored, [*ALL_MODELS, *stacks, *blends]), ["model"]),
-        misaligned_rows=scores.misaligned_rows(*caches),
-    )
+    output.publish(fold_comparison=comparison, best_f1=best, misaligned_rows=scores.misaligned_rows(*caches))
     return output.table("fold_comparison").read()
 
 

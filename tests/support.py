@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from foldwise.definitions import sql_definition
-from foldwise.functions.features import FINAL_INPUTS
+from foldwise.functions.features import FINAL_INPUTS, RAW_INPUTS
 from foldwise.sources.schemas import SCHEMAS
 from foldwise.sources.store import Table
 
@@ -124,12 +124,13 @@ def cross_fit_by_hand(rows: pd.DataFrame, inputs, folds=None, **settings) -> np.
     return scores
 
 
-def pretrained_by_hand(folder) -> np.ndarray:
-    """The exam rows' scores, in id order, from a logistic head on the newest network for the engineered inputs."""
-    rows = by_definition("feature_set_final", folder).to_pandas().sort_values("row_id")
-    network = load(folder, "network_weights").query("input_set == 'engineered'").sort_values("checkpoint_id").iloc[-1]
-    is_train, values = rows.label.notna(), rows[list(FINAL_INPUTS)].to_numpy(float)
-    values = (values - values[is_train].mean(0)) / values[is_train].std(0)
+def pretrained_by_hand(folder, input_set: str = "engineered") -> np.ndarray:
+    """The exam rows' scores, in id order, from a logistic head on the newest network for a set of inputs."""
+    job, inputs = ("feature_set_raw", RAW_INPUTS) if input_set == "raw" else ("feature_set_final", FINAL_INPUTS)
+    rows = by_definition(job, folder).to_pandas().sort_values("row_id")
+    network = load(folder, "network_weights").query("input_set == @input_set").sort_values("checkpoint_id").iloc[-1]
+    is_train, values = rows.label.notna(), rows[list(inputs)].to_numpy(float)
+    values = np.nan_to_num((values - np.nanmean(values[is_train], 0)) / np.nanstd(values[is_train], 0))
     for no in (1, 2):
         values = np.tanh(values @ network[f"weights_{no}"].reshape(-1, values.shape[1]).T + network[f"biases_{no}"])
     return logistic_by_hand(values[is_train], rows.label[is_train], values[~is_train])

@@ -8,12 +8,17 @@ import pandas as pd
 import pytest
 
 from foldwise.functions.features import FEATURES
-from foldwise.learning import settings
+from foldwise.learning import search, settings
+from foldwise.learning.ledger import Ledger
+from foldwise.learning.logistic import Logistic
+from foldwise.learning.nesting import NestedFolds
 from foldwise.learning.network import Network
-from foldwise.learning.trees import Forest
+from foldwise.learning.search import Range, SearchSpace
+from foldwise.learning.trees import Boosting, Forest
 from foldwise.operators.shuffling import with_each_input_shuffled
 from foldwise.plans import assessment, refitting, stacking
 from foldwise.sources.schemas import ALL_MODELS, BASE_MODELS
+from foldwise.sources.store import Table
 from tests.awkward_tables import at
 from tests.support import best_f1, f1_at, folds_by_hand, load, logistic_by_hand, pretrained_by_hand, stored, write_table
 
@@ -83,6 +88,15 @@ def test_every_preparation_equals_its_plain_version(spark, sample_dir):
     assert len(rows) == 9 and [row.f1 for row in rows if row.is_best] == [max(row.f1 for row in rows)]
 
 
+def test_the_variants_store_each_row_once(spark, awkward_dir, monkeypatch):
+    frame, tables = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: tables.append(checkpoint(rows)) or tables[-1])
+    assert assessment.preparation_comparison(spark, awkward_dir).count() == 9
+    (only,) = tables
+    assert (only.count(), len(only.columns)) == (len(load(awkward_dir, "train_rows")), len(FEATURES) + 3)
+
+
 def test_a_shuffle_moves_one_input_within_its_fold(spark):
     rows = spark.range(200).selectExpr("id AS row_id", "int(id % 5) AS fold", "id AS a", "id AS b")
     shuffled = with_each_input_shuffled(rows, ["a", "b"], 2, seed=1).toPandas().sort_values("row_id")
@@ -115,8 +129,29 @@ def test_nested_estimate_follows_from_its_predictions(spark, sample_dir, out, sm
     assert stored(spark, out, "settings").chosen.sum() == 15
 
 
+def test_an_outer_fold_influences_no_median_scale_setting_or_fit_that_is_used_on_it(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id AS row_id", "int(id % 5) AS fold", "sin(id) AS a", "cos(7 * id) AS full")
+    rows = rows.selectExpr("*", "IF(row_id % 7 = 0, NULL, full) AS b", "int(a + full + sin(31 * row_id) > 1) AS label")
+    moved = (f"IF(row_id % 10 = 0, 50 * {name} + 9, {name}) AS {name}" for name in "ab")
+    spoiled = rows.selectExpr("row_id", "fold", *moved, "IF(fold = 0, 1 - label, label) AS label")
+    spaces = {"boosted": SearchSpace(Boosting(10, 2, 0.1), {"positive_weight": Range(1, 9)})}
+
+    def build(rows, name: str) -> tuple[list, pd.Series]:
+        nested = NestedFolds(rows, ["a", "b"], seed=1)
+        ledger = Ledger(nested.validation, Table(spark, str(tmp_path / name)))
+        searches = search.tune_each(ledger, spaces, nested.tasks, 4)
+        scored = nested.stacked_scores([search.best_learners(own) | {"linear": Logistic(0.1)} for own in searches])
+        tried = [[attempt[1:] for attempt in own["boosted"]] for own in searches]
+        return tried, scored.where("row_id % 10 != 0").toPandas().set_index(["fold", "row_id"]).score.sort_index()
+
+    (tried, scores), (tried_again, rescored) = build(rows, "given"), build(spoiled, "spoiled")
+    assert tried[0] == tried_again[0] and tried[1] != tried_again[1]
+    np.testing.assert_allclose(scores[0], rescored[0], atol=1e-8)
+    assert len(scores[0]) == 540 and (scores[1] - rescored[1]).abs().mean() > 0.01
+
+
 def test_new_exam_rows_are_predicted_from_saved_settings(spark, sample_dir, tmp_path, out, small_stack):
-    saved = {"xgb": {"n_estimators": 60, "gamma": 0.2}, "lgbm": {"n_estimators": 50, "max_depth": None}}
+    saved = {"xgb": {"n_estimators": 60, "gamma": 0.2}, "lgbm": {"n_estimators": 50, "depth": None, "num_leaves": 9}}
     saved |= {"cat": {"iterations": 40, "depth": 3}, "oof_f1": {"xgb": 0.6}}
     versions = [(0, 0, json.dumps(saved)), (0, 1, "{"), (1, 0, "{}"), (1, 1, json.dumps(saved))]
     records = [{"workspace_id": no, "written_at": at(hour), "file_text": text} for no, hour, text in versions]
@@ -128,7 +163,7 @@ def test_new_exam_rows_are_predicted_from_saved_settings(spark, sample_dir, tmp_
     assert (rows.workspace_id[0], list(rows.n_trees[0]), list(rows.max_depths[0])) == (1, [60, 50, 40], [4, 5, 3])
     np.testing.assert_allclose(rows.tab, pretrained_by_hand(sample_dir), atol=1e-8)
     assert rows[list(ALL_MODELS)].corr().tab.min() > 0.5
-    assert list(stored(spark, out, "settings").query("not applied").setting) == ["gamma"]
+    assert list(stored(spark, out, "settings").query("not applied").setting) == ["num_leaves"]
     final = stacking.finalize_from_cache(spark, [out, tmp_path, sample_dir])
     assert final.where("prediction IS NOT NULL").count() == len(exam)
     with pytest.raises(ValueError, match="Workspace 0 has no readable"):

@@ -18,10 +18,10 @@ from tests.support import area_under_roc, cross_fit_by_hand
 
 INPUTS = ("a", "b", "noise", "constant")
 LEARNERS = {
-    "boosted": Boosting(60, learning_rate=0.2, trees_per_step=20),
-    "tree_by_tree": Boosting(10, learning_rate=0.3, column_share=1, trees_per_step=1),
+    "boosted": Boosting(60, learning_rate=0.1),
+    "tree_by_tree": spark_ml.GradientBoosted(10, step_size=0.3, column_share=1),
     "forest": Forest(60),
-    "randomised": replace(settings.RANDOMISED_FOREST, n_trees=60, split_inputs="sqrt"),
+    "randomised": replace(settings.RANDOMISED_FOREST, n_trees=60, split_inputs=None),
     "network": Network((32, 16)),
 }
 MODELS = [Fit(name, learner, INPUTS) for name, learner in LEARNERS.items()]
@@ -64,23 +64,19 @@ def test_a_folds_labels_never_reach_its_scores(spark, frame, scores):
 
 
 def test_splits_find_a_signal_that_lies_only_in_the_last_partition(spark, monkeypatch):
-    monkeypatch.setattr("foldwise.learning.rows.PARTITION_ROWS", 100)
+    monkeypatch.setattr("foldwise.learning.growth.MOST_PART_ROWS", 100)
     rows = spark.range(6999).selectExpr("id AS row_id", "randn(1) AS a", "randn(2) AS b").repartition(70, "row_id")
     training = TrainingRows(rows.selectExpr("*", "int(spark_partition_id() = 69 AND b > 0) AS label"))
-    assert training.in_fixed_order.where("label = 1 AND spark_partition_id() < 69").isEmpty()
-    learners = [Boosting(5, 1, column_share=1), Forest(5, 1, split_inputs="all")]
+    learners = [Boosting(5, 1, column_share=1), Forest(5, 1, split_inputs=2)]
     for trained in train_all(training, [Fit("x", learner, ("a", "b")) for learner in learners]):
         assert trained.predictor.importances.tolist() == [0, 1]
 
 
 def test_leaf_values_count_every_row(spark, frame):
-    training = TrainingRows(spark.createDataFrame(frame))
-    booster = Boosting(6, learning_rate=0.1, positive_weight=1, subsample=1, damping=0.05, trees_per_step=3)
-    stumps, margin = train_all(training, [Fit("x", booster, ("constant",))]), 0
-    for _ in range(2):
-        p = 1 / (1 + np.exp(-margin))
-        margin += (1 - 0.9**3) * (frame.label.mean() - p) / (p * (1 - p) + 0.05)
-    assert with_scores(training.rows, stumps).first().x == pytest.approx(1 / (1 + np.exp(-margin)))
+    training = TrainingRows(spark.createDataFrame(frame.assign(is_high=1.0 * (frame.b > 0))))
+    booster = Boosting(20, 1, learning_rate=0.25, positive_weight=1, subsample=1, l2=0)
+    scored = with_scores(training.rows, train_all(training, [Fit("x", booster, ("is_high",))])).toPandas()
+    np.testing.assert_allclose(scored.x, scored.groupby("is_high").label.transform("mean"), rtol=1e-4)
 
 
 @pytest.mark.parametrize("options", [{}, {"c": 0.01, "standardise": True}, {"balanced": True, "standardise": True}])
@@ -106,7 +102,7 @@ def test_misleading_guesses_do_not_change_the_optimum(spark):
 
 def test_unequal_groves_average_to_one_forest(spark, frame):
     training = TrainingRows(spark.createDataFrame(frame.assign(a=frame.label)))
-    trained = train_all(training, [Fit("x", Forest(11, 1, trees_per_grove=4), ("a",))])
+    trained = train_all(training, [Fit("x", Forest(61, 1), ("a",))])
     assert with_scores(training.rows, trained).where("abs(x - label) > 1e-9").isEmpty()
 
 
@@ -142,12 +138,6 @@ def test_one_split_tells_apart(spark, value):
     assert with_scores(training.rows, stumps).where("abs(score - label) > 0.2").isEmpty()
 
 
-def test_a_model_that_is_too_large_is_not_broadcast(validation, monkeypatch):
-    monkeypatch.setattr("foldwise.learning.trees.MAX_BROADCAST_NODES", 10)
-    with pytest.raises(ValueError, match="too large to broadcast"):
-        validation.score_columns(validation.refit([Fit("x", Forest(5, 3), INPUTS)]))
-
-
 def test_a_budget_shrinks_the_tuned_boosters_too():
     spaces = settings.spaces_on_budget(settings.STACK_SPACES, 0.1)
     sizes = [[space.at(np.full(len(space.ranges), end)).n_trees for end in (0, 1)] for space in spaces.values()]

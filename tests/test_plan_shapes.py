@@ -5,7 +5,9 @@ import re
 import pytest
 
 from foldwise.catalog import jobs
-from foldwise.operators import history, runs
+from foldwise.learning.trees import Boosting
+from foldwise.operators import cards, history, runs
+from foldwise.operators.bloom import possible_matches
 from foldwise.operators.ordering import sketch
 from foldwise.sources.tables import read_table
 from tests.support import plan_of
@@ -69,8 +71,32 @@ def test_a_workspaces_rows_never_meet_in_one_task(spark, sample_dir, plan, step)
     assert by_workspace and not re.search("run_id|item", " ".join(by_workspace))
 
 
-def test_the_sketch_keeps_one_task_per_split(spark):
-    assert "Coalesce" not in plan_of(sketch(spark.range(0, 1000, 1, 100), ["id"], [0.5], 100))
+def test_the_sketch_keeps_one_task_per_split_and_merges_them_in_bounded_groups(spark):
+    sketched = plan_of(sketch(spark.range(0, 1000, 1, 100), ["id"], [0.5], 100))
+    assert "Coalesce" not in sketched and "SinglePartition" not in sketched
+    assert re.findall(r"hashpartitioning\((\w+)#", sketched) == ["_merger", "feature"] and "div 1024" in sketched
+
+
+@pytest.mark.parametrize("job", ["evaluate_candidates", "native_missing_trial"])
+def test_new_scores_join_the_cache_without_a_shuffle(plan, monkeypatch, job):
+    def show_plan(rows, *_, **__):
+        raise InterruptedError(plan_of(rows))
+
+    monkeypatch.setattr("foldwise.plans.trials.gate_trials", show_plan)
+    monkeypatch.setattr("foldwise.sources.score_cache.BUCKET_BYTES", 10_000)
+    with pytest.raises(InterruptedError, match="SortMergeJoin") as shown:
+        plan(job, **({"booster": Boosting(2, 1)} if job == "native_missing_trial" else {}))
+    assert "Exchange" not in str(shown.value) and str(shown.value).count("Bucketed: true") == 2
+
+
+def test_a_bloom_filter_keeps_notes_that_cannot_match_out_of_the_shuffle(spark, plan, monkeypatch):
+    monkeypatch.setattr("foldwise.operators.bloom.N_WORDS", 64)
+    notes = spark.range(50_000).selectExpr("'deck' AS deck", "string(id) AS front")
+    pushed = spark.range(-100, 100).selectExpr("'deck' AS deck", "string(id) AS front")
+    assert 100 <= possible_matches(notes, pushed, cards.CARD).count() < 500
+    unknown = cards.unknown_cards(pushed, notes)
+    assert sorted(int(row.front) for row in unknown.collect()) == list(range(-100, 0))
+    assert re.search(r"Exchange.*\n.*HashAggregate.*\n.*Project.*\n.*BroadcastHashJoin", plan_of(unknown))
 
 
 def test_the_loop_reads_only_the_text_of_metric_files(plan):
