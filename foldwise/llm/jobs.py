@@ -10,21 +10,27 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.chunks import remove_repeats
 from foldwise.llm.corpus import load_tokenizer, pseudonym_key, read_corpus_table
+from foldwise.llm.examples import MAX_LABELLED, labelled_examples
+from foldwise.llm.hard_negatives import mine_hard_negatives
 from foldwise.llm.minhash import MinHash, as_hex, hex_digits
 from foldwise.llm.mixing import Mixture, mix_sources
 from foldwise.llm.pseudonyms import pseudonymise
 from foldwise.llm.quality import judge_quality
+from foldwise.llm.quality_classifier import train_quality
 from foldwise.llm.secret_scans import BASE_RULES, BlobLedger
 from foldwise.llm.simhash import near_duplicate_groups
-from foldwise.llm.toxicity import labelled_examples, train_toxicity
+from foldwise.llm.toxicity import train_toxicity
+from foldwise.llm.vectors import quantised
 from foldwise.llm.warc_reader import read_warc
 from foldwise.llm.warc_writer import page_id_of, write_warc
+from foldwise.llm.whitening import fit_whitening
 from foldwise.sources import files
 from foldwise.sources.store import Output
 from foldwise.sources.tables import DataDir
 
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 # What ``archive_pages`` returns, stated for DuckDB without any archive.
 ARCHIVED_PAGES_SQL = """
@@ -146,3 +152,38 @@ def pseudonymised_documents(spark: SparkSession, data_dir: DataDir) -> DataFrame
 def deduplicated_passages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Cut from every document the passages that the corpus already holds, and tell which bytes went."""
     return remove_repeats(read_corpus_table(spark, data_dir)).select("doc_id", "text", "removed_bytes", "removed_spans")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: DataDir, n_components: int = 8) -> DataFrame:
+    """Give every embedding its whitened coordinates along the leading components; an unusable one gets null."""
+    embeddings, vector = read_corpus_table(spark, data_dir, "embeddings"), F.col("embedding")
+    return embeddings.select("vec_id", fit_whitening(embeddings, vector, n_components).whiten(vector).alias("whitened"))
+
+
+def quality_scores(spark: SparkSession, data_dir: DataDir, max_labelled: int | None = MAX_LABELLED) -> DataFrame:
+    """Train the quality classifier, score every document and name the passage, from 1, that weighed most.
+
+    The labels of one fifth are held out for checking. At most ``max_labelled`` of the others are used; 0 means all.
+    """
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    model = train_quality(labelled_examples(docs, labels.where(f"NOT ({HELD_OUT})"), max_labelled, "quality"))
+    return docs.select("doc_id", model.judge("text").alias("judged")).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "judged.score",
+        f"int(judged.score >= {GOOD_FROM}D) AS predicted",
+        "size(judged.attention) AS n_passages",
+        "int(array_position(judged.attention, array_max(judged.attention))) AS key_passage",
+    )
+
+
+def hard_negative_triples(
+    spark: SparkSession, data_dir: DataDir, anchor_every: int = 100, scale: int = 256
+) -> DataFrame:
+    """Pair each anchor's nearest rows of its own label with rows of other labels that score just below them.
+
+    Anchors are the rows whose id is a multiple of ``anchor_every``. Entries count in whole steps of ``1 / scale``,
+    which makes all scores and ties exact.
+    """
+    rows = read_corpus_table(spark, data_dir, "embeddings").withColumn("vector", quantised("embedding", scale))
+    return mine_hard_negatives(rows, F.col("vec_id") % anchor_every == 0)

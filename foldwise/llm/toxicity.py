@@ -178,17 +178,6 @@ def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Seq
     return changes.select(difference.alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame, max_labelled: int = 30_000) -> DataFrame:
-    """``text`` and ``label`` of the documents that ``labels`` marks with a ``toxic`` of 0 or 1.
-
-    Of more than ``max_labelled`` labels, those with the smallest hash of ``doc_id`` are taken. That bound lets
-    the labels be broadcast, so that the corpus is not shuffled.
-    """
-    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("label")).distinct()
-    sample = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_labelled)
-    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
-
-
 def train_toxicity(
     examples: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,

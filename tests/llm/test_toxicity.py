@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from foldwise.llm.corpus import read_corpus_table
+from foldwise.llm.examples import labelled_examples
 from foldwise.llm.jobs import HELD_OUT, TOXIC_FROM, toxicity_scores
-from foldwise.llm.toxicity import counterfactuals, labelled_examples, train_toxicity
+from foldwise.llm.toxicity import counterfactuals, train_toxicity
 from tests.llm.texts import by_id, documents, prose, with_clashes
 from tests.support import load
 
