@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXCERPT_BLOCK = 1024
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark repeats a subexpression wherever a lambda names it."""
@@ -47,3 +49,65 @@ def located_matches(text: Column, pattern: str) -> Column:
         )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+
+
+def overlapping_matches(text: Column, pattern: str) -> Column:
+    """Like ``located_matches``, but the match at every position where one starts, as ``value, start``."""
+
+    def locate(values: Column) -> Column:
+        pieces = F.slice(F.split(F.concat(F.lit(" "), text), f"(?={pattern})"), 1, F.size(values))
+        ends = running_sums(F.transform(pieces, lambda piece: F.length(piece)))
+        located = F.zip_with(values, ends, lambda value, end: F.struct(value.alias("value"), (end - 1).alias("start")))
+        return F.when(F.size(values) > 0, located).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), 1), locate)
+
+
+def disjoint_spans(spans: Column) -> Column:
+    """Of short spans with rising ``start``, the first, and again and again the first that starts behind its ``end``.
+
+    That chain is followed by pointer doubling, in n log n steps however many spans overlap in a row.
+    """
+
+    def chosen(spans: Column) -> Column:
+        def successor(span: Column, at: Column) -> Column:
+            nearby = F.sequence(at, at + span.end - span.start)
+            return at + F.size(F.filter(nearby, lambda other: F.get(spans, other).start < span.end))
+
+        def doubled(state: Column, _: Column) -> Column:
+            onward, jumps = (F.transform(state[name], lambda at: F.get(state.jumps, at)) for name in ("path", "jumps"))
+            path = F.concat(state.path, F.filter(onward, lambda at: at < F.size(spans)))
+            return F.struct(path.alias("path"), jumps.alias("jumps"))
+
+        first = F.struct(F.array(F.lit(0)).alias("path"), F.transform(spans, successor).alias("jumps"))
+        path = F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(spans)))), first, doubled).path
+        return F.when(F.size(spans) > 1, F.transform(path, lambda at: spans[at])).otherwise(spans)
+
+    return let(spans, chosen)
+
+
+def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+    """``body(excerpt)``, where ``excerpt(start, end)`` is that part of the text.
+
+    A substring walks a text from its beginning. An excerpt walks only the blocks that it lies in.
+    """
+
+    def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+        block_nos = F.sequence(*((position / EXCERPT_BLOCK).cast("int") for position in (start, end)))
+        around = F.array_join(F.transform(block_nos, lambda no: F.get(blocks, no)), "")
+        return around.substr(start % EXCERPT_BLOCK + 1, end - start)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{EXCERPT_BLOCK}}}+"), 0)
+    return let(blocks, lambda blocks: body(lambda start, end: excerpt(blocks, start, end)))
+
+
+def spliced(text: Column, changes: Column) -> Column:
+    """The text with ``new`` from ``start`` to ``end`` of each of the ``changes``, which are disjoint and in order."""
+
+    def before_the_rest(excerpt: Callable[[Column, Column], Column]) -> Column:
+        def piece(change: Column, at: Column) -> Column:
+            return F.concat(excerpt(F.coalesce(F.get(changes, at - 1).end, F.lit(0)), change.start), change.new)
+
+        return F.array_join(F.transform(changes, piece), "")
+
+    return F.concat(with_excerpts(text, before_the_rest), F.substr(text, F.element_at(changes, -1).end + 1))

@@ -3,266 +3,100 @@
 A value that passes its format's validation is turned into a list of symbols, each with its own radix. A keyed
 Feistel network permutes that list, and the result is written back into the original punctuation, with new check
 digits where the format has them. So a pseudonym is a valid value of the same length, equal values get equal
-pseudonyms in every document, and different values never share one. Nothing is stored or shuffled: the key
-alone restores the originals.
+pseudonyms in every document, and different values never share one. Nothing is stored or shuffled.
+
+Candidates may overlap: one is tried at every place where a format can start, and with every end that it can have.
+Only then are the valid ones chosen from left to right, so a neighbouring number cannot hide a value.
 """
 
 from __future__ import annotations
 
 import hashlib
-import string
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.expressions import array_sum, let, located_matches
+from foldwise.llm.expressions import disjoint_spans, let, overlapping_matches, spliced, with_excerpts
+from foldwise.llm.feistel import Feistel
+from foldwise.llm.personal_formats import FORMATS, Format
 
-N_PASSES = 10
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-
-# Dates move within the 17 * 4297 days of the years 1900 to 2099.
-FIRST_DAY = "1900-01-01"
-DAY_RADICES = (17, 4297)
-DATE_LAYOUTS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
-
-# A number must not be a part of a longer word or number.
-NUMBER_START = r"(?<![A-Za-z0-9_])(?<![0-9][./-])"
-NUMBER_END = r"(?![A-Za-z0-9_]|[.-][0-9])"
+_REPLACEMENT = "struct<kind: string, start: int, end: int, old: string, new: string>"
 
 
 @dataclass(frozen=True)
-class Feistel:
-    """A keyed permutation of lists of symbols; another ``tweak`` gives an unrelated one, ``inverse`` undoes it."""
-
+class _Replacer:
     key: str
-    tweak: Column
-    inverse: bool = False
-
-    def within(self, context: Column) -> Feistel:
-        """The permutation for the values that share an unchanged part, such as a domain."""
-        return replace(self, tweak=F.concat_ws("|", self.tweak, context))
-
-    def permute(self, symbols: Column, radix_at: Callable[[Column], Column]) -> Column:
-        """Shift the even and the odd positions in turn, modulo their radices, by SHA-256 of the key and the others."""
-
-        def shift(state: Column, turn: Column) -> Column:
-            others = F.array_join(F.filter(state, lambda _, at: (at + turn) % 2 == 1).cast("array<string>"), ",")
-
-            def shifted(seed: Column, symbol: Column, at: Column) -> Column:
-                draw = F.conv(F.substring(F.sha2(F.concat_ws("|", seed, at), 256), 1, 15), 16, 10).cast("long")
-                moved = F.pmod(symbol - draw if self.inverse else symbol + draw, radix_at(at))
-                return F.when((at + turn) % 2 == 0, moved.cast("int")).otherwise(symbol)
-
-            return let(
-                F.sha2(F.concat_ws("|", F.lit(self.key), self.tweak, F.size(state), turn, others), 256),
-                lambda seed: F.transform(state, lambda symbol, at: shifted(seed, symbol, at)),
-            )
-
-        turns = F.sequence(F.lit(1), F.lit(N_PASSES))
-        return F.aggregate(F.reverse(turns) if self.inverse else turns, symbols.cast("array<int>"), shift)
-
-    def digits(self, digits: Column) -> Column:
-        """Permute a string of decimal digits."""
-        return _joined(self.permute(_numbers(digits, "[0-9]"), lambda _: F.lit(10)))
-
-
-def _numbers(value: Column, pattern: str = "[0-9]+") -> Column:
-    return F.regexp_extract_all(value, F.lit(pattern), 0).cast("array<int>")
-
-
-def _joined(symbols: Column, separator: str = "") -> Column:
-    return F.array_join(symbols.cast("array<string>"), separator)
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
-
-
-def _refilled(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced, in order, by ``digits``."""
-    return _joined(F.zip_with(F.split(value, "[0-9]"), F.split(digits, ""), lambda gap, new: F.concat_ws("", gap, new)))
-
-
-def _luhn_sum(digits: Column) -> Column:
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    from_right = _numbers(F.reverse(digits), "[0-9]")
-    return array_sum(F.transform(from_right, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit)))
-
-
-def _card(value: Column, cipher: Feistel) -> Column:
-    """Keeps the first digit, which names the card's industry, and a valid Luhn sum."""
-    digits = _digits(value)
-    first, middle = digits.substr(1, 1), digits.substr(F.lit(2), F.length(digits) - 2)
-    number = let(
-        F.concat(first, cipher.within(first).digits(middle)),
-        lambda body: F.concat_ws("", body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10)),
-    )
-    return F.when(_luhn_sum(digits) % 10 == 0, _refilled(value, number))
-
-
-def _iban(value: Column, cipher: Feistel) -> Column:
-    """Keeps the country, the account's letters and valid check digits."""
-    country, account = value.substr(1, 2), F.substr(value, F.lit(5))
-
-    def check_digits(of: Column) -> Column:
-        symbols = F.split(F.concat(F.replace(of, F.lit(" ")), country, F.lit("00")), "")
-        remainder = F.aggregate(
-            symbols, F.lit(0), lambda rest, symbol: F.concat_ws("", rest, F.conv(symbol, 36, 10)).cast("int") % 97
-        )
-        return F.format_string("%02d", 98 - remainder)
+    formats: Sequence[Format]
+    inverse: bool
 
-    permuted = _refilled(account, cipher.within(country).digits(_digits(account)))
-    pseudonym = let(permuted, lambda new: F.concat(country, check_digits(new), new))
-    return F.when(check_digits(account) == value.substr(3, 2), pseudonym)
-
-
-def _social_security(value: Column, cipher: Feistel) -> Column:
-    """Areas run from 001 to 899 without 666, and neither group nor serial is zero."""
-    area, group, serial = (_numbers(value)[place] for place in range(3))
-    symbols = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-    pseudonym = let(
-        cipher.permute(symbols, lambda at: F.lit([898, 99, 9999])[at]),
-        lambda new: F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1),
-    )
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), pseudonym)
-
-
-def _ip_address(value: Column, cipher: Feistel) -> Column:
-    """Every octet keeps its number of digits."""
-
-    def by_width(at: Column, choices: list[int]) -> Column:
-        return F.lit(choices)[F.length(F.split(value, r"\.")[at]) - 1]
-
-    lowest, octets = [0, 10, 100], _numbers(value)
-    symbols = F.transform(octets, lambda octet, at: octet - by_width(at, lowest))
-    permuted = cipher.permute(symbols, lambda at: by_width(at, [10, 90, 156]))
-    pseudonym = _joined(F.transform(permuted, lambda symbol, at: symbol + by_width(at, lowest)), ".")
-    return F.when((F.array_max(octets) <= 255) & (F.array_min(symbols) >= 0), pseudonym)
-
-
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day gets the same new day in every layout. With slashes the month comes first."""
-    high, low = DAY_RADICES
-    first_day, layouts = F.lit(FIRST_DAY).cast("date"), DATE_LAYOUTS.items()
-    fields = {mark: dict(zip(layout.split(mark), (_numbers(value)[at] for at in range(3)))) for mark, layout in layouts}
-    iso = (F.when(value.contains(mark), F.concat_ws("-", f["yyyy"], f["MM"], f["dd"])) for mark, f in fields.items())
-
-    def written(symbols: Column) -> Column:
-        day = F.date_add(first_day, symbols[0] * low + symbols[1])
-        return F.coalesce(*(F.when(value.contains(mark), F.date_format(day, layout)) for mark, layout in layouts))
-
-    def pseudonym(day_no: Column) -> Column:
-        permuted = cipher.permute(F.array(F.floor(day_no / low), day_no % low), lambda at: F.lit([high, low])[at])
-        return F.when(day_no.between(0, high * low - 1), let(permuted, written))
-
-    return let(F.datediff(F.coalesce(*iso).try_cast("date"), first_day), pseudonym)
-
-
-def _phone(value: Column, cipher: Feistel) -> Column:
-    """A North American number stays one, with or without +1. Others keep their country code's first digits."""
-    digits = _digits(value)
-
-    def lowest(at: Column) -> Column:
-        return F.when(at.isin(0, 3), 2).otherwise(0)
-
-    national = F.transform(_numbers(F.right(digits, F.lit(10)), "[0-9]"), lambda digit, at: digit - lowest(at))
-    permuted = F.transform(cipher.permute(national, lambda at: 10 - lowest(at)), lambda digit, at: digit + lowest(at))
-    american = F.concat(F.left(digits, F.length(digits) - 10), _joined(permuted))
-
-    # Under +1, a number outside the numbering plan keeps the digits that can break it, and so stays outside.
-    kept = F.regexp_extract(digits, "^(1[01]|1....|..)", 1)
-    foreign = F.concat(kept, cipher.within(kept).digits(F.substr(digits, F.length(kept) + 1)))
-    return F.when(digits.rlike("^1?[2-9]..[2-9].{6}$") & ~value.rlike(r"^\+[^1]"), _refilled(value, american)).when(
-        value.startswith("+"), _refilled(value, foreign)
-    )
+    def _replacement(self, value: Column, start: Column) -> Column:
+        """What replaces a value by the first format in which it is valid, or null if there is none."""
+        digest = hashlib.sha256(self.key.encode()).hexdigest()
 
+        def by(each: Format) -> Column:
+            pseudonym = each.pseudonym(value, Feistel(digest, F.lit(each.kind), self.inverse))
+            fields = F.lit(each.kind), start, start + F.length(value), value
+            return let(pseudonym, lambda new: F.when(new.isNotNull(), F.struct(*fields, new).cast(_REPLACEMENT)))
 
-def _email(value: Column, cipher: Feistel) -> Column:
-    """Keeps the domain. In the name, ASCII letters stay letters of the same case, and digits stay digits."""
-    name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+        return F.coalesce(*(F.when(value.rlike(f"^(?:{each.pattern})$"), by(each)) for each in self.formats))
 
-    def alphabet(at: Column) -> Column:
-        character = name.substr(at + 1, F.lit(1))
-        known = (F.lit(letters) for letters in (string.ascii_lowercase, string.ascii_uppercase, string.digits))
-        return F.coalesce(*(F.when(letters.contains(character), letters) for letters in known), character)
+    def _longest_valid(self, match: Column) -> Column:
+        """The replacement of a match, or else of the most of its first words that are valid together."""
 
-    characters = F.regexp_extract_all(name, F.lit("."), 0)
-    symbols = F.transform(characters, lambda character, at: F.position(character, alphabet(at)) - 1)
-    permuted = cipher.within(F.lower(domain)).permute(symbols, lambda at: F.length(alphabet(at)))
-    new_name = _joined(F.transform(permuted, lambda symbol, at: alphabet(at).substr(symbol + 1, F.lit(1))))
-    return F.concat_ws("@", new_name, domain)
+        def shorter(found: Column, n_words: Column) -> Column:
+            value = F.array_join(F.slice(F.split(match.value, " "), 1, n_words), " ")
+            return F.coalesce(found, let(value, lambda value: self._replacement(value, match.start)))
 
+        n_words = F.sequence(F.size(F.split(match.value, " ")), F.lit(1))
+        return F.aggregate(n_words, F.lit(None).cast(_REPLACEMENT), shorter)
 
-@dataclass(frozen=True)
-class Format:
-    """A kind of personal data: the Java pattern of its candidates, and their pseudonym, or null if invalid."""
+    def found_in(self, row: Column) -> Column:
+        """The replacements of all values that a scan of the text finds."""
+        matches = overlapping_matches(row.text, "|".join(each.pattern for each in self.formats))
+        valid = F.filter(F.transform(matches, self._longest_valid), lambda each: each.isNotNull())
+        return F.when(row.text.rlike("[0-9@]"), disjoint_spans(valid))
 
-    kind: str
-    pattern: str
-    pseudonym: Callable[[Column, Feistel], Column]
+    def at_spans(self, row: Column) -> Column:
+        """The replacements of the values at the row's ``pii_spans``."""
 
+        def replacements(excerpt: Callable[[Column, Column], Column]) -> Column:
+            values = F.transform(row.pii_spans, lambda span: excerpt(span.start, span.end))
+            return F.zip_with(values, row.pii_spans, lambda value, span: self._replacement(value, span.start))
 
-def _number(*shapes: str) -> str:
-    return f"(?=[0-9A-Z+(]){NUMBER_START}(?:{'|'.join(shapes)}){NUMBER_END}"
+        return with_excerpts(row.text, replacements)
 
 
-FORMATS = (
-    Format("email", r"(?<![\pL\pN._%+-])[\pL\pN._%+-]{1,64}+@(?:[\pL\pN-]{1,63}+\.){1,8}\pL{2,63}", _email),
-    Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", _number(r"\d{4}-\d\d-\d\d", r"\d\d\.\d\d\.\d{4}", r"\d\d/\d\d/\d{4}"), _date),
-    Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format(
-        "phone",
-        _number(r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", r"\+[1-9](?:[ ().-]{0,2}\d){7,14}"),
-        _phone,
-    ),
-    Format("card", _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"), _card),
-    Format("iban", _number(r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?"), _iban),
-)
+def _rewritten(docs: DataFrame, replacements_of: Callable[[Column], Column]) -> DataFrame:
+    row, changes = F.col("row"), F.col("changes")
+    changed = F.coalesce(F.filter(replacements_of(row), lambda each: each.new != each.old), F.array())
+    scanned = docs.select(F.struct("*").alias("row")).withColumn("changes", changed)
+    text = F.when(F.size(changes) > 0, spliced(row.text, changes)).otherwise(row.text)
+    spans = F.transform(changes, lambda each: F.struct(each.kind, each.start, each.end)).cast(SPANS)
+    return scanned.select(row.withField("text", text).withField("pii_spans", spans).alias("row")).select("row.*")
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Every row, with personal data in ``text`` replaced, and with ``pii_spans`` of ``kind, start, end``.
 
-    Positions count code points from 0, end exclusive, and hold for both the old and the new text. Candidates
-    that fail validation, such as a card number with a wrong check digit, stay. Where formats tie at a position,
-    the first one counts. A null text stays null and has no spans.
+    Positions count code points from 0, end exclusive, and hold for both the old and the new text. Candidates that
+    fail validation, such as a card number with a wrong check digit, stay. Of valid ones that overlap, the first and
+    then the longest counts. The rare value that is its own pseudonym has no span. A null text stays null and has no
+    spans, repeated rows and other columns are kept, and the work on a text grows in proportion to its length.
 
     Whoever knows ``key`` can ``restore`` the originals. Spark shows a digest of it that is just as good in query
     plans and event logs, so guard those like the key.
     """
-    return _permute_values(docs, key, formats, inverse=False)
+    return _rewritten(docs, _Replacer(key, formats, inverse=False).found_in)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymise``, with the same rules for odd rows. A wrong key gives other valid values, not an error."""
-    return _permute_values(docs, key, formats, inverse=True)
-
+    """Undo ``pseudonymise``, with the same rules for odd rows. A wrong key gives other valid values, not an error.
 
-def _permute_values(docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool) -> DataFrame:
-    digest, pattern = hashlib.sha256(key.encode()).hexdigest(), "|".join(each.pattern for each in formats)
-    text = F.col("text")
-
-    def replaced(match: Column) -> Column:
-        def by(each: Format) -> Column:
-            pseudonym = each.pseudonym(match.value, Feistel(digest, F.lit(each.kind), inverse))
-            return F.struct(F.lit(each.kind).alias("kind"), pseudonym.alias("pseudonym"))
-
-        fitting = (F.when(match.value.rlike(f"^(?:{each.pattern})$"), by(each)) for each in formats)
-        return F.struct(match.alias("match"), F.coalesce(*fitting).alias("new"))
-
-    found = F.when(text.rlike("[0-9@]"), F.transform(located_matches(text, pattern), replaced)).otherwise(F.array())
-    scanned = docs.select(F.struct("*").alias("row"), found.alias("found"))
-
-    row, found = F.col("row"), F.col("found")
-    values = F.transform(found, lambda each: F.coalesce(each.new.pseudonym, each.match.value))
-    rewritten = _joined(F.zip_with(F.split(row.text, pattern), values, lambda gap, value: F.concat_ws("", gap, value)))
-    spans = F.transform(
-        F.filter(found, lambda each: each.new.pseudonym.isNotNull()),
-        lambda each: F.struct(each.new.kind, each.match.start, each.match.end),
-    )
-    new_text = F.when(F.size(found) > 0, rewritten).otherwise(row.text)
-    new_row = row.withField("text", new_text).withField("pii_spans", spans.cast(SPANS))
-    return scanned.select(new_row.alias("row")).select("row.*")
+    This is exact if the rows still have their ``pii_spans``. Without that column the texts are scanned again, which
+    errs where a pseudonym happens to pass a check together with the digits next to it.
+    """
+    replacer = _Replacer(key, formats, inverse=True)
+    return _rewritten(docs, replacer.at_spans if "pii_spans" in docs.columns else replacer.found_in)

@@ -1,5 +1,7 @@
 """Pseudonyms are valid values of the same format, equal for equal values and different for different ones."""
 
+import hashlib
+import random
 import re
 from datetime import date, datetime, timedelta
 
@@ -30,7 +32,7 @@ def iban(country: str, account: str) -> str:
 
 
 def shape(text: str) -> str:
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
+    return re.sub("[à-öø-ÿ]", "ä", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text))))
 
 
 # All personal data here is made up for the tests.
@@ -123,3 +125,78 @@ def test_the_job_takes_its_key_from_the_session(spark, as_folder, caplog):
     spark.conf.unset(KEY_SETTING)
     assert KEY_SETTING not in caplog.text
     assert keyed.first().text != pseudonymised_documents(spark, folder).first().text and KEY_SETTING in caplog.text
+
+
+def feistel_by_hand(symbols: list[int], radices: list[int], tweak: str, key: str = "one key") -> list[int]:
+    def sha(*parts) -> str:
+        return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    state = list(symbols)
+    for turn in range(1, 11):
+        seed = sha(sha(key), tweak, len(state), turn, ",".join(map(str, state[1 - turn % 2 :: 2])))
+        for at in range(turn % 2, len(state), 2):
+            state[at] = (state[at] + int(sha(seed, at)[:15], 16)) % radices[at]
+    return state
+
+
+def cards_replaced_by_hand(groups: list[str]) -> str:
+    """Try every four neighbouring groups of digits from the left, except for a year that a whole card could follow."""
+    done, rest = [], list(groups)
+    while rest:
+        number = "".join(rest[:4])
+        is_year = rest[0].startswith("20") and len(rest) > 4
+        if len(number) == 16 and number[0] in "23456" and luhn(number) == 0 and not is_year:
+            middle = feistel_by_hand(list(map(int, number[1:-1])), [10] * 14, f"card|{number[0]}")
+            done += re.findall("....", card(number[0] + "".join(map(str, middle))))
+            rest = rest[4:]
+        else:
+            done.append(rest.pop(0))
+    return " ".join(done)
+
+
+def test_cards_among_other_numbers_equal_a_plain_scan_and_come_back(spark):
+    rng = random.Random(0)
+
+    def some_groups() -> list[str]:
+        number = card(f"4{rng.randrange(10**14):014}") if rng.random() < 0.3 else f"{rng.randrange(10_000):04}"
+        return re.findall("....", number)
+
+    rows = [[group for _ in range(size) for group in some_groups()] for size in [*range(1, 60), 1000]]
+    rows.append(["4242"] * 999)
+    texts = list(map(" ".join, rows))
+    hidden = pseudonymise(documents(spark, texts), "one key").cache()
+    assert [row.text for row in by_id(hidden)] == list(map(cards_replaced_by_hand, rows))
+    assert [row.text for row in by_id(restore(hidden, "one key"))] == texts
+
+
+def test_a_value_gets_the_same_pseudonym_whatever_stands_beside_it(spark):
+    # All made up for the test.
+    cases = [
+        ("in 2024 {} was used", "4111 1111 1111 1111"),
+        ("{} 100 EUR", "BE68 5390 0754 7034"),
+        ("{}T10:00:00Z", "1984-03-07"),
+        ("{0}-{0}", "10.1.2.3"),
+        ("{0}/{0}", "2020-02-29"),
+        ("born {}.", "25/12/1990"),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("{} 24 hours", "+45 20 12 34 56"),
+        ("<{}>", "иван@example.org"),
+        ("to {}", "山田.Γιώργος.łukasz@example.org"),
+    ]
+    rows = rewritten(spark, [text for around, value in cases for text in (value, around.format(value))])
+    for (around, value), alone, beside in zip(cases, rows[::2], rows[1::2]):
+        assert alone.text != value and [span[1:] for span in alone.pii_spans] == [(0, len(value))]
+        assert beside.text == around.format(alone.text)
+    restored = by_id(restore(documents(spark, [row.text for row in rows[::2]]), "one key"))
+    assert [row.text for row in restored] == [value for _, value in cases]
+
+
+def test_day_first_dates_and_capitals_of_other_scripts_stay_linked(spark):
+    spellings = ["1990-12-25", "25/12/1990", "12/25/1990", "1990/12/25", "ИВАН@example.org", "иван@example.org"]
+    *days, upper, lower = (row.text for row in rewritten(spark, spellings))
+    assert len(set(map(datetime.strptime, days, ["%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%Y/%m/%d"]))) == 1
+    assert upper.lower() == lower != upper and re.fullmatch("[Ѐ-ѿ]{4}@example.org", lower)
+
+
+def test_a_value_that_stays_is_not_reported(spark):
+    assert rewritten(spark, ["_@example.org"])[0].pii_spans == []
