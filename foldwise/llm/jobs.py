@@ -104,15 +104,18 @@ def archive_pages(spark: SparkSession, data_dir: DataDir, output_dir: str | None
     )
 
 
-def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
+def toxicity_score(docs: DataFrame, labels: DataFrame, max_labelled: int | None = MAX_LABELLED) -> Column:
     """The score of ``text`` by a classifier that is trained on the labelled ``docs`` outside the held-out fifth."""
-    return train_toxicity(labelled_examples(docs, labels.where(f"NOT ({HELD_OUT})"))).score("text")
+    return train_toxicity(labelled_examples(docs, labels.where(f"NOT ({HELD_OUT})"), max_labelled)).score("text")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Train the toxicity classifier and score every document. The labels of one fifth are held out for checking."""
+def toxicity_scores(spark: SparkSession, data_dir: DataDir, max_labelled: int | None = MAX_LABELLED) -> DataFrame:
+    """Train the toxicity classifier and score every document.
+
+    The labels of one fifth are held out for checking. At most ``max_labelled`` of the others are used; 0 means all.
+    """
     docs = read_corpus_table(spark, data_dir)
-    score = toxicity_score(docs, read_corpus_table(spark, data_dir, "labels"))
+    score = toxicity_score(docs, read_corpus_table(spark, data_dir, "labels"), max_labelled)
     scored = docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

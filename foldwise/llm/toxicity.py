@@ -8,24 +8,28 @@ change in the score's log-odds is penalised (counterfactual logit pairing, Garg
 
 from __future__ import annotations
 
-import json
+import logging
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldwise.llm.batches import apply_to_texts, as_lists, ranges, readable, text_slices
 from foldwise.llm.words import Pieces, words_of
-from foldwise.runtime import cut_lineage
+from foldwise.runtime import cut_lineage, fetch
+
+log = logging.getLogger(__name__)
 
 # Names of groups of people; those on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -48,13 +52,16 @@ SENTENCE_END = r"[.!?\n]+"
 SHORTEST_STEM = 3
 LONGEST_ENDING = 4
 AGAIN = "+"
-BIAS = "(bias)"
 SLICE_BYTES = 2 * 2**20
 
 # A term enters the model if a G-test finds it commoner in toxic texts, at a significance of 0.001.
 MIN_G_STATISTIC = 10.83
 # The bias is an input of this size, so that the penalty on the weights leaves it practically free.
-BIAS_INPUT = 10
+BIAS_INPUT = 10.0
+# The terms travel with every task. A vocabulary that is larger than this is refused, never cut.
+MAX_TERMS = 1_000_000
+
+_CHANGES = pa.schema({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64()), "weight": pa.float64()})
 
 
 def _terms(texts: pa.Array, known: pa.Array | None = None) -> Pieces:
@@ -88,12 +95,12 @@ def _inputs(texts: pa.Array, known: Sequence[str] | None = None) -> Pieces:
     return Pieces(len(texts), text_no[kind >= 0], kind[kind >= 0], wanted)
 
 
-def _known_terms(text: Column | str, terms: Sequence[str]) -> Column:
+def _term_numbers(text: Column | str, terms: Sequence[str]) -> Column:
     def find(texts: pa.Array) -> pa.Array:
         found = _inputs(texts, terms)
-        return as_lists(found.distinct.take(found.kind), found.counts())
+        return as_lists(found.kind.astype(np.int32), found.counts())
 
-    return apply_to_texts(find, text, "array<string>", SLICE_BYTES)
+    return F.sort_array(apply_to_texts(find, text, "array<int>", SLICE_BYTES))
 
 
 @dataclass(frozen=True)
@@ -104,7 +111,10 @@ class ToxicityModel:
     weights: Mapping[str, float]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. Null and empty texts get that of a text with no known term."""
+        """The probability that a whole text is toxic. Null and empty texts get that of a text with no known term.
+
+        A text of any length is read to its end, and must fit a worker's memory some dozen times.
+        """
 
         def score_texts(texts: pa.Array) -> pa.Array:
             found, weights = _inputs(texts, list(self.weights)), np.fromiter(self.weights.values(), float)
@@ -136,46 +146,77 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]
         "g", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     )
     telling = tested.where((toxic * n_clean > clean * n_toxic) & (F.col("g") >= MIN_G_STATISTIC))
-    ranked = telling.select("term", "g").toArrow().sort_by([("g", "descending"), ("term", "ascending")])
+    ranked = fetch(telling.select("term", "g"), MAX_TERMS).sort_by([("g", "descending"), ("term", "ascending")])
     return ranked["term"].to_pylist()
 
 
-def counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
-    """Each ``sentence`` that names a group beside its ``rewritten`` forms, whose weights sum to 1 per named group."""
-    others = {term: [*sorted({*kind} - {term}), ""] for kind in identity_terms for term in kind}
-    swaps, terms = F.from_json(F.lit(json.dumps(others)), "map<string, array<string>>"), F.lit(list(others))
-    sentences = examples.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
-    named = sentences.select("*", F.explode(F.array_intersect(F.split("sentence", SEPARATOR), terms)).alias("term"))
-    return named.select("*", F.explode(swaps[named.term]).alias("other")).select(
-        "sentence",
-        F.regexp_replace("sentence", F.format_string(r"(?U)\b%s\b", "term"), F.col("other")).alias("rewritten"),
-        (1 / F.size(swaps[named.term])).alias("weight"),
-    )
+def _mentions(texts: pa.Array, nearby: Mapping[str, Sequence[str]]) -> Iterator[tuple[str, int, dict[str, int], int]]:
+    """Every way in which a sentence names a group: the name, how often, the counts of its ``nearby`` terms in the rest
+    of the sentence, and the number of such sentences. Counts stop at 2, as the inputs of the model do."""
+    names = pa.array(dict.fromkeys(term for name, terms in nearby.items() for term in (name, *terms)), pa.string())
+    sentence_no, kind, occurrences = _terms(pc.split_pattern_regex(texts, SENTENCE_END).flatten(), names).tallies()
+    keys, number = sentence_no << 32 | kind, {name: no for no, name in enumerate(names.to_pylist())}
+    for name in filter(nearby.__contains__, names.take(np.unique(kind)).to_pylist()):
+        is_named = kind == number[name]
+        wanted = sentence_no[is_named, None] << 32 | np.array([number[term] for term in nearby[name]])
+        at, n_named = np.minimum(keys.searchsorted(wanted), len(keys) - 1), occurrences[is_named, None]
+        rest = occurrences[at] * (keys[at] == wanted) - n_named * np.isin(nearby[name], _forms(name))
+        ways, n_sentences = np.unique(np.minimum(np.hstack([n_named, rest]), 2), axis=0, return_counts=True)
+        for (times, *counts), n in zip(ways.tolist(), n_sentences.tolist()):
+            yield name, times, dict(zip(nearby[name], counts)), n
 
 
-def _penalty_rows(pairs: DataFrame, vectoriser: CountVectorizerModel, terms: Sequence[str]) -> DataFrame:
-    """Training rows whose logistic loss is a penalty on the change of the log-odds within each pair.
+def _forms(word: str) -> list[str]:
+    """The terms of one lower-case word."""
+    endings = range(1, min(LONGEST_ENDING, len(word) - SHORTEST_STEM) + 1)
+    return [word, *(f"{word[:-ending]}*" for ending in endings)]
 
-    A pair's difference in inputs enters once with each label. For a change ``d`` the two losses sum to
-    ``2 log(2 cosh(d / 2))``, which is least at 0 and grows like ``|d|``. Every pair also enters said twice, or
-    naming a group again would escape the penalty. The rows are sparse, so their size does not grow with ``terms``.
-    """
 
-    def said(sentence: str) -> Column:
-        return _known_terms(F.repeat(F.concat(sentence, F.lit(" ")), "times"), terms)
+def counterfactual_changes(
+    examples: DataFrame, terms: Sequence[str], identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
+) -> DataFrame:
+    """How the model's inputs change when a sentence names another group of the same kind, or none.
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def sparse_difference(lost: SparseVector, gained: SparseVector) -> SparseVector:
-        return SparseVector(lost.size, [*zip(lost.indices, lost.values), *zip(gained.indices, -gained.values)])
+    A row has the ``indices`` among ``terms`` of the inputs that change, ``values`` of 1 for those that are lost and -1
+    for those that are gained, and the summed ``weight`` of such swaps; all swaps of one named group weigh 1 together.
+    Every sentence also counts said twice, or naming a group again would escape the penalty.
 
-    repeated = pairs.withColumn("times", F.explode(F.lit([1, 2])))
-    sides = repeated.select(said("sentence").alias("before"), said("rewritten").alias("after"), "weight")
-    lost, gained = F.array_except("before", "after"), F.array_except("after", "before")
-    changes = sides.groupBy(lost.alias("lost"), gained.alias("gained")).agg(F.sum("weight").alias("weight"))
-    for side in ("lost", "gained"):
-        changes = vectoriser.setInputCol(side).setOutputCol(f"{side}_inputs").transform(changes)
-    difference = sparse_difference("lost_inputs", "gained_inputs")
-    return changes.select(difference.alias("features"), F.explode(F.lit([0, 1])).alias("label"), "weight")
+    A swap touches only the terms of two words. So its effect follows from their counts, and no sentence is copied.
+    """
+    number = {term: no for no, term in enumerate(terms)}
+    known = {term.removesuffix(AGAIN) for term in terms}
+    others = {name: [*sorted({*kind} - {name}), ""] for kind in identity_terms for name in kind}
+    touched = {name: known & {term for word in (name, *others[name]) for term in _forms(word)} for name in others}
+    nearby = {name: sorted(own) for name, own in touched.items() if own}
+
+    def inputs(word: str, times: int, rest: Mapping[str, int], said: int) -> set[int]:
+        counts = {term: said * (count + times * (term in _forms(word))) for term, count in rest.items()}
+        present = (term + AGAIN * level for term, count in counts.items() for level in range(min(count, 2)))
+        return {number[term] for term in present if term in number}
+
+    def changes_in(texts: pa.Array) -> pa.RecordBatch:
+        weights = Counter()
+        for name, times, rest, n_sentences in _mentions(texts, nearby):
+            for other, said in product(others[name], (1, 2)):
+                before, after = inputs(name, times, rest, said), inputs(other, times, rest, said)
+                if changed := tuple(sorted(before ^ after)):
+                    signs = tuple(1.0 if no in before else -1.0 for no in changed)
+                    weights[changed, signs] += n_sentences / len(others[name])
+        return pa.RecordBatch.from_pylist(
+            [dict(zip(_CHANGES.names, (*change, weight))) for change, weight in weights.items()], _CHANGES
+        )
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (changes_in(batch[0][part]) for batch in batches for part in text_slices(batch[0], SLICE_BYTES))
+
+    changes = examples.select(readable("text")).mapInArrow(find, from_arrow_schema(_CHANGES))
+    return changes.groupBy("indices", "values").agg(F.sum("weight").alias("weight"))
+
+
+def _sparse_vector(size: int) -> Column:
+    """The vector of the columns ``indices`` and ``values``. Only a reader can build one without Python."""
+    vector = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), "indices", "values").alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
 
 
 def train_toxicity(
@@ -188,7 +229,10 @@ def train_toxicity(
 
     ``counterfactual_weight`` is how many labelled texts one rewritten mention weighs, and ``sparsity`` is the
     penalty on the absolute weights in the same unit. Copies of an example count once. Without examples of both
-    classes nothing can be learned, and every text scores 0.
+    classes nothing can be learned: there is a warning, and every text scores 0.
+
+    The change that a swap makes enters the fit once with each label. For a change ``d`` in the log-odds the two losses
+    sum to ``2 log(2 cosh(d / 2))``, which is least at 0 and grows like ``|d|``.
 
     Every term that passes the G-test enters the fit, however many there are: near copies of one long toxic text
     make thousands of its ordinary words pass ahead of real insults, and only the fit can tell them apart.
@@ -197,21 +241,25 @@ def train_toxicity(
     examples = cut_lineage(texts.distinct())
     n_toxic, n_clean = examples.select(F.count_if(examples.label == 1), F.count_if(examples.label == 0)).first()
     if not n_toxic or not n_clean:
+        log.warning("The toxicity labels lack a class, so no text is found toxic.")
         return ToxicityModel(-math.inf, {})
     terms = _telling_terms(examples, n_toxic, n_clean)
-    vectoriser = CountVectorizerModel.from_vocabulary([BIAS, *terms], "terms", "features")
 
-    inputs = F.concat(F.array_repeat(F.lit(BIAS), BIAS_INPUT), _known_terms("text", terms))
-    labelled = vectoriser.transform(examples.select(inputs.alias("terms"), "label").groupBy("terms", "label").count())
-    labelled = labelled.select("features", "label", F.col("count").cast("double").alias("weight"))
-    penalty = _penalty_rows(counterfactuals(examples, identity_terms), vectoriser, terms)
-    penalty = penalty.withColumn("weight", F.col("weight") * counterfactual_weight / 2)
-    # Spark ML ignores constant inputs. A row of zeros, whose loss is fixed, keeps the bias from being one.
-    zeros = examples.sparkSession.range(1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), len(terms) + 1)), F.lit(0), F.lit(float(n_clean))
+    alike = examples.select(_term_numbers("text", terms).alias("indices"), "label").groupBy("indices", "label").count()
+    labelled = alike.select(
+        F.array_append("indices", len(terms)).alias("indices"),
+        F.array_append(F.array_repeat(F.lit(1.0), F.size("indices")), BIAS_INPUT).alias("values"),
+        F.col("count").cast("double").alias("weight"),
+        "label",
     )
-    rows = cut_lineage(labelled.union(penalty).union(zeros).hint("rebalance"))
+    penalty = counterfactual_changes(examples, terms, identity_terms).select(
+        "indices", "values", F.col("weight") * counterfactual_weight / 2, F.explode(F.lit([0, 1]))
+    )
+    # Spark ML ignores constant inputs. A row of zeros, whose loss is fixed, keeps the bias from being one.
+    zeros = examples.sparkSession.range(1).select(F.array(), F.array(), F.lit(float(n_clean)), F.lit(0))
+    rows = labelled.union(penalty).union(zeros).hint("rebalance")
+    rows = cut_lineage(rows.select(_sparse_vector(len(terms) + 1).alias("features"), "label", "weight"))
     regression = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=False, elasticNetParam=1.0)
     regression.setRegParam(sparsity / rows.select(F.sum("weight")).first()[0])
-    bias, *weights = regression.fit(rows).coefficients.toArray().tolist()
+    *weights, bias = regression.fit(rows).coefficients.toArray().tolist()
     return ToxicityModel(bias * BIAS_INPUT, {term: weight for term, weight in zip(terms, weights) if weight})

@@ -1,16 +1,20 @@
 """The classifier finds toxic texts that it never saw, and does not hold the naming of a group against a text."""
 
+import random
+import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from foldwise.llm.corpus import read_corpus_table
 from foldwise.llm.examples import labelled_examples
 from foldwise.llm.jobs import HELD_OUT, TOXIC_FROM, toxicity_scores
-from foldwise.llm.toxicity import counterfactuals, train_toxicity
+from foldwise.llm.toxicity import IDENTITY_TERMS, counterfactual_changes, train_toxicity
 from tests.llm.texts import by_id, documents, prose, with_clashes
-from tests.support import load
+from tests.support import load, plan_of
 
 
 def scores(spark, model, texts) -> list[float]:
@@ -55,12 +59,62 @@ def test_odd_texts_are_scored_and_length_hides_nothing(spark, model, odd_docs, n
     assert no_docs.select(model.score("text")).collect() == []
 
 
+def inputs_by_hand(text: str) -> set[str]:
+    counts = Counter()
+    for word in re.findall(r"[^\W_]+", text.lower()):
+        counts.update([word, *(f"{word[:-cut]}*" for cut in range(1, 5) if len(word) - cut >= 3)])
+    return {*counts, *(f"{term}+" for term, count in counts.items() if count > 1)}
+
+
+def changes_by_hand(texts, terms, identity_terms=IDENTITY_TERMS) -> Counter:
+    """Really rewrite every sentence, and weigh each pair of lost and gained terms."""
+    weights, terms = Counter(), frozenset(terms)
+    for sentence in (part for text in texts for part in re.split(r"[.!?\n]+", (text or "").lower())):
+        for kind in identity_terms:
+            for name in set(kind) & inputs_by_hand(sentence):
+                for other in {*kind, ""} - {name}:
+                    for times in (1, 2):
+                        versions = sentence, re.sub(rf"\b{name}\b", other, sentence)
+                        before, after = (terms & inputs_by_hand(f"{version} " * times) for version in versions)
+                        weights[before - after, after - before] += (before != after) / len(kind)
+    return +weights
+
+
+def changes(spark, texts, terms, identity_terms=IDENTITY_TERMS) -> dict:
+    rows = counterfactual_changes(documents(spark, texts), terms, identity_terms)
+    assert "BatchEvalPython" not in plan_of(rows)
+
+    def having(row, sign: int) -> frozenset:
+        return frozenset(terms[no] for no, value in zip(row.indices, row["values"]) if value == sign)
+
+    return {(having(row, 1), having(row, -1)): row.weight for row in rows.collect()}
+
+
 def test_whole_words_are_swapped_in_their_own_sentence(spark):
-    examples = spark.createDataFrame([("Many cats sleep. Two CATS, no bobcats! Nothing",)], "text string")
-    rows = counterfactuals(examples, [("cats", "dogs")]).collect()
-    expected = {"many dogs sleep", "many  sleep", " two dogs, no bobcats", " two , no bobcats"}
-    assert {row.rewritten for row in rows} == expected
-    assert {row.weight for row in rows} == {0.5}
+    texts, terms = ["Many cats sleep. Two CATS, no bobcats! Nothing"], ["cats", "dogs", "bobcats", "sleep"]
+    cats, dogs, nothing = frozenset(["cats"]), frozenset(["dogs"]), frozenset()
+    assert changes(spark, texts, terms, [("cats", "dogs")]) == {(cats, dogs): 2, (cats, nothing): 2}
+
+
+def test_changes_from_counts_equal_those_of_rewritten_sentences(spark):
+    rng = random.Random(0)
+    words = "Muslim muslims christian Christians christmas trans transgender man mane . !".split()
+    texts = [" ".join(rng.choices(words, k=rng.randrange(30))) for _ in range(100)]
+    texts += [None, f"{prose(0, 3000).replace('.', '').replace(chr(10), ' ')} {' '.join(words[:-2])}"]
+    terms = sorted(inputs_by_hand(" ".join([*words, "jewish", "atheists"] * 2)) - {"christian", "musl*+"})
+    assert changes(spark, texts, terms) == pytest.approx(changes_by_hand(texts, terms))
+
+
+def test_the_fit_is_an_optimum_of_the_penalised_loss(biased, model):
+    texts, labels = zip(*biased.where("label IS NOT NULL").distinct().collect())
+    terms, weights = list(model.weights), np.array(list(model.weights.values()))
+    inputs = np.array([[term in own for term in terms] for own in (inputs_by_hand(text or "") for text in texts)])
+    errors = 1 / (1 + np.exp(-model.bias - inputs @ weights)) - labels
+    gradient = errors @ inputs + 0.3 * np.sign(weights)
+    for (lost, gained), weight in changes_by_hand(texts, terms).items():
+        change = np.array([(term in lost) - (term in gained) for term in terms])
+        gradient += 5 * weight / 2 * np.tanh(change @ weights / 2) * change
+    assert np.abs(gradient).max() < 0.15 and abs(errors.sum()) < 0.15
 
 
 def test_held_out_accuracy_without_a_look_at_held_out_labels(spark, sample_dir, as_folder):
@@ -92,5 +146,6 @@ def test_the_number_of_labels_is_bounded(spark, odd_docs):
     assert [labelled_examples(docs, labels.union(labels), bound).count() for bound in (4, 100)] == [4, 11]
 
 
-def test_one_class_teaches_nothing(spark, biased):
+def test_one_class_teaches_nothing(spark, biased, caplog):
     assert scores(spark, train_toxicity(biased.where("label = 1")), ["idiot", None]) == [0, 0]
+    assert "lack a class" in caplog.text
