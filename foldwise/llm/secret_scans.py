@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from foldwise.llm.expressions import located_matches
 from foldwise.llm.joins import salted_lookup
+from foldwise.operators.bloom import possible_matches
 from foldwise.runtime import cut_lineage
 from foldwise.sources.store import Table
 
@@ -116,6 +117,10 @@ class BlobLedger:
 
     def _new_entries(self, versions: DataFrame, due: DataFrame) -> DataFrame:
         texts = versions.select(_blob_id(), F.xxhash64(F.struct(*self.place)).alias("spot"), "text")
+        if self.table.exists():
+            # Few blobs are due after the first run, and the texts of the others are dropped before the shuffle.
+            due = cut_lineage(due)
+            texts = possible_matches(texts, due, ["spot"])
         text, nothing = F.col("text"), F.array().cast(FINDINGS)
         by_rule = (
             F.when(F.array_contains("rule_versions", rule.version) & text.rlike(rule.pattern), rule.findings(text))
