@@ -9,6 +9,7 @@ Pointer jumping finds them, within a split in the task and across splits by join
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from foldwise.llm.warc_records import Archive
+from foldwise.llm.warc_records import Archive, Storage
 from foldwise.runtime import core_count, cut_lineage
 
 SPLIT_BYTES = 4 * 2**20
@@ -48,9 +49,9 @@ def _follow(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tup
     return successors[jumps], is_reached
 
 
-def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_candidates(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (row for batch in batches for row in batch.to_pylist()):
-        with Archive(split["path"]) as archive:
+        with Archive(storage, split["path"]) as archive:
             marks = archive.magic_offsets(split["start"], split["end"])
             links = [(at, record.end) for at in marks if (record := archive.record_at(at, with_block=False))]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T.copy()
@@ -73,12 +74,12 @@ def _entries(candidates: DataFrame, max_splits: int) -> DataFrame:
     return reached
 
 
-def _read_reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_reached(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
         offsets, successors = (np.array(split[name], np.int64) for name in ("offsets", "successors"))
         exits, is_reached = _follow(offsets, successors, split["entry"])
         rows = []
-        with Archive(split["path"]) as archive:
+        with Archive(storage, split["path"]) as archive:
             for offset in offsets[is_reached].tolist():
                 record = archive.record_at(offset)
                 rows.append((split["path"], offset, record.fields.get("warc-type"), record.fields, record.payload))
@@ -99,9 +100,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) ->
     splits = listing.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
     splits = splits.select("path", "start", F.least(F.col("start") + split_bytes, "length").alias("end"))
     splits = splits.repartition(max(core_count(spark), total // TASK_BYTES))
-    candidates = cut_lineage(splits.mapInArrow(_find_candidates, from_arrow_schema(CANDIDATES)))
+    storage = Storage.of(spark)
+    candidates = cut_lineage(splits.mapInArrow(partial(_find_candidates, storage), from_arrow_schema(CANDIDATES)))
 
     entries = _entries(candidates, max_splits=-(-longest // split_bytes))
     entered = candidates.join(entries.withColumn("start", F.expr(f"entry - entry % {split_bytes}")), ["path", "start"])
     entered = entered.where("entry < end").drop("exits").repartition(max(core_count(spark), total // TASK_BYTES))
-    return entered.mapInArrow(_read_reached, from_arrow_schema(RECORDS))
+    return entered.mapInArrow(partial(_read_reached, storage), from_arrow_schema(RECORDS))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import re
 import zlib
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
 PLAIN_MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -17,13 +19,37 @@ BLANK_LINE = b"\r\n\r\n"
 GZIP_FORMAT = 31
 READ_BYTES = 2**13
 
+# Hadoop's settings for S3, and what PyArrow calls them.
+S3_OPTIONS = {
+    "fs.s3a.access.key": "access_key",
+    "fs.s3a.secret.key": "secret_key",
+    "fs.s3a.session.token": "session_token",
+    "fs.s3a.endpoint": "endpoint_override",
+    "fs.s3a.endpoint.region": "region",
+}
+
 VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 FIELD_LINE = re.compile(rb"([!-9;-~]+):([^\r\n]*)\r\n")
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and the path of a location as Spark spells it, for use inside a task."""
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+@dataclass(frozen=True, repr=False)
+class Storage:
+    """How tasks reach files. It carries the session's settings for S3, which PyArrow would not see by itself."""
+
+    s3_options: Mapping[str, str]
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Storage:
+        """With the Hadoop settings of a session."""
+        hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+        return cls({option: value for name, option in S3_OPTIONS.items() if (value := hadoop.get(name))})
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        """The file system and the path of a location as Spark spells it."""
+        uri = re.sub("^s3[an]://", "s3://", uri)
+        if uri.startswith("s3://") and self.s3_options:
+            return fs.S3FileSystem(**self.s3_options), uri.removeprefix("s3://")
+        return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
 def _read_header(stream: BinaryIO) -> dict[str, str] | None:
@@ -71,8 +97,8 @@ def _read_plain(stream: BinaryIO, size: int, with_block: bool) -> Record | None:
 class Archive(io.BufferedReader):
     """An archive that is open for reading at any offset."""
 
-    def __init__(self, uri: str) -> None:
-        system, path = locate(uri)
+    def __init__(self, storage: Storage, uri: str) -> None:
+        system, path = storage.locate(uri)
         super().__init__(system.open_input_file(path), 8 * READ_BYTES)
         self.size = self.raw.size()
         self.magic = GZIP_MAGIC if self.read(len(GZIP_MAGIC)) == GZIP_MAGIC else PLAIN_MAGIC

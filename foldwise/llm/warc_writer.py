@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.joins import salted_lookup
-from foldwise.llm.warc_records import BLANK_LINE, GZIP_FORMAT, locate
+from foldwise.llm.warc_records import BLANK_LINE, GZIP_FORMAT, Storage
 from foldwise.runtime import cut_lineage
 from foldwise.sources import files
 
@@ -85,13 +85,13 @@ def write_warc(
     spark = pages.sparkSession
     if files.exists(spark, folder):
         raise FileExistsError(f"{folder} exists already; archives go to a new folder")
-    folder = files.qualified(spark, folder)
+    folder, storage = files.qualified(spark, folder), Storage.of(spark)
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record.as_py() for batch in batches for record in batch["record"])
         if (first := next(records, None)) is None:
             return
-        system, base = locate(folder)
+        system, base = storage.locate(folder)
         name = f"part-{TaskContext.get().partitionId():05d}.warc{'.gz' * compress}"
         draft = f"{base}/.{name}.{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:

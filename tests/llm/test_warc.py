@@ -10,6 +10,7 @@ import pytest
 
 from foldwise.llm.jobs import ARCHIVED_PAGES_SQL, archive_pages
 from foldwise.llm.warc_reader import UNREADABLE, read_warc
+from foldwise.llm.warc_records import Storage
 from foldwise.llm.warc_writer import write_warc
 from tests.llm.texts import by_id, prose, with_clashes
 from tests.support import assert_same_rows
@@ -83,3 +84,12 @@ def test_records_inside_payloads_are_rejected(spark, tmp_path: Path, split_bytes
 
 def test_no_pages(spark, as_folder):
     assert archive_pages(spark, as_folder(pages=spark.createDataFrame([], PAGES))).collect() == []
+
+
+def test_tasks_reach_s3_with_the_settings_of_the_session(spark):
+    session = spark.newSession()
+    # The credentials are made up for the test, and nothing is opened.
+    for name, value in {"access.key": "made-up", "secret.key": "made-up", "endpoint.region": "eu-west-3"}.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    system, path = Storage.of(session).locate("s3a://example/a b.warc")
+    assert (system.type_name, system.region, path) == ("s3", "eu-west-3", "example/a b.warc")
