@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from foldwise.llm.chunks import GEAR, MIN_BYTES, digest_chunks, gear_hashes, remove_repeats
+from foldwise.llm.chunks import GEAR, MIN_BYTES, RADIUS, digest_chunks, gear_hashes, remove_repeats
 from foldwise.llm.jobs import deduplicated_passages
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import load
@@ -75,3 +75,18 @@ def test_repeated_rows_missing_ids_and_other_columns(spark, no_docs):
         (doc_id, kept, "mine") for doc_id, kept in [(1, text), (1, text), (2, ""), (2, ""), (2, other), (9, text)]
     ]
     assert remove_repeats(no_docs).collect() == []
+
+
+def test_chunks_start_where_a_plain_rolling_hash_is_lowest():
+    for seed in range(5):
+        content, rolling, scores = prose(seed, 300).encode(), 0, []
+        for byte in b"\xff" * 16 + content[:-1]:
+            rolling = (2 * rolling + int(GEAR[byte])) % 2**16
+            scores.append((byte not in b" \n", rolling))
+        scores = scores[16:]
+        is_lowest = [score == min(scores[max(at - RADIUS, 0) : at + RADIUS + 1]) for at, score in enumerate(scores)]
+        cuts = [0, *(at + 1 for at, lowest in enumerate(is_lowest) if lowest), len(content)]
+        starts = [cut for cut in cuts if cut + MIN_BYTES <= len(content)]
+        expected = {(start, next(cut for cut in cuts if cut >= start + MIN_BYTES)) for start in starts}
+        chunks = digest_chunks(pa.array([content.decode()])).to_pylist()
+        assert {(chunk["start"], chunk["end"]) for chunk in chunks} == expected | {(starts[-1], len(content))}

@@ -5,6 +5,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from foldwise.llm.jobs import document_fingerprints
 from foldwise.llm.minhash import EMPTY, MinHash
@@ -57,3 +58,21 @@ def test_no_rows_and_impossible_settings(no_docs):
     assert no_docs.select(MinHash().fingerprint("text")).collect() == []
     with pytest.raises(ValueError, match="bits"):
         MinHash(bits=3)
+
+
+def split_mix(value: int) -> int:
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+def test_every_shingle_is_hashed_once_and_its_bin_keeps_the_least():
+    texts = ["", "One", "two Words", prose(0, 30), prose(1, 2000)]
+    for text, minima in zip(texts, MinHash(n_bins=64).bin_minima(pa.array(texts))):
+        hashes = [split_mix(xxhash.xxh3_64_intdigest(word.encode()) + 42) for word in words(text.lower())]
+        hashes, expected = hashes + [0] * (5 - len(hashes)), [EMPTY] * 64
+        for shingle in zip(*(hashes[at:] for at in range(5))):
+            hashed = split_mix(sum(word * 0x9E3779B97F4A7C15 ** (4 - at) for at, word in enumerate(shingle)))
+            expected[hashed >> 58] = min(expected[hashed >> 58], hashed % 2**32)
+        assert minima.tolist() == expected
