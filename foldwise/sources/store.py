@@ -74,6 +74,13 @@ class Table:
         """Make ``rows`` the whole table."""
         return self._write(rows, self._next_number(), "whole")
 
+    def keep_current(self, stamp: str, compute: Callable[[], DataFrame]) -> Table:
+        """Replace the table by ``compute()``, unless its last write did just that under the same ``stamp``."""
+        versions = self.versions()
+        if versions and versions[-1].manifest(self.spark).get("stamp") == stamp:
+            return self
+        return self._write(compute(), self._next_number(), "whole", stamp=stamp)
+
     def replace_files(self, write: Callable[[str], dict]) -> Table:
         """Make a whole version of other files than rows: ``write`` fills the folder that it gets and describes it."""
         return self._commit(write, self._next_number(), "whole")
@@ -134,11 +141,11 @@ class Table:
         files.publish_text(self.spark, f"{path}/{MANIFEST}", json.dumps(write(path)))
         return self
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> Table:
+    def _write(self, rows: DataFrame, number: int, kind: str, **notes: str) -> Table:
         def write(path: str) -> dict:
             writer = rows.write.format(self.file_format).options(**FORMAT_OPTIONS.get(self.file_format, {}))
             writer.partitionBy(*self.partition_by).save(path)
-            return self.manifest_of(rows)
+            return self.manifest_of(rows) | notes
 
         return self._commit(write, number, kind)
 

@@ -1,5 +1,6 @@
 """Stored tables survive stopped writes and replays, and scratch space is only ever the shared folder."""
 
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -68,3 +69,9 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_summary_that_is_not_small_is_refused(spark):
     with pytest.raises(ValueError, match="at most 10"):
         runtime.fetch(spark.range(11), max_rows=10)
+
+
+def test_a_table_is_computed_again_only_under_a_new_stamp(spark, out):
+    table = Table(spark, out)
+    counts = [table.keep_current(stamp, partial(spark.range, n)).read().count() for n, stamp in enumerate("aab", 1)]
+    assert counts == [1, 1, 3]
