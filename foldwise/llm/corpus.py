@@ -7,25 +7,45 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.llm.bpe import Tokenizer, Vocabulary
+from foldwise.llm.examples import MAX_LABELLED
 from foldwise.sources.tables import DataDir, table_path
 
 log = logging.getLogger(__name__)
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 KEY_SETTING = "spark.foldwise.pseudonyms.secret"
+LABELS_SETTING = "spark.foldwise.labels.max"
 TRIAL_KEY = "trial key that protects nothing"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: DataDir, name: str = "documents") -> DataFrame:
-    """The Parquet table ``documents``, ``labels`` or ``pages`` from the first data folder that has it."""
+    """The Parquet table ``documents``, ``labels``, ``pages`` or ``embeddings`` of the first folder that has it."""
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
+def files_checksum(table: DataFrame) -> int | None:
+    """A checksum of the names, sizes and times of the files that a table was just read from. No column is read."""
+    file = table.metadataColumn("_metadata")
+    described = table.select(F.xxhash64(file.file_path, file.file_size, file.file_modification_time).alias("file"))
+    return described.distinct().select(F.bit_xor("file")).first()[0]
+
+
+def label_bound(spark: SparkSession) -> int:
+    """From how many labels the pipeline may learn, by the Spark setting ``LABELS_SETTING``; 0 means all."""
+    return int(spark.conf.get(LABELS_SETTING, str(MAX_LABELLED)))
+
+
+def default_ranks_path() -> Path:
+    """``RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    return Path(os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def load_tokenizer(spark: SparkSession, ranks_path: str | None = None) -> Tokenizer:
-    """The tokenizer of a rank file, by default of ``RANK_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
-    return Tokenizer(spark, Vocabulary.read(ranks_path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)))
+    """The tokenizer of a rank file, by default of that at ``default_ranks_path``."""
+    return Tokenizer(spark, Vocabulary.read(ranks_path or default_ranks_path()))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
