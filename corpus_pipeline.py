@@ -2,24 +2,41 @@
 
 Every stage takes the session, the documents that its predecessor kept and the data folder. All but the last
 return the columns that they were given. Null texts count as empty, and an empty table passes through empty.
+Further columns are carried along whatever their names. Texts are read whole, and each must fit a worker's memory some
+dozen times.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import load_tokenizer, pseudonym_key, read_corpus_table
+from foldwise import __version__
+from foldwise.llm.corpus import (
+    default_ranks_path,
+    files_checksum,
+    label_bound,
+    load_tokenizer,
+    pseudonym_key,
+    read_corpus_table,
+)
 from foldwise.llm.jobs import TOXIC_FROM, toxicity_score
 from foldwise.llm.mixing import mix_sources
 from foldwise.llm.pseudonyms import pseudonymise
 from foldwise.llm.simhash import drop_near_duplicates
+from foldwise.runtime import digest
 from foldwise.sources.store import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that a classifier, trained on these documents and the table ``labels``, finds harmless."""
-    return docs.where(toxicity_score(docs, read_corpus_table(spark, sf_dir, "labels")) < TOXIC_FROM)
+    """Keep the rows that a classifier, trained on these documents and the table ``labels``, finds harmless.
+
+    Repeated rows share one verdict. If the labels lack a class, there is a warning and every row stays.
+    """
+    score = toxicity_score(docs, read_corpus_table(spark, sf_dir, "labels"), label_bound(spark))
+    return docs.where(score < TOXIC_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +71,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as a Parquet table and read again for the next."""
+    """Apply the stages to ``documents``. Each result is written as a Parquet table and read again for the next.
+
+    A rerun with the same output skips the stages that have finished on the same input files and settings.
+    """
     output, docs = Output(spark, output_dir, "corpus_pipeline"), read_corpus_table(spark, sf_dir)
+    inputs = files_checksum(docs), files_checksum(read_corpus_table(spark, sf_dir, "labels"))
+    stamp = digest(__version__, inputs, label_bound(spark), pseudonym_key(spark), default_ranks_path())
     for name, stage in STAGES:
-        docs = output.table(name).replace(stage(spark, docs, sf_dir)).read()
+        table = output.table(name).keep_current(stamp, partial(stage, spark, docs, sf_dir))
+        docs, stamp = table.read(), digest(table.versions())
     return docs
