@@ -37,3 +37,25 @@ def test_stages_work_on_what_the_last_one_kept(spark, corpus, as_folder, out):
 def test_no_documents(spark, no_docs, as_folder):
     folder = as_folder(documents=no_docs, labels=no_docs.select("doc_id", F.lit(0).alias("toxic")))
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, odd_docs, as_folder, out, monkeypatch):
+    calls = []
+
+    def stage(name: str):
+        def apply(spark, docs, folder):
+            calls.append(name)
+            if calls == ["first", "second"]:
+                raise OSError("made up for the test")
+            return docs.drop("text")
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    folder = as_folder(documents=odd_docs, labels=odd_docs.select("doc_id"))
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, folder, out)
+    assert [corpus_pipeline.run(spark, folder, out).count() for _ in range(2)] == [odd_docs.count()] * 2
+    assert calls == ["first", "second", "second"]
+    odd_docs.write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.run(spark, folder, out).count() == 2 * odd_docs.count()
