@@ -11,6 +11,7 @@ fill the cores and to keep partitions small. All sums are exact, so the grid nev
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -35,6 +36,7 @@ from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage
 MOST_PART_ROWS = 1_000_000
 LEAST_PART_ROWS = 8_000
 BATCH_BYTES = 8 * 2**20
+LIBRARY_OBJECTS = 10_000
 
 # A row holds either a team's block, or the sums or splits of the search ``key``. ``origin`` is the part of the table.
 _SCHEMA = "team INT, key BIGINT, origin BIGINT, vector BINARY"
@@ -125,10 +127,18 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*held))), _ARROW_SCHEMA)
 
 
-def _work(records: Iterable[_Record], orders: dict[int, dict[int, _Order]], has_all_rows: bool) -> Iterator[_Record]:
-    """One task's share of a pass. If it ``has_all_rows``, its sums are complete and it gives the splits instead."""
+def _ready_worker() -> None:
+    """Take two fixed costs out of the hundreds of short tasks that a Python worker runs for one search."""
     # Freeing one large array makes the C allocator keep its pages, instead of asking for new ones for every grove.
     np.empty(3 * BATCH_BYTES, np.uint8)
+    # Spark collects garbage after every task. Once frozen, the objects of the loaded libraries are not walked again.
+    if gc.get_freeze_count() < LIBRARY_OBJECTS:
+        gc.freeze()
+
+
+def _work(records: Iterable[_Record], orders: dict[int, dict[int, _Order]], has_all_rows: bool) -> Iterator[_Record]:
+    """One task's share of a pass. If it ``has_all_rows``, its sums are complete and it gives the splits instead."""
+    _ready_worker()
     teams = defaultdict(list)
     for team, _, origin, packed in records:
         if team in orders:
