@@ -1,5 +1,7 @@
-"""Feature sets and scalers on a few rows whose results were worked out by hand."""
+"""Jobs on a few rows whose results were worked out by hand."""
 
+import json
+from datetime import datetime
 from math import e, sqrt
 
 import pytest
@@ -38,3 +40,105 @@ def test_approximate_rank_scores_are_close_to_the_exact_ranks(spark, sample_dir)
     exact = load(sample_dir, "base_oof").set_index("row_id").drop(columns="y").rank(pct=True)
     estimates = rows.pivot(index="row_id", columns="model", values=rows.columns[-1])
     assert estimates.shape == exact.shape and (estimates - exact).abs().max(axis=None) <= 0.002
+
+
+def results(spark, folder, job: str, *columns: str, where: str = "true", **tables: list[dict]) -> list[tuple]:
+    """Some columns of a job's rows for the given tables, in their order and rounded to six decimals."""
+    for name, records in tables.items():
+        write_table(folder, name, records)
+    rows = jobs()[job](spark, folder).where(where).select(*columns).orderBy(*columns).collect()
+    return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+
+def numbered(key: str, constants: dict | None = None, **columns: list) -> list[dict]:
+    rows = enumerate(zip(*columns.values()))
+    return [{key: no, **(constants or {}), **dict(zip(columns, values))} for no, values in rows]
+
+
+def dataset(dataset_id: str, **columns: list) -> list[dict]:
+    return numbered("row_no", {"dataset_id": dataset_id}, **columns)
+
+
+def test_each_gate_decides_at_its_own_limit(spark, tmp_path):
+    steady, noisy = [0.01, 0.012, 0.008, 0.011, 0.009], [0.03, -0.03, 0.03, -0.03, 0.005]
+    runs = {
+        "a_high_f1": ("SAFETY_BLOCKED", {"candidate_mean": 0.761}, None),
+        "b_high_gain": ("SAFETY_BLOCKED", {"fold_deltas": [0.05] * 5}, [0.05] * 50),
+        "c_f1_at_limit": ("FOLLOW-UP", {"candidate_mean": 0.76}, None),
+        "d_no_gain": ("REJECT", {"fold_deltas": [0] * 5, "oof_corr_max": 0.1}, [0] * 50),
+        "e_noisy_alike": ("REJECT", {"fold_deltas": noisy, "oof_corr_max": 0.8}, steady * 10),
+        "f_noisy_diverse": ("KEEP", {"fold_deltas": noisy, "oof_corr_max": 0.79}, steady * 10),
+        "g_unconfirmed": ("REJECT", {}, noisy * 10),
+        "h_five_collapses": ("KEEP", {}, [0.03] * 44 + [-0.04] + [-0.041] * 5),
+        "i_six_collapses": ("REJECT", {}, [0.03] * 44 + [-0.041] * 6),
+    }
+    usual, files = {"baseline_mean": 0.69, "candidate_mean": 0.7, "fold_deltas": steady}, []
+    for run_id, (_, development, confirmation) in runs.items():
+        place = {"workspace_id": 1, "run_id": run_id, "written_at": datetime(2025, 3, 1)}
+        files.append(place | {"file_name": "dev_metrics.json", "file_text": json.dumps(usual | development)})
+        if confirmation:
+            confirmed = usual | {"fold_deltas": confirmation}
+            files.append(place | {"file_name": "conf_metrics.json", "file_text": json.dumps(confirmed)})
+    decided = results(spark, tmp_path, "run_gate_decisions", "run_id", "decision", "dev_se", run_files=files)
+    assert [row[:2] for row in decided] == [(run_id, run[0]) for run_id, run in runs.items()]
+    assert decided[0][2] == round(sqrt(10e-6 / 4 / 5), 6)
+
+
+def test_a_value_on_the_fence_is_no_outlier(spark, tmp_path):
+    rows = dataset("00000", f00=[-3, 2, 3, 4, 5, 6, 7, 8, 14, None], label=[0] * 8 + [1, 1])
+    columns = "lower_fence", "upper_fence", "n_outliers", "outlier_pct", "enrichment", "enriched"
+    found = results(spark, tmp_path, "iqr_outliers", *columns, where="feature = 'f00'", family_rows=rows)
+    assert found == [(-3, 13, 1, 10, 5, True)]
+
+
+def test_only_narrow_features_with_a_shifted_mean_have_an_effect(spark, tmp_path):
+    columns = {"f00": [0, 2, 4, 5, 7], "f01": [1, 1, 1, 2, 4], "f02": [0, 2, 4, 0, 10], "f03": [0, 2, 4, 1, 3]}
+    rows = dataset("00000", label=[0, 0, 0, 1, 1], **columns)
+    found = results(spark, tmp_path, "class_mean_effect", "feature", "mean_diff", "effect", family_rows=rows)
+    assert found == [("f00", 4, 2), ("f01", 2, None)]
+
+
+def test_rows_are_paired_by_their_position(spark, tmp_path):
+    rows = dataset("00000", f12=[1, 2, 3, None, 9], label=[1, 0, 0, 0, 1])
+    rows += dataset("00001", f12=[6, 4, 2, 5], label=[1, 1, 0, 0])
+    columns = "n_shared", "label_agreement", "chance_agreement", "n_f12", "f12_r"
+    assert results(spark, tmp_path, "row_independence", *columns, family_rows=rows) == [(4, 0.75, 0.5, 3, -1)]
+
+
+def test_only_the_stratum_without_gaps_is_ranked_when_small(spark, tmp_path):
+    gaps = {"f11": [0, 0, 0, 0, None, 0, None], "f15": [0, 0, 0, 0, 0, None, None]}
+    rows = numbered("row_id", label=[0, 0, 1, 1, 1, 0, 1], f00=[1, 2, 3, 4, 0, 0, 0], f01=[5, 5, 0, 0, 0, 0, 0], **gaps)
+    columns = "stratum", "rank_no", "positive_rate", "feature", "abs_r"
+    assert results(spark, tmp_path, "missing_strata_signal", *columns, train_rows=rows) == [
+        ("both", 0, 1, None, None),
+        ("none", 1, 0.5, "f01", 1),
+        ("none", 2, 0.5, "f00", round(2 / sqrt(5), 6)),
+        ("one", 0, 0.5, None, None),
+    ]
+
+
+def test_a_u_shape_shows_only_in_the_even_forms_of_a_feature(spark, tmp_path):
+    rows = numbered("row_id", f12=[-2, -1, 1, 2], label=[1, 0, 0, 1])
+    tables = {"train_rows": rows, "base_oof": numbered("row_id", xgb=[0.5] * 4)}
+    found = results(spark, tmp_path, "residual_hunt", "rank_no", "feature", "form", "r", **tables)
+    assert found == [(1, "f12", "sq", 1), (2, "f12", "abs", 1)]
+
+
+def test_each_kind_of_misalignment(spark, tmp_path):
+    tables = {
+        "train_rows": numbered("row_id", label=[0, 1, 1, 0]),
+        "base_oof": numbered("row_id", y=[0, 0, 1, 1, 1]),
+        "extra_oof": numbered("row_id", y=[0, 1, 0]),
+    }
+    found = results(spark, tmp_path, "cache_alignment", "row_id", "problem", **tables)
+    assert found == [(1, "label_mismatch"), (2, "label_mismatch"), (3, "uncached"), (4, "orphan")]
+
+
+def test_a_perfect_model_beats_a_constant_one_by_a_third_in_every_fold(spark, tmp_path):
+    labels = [0, 1] * 5
+    constant = numbered("row_id", dict.fromkeys(["xgb", "lgbm", "cat", "mlp", "rf"], 0.5), y=labels)
+    tables = {"base_oof": constant, "extra_oof": numbered("row_id", y=labels, tab=labels)}
+    columns, pair = ("baseline", "delta_mean", "delta_se", "collapses", "better"), "IN ('xgb', 'tab')"
+    where = f"baseline {pair} AND candidate {pair}"
+    found = results(spark, tmp_path, "paired_model_deltas", *columns, where=where, **tables)
+    assert found == [("tab", -0.333333, 0, 50, False), ("xgb", 0.333333, 0, 0, True)]
