@@ -15,6 +15,9 @@ import numpy as np
 # A branch that is not open is a leaf.
 NODE = np.dtype([("column", "<u2"), ("cut", "u1"), ("is_open", "?", 2), ("value", "<f4", 2), ("gain", "<f4")])
 
+# Every level draws from its own stretch of the grove's random stream.
+LOTS_PER_LEVEL = 2**32
+
 
 class Criterion(Protocol):
     """How one kind of tree weighs rows and judges their sums."""
@@ -139,15 +142,16 @@ class SplitSearch:
     """The search for a grove's next level.
 
     A tree draws its rows by their keys and, anew on every level, its candidate inputs. Both follow from the grove's
-    seed alone, so all tasks and their retries agree.
+    seed and the tree's place in it. So all tasks and their retries agree, and later trees do not change earlier ones.
     """
 
     def __init__(self, grove: Grove, shape: Shape, criterion: Criterion) -> None:
         self.grove, self.shape, self.criterion = grove, shape, criterion
-        lots = np.random.PCG64(grove.seed).random_raw((len(grove.levels) + 2, shape.n_inputs, grove.n_trees))
+        lots = np.random.PCG64(grove.seed)
         is_growing, self.paths = grove.open_paths()
-        self.multipliers = lots[0, 0, is_growing, None].astype(np.uint32) | 1
-        self.candidates = lots[-1].argsort(0)[: shape.n_candidates]
+        self.multipliers = lots.random_raw(grove.n_trees)[is_growing, None].astype(np.uint32) | 1
+        lots.advance((len(grove.levels) + 1) * LOTS_PER_LEVEL - grove.n_trees)
+        self.candidates = lots.random_raw((grove.n_trees, shape.n_inputs)).argsort(1).T[: shape.n_candidates]
         self.trees = grove.owners()[-1]
 
     def empty_sums(self) -> np.ndarray:
