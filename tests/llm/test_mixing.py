@@ -80,3 +80,19 @@ def test_one_source_of_odd_and_repeated_rows_comes_out_as_it_is(spark):
 
 def test_no_rows(spark, no_docs, as_folder):
     assert temperature_mix(spark, as_folder(documents=no_docs)).collect() == []
+
+
+def test_the_draw_equals_reading_shuffled_blocks_until_the_quota_is_full(uneven):
+    sizes = uneven.groupBy("source").agg(F.sum(F.col("doc_id") % 40 + 1)).collect()
+    mixed, expected = mix_sources(uneven, Mixture(block_tokens=500)).collect(), []
+    powers = {source: tokens ** mixed[0].exponent for source, tokens in sizes}
+    for source, tokens in sizes:
+        quota, read = round(sum(size for _, size in sizes) * powers[source] / sum(powers.values())), 0
+        own = uneven.where(F.col("source").eqNullSafe(source)).withColumn("draw", F.expr("xxhash64(42, doc_id, text)"))
+        own = own.withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
+        turn = f"xxhash64(42, struct(source), bigint(epoch), pmod(draw, {-(-tokens // 500)}))"
+        for epoch, _, _, doc_id in sorted(own.selectExpr("epoch", turn, "draw", "doc_id").collect()):
+            if read + (doc_id % 40 + 1) / 2 < quota:
+                expected.append((doc_id, epoch))
+            read += doc_id % 40 + 1
+    assert sorted((row.doc_id, row.epoch) for row in mixed) == sorted(expected)
