@@ -61,8 +61,10 @@ class TreeModel(NamedTuple):
 
     @property
     def importances(self) -> np.ndarray:
+        """Each input's share of the gain of all splits."""
         levels = (level for grove in self.groves for level in grove.nodes())
-        return sum(np.bincount(level["column"], level["gain"], len(self.edges)) for level in levels)
+        gains = sum(np.bincount(level["column"], level["gain"], len(self.edges)) for level in levels)
+        return gains / (gains.sum() or 1)
 
 
 @dataclass(frozen=True, kw_only=True)
