@@ -69,7 +69,7 @@ class BinnedRows(NamedTuple):
 
     def only(self, columns: list[int]) -> BinnedRows:
         """The same rows with some of the inputs."""
-        return BinnedRows(self.bins[columns], self.sides[columns])
+        return self if columns == list(range(len(self.bins))) else BinnedRows(self.bins[columns], self.sides[columns])
 
     def follow(self, members: np.ndarray, level: np.ndarray, branches: np.ndarray) -> np.ndarray:
         """From the bit set of each node of a level, those of the marked ``branches``."""

@@ -3,7 +3,8 @@
 The rows are binned once and stored in blocks, together with each boosted fit's margins. A pass adds the steps that
 were just finished to the margins, stores them, and takes every growing tree one level deeper: tasks add their rows
 into a histogram per node, Spark sums these over all parts of the table, and the task that gets a complete sum
-chooses the splits. Only the splits reach the driver, and only unfinished trees go back to the tasks.
+chooses the splits. Only the splits reach the driver, and only unfinished trees go back to the tasks. Code and
+settings are shipped once for all passes, and a task unpacks no trees but its own.
 
 The blocks form a grid. Rows are cut into parts by their number; fits are dealt to lanes, as many as it takes to
 fill the cores and to keep partitions small. All sums are exact, so the grid never changes a model.
@@ -15,7 +16,6 @@ import gc
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
 from itertools import count
 from typing import NamedTuple
 
@@ -30,7 +30,7 @@ from foldwise.learning.fits import Fit, as_block, columns_of, sigmoid
 from foldwise.learning.groves import BinnedRows, Criterion, Grove, Shape, SplitSearch
 from foldwise.learning.rows import TrainingRows
 from foldwise.operators.sums import merged
-from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage
+from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage, ship_once
 
 # A part is cut smaller than the first size only for idle cores. Below the second, histograms would outweigh the rows.
 MOST_PART_ROWS = 1_000_000
@@ -80,35 +80,34 @@ class _Place(NamedTuple):
     grove_no: int
 
 
-@dataclass
-class _Order:
-    """What a team does for one fit in one pass."""
+class _Rules(NamedTuple):
+    """What stays the same for one fit in all passes."""
 
     shape: Shape
     criterion: Criterion
     columns: list[int]
-    finished: list[Grove] = field(default_factory=list)
-    growing: dict[int, Grove] = field(default_factory=dict)
-
-    def search(self, key: int) -> SplitSearch:
-        return SplitSearch(self.growing[key], self.shape, self.criterion)
-
-    def carry_out(
-        self, fit_no: int, blocks: Sequence[_Block], binned: Sequence[BinnedRows]
-    ) -> Iterator[tuple[int, SplitSearch, np.ndarray]]:
-        """Update the margins of ``blocks`` in place, and give their sums for one grove after the other."""
-        lessons = []
-        for block, all_inputs in zip(blocks, binned):
-            rows, margins = all_inputs.only(self.columns), block.margins.get(fit_no)
-            for grove in self.finished:
-                margins += grove.margins(rows)
-            lessons.append((rows, block.keys, self.criterion.figures(block.labels, margins)))
-        for key in self.growing:
-            search = self.search(key)
-            sums = search.empty_sums()
-            for lesson in lessons:
-                search.add(sums, *lesson)
-            yield key, search, sums
+
+    def search(self, grove: Grove) -> SplitSearch:
+        return SplitSearch(grove, self.shape, self.criterion)
+
+    def lesson(
+        self, block: _Block, binned: BinnedRows, fit_no: int, finished: Sequence[Grove]
+    ) -> tuple[BinnedRows, np.ndarray, np.ndarray]:
+        """Add the ``finished`` steps to the block's margins, in place, and give what a search needs of its rows."""
+        rows, margins = binned.only(self.columns), block.margins.get(fit_no)
+        for grove in finished:
+            margins += grove.margins(rows)
+        return rows, block.keys, self.criterion.figures(block.labels, margins)
+
+
+def _orders(finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[int, bytes]:
+    """Packed for each team: by fit, its finished groves, and its growing ones under the keys of their searches."""
+    orders = defaultdict(lambda: defaultdict(lambda: ([], {})))
+    for (team, fit_no, _), grove in finished.items():
+        orders[team][fit_no][0].append(tuple(grove))
+    for key, ((team, fit_no, _), grove) in enumerate(growing.items()):
+        orders[team][fit_no][1][key] = tuple(grove)
+    return {team: pickle.dumps(dict(by_fit)) for team, by_fit in orders.items()}
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
@@ -136,22 +135,44 @@ def _ready_worker() -> None:
         gc.freeze()
 
 
-def _work(records: Iterable[_Record], orders: dict[int, dict[int, _Order]], has_all_rows: bool) -> Iterator[_Record]:
-    """One task's share of a pass. If it ``has_all_rows``, its sums are complete and it gives the splits instead."""
-    _ready_worker()
-    teams = defaultdict(list)
-    for team, _, origin, packed in records:
+class _Tasks(NamedTuple):
+    """The two kinds of task in a pass. Where the table ``has_one_part``, the first also does the work of the second."""
+
+    rules: dict[int, _Rules]
+    has_one_part: bool
+
+    def add_up(self, batches: Iterator[pa.RecordBatch], orders: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+        """From some teams' blocks, the sums for their growing groves and the blocks with their new margins."""
+        _ready_worker()
+        teams = defaultdict(list)
+        for team, _, origin, packed in _records(batches):
+            teams[team, origin].append(packed)
+        return _batches(record for at, blocks in teams.items() for record in self._of_team(*at, blocks, orders))
+
+    def _of_team(self, team: int, origin: int, packed: list[bytes], orders: dict[int, bytes]) -> Iterator[_Record]:
         if team in orders:
-            teams[team, origin].append(_Block(*pickle.loads(packed)))
-        else:
-            yield team, None, origin, packed
-    for (team, origin), blocks in teams.items():
-        n_bins = next(iter(orders[team].values())).shape.n_bins
-        binned = [BinnedRows.of(block.bins, n_bins) for block in blocks]
-        for fit_no, order in orders[team].items():
-            for key, search, sums in order.carry_out(fit_no, blocks, binned):
-                yield None, key, origin, search.next_level(sums) if has_all_rows else sums.tobytes()
-        yield from ((team, None, origin, block.packed()) for block in blocks)
+            by_fit, blocks = pickle.loads(orders[team]), [_Block(*pickle.loads(block)) for block in packed]
+            binned = [BinnedRows.of(block.bins, self.rules[min(by_fit)].shape.n_bins) for block in blocks]
+            for fit_no, (finished, growing) in by_fit.items():
+                rules, steps = self.rules[fit_no], [Grove(*grove) for grove in finished]
+                lessons = [rules.lesson(block, rows, fit_no, steps) for block, rows in zip(blocks, binned)]
+                for key, grove in growing.items():
+                    search = rules.search(Grove(*grove))
+                    sums = search.empty_sums()
+                    for lesson in lessons:
+                        search.add(sums, *lesson)
+                    yield None, key, origin, search.next_level(sums) if self.has_one_part else sums.tobytes()
+            packed = (block.packed() for block in blocks)
+        yield from ((team, None, origin, block) for block in packed)
+
+    def choose(self, batches: Iterator[pa.RecordBatch], by_key: list[tuple[int, tuple]]) -> Iterator[pa.RecordBatch]:
+        """From complete sums, the splits. ``by_key`` has the fit and the grove of every search."""
+
+        def splits(key: int, sums: bytes) -> bytes:
+            fit_no, grove = by_key[key]
+            return self.rules[fit_no].search(Grove(*grove)).next_level(np.frombuffer(sums, complex))
+
+        return _batches((None, key, origin, splits(key, sums)) for key, origin, sums in _records(batches))
 
 
 class Growth:
@@ -173,6 +194,8 @@ class Growth:
         n_lanes = min(max(-(-cores // self._n_parts), for_memory), len(shares))
         self._places, teams = self._deal(shares, n_lanes)
         self._blocks = self._first_blocks(training, teams, n_lanes)
+        rules = {no: _Rules(recipe.shape, recipe.criterion, self.columns[no]) for no, recipe in self.recipes.items()}
+        self._tasks = ship_once(training.rows.sparkSession, _Tasks(rules, self._n_parts == 1))
 
     def _shares(self) -> Iterator[tuple[int, range]]:
         """The sets of groves that can grow apart: all those of a boosted fit, or any single one of a forest."""
@@ -230,32 +253,16 @@ class Growth:
 
     def _pass(self, finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[_Place, Grove]:
         """Add the ``finished`` steps to the stored margins, and return the ``growing`` groves one level deeper."""
-        orders, by_key, has_one_part = defaultdict(dict), [], self._n_parts == 1
-        for team, fit_no, _ in (*finished, *growing):
-            if fit_no not in orders[team]:
-                orders[team][fit_no] = _Order(*self.recipes[fit_no][:2], self.columns[fit_no])
-        for place, grove in finished.items():
-            orders[place.team][place.fit_no].finished.append(grove)
-        for key, (place, grove) in enumerate(growing.items()):
-            by_key.append(orders[place.team][place.fit_no])
-            by_key[key].growing[key] = grove
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batches(
-                (None, key, origin, by_key[key].search(key).next_level(np.frombuffer(sums, complex)))
-                for key, origin, sums in _records(batches)
-            )
-
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batches(_work(_records(batches), orders, has_one_part))
-
-        done = self._blocks.mapInArrow(work, _SCHEMA)
+        tasks, orders = self._tasks, _orders(finished, growing)
+        done = self._blocks.mapInArrow(lambda batches: tasks.value.add_up(batches, orders), _SCHEMA)
         if finished:
             done = cut_lineage(done)
             self._blocks = done.where("key IS NULL")
         found = done.where("key IS NOT NULL")
-        splits = (found if has_one_part else merged(found, self._n_parts).mapInArrow(choose, _SCHEMA)).toArrow()
-        levels = {key: level for _, key, _, level in _records(splits.to_batches())}
+        if self._n_parts > 1:
+            by_key = [(place.fit_no, tuple(grove)) for place, grove in growing.items()]
+            found = merged(found, self._n_parts).mapInArrow(lambda sums: tasks.value.choose(sums, by_key), _SCHEMA)
+        levels = {key: level for _, key, _, level in _records(found.toArrow().to_batches())}
         return {
             place: grove._replace(levels=(*grove.levels, levels[key]))
             for key, (place, grove) in enumerate(growing.items())

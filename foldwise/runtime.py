@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -81,6 +82,21 @@ def literal_table(spark: SparkSession, records: Iterable[Sequence[Any]], schema:
     return spark.createDataFrame(table, struct).coalesce(1)
 
 
+class _Packed:
+    """Unpickles to ``value``. A broadcast would otherwise name this library's classes and leave their code behind."""
+
+    def __init__(self, value: Any) -> None:
+        self._packed = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple[Callable, tuple[bytes]]:
+        return pickle.loads, (self._packed,)
+
+
+def ship_once(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast settings and code that many jobs in a row need. A worker unpacks them once, not for every task."""
+    return spark.sparkContext.broadcast(_Packed(value))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
