@@ -136,7 +136,7 @@ def _ready_worker() -> None:
 
 
 class _Tasks(NamedTuple):
-    """The two kinds of task in a pass. Where the table ``has_one_part``, the first also does the work of the second."""
+    """What runs in the workers. Where the table ``has_one_part``, sums are complete and become splits at once."""
 
     rules: dict[int, _Rules]
     has_one_part: bool
@@ -174,6 +174,21 @@ class _Tasks(NamedTuple):
 
         return _batches((None, key, origin, splits(key, sums)) for key, origin, sums in _records(batches))
 
+    def vote(self, batches: Iterator[pa.RecordBatch], orders: dict[int, bytes]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        """By fit, held-out rows with the ``votes`` of ``n_voters``: one booster, or the team's trees of a forest."""
+        for team, _, _, packed in _records(batches):
+            row_ids, labels, keys, bins, margins = pickle.loads(packed)
+            held_out, forests = slice(len(keys), None), pickle.loads(orders[team]) if team in orders else {}
+            ballots = [(no, sigmoid(own[held_out].astype(float)), 1) for no, own in margins.items()]
+            for fit_no, (finished, _) in forests.items():
+                (shape, _, columns), groves = self.rules[fit_no], [Grove(*grove) for grove in finished]
+                rows = BinnedRows.of(bins[columns, held_out], shape.n_bins)
+                n_trees = sum(grove.n_trees for grove in groves)
+                ballots.append((fit_no, sum(grove.margins(rows) for grove in groves), n_trees))
+            known = {"row_id": row_ids[held_out], "label": labels[held_out].astype(np.int32)}
+            for fit_no, votes, n_voters in ballots:
+                yield fit_no, pa.record_batch(known | {"votes": votes, "n_voters": np.full(len(votes), n_voters)})
+
 
 class Growth:
     """Fits of tree learners that grow together."""
@@ -270,6 +285,9 @@ class Growth:
 
     def groves(self) -> Iterator[tuple[int, Grove]]:
         """Make all passes, and give each grove with the number of its fit as soon as it is finished."""
+        return ((place.fit_no, grove) for place, grove in self._all_passes())
+
+    def _all_passes(self) -> Iterator[tuple[_Place, Grove]]:
         waiting, steps, growing = defaultdict(dict), {}, {}
         for place in self._places:
             recipe = self.recipes[place.fit_no]
@@ -282,23 +300,26 @@ class Growth:
             growing = {place: grove for place, grove in grown.items() if not grove.is_finished}
             finished = {place: grove for place, grove in grown.items() if place not in growing}
             steps = {place: grove for place, grove in finished.items() if self.recipes[place.fit_no].is_boosted}
-            yield from ((place.fit_no, grove) for place, grove in finished.items())
+            yield from finished.items()
 
     def held_out_scores(self) -> DataFrame:
-        """Grow boosted fits without keeping a tree, and read their held-out rows' scores from the margins."""
-        for _ in self.groves():
-            pass
+        """Grow the fits and score their held-out rows in the blocks, without putting any model together.
+
+        A booster keeps no tree, as its scores follow from the margins. The lanes that share a forest each apply the
+        trees that they grew, and Spark adds up their votes.
+        """
+        forests = {place: grove for place, grove in self._all_passes() if not self.recipes[place.fit_no].is_boosted}
+        tasks, orders = self._tasks, _orders(forests, {})
         fields = pa.schema({"model": pa.string(), "repeat_no": pa.int32(), "fold": pa.int32()})
-        names = pa.table([[getattr(fit, name) for fit in self.fits] for name in fields.names], fields)
-
-        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for *_, packed in _records(batches):
-                row_ids, labels, keys, _, margins = pickle.loads(packed)
-                held_out = np.arange(len(keys), len(row_ids))
-                rows, fits = np.tile(held_out, len(margins)), names.take(np.repeat(list(margins), len(held_out)))
-                score = sigmoid(np.concatenate([own[held_out] for own in margins.values()], dtype=float))
-                columns = [row_ids[rows], labels[rows].astype(np.int32), *fits.columns, score]
-                yield from pa.table(columns, ["row_id", "label", *fits.column_names, "score"]).to_batches()
-
-        schema = "row_id BIGINT, label INT, model STRING, repeat_no INT, fold INT, score DOUBLE"
-        return self._blocks.mapInArrow(scores, schema)
+        names = pa.record_batch([[getattr(fit, name) for fit in self.fits] for name in fields.names], fields)
+
+        def named_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for fit_no, votes in tasks.value.vote(batches, orders):
+                own = names.take(np.full(len(votes), fit_no))
+                yield pa.record_batch(votes.columns + own.columns, votes.column_names + own.column_names)
+
+        schema = "row_id BIGINT, label INT, votes DOUBLE, n_voters BIGINT, model STRING, repeat_no INT, fold INT"
+        votes, keys = self._blocks.mapInArrow(named_votes, schema), ["row_id", "label", *fields.names]
+        if forests:
+            votes = votes.groupBy(keys).agg(F.sum("votes").alias("votes"), F.sum("n_voters").alias("n_voters"))
+        return votes.selectExpr(*keys, "votes / n_voters AS score")

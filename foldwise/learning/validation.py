@@ -18,7 +18,7 @@ from foldwise.learning.fits import Fit, Trained, as_block, columns_of
 from foldwise.learning.growth import Growth
 from foldwise.learning.rows import TrainingRows
 from foldwise.learning.spark_ml import SparkMlModel
-from foldwise.learning.trees import Boosting
+from foldwise.learning.trees import TreeLearner
 from foldwise.operators import thresholds
 from foldwise.operators.folds import SEED, fold_column, with_fold_columns
 from foldwise.runtime import concurrently, fetch, literal_table, settle, union_all
@@ -137,12 +137,16 @@ class CrossValidation:
         return union_all(concurrently(self.rows.sparkSession, *plans))
 
     def held_out_scores(self, models: Sequence[Fit], repeats: int = 1) -> DataFrame:
-        """The ``scores`` of models that are trained only to be measured. Boosters then keep none of their trees."""
-        boosters = [model for model in models if isinstance(model.learner, Boosting)]
-        others = [model for model in models if not isinstance(model.learner, Boosting)]
-        ways = [lambda: self.scores(self.cross_fit(others, repeats))] if others else []
-        if boosters:
-            ways.append(lambda: Growth(self.training, self._per_fold(boosters, repeats)).held_out_scores())
+        """The ``scores`` of models that are trained only to be measured."""
+        return self.scores_of_fits(self._per_fold(models, repeats))
+
+    def scores_of_fits(self, fits: Sequence[Fit]) -> DataFrame:
+        """The same for fits that each name their fold, seed and fills. Trees score their rows where they grew."""
+        trees = [fit for fit in fits if isinstance(fit.learner, TreeLearner)]
+        others = [fit for fit in fits if not isinstance(fit.learner, TreeLearner)]
+        ways = [lambda: self.scores(train_all(self.training, others))] if others else []
+        if trees:
+            ways.append(lambda: Growth(self.training, trees).held_out_scores())
         return union_all(concurrently(self.rows.sparkSession, *ways))
 
     def compare(self, models: Sequence[Fit], grid: thresholds.Grid = thresholds.FINE_GRID) -> dict[str, Quality]:

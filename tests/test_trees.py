@@ -141,3 +141,18 @@ def test_bins_are_equally_full_and_gaps_have_their_own():
     values = np.r_[np.nan, np.arange(700.0)]
     (bins,) = to_bins(values[None], [bin_edges(values, 8)])
     assert np.bincount(bins).tolist() == [1, *[100] * 7] and bin_edges(values[:1], 8).size == 0
+
+
+@pytest.mark.parametrize("part_rows", [700, 3000])
+def test_the_votes_of_all_lanes_equal_the_scores_of_the_whole_forest(training, monkeypatch, part_rows):
+    monkeypatch.setattr("foldwise.learning.growth.MOST_PART_ROWS", part_rows)
+    forest, validation = Fit("forest", Forest(60, 4), INPUTS[1:]), CrossValidation(training.rows)
+    # No row is in fold 5, so one fit has nothing to score.
+    fits = [replace(forest, fold=fold, fill=(0.0, fold / 4, 0.0)) for fold in (0, 3, 5)]
+    fits.append(Fit("boosted", Boosting(4, 2, 0.5), INPUTS, fold=0))
+    in_lanes, whole = (
+        scores.toPandas().sort_values(["model", "row_id"], ignore_index=True)
+        for scores in (validation.scores_of_fits(fits), validation.scores(train_all(training, fits)))
+    )
+    assert len(whole) == 3 * 600
+    pd.testing.assert_frame_equal(in_lanes, whole.astype({"label": "int32", "fold": "int32"}), atol=1e-6)
