@@ -12,7 +12,6 @@ fill the cores and to keep partitions small. All sums are exact, so the grid nev
 
 from __future__ import annotations
 
-import gc
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -30,13 +29,12 @@ from foldwise.learning.fits import Fit, as_block, columns_of, sigmoid
 from foldwise.learning.groves import BinnedRows, Criterion, Grove, Shape, SplitSearch
 from foldwise.learning.rows import TrainingRows
 from foldwise.operators.sums import merged
-from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage, ship_once
+from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage, ready_worker, ship_once
 
 # A part is cut smaller than the first size only for idle cores. Below the second, histograms would outweigh the rows.
 MOST_PART_ROWS = 1_000_000
 LEAST_PART_ROWS = 8_000
 BATCH_BYTES = 8 * 2**20
-LIBRARY_OBJECTS = 10_000
 
 # A row holds either a team's block, or the sums or splits of the search ``key``. ``origin`` is the part of the table.
 _SCHEMA = "team INT, key BIGINT, origin BIGINT, vector BINARY"
@@ -126,15 +124,6 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*held))), _ARROW_SCHEMA)
 
 
-def _ready_worker() -> None:
-    """Take two fixed costs out of the hundreds of short tasks that a Python worker runs for one search."""
-    # Freeing one large array makes the C allocator keep its pages, instead of asking for new ones for every grove.
-    np.empty(3 * BATCH_BYTES, np.uint8)
-    # Spark collects garbage after every task. Once frozen, the objects of the loaded libraries are not walked again.
-    if gc.get_freeze_count() < LIBRARY_OBJECTS:
-        gc.freeze()
-
-
 class _Tasks(NamedTuple):
     """What runs in the workers. Where the table ``has_one_part``, sums are complete and become splits at once."""
 
@@ -143,7 +132,7 @@ class _Tasks(NamedTuple):
 
     def add_up(self, batches: Iterator[pa.RecordBatch], orders: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
         """From some teams' blocks, the sums for their growing groves and the blocks with their new margins."""
-        _ready_worker()
+        ready_worker()
         teams = defaultdict(list)
         for team, _, origin, packed in _records(batches):
             teams[team, origin].append(packed)

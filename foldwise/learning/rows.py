@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.sql import derive, quoted
 from foldwise.learning.fits import Block, Fit, as_block, columns_of
 from foldwise.operators.sums import Vectors, summed_vectors
-from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch
+from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch, ready_worker
 
 LEAST_PARTITION_ROWS = 5_000
 
@@ -84,14 +84,19 @@ class TrainingRows:
         items: Sequence[Item],
         measure: Callable[[Item, Block], np.ndarray],
         n_values: int = 0,
+        also: Sequence[str] = (),
     ) -> list[np.ndarray]:
-        """One pass over the columns of ``fits``: for every item, the sum of ``measure(item, block)`` over all rows."""
+        """One pass: for every item, the sum of ``measure(item, block)`` over all rows.
+
+        A block has the columns of ``fits``, and ``also`` those named.
+        """
 
         def contribute(batch: pa.RecordBatch) -> Vectors:
+            ready_worker()
             block = as_block(batch)
             return ((index, measure(item, block)) for index, item in enumerate(items))
 
-        columns = columns_of(fits, self.rows.columns)
+        columns = [*columns_of(fits, self.rows.columns), *also]
         totals = summed_vectors(self.rows.select(columns), contribute, self.rows.rdd.getNumPartitions(), n_values)
         if not totals:
             return [measure(item, dict.fromkeys(columns, np.empty(0))) for item in items]

@@ -67,16 +67,16 @@ LEAFY_GRID = tuple(
     replace(setting, column_share=0.3, min_leaf_rows=rows) for setting, rows in zip(BOOSTER_GRID, (10, 20, 5))
 )
 
-# Hidden layers.
+# Hidden layers and the penalty on their weights.
 NETWORK_GRID = (
-    Network((128, 64)),
-    Network((256, 128, 64)),
-    Network((64, 32, 16)),
-    Network((128, 64, 32)),
-    Network((512, 256, 128)),
-    Network((64, 64)),
-    Network((128,)),
-    Network((256, 128)),
+    Network((128, 64), alpha=0.001),
+    Network((256, 128, 64), alpha=0.0005),
+    Network((64, 32, 16), alpha=0.01),
+    Network((128, 64, 32), alpha=0.001),
+    Network((512, 256, 128), alpha=0.0001),
+    Network((64, 64), alpha=0.005),
+    Network((128,), alpha=0.01),
+    Network((256, 128), alpha=0.001),
 )
 
 # The four kinds of learner in the weighted blend, in the order of its weights.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import pickle
 import tempfile
@@ -10,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_SUMMARY_ROWS = 200_000
 MAX_CONCURRENT_ACTIONS = 20
 PARTITION_BYTES = 128 * 2**20
+SCRATCH_BYTES = 24 * 2**20
+LIBRARY_OBJECTS = 10_000
 
 
 def get_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -97,6 +101,15 @@ def ship_once(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_Packed(value))
 
 
+def ready_worker() -> None:
+    """Take two fixed costs out of the hundreds of short tasks that a Python worker runs for one training."""
+    # Freeing one large array makes the C allocator keep its pages, instead of asking for new ones for every array.
+    np.empty(SCRATCH_BYTES, np.uint8)
+    # Spark collects garbage after every task. Once frozen, the objects of the loaded libraries are not walked again.
+    if gc.get_freeze_count() < LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
