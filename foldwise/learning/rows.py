@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from foldwise.functions.sql import derive, quoted
 from foldwise.learning.fits import Block, Fit, as_block, columns_of
 from foldwise.operators.sums import Vectors, summed_vectors
-from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch, ready_worker
+from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch
 
 LEAST_PARTITION_ROWS = 5_000
 
@@ -92,12 +92,11 @@ class TrainingRows:
         """
 
         def contribute(batch: pa.RecordBatch) -> Vectors:
-            ready_worker()
             block = as_block(batch)
             return ((index, measure(item, block)) for index, item in enumerate(items))
 
-        columns = [*columns_of(fits, self.rows.columns), *also]
-        totals = summed_vectors(self.rows.select(columns), contribute, self.rows.rdd.getNumPartitions(), n_values)
+        columns, n_partitions = [*columns_of(fits, self.rows.columns), *also], self.rows.rdd.getNumPartitions()
+        totals = summed_vectors(self.rows.select(columns), contribute, n_partitions, n_values, one_of_many=True)
         if not totals:
             return [measure(item, dict.fromkeys(columns, np.empty(0))) for item in items]
         return [totals[index] for index in range(len(items))]

@@ -10,6 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.runtime import ready_worker
+
 FAN_IN = 16
 MAX_COLLECTED_VALUES = 16_000_000
 
@@ -50,16 +52,23 @@ def merged(parts: DataFrame, n_origins: int, down_to: int = 1) -> DataFrame:
 
 
 def summed_vectors(
-    rows: DataFrame, contribute: Callable[[pa.RecordBatch], Vectors], n_partitions: int, n_values: int = 0
+    rows: DataFrame,
+    contribute: Callable[[pa.RecordBatch], Vectors],
+    n_partitions: int,
+    n_values: int = 0,
+    one_of_many: bool = False,
 ) -> dict[int, np.ndarray]:
     """Sum, by key, the vectors that ``contribute`` gives for each batch of rows.
 
     Sums meet in a tree: no task, nor the caller, receives more than ``FAN_IN`` vectors per key, however
     many partitions ``rows`` has. Give ``n_values``, the length of all sums together, where it may be
-    large; the caller then receives only the finished sums.
+    large; the caller then receives only the finished sums. A pass that is ``one_of_many`` readies the
+    workers for those that follow.
     """
 
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if one_of_many:
+            ready_worker()
         totals = _added(vector for batch in batches for vector in contribute(batch))
         yield from _packed(totals, TaskContext.get().partitionId()).to_batches()
 
