@@ -90,7 +90,7 @@ class _Blocks:
             for block in batch["block"]:
                 yield 0, np.ravel(total_of(np.frombuffer(block.as_buffer()).reshape(-1, dimension)))
 
-        total = summed_vectors(self._blocks, contribute, self._n_partitions, of_no_rows.size)[0]
+        total = summed_vectors(self._blocks, contribute, self._n_partitions, of_no_rows.size, one_of_many=True)[0]
         return total.reshape(of_no_rows.shape) / self._n_rows
 
 
