@@ -4,7 +4,8 @@ The rows are binned once and stored in blocks, together with each boosted fit's
 were just finished to the margins, stores them, and takes every growing tree one level deeper: tasks add their rows
 into a histogram per node, Spark sums these over all parts of the table, and the task that gets a complete sum
 chooses the splits. Only the splits reach the driver, and only unfinished trees go back to the tasks. Code and
-settings are shipped once for all passes, and a task unpacks no trees but its own.
+settings are shipped once for all passes, and a task unpacks no trees but its own. A pass removes the blocks that it
+has replaced and the sums that it has shuffled, so more trees take no more disk.
 
 The blocks form a grid. Rows are cut into parts by their number; fits are dealt to lanes, as many as it takes to
 fill the cores and to keep partitions small. All sums are exact, so the grid never changes a model.
@@ -29,7 +30,7 @@ from foldwise.learning.fits import Fit, as_block, columns_of, sigmoid
 from foldwise.learning.groves import BinnedRows, Criterion, Grove, Shape, SplitSearch
 from foldwise.learning.rows import TrainingRows
 from foldwise.operators.sums import merged
-from foldwise.runtime import PARTITION_BYTES, core_count, cut_lineage, ready_worker, ship_once
+from foldwise.runtime import PARTITION_BYTES, RollingCheckpoint, core_count, ready_worker, ship_once
 
 # A part is cut smaller than the first size only for idle cores. Below the second, histograms would outweigh the rows.
 MOST_PART_ROWS = 1_000_000
@@ -69,6 +70,11 @@ class _Block(NamedTuple):
     def packed(self) -> bytes:
         return pickle.dumps(tuple(self))
 
+    def held_out(self) -> _Block:
+        rest = slice(len(self.keys), None)
+        margins = {fit_no: own[rest] for fit_no, own in self.margins.items()}
+        return _Block(self.row_ids[rest], self.labels[rest], self.keys[:0], self.bins[:, rest], margins)
+
 
 class _Place(NamedTuple):
     """Which grove of which fit a team grows. A team is a lane's copy of a view."""
@@ -124,6 +130,10 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*held))), _ARROW_SCHEMA)
 
 
+def _held_out_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batches((*place, _Block(*pickle.loads(block)).held_out().packed()) for *place, block in _records(batches))
+
+
 class _Tasks(NamedTuple):
     """What runs in the workers. Where the table ``has_one_part``, sums are complete and become splits at once."""
 
@@ -166,15 +176,15 @@ class _Tasks(NamedTuple):
     def vote(self, batches: Iterator[pa.RecordBatch], orders: dict[int, bytes]) -> Iterator[tuple[int, pa.RecordBatch]]:
         """By fit, held-out rows with the ``votes`` of ``n_voters``: one booster, or the team's trees of a forest."""
         for team, _, _, packed in _records(batches):
-            row_ids, labels, keys, bins, margins = pickle.loads(packed)
-            held_out, forests = slice(len(keys), None), pickle.loads(orders[team]) if team in orders else {}
-            ballots = [(no, sigmoid(own[held_out].astype(float)), 1) for no, own in margins.items()]
+            row_ids, labels, _, bins, margins = pickle.loads(packed)
+            forests = pickle.loads(orders[team]) if team in orders else {}
+            ballots = [(no, sigmoid(own.astype(float)), 1) for no, own in margins.items()]
             for fit_no, (finished, _) in forests.items():
                 (shape, _, columns), groves = self.rules[fit_no], [Grove(*grove) for grove in finished]
-                rows = BinnedRows.of(bins[columns, held_out], shape.n_bins)
+                rows = BinnedRows.of(bins[columns], shape.n_bins)
                 n_trees = sum(grove.n_trees for grove in groves)
                 ballots.append((fit_no, sum(grove.margins(rows) for grove in groves), n_trees))
-            known = {"row_id": row_ids[held_out], "label": labels[held_out].astype(np.int32)}
+            known = {"row_id": row_ids, "label": labels.astype(np.int32)}
             for fit_no, votes, n_voters in ballots:
                 yield fit_no, pa.record_batch(known | {"votes": votes, "n_voters": np.full(len(votes), n_voters)})
 
@@ -197,7 +207,8 @@ class Growth:
         for_memory = -(-training.n_rows * self._bytes_per_row() // (self._n_parts * PARTITION_BYTES))
         n_lanes = min(max(-(-cores // self._n_parts), for_memory), len(shares))
         self._places, teams = self._deal(shares, n_lanes)
-        self._blocks = self._first_blocks(training, teams, n_lanes)
+        self._stored = RollingCheckpoint()
+        self._blocks = self._stored.advance(self._first_blocks(training, teams, n_lanes))
         rules = {no: _Rules(recipe.shape, recipe.criterion, self.columns[no]) for no, recipe in self.recipes.items()}
         self._tasks = ship_once(training.rows.sparkSession, _Tasks(rules, self._n_parts == 1))
 
@@ -251,22 +262,22 @@ class Growth:
             lambda batches: _batches(record for batch in batches for record in binned(batch)), _SCHEMA
         )
         lanes = f"array({', '.join(str(lane) for lane, _ in teams)})"
-        return cut_lineage(
-            blocks.repartitionById(self._n_parts * n_lanes, F.expr(f"int(origin * {n_lanes} + {lanes}[team])"))
-        )
+        return blocks.repartitionById(self._n_parts * n_lanes, F.expr(f"int(origin * {n_lanes} + {lanes}[team])"))
 
     def _pass(self, finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[_Place, Grove]:
         """Add the ``finished`` steps to the stored margins, and return the ``growing`` groves one level deeper."""
         tasks, orders = self._tasks, _orders(finished, growing)
         done = self._blocks.mapInArrow(lambda batches: tasks.value.add_up(batches, orders), _SCHEMA)
         if finished:
-            done = cut_lineage(done)
+            done = self._stored.advance(done)
             self._blocks = done.where("key IS NULL")
         found = done.where("key IS NOT NULL")
         if self._n_parts > 1:
             by_key = [(place.fit_no, tuple(grove)) for place, grove in growing.items()]
             found = merged(found, self._n_parts).mapInArrow(lambda sums: tasks.value.choose(sums, by_key), _SCHEMA)
-        levels = {key: level for _, key, _, level in _records(found.toArrow().to_batches())}
+        splits = found.rdd
+        levels = {key: bytes(level) for _, key, _, level in splits.collect()}
+        splits.cleanShuffleDependencies()
         return {
             place: grove._replace(levels=(*grove.levels, levels[key]))
             for key, (place, grove) in enumerate(growing.items())
@@ -274,7 +285,8 @@ class Growth:
 
     def groves(self) -> Iterator[tuple[int, Grove]]:
         """Make all passes, and give each grove with the number of its fit as soon as it is finished."""
-        return ((place.fit_no, grove) for place, grove in self._all_passes())
+        yield from ((place.fit_no, grove) for place, grove in self._all_passes())
+        self._stored.release()
 
     def _all_passes(self) -> Iterator[tuple[_Place, Grove]]:
         waiting, steps, growing = defaultdict(dict), {}, {}
@@ -308,7 +320,8 @@ class Growth:
                 yield pa.record_batch(votes.columns + own.columns, votes.column_names + own.column_names)
 
         schema = "row_id BIGINT, label INT, votes DOUBLE, n_voters BIGINT, model STRING, repeat_no INT, fold INT"
-        votes, keys = self._blocks.mapInArrow(named_votes, schema), ["row_id", "label", *fields.names]
+        held_out = self._stored.advance(self._blocks.mapInArrow(_held_out_blocks, _SCHEMA))
+        votes, keys = held_out.mapInArrow(named_votes, schema), ["row_id", "label", *fields.names]
         if forests:
             votes = votes.groupBy(keys).agg(F.sum("votes").alias("votes"), F.sum("n_voters").alias("n_voters"))
         return votes.selectExpr(*keys, "votes / n_voters AS score")

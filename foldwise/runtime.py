@@ -66,6 +66,28 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class RollingCheckpoint:
+    """The stored state of a loop. It takes the room of two states at most, however many turns there are."""
+
+    def __init__(self) -> None:
+        self._own = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as ``cut_lineage`` does. Once they are complete, the state before them is removed."""
+        stored = cut_lineage(rows)
+        self.release()
+        self._own = stored
+        return stored
+
+    def release(self) -> None:
+        """Remove the folder that the last ``advance`` made. Its rows can no longer be read."""
+        if self._own is not None:
+            spark, written = self._own.sparkSession, self._own._jdf.queryExecution().logical().rdd()
+            folder = spark._jvm.org.apache.hadoop.fs.Path(written.getCheckpointFile().get())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._own = None
+
+
 def fetch(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> pa.Table:
     """Collect a summary whose size depends on features, folds or models but not on the number of rows."""
     table = summary.limit(max_rows + 1).toArrow()

@@ -1,6 +1,8 @@
 """Trees that share their passes equal a plain recursive booster, however rows and fits are laid out."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -156,3 +158,17 @@ def test_the_votes_of_all_lanes_equal_the_scores_of_the_whole_forest(training, m
     )
     assert len(whole) == 3 * 600
     pd.testing.assert_frame_equal(in_lanes, whole.astype({"label": "int32", "fold": "int32"}), atol=1e-6)
+
+
+def test_boosting_keeps_one_copy_of_its_rows_between_passes_and_none_afterwards(spark, training, monkeypatch):
+    folder, make_pass, n_copies = Path(urlparse(spark.sparkContext.getCheckpointDir()).path), Growth._pass, []
+    earlier = set(folder.iterdir())
+
+    def watched(growth: Growth, *groves: dict) -> dict:
+        n_copies.append(len(set(folder.iterdir()) - earlier))
+        return make_pass(growth, *groves)
+
+    monkeypatch.setattr(Growth, "_pass", watched)
+    train_all(training, [Fit("x", Boosting(8, 2, 0.5), INPUTS)])
+    assert n_copies == [1] * 6 and set(folder.iterdir()) <= earlier
+    assert training.rows.count() == 3000
