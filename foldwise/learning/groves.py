@@ -1,12 +1,16 @@
 """What a task computes for a few trees: which of its rows a node holds, their sums per bin, and the best split.
 
 A split criterion adds up two figures per row, its pull and its size. They travel as the two parts of one complex
-number, so that a single scatter adds both. The rows of a node are a bit set, which a split cuts in two with one AND.
+number, so that a single scatter adds both. Near the root the rows of a node are a bit set, which a split cuts in two
+with one AND. Further down, where nodes are many, each row looks up its own way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import batched, pairwise
+from math import prod
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -17,6 +21,18 @@ NODE = np.dtype([("column", "<u2"), ("cut", "u1"), ("is_open", "?", 2), ("value"
 
 # Every level draws from its own stretch of the grove's random stream.
 LOTS_PER_LEVEL = 2**32
+# So many levels are followed by bit sets. A row's way through them fits into a byte, with a bit to spare.
+TOP_LEVELS = 7
+# Below them, rows that have no further to go are put aside after every so many levels.
+STRIDE = 3
+# Trees are taken in bunches of about so many pairs of a tree and a row, which stay in the processor's cache.
+BUNCH_PAIRS = 2**17
+# From so many rows on, a shallow tree adds up several inputs at once, in a table with some rows for each cell.
+LEAST_JOINT_ROWS = 4_000
+ROWS_PER_CELL = 2
+# Picking out rows pays while they are at most this share of all. Which to leave is judged from a glance at a few.
+MOST_PICKED_SHARE = 0.6
+GLANCE_ROWS = 500
 
 
 class Criterion(Protocol):
@@ -24,6 +40,10 @@ class Criterion(Protocol):
 
     least_gain: float
 
+    @property
+    def counts_rows(self) -> bool:
+        """Whether ``least_size`` depends on the nodes' numbers of rows. If not, they are left at 0."""
+
     def figures(self, labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
         """Each row's pull and size. Sums of them must be exact, so that the order of adding does not matter."""
 
@@ -51,41 +71,45 @@ class Shape(NamedTuple):
 
 
 class BinnedRows(NamedTuple):
-    """Some rows as a byte per input and row, and as the bit sets of both ``sides`` of every cut of every input."""
+    """Some rows as a byte per column and row, and as the bit set of the rows ``above`` every cut of every column.
+
+    Each input has one of the ``columns``, bins below its ``widths``, and its bit sets from ``first_cuts`` on.
+    """
 
     bins: np.ndarray
-    sides: np.ndarray
+    above: np.ndarray
+    columns: np.ndarray
+    widths: np.ndarray
+    first_cuts: np.ndarray
 
     @classmethod
-    def of(cls, bins: np.ndarray, n_bins: int) -> BinnedRows:
-        """From bins that are all below ``n_bins``."""
-        above = np.stack([np.packbits(bins > cut, axis=1) for cut in range(n_bins)], axis=1)
-        return cls(bins, np.stack([~above, above], axis=2))
+    def of(cls, bins: np.ndarray) -> BinnedRows:
+        """With every column as an input."""
+        bins, widths = np.ascontiguousarray(bins), bins.max(1, initial=0).astype(int) + 1
+        above = [np.packbits(own > np.arange(n, dtype=np.uint8)[:, None], axis=1) for own, n in zip(bins, widths)]
+        return cls(bins, np.concatenate(above), np.arange(len(bins)), widths, widths.cumsum() - widths)
 
     @property
     def n_rows(self) -> int:
         """How many rows there are."""
         return self.bins.shape[1]
 
-    def only(self, columns: list[int]) -> BinnedRows:
-        """The same rows with some of the inputs."""
-        return self if columns == list(range(len(self.bins))) else BinnedRows(self.bins[columns], self.sides[columns])
+    def only(self, inputs: list[int]) -> BinnedRows:
+        """The same rows with some of the inputs. No row is copied."""
+        return BinnedRows(self.bins, self.above, self.columns[inputs], self.widths[inputs], self.first_cuts[inputs])
 
-    def follow(self, members: np.ndarray, level: np.ndarray, branches: np.ndarray) -> np.ndarray:
-        """From the bit set of each node of a level, those of the marked ``branches``."""
-        nodes, sides = branches.nonzero()
-        followed = self.sides[level["column"][nodes], level["cut"][nodes], sides]
-        followed &= members[nodes]
-        return followed
 
+def _bunches(trees: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
+    size = max(BUNCH_PAIRS // max(n_rows, 1), 1)
+    return (trees[first : first + size] for first in range(0, len(trees) if n_rows else 0, size))
 
-def _listed(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many rows each bit set holds, and these rows, one set after the other."""
-    width, filled = members.shape[1], np.flatnonzero(members != 0)
-    bits = np.flatnonzero(np.unpackbits(members.take(filled)).view(bool))
-    ends = bits.searchsorted(8 * filled.searchsorted(width * np.arange(len(members) + 1)))
-    offsets = 8 * (filled - filled // width * width - np.arange(len(filled)))
-    return np.diff(ends), bits + offsets.take(bits >> 3, mode="wrap")
+
+class Frontier(NamedTuple):
+    """All that the choice of a grove's next splits needs: its seed, its depth and each tree's number of open nodes."""
+
+    seed: int
+    depth: int
+    n_open: np.ndarray
 
 
 class Grove(NamedTuple):
@@ -116,28 +140,157 @@ class Grove(NamedTuple):
         splits = (trees[level["gain"] > 0] for level, trees in zip(self.nodes(), self.owners()))
         return 1 + np.bincount(np.concatenate(list(splits)), minlength=self.n_trees)
 
-    def open_paths(self) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Which trees still have open branches and, level by level, the nodes and branches that lead to these."""
-        leads_on, paths = np.ones(1 if self.levels else self.n_trees, bool), []
-        for level in reversed(list(self.nodes())):
-            branches = level["is_open"].copy()
-            branches[level["is_open"]] = leads_on
-            leads_on = branches[:, 0] | branches[:, 1]
-            paths.append((level, branches) if leads_on.all() else (level[leads_on], branches[leads_on]))
-        return leads_on, paths[::-1]
+    def frontier(self) -> Frontier:
+        """Where the grove goes on growing."""
+        return Frontier(self.seed, len(self.levels), np.bincount(self.owners()[-1], minlength=self.n_trees))
 
     def margins(self, rows: BinnedRows, trees: slice = slice(None)) -> np.ndarray:
         """Each row's sum of leaf values over ``trees``."""
-        members, margins = np.zeros((self.n_trees, rows.sides.shape[-1]), np.uint8), np.zeros(rows.n_rows)
-        members[trees] = np.packbits(np.ones(rows.n_rows, bool))
-        for level in self.nodes():
-            if (has_value := level["value"] != 0).any():
-                sizes, reached = _listed(rows.follow(members, level, has_value))
-                margins += np.bincount(reached, level["value"][has_value].astype(float).repeat(sizes), rows.n_rows)
-            members = rows.follow(members, level, level["is_open"])
+        routes, margins = _Routes(self, rows), np.zeros(rows.n_rows)
+        for bunch in _bunches(np.arange(self.n_trees)[trees], rows.n_rows):
+            for values in routes.leaf_values(bunch):
+                margins += values
         return margins
 
 
+class _Routes:
+    """A grove laid out for sending ``rows`` down it, at a cost that depends on its depth but not on its width.
+
+    Its places are the nodes, then from ``first_open`` those of the level to come, then from ``first_leaf`` the leaves.
+    Rows stay at the last two kinds. ``tops`` gives, for each top level and tree, the place to which every way leads.
+    """
+
+    def __init__(self, grove: Grove, rows: BinnedRows) -> None:
+        nodes = np.frombuffer(b"".join(grove.levels), NODE)
+        is_open = nodes["is_open"].ravel()
+        self.rows, n_places = rows, grove.n_trees + len(is_open)
+        self.level_starts = np.cumsum([0, *map(len, grove.levels)]) // NODE.itemsize
+        self.first_open, self.first_leaf = len(nodes), grove.n_trees + np.count_nonzero(is_open)
+        self.inputs, self.cuts = np.zeros(n_places, int), np.zeros(n_places, np.uint8)
+        self.inputs[: len(nodes)], self.cuts[: len(nodes)] = nodes["column"], nodes["cut"]
+        self.first_bins = (rows.columns * rows.n_rows).take(self.inputs)
+        self.values = np.concatenate([np.zeros(self.first_leaf), nodes["value"].ravel()[~is_open]])
+        self.ahead = np.arange(n_places).repeat(2).reshape(-1, 2)
+        self.ahead.ravel()[(~is_open).argsort(kind="stable")] = np.arange(grove.n_trees, n_places)
+        self.tops = [np.arange(grove.n_trees)[:, None]]
+        for _ in grove.levels[:TOP_LEVELS]:
+            self.tops.append(self.ahead[self.tops[-1]].swapaxes(1, 2).reshape(grove.n_trees, -1))
+        self.strides = [len(levels) for levels in batched(grove.levels[TOP_LEVELS:], STRIDE)]
+
+    @cached_property
+    def leads_on(self) -> np.ndarray:
+        """Which places lie on the way to an open node."""
+        leads_on = np.arange(len(self.ahead)) < self.first_leaf
+        for end, start in pairwise(self.level_starts[::-1]):
+            leads_on[start:end] = leads_on.take(self.ahead[start:end, 0]) | leads_on.take(self.ahead[start:end, 1])
+        return leads_on
+
+    def ways(self, trees: np.ndarray, n_rows: int) -> np.ndarray:
+        """By tree, the way of the first ``n_rows`` through the top levels: a bit for each, set by a second branch."""
+        rows, ways = self.rows, np.zeros((len(trees), n_rows), np.uint8)
+        above = rows.above[:, : -(-n_rows // 8)]
+        members = np.empty((len(trees), self.tops[-1].shape[1] // 2, above.shape[1]), np.uint8)
+        members[:, :1] = 255
+        for places in (top[trees] for top in self.tops[:-1]):
+            n_ways, inputs = places.shape[1], self.inputs[places]
+            second = above[rows.first_cuts[inputs] + np.minimum(self.cuts[places], rows.widths[inputs] - 1)]
+            second &= members[:, :n_ways]
+            ways += np.unpackbits(np.bitwise_or.reduce(second, 1), axis=1, count=n_rows) * n_ways
+            if n_ways < members.shape[1]:
+                members[:, :n_ways] ^= second
+                members[:, n_ways : 2 * n_ways] = second
+        return ways
+
+    def _descend(self, places: np.ndarray, row_nos: np.ndarray, n_levels: int) -> np.ndarray:
+        for _ in range(n_levels):
+            cells, branches = self.first_bins.take(places), places + places
+            cells += row_nos
+            branches += (self.rows.bins.take(cells) > self.cuts.take(places)).view(np.uint8)
+            places = self.ahead.take(branches)
+        return places
+
+    def open_nodes(self, trees: np.ndarray, is_drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of an open node of ``trees`` and a row in it that its tree has drawn."""
+        drawn, ways = [own.nonzero()[0] for own in is_drawn], self.ways(trees, is_drawn.shape[1])
+        places = np.concatenate([top.take(own.take(nos)) for top, own, nos in zip(self.tops[-1][trees], ways, drawn)])
+        row_nos = np.concatenate(drawn)
+        for n_levels in (0, *self.strides):
+            places = self._descend(places, row_nos, n_levels)
+            if not (leads_on := self.leads_on.take(places)).all():
+                kept = np.flatnonzero(leads_on)
+                places, row_nos = places.take(kept), row_nos.take(kept)
+        return places - self.first_open, row_nos
+
+    def leaf_values(self, trees: np.ndarray) -> Iterable[np.ndarray]:
+        """By tree, the value of every row's leaf."""
+        top, ways = self.tops[-1][trees], self.ways(trees, self.rows.n_rows)
+        if not self.strides:
+            return map(np.take, self.values[top], ways)
+        places, row_nos = np.concatenate(list(map(np.take, top, ways))), np.tile(np.arange(ways.shape[1]), len(trees))
+        for n_levels in self.strides:
+            pairs = np.flatnonzero(places < self.first_open)
+            places[pairs] = self._descend(places.take(pairs), row_nos.take(pairs), n_levels)
+        return self.values.take(places).reshape(ways.shape)
+
+
+def _joint_groups(widths: list[int], most_cells: int) -> list[list[int]]:
+    """Pack the positions of ``widths`` into few groups whose products stay within ``most_cells``, the widest last."""
+    groups = []
+    for position in sorted(range(len(widths)), key=lambda position: -widths[position]):
+        fitting = (own for own in groups if prod(widths[at] for at in own) * widths[position] <= most_cells)
+        if (group := min(fitting, key=len, default=None)) is None:
+            groups.append(group := [])
+        group.insert(0, position)
+    return groups
+
+
+class Lesson:
+    """What a fit's trees learn from in one pass: the first of ``rows``, as many as have ``keys`` and ``figures``."""
+
+    def __init__(self, rows: BinnedRows, keys: np.ndarray, figures: np.ndarray) -> None:
+        self.rows, self.keys, self.figures = rows, keys, figures
+
+    @cached_property
+    def _bins(self) -> np.ndarray:
+        return self.rows.bins[self.rows.columns, : len(self.keys)].astype(np.uint16)
+
+    @cached_property
+    def _totals(self) -> dict[int, np.ndarray]:
+        return dict(self._joint_sums(np.arange(len(self.rows.columns)), np.zeros(len(self.keys), np.uint8), 1))
+
+    def _joint_sums(
+        self, inputs: np.ndarray, slots: np.ndarray, n_slots: int, chosen: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """One scatter fills a table over the bins of several inputs, whose totals along each side are their sums."""
+        widths, slots = self.rows.widths[inputs].tolist(), slots.astype(np.uint16)
+        figures = self.figures if chosen is None else self.figures.take(chosen)
+        for group in _joint_groups(widths, min(len(figures) // ROWS_PER_CELL, 2**16) // n_slots):
+            cells = slots
+            for position in group:
+                cells = cells * widths[position]
+                cells += self._bins[inputs[position]]
+            table = np.zeros((n_slots, prod(widths[position] for position in group)), complex)
+            np.add.at(table.ravel(), (cells if chosen is None else cells.take(chosen)).astype(int), figures)
+            for position in group[:-1]:
+                table = table.reshape(n_slots, widths[position], -1)
+                yield position, table.sum(2)
+                table = table.sum(1)
+            yield group[-1], table
+
+    def sums(self, inputs: np.ndarray, slots: np.ndarray, n_slots: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each position in ``inputs``, the sums by the rows' ``slots`` and their bins.
+
+        The rows of a slot that holds about half of them or more are skipped: its sums are what is left of the totals.
+        """
+        crowded = int(np.bincount(slots[:: 1 + len(slots) // GLANCE_ROWS]).argmax())
+        if np.count_nonzero(is_elsewhere := slots != crowded) > MOST_PICKED_SHARE * len(slots):
+            yield from self._joint_sums(inputs, slots, n_slots)
+            return
+        for position, found in self._joint_sums(inputs, slots, n_slots, np.flatnonzero(is_elsewhere)):
+            found[crowded] = self._totals[inputs[position]][0] - found.sum(0)
+            yield position, found
+
+
 class SplitSearch:
     """The search for a grove's next level.
 
@@ -145,32 +298,53 @@ class SplitSearch:
     seed and the tree's place in it. So all tasks and their retries agree, and later trees do not change earlier ones.
     """
 
-    def __init__(self, grove: Grove, shape: Shape, criterion: Criterion) -> None:
-        self.grove, self.shape, self.criterion = grove, shape, criterion
-        lots = np.random.PCG64(grove.seed)
-        is_growing, self.paths = grove.open_paths()
-        self.multipliers = lots.random_raw(grove.n_trees)[is_growing, None].astype(np.uint32) | 1
-        lots.advance((len(grove.levels) + 1) * LOTS_PER_LEVEL - grove.n_trees)
-        self.candidates = lots.random_raw((grove.n_trees, shape.n_inputs)).argsort(1).T[: shape.n_candidates]
-        self.trees = grove.owners()[-1]
+    def __init__(self, frontier: Frontier, shape: Shape, criterion: Criterion) -> None:
+        seed, self.depth, n_open = frontier
+        self.shape, self.criterion, n_trees = shape, criterion, len(n_open)
+        lots = np.random.PCG64(seed)
+        self.multipliers = lots.random_raw(n_trees)[:, None].astype(np.uint32) | 1
+        lots.advance((self.depth + 1) * LOTS_PER_LEVEL - n_trees)
+        self.candidates = lots.random_raw((n_trees, shape.n_inputs)).argsort(1).T[: shape.n_candidates]
+        self.trees, self.growing = np.arange(n_trees).repeat(n_open), np.flatnonzero(n_open)
 
     def empty_sums(self) -> np.ndarray:
         """Zeros for every candidate, open node and bin, followed by one for each node's number of rows."""
         return np.zeros((len(self.candidates) * self.shape.n_bins + 1) * len(self.trees), complex)
 
-    def add(self, sums: np.ndarray, rows: BinnedRows, keys: np.ndarray, figures: np.ndarray) -> None:
-        """Add to ``sums`` the first of ``rows``, as many as have ``keys`` and ``figures``."""
-        n_nodes, is_drawn = len(self.trees), np.zeros((len(self.multipliers), rows.n_rows), bool)
-        is_drawn[:, : len(keys)] = keys * self.multipliers <= int(self.shape.subsample * (2**32 - 1))
-        members = np.packbits(is_drawn, axis=1)
-        for level, branches in self.paths:
-            members = rows.follow(members, level, branches)
-        sizes, reached = _listed(members)
-        sums[-n_nodes:] += sizes
-        in_tree, figures = (self.trees * rows.n_rows).repeat(sizes) + reached, figures.take(reached, mode="wrap")
-        first_cells = (np.arange(n_nodes, dtype=np.int32) * self.shape.n_bins).repeat(sizes)
-        for histogram, columns in zip(sums[:-n_nodes].reshape(len(self.candidates), -1), self.candidates):
-            np.add.at(histogram, first_cells + rows.bins[columns].take(in_tree, mode="wrap"), figures)
+    def add(self, sums: np.ndarray, grove: Grove, lesson: Lesson) -> None:
+        """Add the rows of ``lesson`` to the ``sums`` of the grove's open nodes."""
+        n_nodes, limit = len(self.trees), int(self.shape.subsample * (2**32 - 1))
+        histograms, routes = sums[:-n_nodes].reshape(len(self.candidates), n_nodes, -1), _Routes(grove, lesson.rows)
+        add = self._add_by_node if routes.strides or len(lesson.keys) < LEAST_JOINT_ROWS else self._add_by_way
+        for trees in _bunches(self.growing, len(lesson.keys)):
+            add(histograms, sums[-n_nodes:], routes, lesson, trees, lesson.keys * self.multipliers[trees] <= limit)
+
+    def _add_by_way(
+        self, sums: np.ndarray, sizes: np.ndarray, routes: _Routes, lesson: Lesson, trees: np.ndarray, drawn: np.ndarray
+    ) -> None:
+        """For shallow trees on many rows: a slot for every way, and a last one for the rows that were not drawn."""
+        n_ways = 2**self.depth
+        slots = np.maximum(routes.ways(trees, len(lesson.keys)), (~drawn).view(np.uint8) * n_ways)
+        for tree, places, own in zip(trees, routes.tops[-1][trees], slots):
+            ways = np.flatnonzero(places < routes.first_leaf)
+            nodes = places[ways] - routes.first_open
+            for candidate, found in lesson.sums(self.candidates[:, tree], own, n_ways + 1):
+                sums[candidate, nodes, : found.shape[1]] += found[ways]
+            if self.criterion.counts_rows:
+                sizes[nodes] += [np.count_nonzero(own == way) for way in ways.tolist()]
+
+    def _add_by_node(
+        self, sums: np.ndarray, sizes: np.ndarray, routes: _Routes, lesson: Lesson, trees: np.ndarray, drawn: np.ndarray
+    ) -> None:
+        rows, (nodes, row_nos) = lesson.rows, routes.open_nodes(trees, drawn)
+        first_cells, figures, in_bunch = nodes * self.shape.n_bins, lesson.figures.take(row_nos), row_nos
+        if len(trees) > 1:
+            per_tree = np.diff(self.trees.take(nodes).searchsorted(trees), append=len(nodes))
+            in_bunch = row_nos + (np.arange(len(trees)) * rows.n_rows).repeat(per_tree)
+        for histogram, columns in zip(sums, rows.columns[self.candidates[:, trees]]):
+            np.add.at(histogram.ravel(), first_cells + rows.bins[columns].take(in_bunch), figures)
+        if self.criterion.counts_rows:
+            sizes += np.bincount(nodes, minlength=len(sizes))
 
     def next_level(self, sums: np.ndarray) -> bytes:
         """The best allowed split of every open node, from the sums of all rows. A node without one keeps its rows."""
@@ -189,7 +363,7 @@ class SplitSearch:
         gain = criterion.quality(sides.real, sides.imag).sum(1) - criterion.quality(total.real, total.imag)[:, 0]
         is_split = (gain > criterion.least_gain) & (qualities[nodes, best] > 0)
         sides = np.where(is_split[:, None], sides, total * [1, 0])
-        is_open = criterion.may_split(sides.real, sides.imag) & (len(self.grove.levels) + 1 < self.shape.max_depth)
+        is_open = criterion.may_split(sides.real, sides.imag) & (self.depth + 1 < self.shape.max_depth)
         is_open[:, 1] &= is_split
         level = np.empty(n_nodes, NODE)
         level["column"], level["cut"] = self.candidates[candidate, self.trees], np.where(is_split, cut, n_bins - 1)

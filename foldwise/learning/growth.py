@@ -16,7 +16,7 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 
 from foldwise.learning.binning import View, to_bins, views_of
 from foldwise.learning.fits import Fit, as_block, columns_of, sigmoid
-from foldwise.learning.groves import BinnedRows, Criterion, Grove, Shape, SplitSearch
+from foldwise.learning.groves import BinnedRows, Criterion, Frontier, Grove, Lesson, Shape, SplitSearch
 from foldwise.learning.rows import TrainingRows
 from foldwise.operators.sums import merged
-from foldwise.runtime import PARTITION_BYTES, RollingCheckpoint, core_count, ready_worker, ship_once
+from foldwise.runtime import PARTITION_BYTES, RollingCheckpoint, core_count, ready_worker, ship_once, stretches
 
 # A part is cut smaller than the first size only for idle cores. Below the second, histograms would outweigh the rows.
 MOST_PART_ROWS = 1_000_000
 LEAST_PART_ROWS = 8_000
+BLOCK_ROWS = 100_000
 BATCH_BYTES = 8 * 2**20
 
 # A row holds either a team's block, or the sums or splits of the search ``key``. ``origin`` is the part of the table.
@@ -91,17 +92,16 @@ class _Rules(NamedTuple):
     criterion: Criterion
     columns: list[int]
 
-    def search(self, grove: Grove) -> SplitSearch:
-        return SplitSearch(grove, self.shape, self.criterion)
+    def search(self, frontier: Frontier) -> SplitSearch:
+        return SplitSearch(frontier, self.shape, self.criterion)
 
-    def lesson(
-        self, block: _Block, binned: BinnedRows, fit_no: int, finished: Sequence[Grove]
-    ) -> tuple[BinnedRows, np.ndarray, np.ndarray]:
+    def lesson(self, block: _Block, binned: BinnedRows, fit_no: int, finished: Sequence[Grove]) -> Lesson:
         """Add the ``finished`` steps to the block's margins, in place, and give what a search needs of its rows."""
-        rows, margins = binned.only(self.columns), block.margins.get(fit_no)
+        rows, margins, learned = binned.only(self.columns), block.margins.get(fit_no), slice(len(block.keys))
         for grove in finished:
             margins += grove.margins(rows)
-        return rows, block.keys, self.criterion.figures(block.labels, margins)
+        figures = self.criterion.figures(block.labels[learned], None if margins is None else margins[learned])
+        return Lesson(rows, block.keys, figures)
 
 
 def _orders(finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[int, bytes]:
@@ -151,15 +151,15 @@ class _Tasks(NamedTuple):
     def _of_team(self, team: int, origin: int, packed: list[bytes], orders: dict[int, bytes]) -> Iterator[_Record]:
         if team in orders:
             by_fit, blocks = pickle.loads(orders[team]), [_Block(*pickle.loads(block)) for block in packed]
-            binned = [BinnedRows.of(block.bins, self.rules[min(by_fit)].shape.n_bins) for block in blocks]
+            binned = [BinnedRows.of(block.bins) for block in blocks]
             for fit_no, (finished, growing) in by_fit.items():
                 rules, steps = self.rules[fit_no], [Grove(*grove) for grove in finished]
                 lessons = [rules.lesson(block, rows, fit_no, steps) for block, rows in zip(blocks, binned)]
-                for key, grove in growing.items():
-                    search = rules.search(Grove(*grove))
+                for key, grove in zip(growing, map(Grove._make, growing.values())):
+                    search = rules.search(grove.frontier())
                     sums = search.empty_sums()
                     for lesson in lessons:
-                        search.add(sums, *lesson)
+                        search.add(sums, grove, lesson)
                     yield None, key, origin, search.next_level(sums) if self.has_one_part else sums.tobytes()
             packed = (block.packed() for block in blocks)
         yield from ((team, None, origin, block) for block in packed)
@@ -169,7 +169,7 @@ class _Tasks(NamedTuple):
 
         def splits(key: int, sums: bytes) -> bytes:
             fit_no, grove = by_key[key]
-            return self.rules[fit_no].search(Grove(*grove)).next_level(np.frombuffer(sums, complex))
+            return self.rules[fit_no].search(Grove(*grove).frontier()).next_level(np.frombuffer(sums, complex))
 
         return _batches((None, key, origin, splits(key, sums)) for key, origin, sums in _records(batches))
 
@@ -180,8 +180,7 @@ class _Tasks(NamedTuple):
             forests = pickle.loads(orders[team]) if team in orders else {}
             ballots = [(no, sigmoid(own.astype(float)), 1) for no, own in margins.items()]
             for fit_no, (finished, _) in forests.items():
-                (shape, _, columns), groves = self.rules[fit_no], [Grove(*grove) for grove in finished]
-                rows = BinnedRows.of(bins[columns], shape.n_bins)
+                rows, groves = BinnedRows.of(bins[self.rules[fit_no].columns]), [Grove(*grove) for grove in finished]
                 n_trees = sum(grove.n_trees for grove in groves)
                 ballots.append((fit_no, sum(grove.margins(rows) for grove in groves), n_trees))
             known = {"row_id": row_ids, "label": labels.astype(np.int32)}
@@ -244,7 +243,7 @@ class Growth:
             if self.recipes[fit_no].is_boosted:
                 first_margins[team][fit_no] = self.recipes[fit_no].first_margin
 
-        def binned(batch: pa.RecordBatch) -> Iterator[_Record]:
+        def binned(batch: pa.Table) -> Iterator[_Record]:
             table, row_ids = as_block(batch), batch["row_id"].to_numpy()
             keys = batch["_key"].to_numpy().astype(np.uint32) | 1
             for team, (_, (fit, _, edges, *_)) in enumerate(teams):
@@ -259,7 +258,7 @@ class Growth:
         columns = columns_of(self.fits, training.rows.columns)
         rows = training.rows.select(F.col("row_id").cast("long"), F.xxhash64("row_id").alias("_key"), *columns)
         blocks = rows.repartition(self._n_parts, "row_id").mapInArrow(
-            lambda batches: _batches(record for batch in batches for record in binned(batch)), _SCHEMA
+            lambda batches: _batches(chain.from_iterable(map(binned, stretches(batches, BLOCK_ROWS)))), _SCHEMA
         )
         lanes = f"array({', '.join(str(lane) for lane, _ in teams)})"
         return blocks.repartitionById(self._n_parts * n_lanes, F.expr(f"int(origin * {n_lanes} + {lanes}[team])"))

@@ -47,7 +47,7 @@ class TreeModel(NamedTuple):
 
     def staged(self, inputs: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
         """For each of the rising ``sizes``, the probabilities from so many of the first trees."""
-        rows, sums = BinnedRows.of(to_bins(inputs, self.edges), self.n_bins), np.zeros((len(sizes), inputs.shape[1]))
+        rows, sums = BinnedRows.of(to_bins(inputs, self.edges)), np.zeros((len(sizes), inputs.shape[1]))
         for grove, first in zip(self.groves, accumulate((grove.n_trees for grove in self.groves), initial=0)):
             bounds = np.clip(np.array([0, *sizes]) - first, 0, grove.n_trees)
             for stage in np.flatnonzero(np.diff(bounds)):
@@ -161,6 +161,10 @@ class _LogLoss(NamedTuple):
     least_rows: int
     least_gain: float
 
+    @property
+    def counts_rows(self) -> bool:
+        return self.least_rows > 0
+
     def figures(self, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
         p, weights = sigmoid(margins.astype(float)), np.where(labels, self.positive_weight, 1) / GRAIN
         return (np.rint(np.stack([weights * (labels - p), weights * p * (1 - p)], 1)) * GRAIN).view(complex)[:, 0]
@@ -214,6 +218,7 @@ class _Gini(NamedTuple):
     positive_weight: float
     least_rows: int
     least_gain: float = NOISE_GAIN
+    counts_rows: bool = False
 
     def figures(self, labels: np.ndarray, margins: None) -> np.ndarray:
         return labels + 1j

@@ -19,25 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.sql import derive, named, over, quoted
-from foldwise.runtime import literal_table
+from foldwise.runtime import literal_table, stretches
 
 STRETCH_ROWS = 2_000_000
 
 Columns = dict[str, np.ndarray]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
-    waiting, n_waiting = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        n_waiting += len(batch)
-        if n_waiting >= n_rows:
-            yield pa.Table.from_batches(waiting)
-            waiting, n_waiting = [], 0
-    if n_waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _pieces(stretch: pa.Table, n_series: int) -> Iterator[tuple[float, list[Columns]]]:
     """The stretch's first value, its inside and its last value, each as its lowest value and its rows by series."""
     columns = {name: stretch[name].to_numpy() for name in stretch.column_names}
@@ -75,7 +63,7 @@ class _Series:
         n_series, n_rows = len(self.names), STRETCH_ROWS
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for stretch in _stretches(batches, n_rows):
+            for stretch in stretches(batches, n_rows):
                 for lowest, piece in _pieces(stretch, n_series):
                     found = np.array(summarise(piece), float)
                     kept = np.flatnonzero(found.any(axis=1))

@@ -6,7 +6,7 @@ import gc
 import hashlib
 import pickle
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Any
@@ -132,6 +132,19 @@ def ready_worker() -> None:
         gc.freeze()
 
 
+def stretches(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """A task's batches, put together until they have ``n_rows``."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += len(batch)
+        if n_waiting >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of several tables that have the same columns."""
     return reduce(DataFrame.unionByName, tables)
