@@ -1,11 +1,13 @@
 """A task's sums equal those of sending each row down each tree, and take little work and memory."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldwise.learning import groves
 from foldwise.learning.groves import BinnedRows, Grove, Lesson, Shape, SplitSearch
 from foldwise.learning.trees import Boosting
+from foldwise.operators.sums import sparse, sparse_total
 
 CRITERION = Boosting(min_leaf_rows=2)._criterion()
 
@@ -56,3 +58,11 @@ def test_the_roots_of_a_step_add_up_fewer_values_than_one_for_each_tree_and_row(
     search = SplitSearch(grove.frontier(), Shape(4, 32, 6, 6, 0.8), CRITERION)
     search.add(search.empty_sums(), grove, lesson)
     assert 0 < sum(scattered) < 20 * 50_000
+
+
+@pytest.mark.parametrize("value", [0, 1j, 3 + 200j, 70_000 + 0j, -2 + 1j, 0.25 + 1j, 2**40 + 0j])
+def test_sums_travel_without_their_empty_cells_and_lose_nothing(value):
+    sums = np.zeros(100_001, complex)
+    sums[::50] = value
+    assert len(sparse(sums)) < sums.nbytes / 30
+    np.testing.assert_array_equal(sparse_total(pa.table({"vector": [sparse(sums)] * 3})), 3 * sums)

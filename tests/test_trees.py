@@ -172,3 +172,11 @@ def test_boosting_keeps_one_copy_of_its_rows_between_passes_and_none_afterwards(
     train_all(training, [Fit("x", Boosting(8, 2, 0.5), INPUTS)])
     assert n_copies == [1] * 6 and set(folder.iterdir()) <= earlier
     assert training.rows.count() == 3000
+
+
+def test_deep_trees_are_the_same_from_many_parts_and_from_broadcasts_of_their_own(training, monkeypatch):
+    fits = [Fit("forest", Forest(3, 10, 1, subsample=0.3), INPUTS)]
+    ((_, whole),) = train_all(training, fits)
+    monkeypatch.setattr("foldwise.learning.growth.MOST_PART_ROWS", 1000)
+    monkeypatch.setattr("foldwise.learning.growth.MOST_INLINE_BYTES", 0)
+    assert train_all(training, fits)[0].predictor.groves == whole.groves and len(whole.groves[0].levels) == 10
