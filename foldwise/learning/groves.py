@@ -33,6 +33,7 @@ ROWS_PER_CELL = 2
 # Picking out rows pays while they are at most this share of all. Which to leave is judged from a glance at a few.
 MOST_PICKED_SHARE = 0.6
 GLANCE_ROWS = 500
+NODES_AT_ONCE = 256
 
 
 class Criterion(Protocol):
@@ -348,13 +349,19 @@ class SplitSearch:
 
     def next_level(self, sums: np.ndarray) -> bytes:
         """The best allowed split of every open node, from the sums of all rows. A node without one keeps its rows."""
-        criterion, n_nodes, n_bins = self.criterion, len(self.trees), self.shape.n_bins
-        below = sums[:-n_nodes].reshape(-1, n_nodes, n_bins).cumsum(2).swapaxes(0, 1)
+        n_nodes = len(self.trees)
+        histograms, sizes = sums[:-n_nodes].reshape(-1, n_nodes, self.shape.n_bins), sums[-n_nodes:].real
+        portions = (slice(first, first + NODES_AT_ONCE) for first in range(0, n_nodes, NODES_AT_ONCE))
+        return b"".join(self._splits(histograms[:, own], sizes[own], self.trees[own]) for own in portions)
+
+    def _splits(self, histograms: np.ndarray, sizes: np.ndarray, trees: np.ndarray) -> bytes:
+        criterion, n_nodes, n_bins = self.criterion, len(trees), self.shape.n_bins
+        below = histograms.cumsum(2).swapaxes(0, 1)
         total = below[:, 0, -1:]
         pull, size = (part.astype(np.float32, order="C").reshape(n_nodes, -1) for part in (below.real, below.imag))
         other_pull, other_size = pull[:, -1:] - pull, size[:, -1:] - size
         qualities = criterion.quality(pull, size) + criterion.quality(other_pull, other_size)
-        least_size = np.float32(criterion.least_size(total.imag, sums[-n_nodes:, None].real))
+        least_size = np.float32(criterion.least_size(total.imag, sizes[:, None]))
         qualities *= np.minimum(size, other_size) >= least_size
         nodes, best = np.arange(n_nodes), qualities.argmax(1)
         candidate, cut = np.divmod(best, n_bins)
@@ -366,7 +373,7 @@ class SplitSearch:
         is_open = criterion.may_split(sides.real, sides.imag) & (self.depth + 1 < self.shape.max_depth)
         is_open[:, 1] &= is_split
         level = np.empty(n_nodes, NODE)
-        level["column"], level["cut"] = self.candidates[candidate, self.trees], np.where(is_split, cut, n_bins - 1)
+        level["column"], level["cut"] = self.candidates[candidate, trees], np.where(is_split, cut, n_bins - 1)
         level["is_open"], level["gain"] = is_open, gain * is_split
         level["value"] = criterion.value(sides.real, sides.imag) * ~is_open
         return level.tobytes()

@@ -16,7 +16,8 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from foldwise.operators.sums import concluded, sparse
 from foldwise.runtime import PARTITION_BYTES, RollingCheckpoint, core_count, ready_worker, ship_once, stretches
 
 # A part is cut smaller than the first size only for idle cores. Below the second, histograms would outweigh the rows.
-MOST_PART_ROWS = 1_000_000
+MOST_PART_ROWS = 200_000
 LEAST_PART_ROWS = 8_000
 BLOCK_ROWS = 100_000
 BATCH_BYTES = 8 * 2**20
@@ -134,7 +135,8 @@ class _Orders:
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[_Record]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        *places, vectors = batch.columns
+        yield from zip(*(column.to_pylist() for column in places), (vector.as_py() for vector in vectors))
 
 
 def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +161,15 @@ class _Tasks(NamedTuple):
     has_one_part: bool
 
     def add_up(self, batches: Iterator[pa.RecordBatch], orders: _Orders) -> Iterator[pa.RecordBatch]:
-        """From some teams' blocks, the sums for their growing groves and the blocks with their new margins."""
+        """From some teams' blocks, the sums for their growing groves and the blocks with their new margins.
+
+        A team's blocks follow one another, and only one team is in memory at a time.
+        """
         ready_worker()
-        teams = defaultdict(list)
-        for team, _, origin, packed in _records(batches):
-            teams[team, origin].append(packed)
-        return _batches(record for at, blocks in teams.items() for record in self._of_team(*at, blocks, orders))
+        teams = ((*at, map(itemgetter(3), own)) for at, own in groupby(_records(batches), itemgetter(0, 2)))
+        return _batches(record for team in teams for record in self._of_team(*team, orders))
 
-    def _of_team(self, team: int, origin: int, packed: list[bytes], orders: _Orders) -> Iterator[_Record]:
+    def _of_team(self, team: int, origin: int, packed: Iterable[bytes], orders: _Orders) -> Iterator[_Record]:
         if by_fit := orders.of(team):
             blocks = [_Block(*pickle.loads(block)) for block in packed]
             binned = [BinnedRows.of(block.bins) for block in blocks]
@@ -201,6 +204,11 @@ class _Tasks(NamedTuple):
                 yield fit_no, pa.record_batch(known | {"votes": votes, "n_voters": np.full(len(votes), n_voters)})
 
 
+def _in_full_waves(n_parts: int, cores: int) -> int:
+    """The next number of parts that leaves no core idle, unless that is over half as many again."""
+    return next((n for n in range(n_parts, n_parts * 3 // 2 + 1) if not (cores % n and n % cores)), n_parts)
+
+
 class Growth:
     """Fits of tree learners that grow together."""
 
@@ -215,7 +223,7 @@ class Growth:
         }
         cores, shares = core_count(training.rows.sparkSession), list(self._shares())
         for_idle_cores = min(cores // len(shares), training.n_rows // LEAST_PART_ROWS)
-        self._n_parts = max(-(-training.n_rows // MOST_PART_ROWS), for_idle_cores)
+        self._n_parts = _in_full_waves(max(-(-training.n_rows // MOST_PART_ROWS), for_idle_cores), cores)
         for_memory = -(-training.n_rows * self._bytes_per_row() // (self._n_parts * PARTITION_BYTES))
         n_lanes = min(max(-(-cores // self._n_parts), for_memory), len(shares))
         self._places, teams = self._deal(shares, n_lanes)
@@ -274,7 +282,8 @@ class Growth:
             lambda batches: _batches(chain.from_iterable(map(binned, stretches(batches, BLOCK_ROWS)))), _SCHEMA
         )
         lanes = f"array({', '.join(str(lane) for lane, _ in teams)})"
-        return blocks.repartitionById(self._n_parts * n_lanes, F.expr(f"int(origin * {n_lanes} + {lanes}[team])"))
+        cell = F.expr(f"int(origin * {n_lanes} + {lanes}[team])")
+        return blocks.repartitionById(self._n_parts * n_lanes, cell).sortWithinPartitions("team")
 
     def _pass(self, finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[_Place, Grove]:
         """Add the ``finished`` steps to the stored margins, and return the ``growing`` groves one level deeper."""

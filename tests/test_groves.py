@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldwise.learning import groves
+from foldwise.learning import groves, growth
 from foldwise.learning.groves import BinnedRows, Grove, Lesson, Shape, SplitSearch
 from foldwise.learning.trees import Boosting
 from foldwise.operators.sums import sparse, sparse_total
@@ -66,3 +66,15 @@ def test_sums_travel_without_their_empty_cells_and_lose_nothing(value):
     sums[::50] = value
     assert len(sparse(sums)) < sums.nbytes / 30
     np.testing.assert_array_equal(sparse_total(pa.table({"vector": [sparse(sums)] * 3})), 3 * sums)
+
+
+def test_a_task_reads_one_team_after_the_other(monkeypatch):
+    monkeypatch.setattr(growth, "BATCH_BYTES", 1)
+    lesson, n_read = lesson_of(100), []
+    block = growth._Block(np.arange(100), np.ones(100, np.int8), lesson.keys, lesson.rows.bins, {0: np.zeros(100)})
+    tasks = growth._Tasks({0: growth._Rules(Shape(2, 32, 6, 3, 1), CRITERION, list(range(6)))}, True)
+    orders = growth._Orders(None, {}, {growth._Place(team, 0, 0): Grove(1, 1) for team in range(20)})
+    blocks = (n_read.append(team) or (team, None, 0, block.packed()) for team in range(20) for _ in range(2))
+    results = growth._records(tasks.add_up(growth._batches(blocks), orders))
+    assert next(results)[1] == 0 and n_read == [0, 0, 1]
+    assert [key for _, key, _, _ in results if key is not None] == list(range(1, 20))
