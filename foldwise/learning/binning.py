@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from foldwise.learning.fits import Fit
+from foldwise.learning.fits import Block, Fit
 from foldwise.learning.rows import TrainingRows
 from foldwise.runtime import concurrently
 
@@ -24,10 +24,13 @@ def bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:
     return np.unique(present[np.arange(1, n_bins - 1) * len(present) // (n_bins - 1) - 1])
 
 
+def _bin_nos(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(values), GAP_BIN, 1 + edges.searchsorted(values))
+
+
 def to_bins(inputs: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """The bins of a column-by-row matrix. Gaps have a bin of their own, below all values."""
-    bins = [np.where(np.isnan(values), GAP_BIN, 1 + own.searchsorted(values)) for values, own in zip(inputs, edges)]
-    return np.array(bins, np.uint8)
+    return np.array(list(map(_bin_nos, inputs, edges)), np.uint8)
 
 
 def _filled_inputs(fit: Fit) -> list[tuple[str, float | None]]:
@@ -48,6 +51,30 @@ class View(NamedTuple):
         return list(map(_filled_inputs(self.fit).index, _filled_inputs(fit)))
 
 
+class FineBins:
+    """Every input cut at the edges of all views. A view's own bin follows from the fine one, so views can share it."""
+
+    def __init__(self, views: Sequence[View]) -> None:
+        edges = defaultdict(list)
+        for view in views:
+            for name, own in zip(view.fit.inputs, view.edges):
+                edges[name].append(own)
+        self._edges = {name: np.unique(np.concatenate(own)) for name, own in edges.items()}
+
+    def of(self, block: Block) -> dict[str, np.ndarray]:
+        """By input, the rows' fine bins in the narrowest type that holds them."""
+        kinds = {name: np.min_scalar_type(len(edges) + 1) for name, edges in self._edges.items()}
+        return {name: _bin_nos(block[name], edges).astype(kinds[name]) for name, edges in self._edges.items()}
+
+    def lookups(self, view: View) -> list[tuple[str, np.ndarray]]:
+        """For each of the view's columns, its input and the view's bin for every fine bin."""
+        lookups = []
+        for (name, fill), edges in zip(_filled_inputs(view.fit), view.edges):
+            highest = np.array([fill, *self._edges[name], np.inf], float)
+            lookups.append((name, _bin_nos(highest, edges).astype(np.uint8)))
+        return lookups
+
+
 def views_of(training: TrainingRows, fits: Sequence[Fit]) -> list[View]:
     """Group fits of tree learners by their rows and number of bins, in the order of their folds.
 

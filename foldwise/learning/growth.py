@@ -8,13 +8,14 @@ settings are shipped once for all passes, and a task unpacks no trees but its ow
 has replaced and the sums that it has shuffled, so more trees take no more disk.
 
 The blocks form a grid. Rows are cut into parts by their number; fits are dealt to lanes, as many as it takes to
-fill the cores and to keep partitions small. All sums are exact, so the grid never changes a model.
+fill the cores and to keep partitions small. The folds and repeats in a lane share one stored copy of the rows, so
+each adds only its labels and margins. All sums are exact, so the grid never changes a model.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count, groupby
 from operator import itemgetter
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.learning.binning import View, to_bins, views_of
+from foldwise.learning.binning import FineBins, View, views_of
 from foldwise.learning.fits import Fit, as_block, columns_of, sigmoid
 from foldwise.learning.groves import BinnedRows, Criterion, Frontier, Grove, Lesson, Shape, SplitSearch
 from foldwise.learning.rows import TrainingRows
@@ -44,6 +45,8 @@ MOST_INLINE_BYTES = 2**19
 _SCHEMA = "team INT, key BIGINT, origin BIGINT, vector BINARY"
 _ARROW_SCHEMA = pa.schema({"team": pa.int32(), "key": pa.int64(), "origin": pa.int64(), "vector": pa.binary()})
 _Record = tuple[int | None, int | None, int, bytes]
+# In place of a team, this marks the stretches that a lane's teams share. They come first in their partition.
+_SHARED = -1
 
 
 class Recipe(NamedTuple):
@@ -61,17 +64,51 @@ class Recipe(NamedTuple):
         return self.first_margin is not None
 
 
+class _Stretch(NamedTuple):
+    """Some rows of a part as they are for every view, with their fine bins by input."""
+
+    stretch_no: int
+    row_ids: np.ndarray
+    keys: np.ndarray
+    fine_bins: dict[str, np.ndarray]
+
+
+class _Pick(NamedTuple):
+    """How a view reads a stretch: the bit sets of its learned and of its held-out rows, and its ``lookups``."""
+
+    stretch_no: int
+    chosen: np.ndarray
+    lookups: list[tuple[str, np.ndarray]]
+
+    def block(self, stretch: _Stretch, labels: np.ndarray, margins: dict[int, np.ndarray]) -> _Block:
+        learned, held_out = map(np.flatnonzero, np.unpackbits(self.chosen, axis=1).view(bool))
+        order = np.concatenate([learned, held_out])
+        bins = np.array([lookup.take(stretch.fine_bins[name].take(order)) for name, lookup in self.lookups])
+        return _Block(stretch.row_ids.take(order), labels, stretch.keys.take(learned), bins, margins, tuple(self))
+
+
 class _Block(NamedTuple):
-    """Some rows of a view. Those that are learned from come first and have ``keys``; the held-out ones follow."""
+    """Some rows of a view. Those that are learned from come first and have ``keys``; the held-out ones follow.
+
+    A block with a ``pick`` is packed without all that it can take from the lane's shared stretch again.
+    """
 
     row_ids: np.ndarray
     labels: np.ndarray
     keys: np.ndarray
     bins: np.ndarray
     margins: dict[int, np.ndarray]
+    pick: tuple | None = None
 
     def packed(self) -> bytes:
-        return pickle.dumps(tuple(self))
+        return pickle.dumps(tuple(self._replace(row_ids=None, keys=None, bins=None) if self.pick else self))
+
+    @classmethod
+    def unpacked(cls, packed: bytes, shared: dict[int, _Stretch]) -> _Block:
+        if not (block := cls(*pickle.loads(packed))).pick:
+            return block
+        pick = _Pick(*block.pick)
+        return pick.block(shared[pick.stretch_no], block.labels, block.margins)
 
     def held_out(self) -> _Block:
         rest = slice(len(self.keys), None)
@@ -150,8 +187,19 @@ def _batches(records: Iterable[_Record]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(map(list, zip(*held))), _ARROW_SCHEMA)
 
 
+def _noting_stretches(batches: Iterable[pa.RecordBatch], shared: dict[int, _Stretch]) -> Iterator[_Record]:
+    """All records of a partition. Its stretches are also put into ``shared`` as they go by."""
+    for record in _records(batches):
+        if record[0] == _SHARED:
+            stretch = _Stretch(*pickle.loads(record[-1]))
+            shared[stretch.stretch_no] = stretch
+        yield record
+
+
 def _held_out_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _batches((*place, _Block(*pickle.loads(block)).held_out().packed()) for *place, block in _records(batches))
+    shared = {}
+    blocks = (record for record in _noting_stretches(batches, shared) if record[0] != _SHARED)
+    return _batches((*place, _Block.unpacked(block, shared).held_out().packed()) for *place, block in blocks)
 
 
 class _Tasks(NamedTuple):
@@ -166,12 +214,15 @@ class _Tasks(NamedTuple):
         A team's blocks follow one another, and only one team is in memory at a time.
         """
         ready_worker()
-        teams = ((*at, map(itemgetter(3), own)) for at, own in groupby(_records(batches), itemgetter(0, 2)))
-        return _batches(record for team in teams for record in self._of_team(*team, orders))
+        records = _noting_stretches(batches, shared := {})
+        teams = ((*at, map(itemgetter(3), own)) for at, own in groupby(records, itemgetter(0, 2)))
+        return _batches(record for team in teams for record in self._of_team(*team, shared, orders))
 
-    def _of_team(self, team: int, origin: int, packed: Iterable[bytes], orders: _Orders) -> Iterator[_Record]:
+    def _of_team(
+        self, team: int, origin: int, packed: Iterable[bytes], shared: dict[int, _Stretch], orders: _Orders
+    ) -> Iterator[_Record]:
         if by_fit := orders.of(team):
-            blocks = [_Block(*pickle.loads(block)) for block in packed]
+            blocks = [_Block.unpacked(block, shared) for block in packed]
             binned = [BinnedRows.of(block.bins) for block in blocks]
             for fit_no, (finished, growing) in by_fit.items():
                 rules, steps = self.rules[fit_no], [Grove(*grove) for grove in finished]
@@ -193,7 +244,7 @@ class _Tasks(NamedTuple):
     def vote(self, batches: Iterator[pa.RecordBatch], orders: _Orders) -> Iterator[tuple[int, pa.RecordBatch]]:
         """By fit, held-out rows with the ``votes`` of ``n_voters``: one booster, or the team's trees of a forest."""
         for team, _, _, packed in _records(batches):
-            row_ids, labels, _, bins, margins = pickle.loads(packed)
+            row_ids, labels, _, bins, margins, _ = pickle.loads(packed)
             ballots = [(no, sigmoid(own.astype(float)), 1) for no, own in margins.items()]
             for fit_no, (finished, _) in orders.of(team).items():
                 rows, groves = BinnedRows.of(bins[self.rules[fit_no].columns]), [Grove(*grove) for grove in finished]
@@ -239,7 +290,7 @@ class Growth:
             yield from ((fit_no, range(first, first + width)) for first in range(0, len(recipe.groves), width))
 
     def _bytes_per_row(self) -> int:
-        """An id, a key, a label and the bins for each view, and a margin for each boosted fit."""
+        """At most an id, a key, a label and the bins for each view, and a margin for each boosted fit."""
         per_view = {view.fit_nos[0]: 8 + 4 + 1 + len(view.edges) for view in self.views.values()}
         return sum(per_view.values()) + 4 * sum(recipe.is_boosted for recipe in self.recipes.values())
 
@@ -263,27 +314,31 @@ class Growth:
         for team, fit_no, _ in self._places:
             if self.recipes[fit_no].is_boosted:
                 first_margins[team][fit_no] = self.recipes[fit_no].first_margin
+        fine, team_counts = FineBins([view for _, view in teams]), Counter(lane for lane, _ in teams)
+        lookups, sharing = [fine.lookups(view) for _, view in teams], [lane for lane, n in team_counts.items() if n > 1]
 
-        def binned(batch: pa.Table) -> Iterator[_Record]:
-            table, row_ids = as_block(batch), batch["row_id"].to_numpy()
+        def binned(stretch_no: int, batch: pa.Table) -> Iterator[_Record]:
+            """Until they are placed, the records have their lane for a key."""
+            table, origin = as_block(batch), TaskContext.get().partitionId()
             keys = batch["_key"].to_numpy().astype(np.uint32) | 1
-            for team, (_, (fit, _, edges, *_)) in enumerate(teams):
+            stretch = _Stretch(stretch_no, batch["row_id"].to_numpy(), keys, fine.of(table))
+            yield from ((_SHARED, lane, origin, pickle.dumps(tuple(stretch))) for lane in sharing)
+            for team, (lane, (fit, *_)) in enumerate(teams):
                 learned = fit.training_rows(table)
                 held_out = fit.held_out_rows(table) & ~learned & ~np.isnan(table[fit.label])
-                order = np.concatenate([np.flatnonzero(learned), np.flatnonzero(held_out)])
-                bins = to_bins(np.hstack([fit.matrix(table, learned), fit.matrix(table, held_out)]), edges)
-                margins = {no: np.full(len(order), first, np.float32) for no, first in first_margins[team].items()}
-                block = _Block(row_ids[order], table[fit.label][order].astype(np.int8), keys[learned], bins, margins)
-                yield team, None, TaskContext.get().partitionId(), block.packed()
+                labels = np.concatenate([table[fit.label][learned], table[fit.label][held_out]]).astype(np.int8)
+                margins = {no: np.full(len(labels), first, np.float32) for no, first in first_margins[team].items()}
+                pick = _Pick(stretch_no, np.packbits([learned, held_out], axis=1), lookups[team])
+                block = pick.block(stretch, labels, margins)
+                yield team, lane, origin, (block if lane in sharing else block._replace(pick=None)).packed()
 
         columns = columns_of(self.fits, training.rows.columns)
         rows = training.rows.select(F.col("row_id").cast("long"), F.xxhash64("row_id").alias("_key"), *columns)
         blocks = rows.repartition(self._n_parts, "row_id").mapInArrow(
-            lambda batches: _batches(chain.from_iterable(map(binned, stretches(batches, BLOCK_ROWS)))), _SCHEMA
+            lambda batches: _batches(chain.from_iterable(map(binned, count(), stretches(batches, BLOCK_ROWS)))), _SCHEMA
         )
-        lanes = f"array({', '.join(str(lane) for lane, _ in teams)})"
-        cell = F.expr(f"int(origin * {n_lanes} + {lanes}[team])")
-        return blocks.repartitionById(self._n_parts * n_lanes, cell).sortWithinPartitions("team")
+        placed = blocks.repartitionById(self._n_parts * n_lanes, F.expr(f"int(origin * {n_lanes} + key)"))
+        return placed.sortWithinPartitions("team").withColumn("key", F.lit(None).cast("long"))
 
     def _pass(self, finished: dict[_Place, Grove], growing: dict[_Place, Grove]) -> dict[_Place, Grove]:
         """Add the ``finished`` steps to the stored margins, and return the ``growing`` groves one level deeper."""

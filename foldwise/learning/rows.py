@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.sql import derive, quoted
 from foldwise.learning.fits import Block, Fit, as_block, columns_of
 from foldwise.operators.sums import Vectors, summed_vectors
-from foldwise.runtime import PARTITION_BYTES, checksums, core_count, cut_lineage, fetch
+from foldwise.runtime import PARTITION_BYTES, checksums, core_count, fetch, stored_alone
 
 LEAST_PARTITION_ROWS = 5_000
 
@@ -28,7 +28,7 @@ class TrainingRows:
     """
 
     def __init__(self, rows: DataFrame, derived: Mapping[str, str] | None = None, is_stored: bool = False) -> None:
-        self._stored, self._derived = rows if is_stored else cut_lineage(rows), dict(derived or {})
+        self._stored, self._derived = rows if is_stored else stored_alone(rows), dict(derived or {})
         self.rows = self._with_derived(self._stored)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ class TrainingRows:
         for_memory = -(-8 * self.n_rows * len(self._stored.columns) // PARTITION_BYTES)
         for_cores = min(core_count(self.rows.sparkSession), self.n_rows // LEAST_PARTITION_ROWS)
         placed = self._stored.repartition(max(for_memory, for_cores), "row_id").sortWithinPartitions("row_id")
-        return self._with_derived(cut_lineage(placed))
+        return self._with_derived(stored_alone(placed))
 
     def total(
         self,

@@ -66,6 +66,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_alone(rows: DataFrame) -> DataFrame:
+    """``cut_lineage``, after which Spark drops the shuffles that led to the rows, as nothing reads them again."""
+    own = rows.select("*")
+    stored = cut_lineage(own)
+    own._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 class RollingCheckpoint:
     """The stored state of a loop. It takes the room of two states at most, however many turns there are."""
 
@@ -73,8 +81,8 @@ class RollingCheckpoint:
         self._own = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as ``cut_lineage`` does. Once they are complete, the state before them is removed."""
-        stored = cut_lineage(rows)
+        """Store ``rows`` as ``stored_alone`` does. Once they are complete, the state before them is removed."""
+        stored = stored_alone(rows)
         self.release()
         self._own = stored
         return stored

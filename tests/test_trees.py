@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foldwise.learning.binning import bin_edges, to_bins
+from foldwise.learning.binning import FineBins, View, bin_edges, to_bins
 from foldwise.learning.fits import Fit, sigmoid
 from foldwise.learning.growth import Growth
 from foldwise.learning.rows import TrainingRows
@@ -180,3 +180,38 @@ def test_deep_trees_are_the_same_from_many_parts_and_from_broadcasts_of_their_ow
     monkeypatch.setattr("foldwise.learning.growth.MOST_PART_ROWS", 1000)
     monkeypatch.setattr("foldwise.learning.growth.MOST_INLINE_BYTES", 0)
     assert train_all(training, fits)[0].predictor.groves == whole.groves and len(whole.groves[0].levels) == 10
+
+
+def test_folds_share_one_stored_copy_of_the_rows_and_grow_the_same_trees(training, monkeypatch):
+    inputs = {f"x_{no}": f"a + {no} * b + c" for no in range(30)}
+    rows, fits = training.deriving(inputs), Fit("x", Boosting(2, 2, 0.5, max_bins=8), tuple(inputs)).per_fold()
+
+    def grown(n_lanes: int) -> tuple[int, list]:
+        monkeypatch.setattr("foldwise.learning.growth.core_count", lambda _: n_lanes)
+        growth = Growth(rows, fits)
+        return growth._blocks.selectExpr("sum(length(vector))").first()[0], list(growth.groves())
+
+    (shared_bytes, together), (copied_bytes, apart) = grown(1), grown(5)
+    assert together == apart and shared_bytes < 0.4 * copied_bytes
+
+
+def test_fine_bins_give_every_view_its_own_bins():
+    values = np.r_[np.nan, -np.inf, np.inf, np.random.default_rng(0).normal(size=3000)]
+    fits = [Fit("x", None, ("a",), fill=(fill,)) for fill in (None, 0.25, 9.0)]
+    views = [View(fit, [no], [bin_edges(values[no::3], 200)], 0, 0) for no, fit in enumerate(fits)]
+    fine, block = FineBins(views), {"a": values}
+    for view in views:
+        ((name, lookup),) = fine.lookups(view)
+        (expected,) = to_bins(view.fit.matrix(block, np.ones(len(values), bool)), view.edges)
+        np.testing.assert_array_equal(lookup[fine.of(block)[name]], expected)
+
+
+def test_stored_training_rows_leave_no_shuffle_files(spark):
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs())
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    earlier = shuffle_files()
+    stored = TrainingRows(spark.range(1000).toDF("row_id").repartition(3, "row_id"))
+    assert shuffle_files() <= earlier and stored.n_rows == 1000
