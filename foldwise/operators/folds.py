@@ -25,16 +25,14 @@ def assign_folds(
 ) -> DataFrame:
     """Each row once per ``repeat_no``, with its ``fold``; sizes differ by at most one per group and ``label``.
 
-    Digests are uniform, so their leading digits cut even the majority class into equal ranges.
+    Digests are uniform, so their leading digits cut even the majority class into equal ranges. Only these digits
+    are shuffled, as a whole digest does not compress and outweighs a narrow row.
     """
     digits = len(f"{RANGES_PER_REDUCER * reducer_count(rows.sparkSession):x}")
     repeated = rows.selectExpr("*", f"explode(sequence(0, {repeats - 1})) AS repeat_no")
-    shuffled = derive(
-        repeated,
-        digest=f"md5(concat('{int(seed)}:', repeat_no, ':', {quoted(row_id)}))",
-        digest_range=f"left(digest, {digits})",
-    )
-    dealt = positions(shuffled, [*keys, "repeat_no", "label"], ["digest_range"], ["digest", row_id])
+    digest = f"md5(concat('{int(seed)}:', repeat_no, ':', {quoted(row_id)}))"
+    ranged, group = derive(repeated, digest_range=f"left({digest}, {digits})"), [*keys, "repeat_no", "label"]
+    dealt = positions(ranged, group, ["digest_range"], ["digest", row_id], derived={"digest": digest})
     return dealt.selectExpr(*map(quoted, rows.columns), "repeat_no", f"int(position % {N_FOLDS}) AS fold")
 
 

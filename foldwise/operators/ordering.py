@@ -286,13 +286,19 @@ def quantiles_without_each_fold(
 
 
 def positions(
-    rows: DataFrame, keys: Sequence[str], ranges: Sequence[str], order: Sequence[str], starts: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    ranges: Sequence[str],
+    order: Sequence[str],
+    starts: DataFrame | None = None,
+    derived: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, ordered by ``ranges`` and then ``order``.
 
     ``ranges`` are columns that cut a group into pieces small enough to sort in one task. The pieces'
     offsets are joined on the keys of that sort, so the rows are shuffled only once. Positions count from 0, or
-    from the ``first_position`` that ``starts`` has for the group.
+    from the ``first_position`` that ``starts`` has for the group. Columns of ``order`` that are ``derived`` from
+    the others are computed after the shuffle, and take no room in it.
     """
     piece = [*ranges, *keys]
     start = f"sum(`count`) {over(keys, listed(ranges))} - `count`"
@@ -300,6 +306,7 @@ def positions(
     if starts is not None:
         moved = named(range_start="range_start + coalesce(first_position, 0)")
         offsets = offsets.join(starts, list(keys), "left").select(*piece, *moved)
-    numbered = derive(rows, position=f"row_number() {over(piece, listed(order))}")
+    placed = derive(rows.repartition(*piece), **derived) if derived else rows
+    numbered = derive(placed, position=f"row_number() {over(piece, listed(order))}")
     joined = numbered.join(offsets, piece)
     return joined.selectExpr(*map(quoted, rows.columns), "range_start + position - 1 AS position")

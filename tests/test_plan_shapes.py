@@ -61,6 +61,11 @@ def test_folds_shuffle_the_rows_once_and_never_by_label_alone(plan):
     assert re.search(r"row_number\(\) windowspecdefinition\(digest_range", folded)
 
 
+def test_folds_leave_their_digests_out_of_the_shuffle(plan):
+    shuffles = shuffled_columns(plan("repeated_folds"))
+    assert [own for own in shuffles if "row_id" in own] == [{"row_id", "label", "repeat_no", "digest_range"}]
+
+
 @pytest.mark.parametrize("step", [runs.with_best, history.new_proposals], ids=["leaderboard", "proposals"])
 def test_a_workspaces_rows_never_meet_in_one_task(spark, sample_dir, plan, step):
     files, states = (read_table(spark, sample_dir, name) for name in ("run_files", "controller_states"))
