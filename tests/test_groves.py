@@ -1,5 +1,7 @@
 """A task's sums equal those of sending each row down each tree, and take little work and memory."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -78,3 +80,33 @@ def test_a_task_reads_one_team_after_the_other(monkeypatch):
     results = growth._records(tasks.add_up(growth._batches(blocks), orders))
     assert next(results)[1] == 0 and n_read == [0, 0, 1]
     assert [key for _, key, _, _ in results if key is not None] == list(range(1, 20))
+
+
+@pytest.fixture
+def numpy_calls(monkeypatch) -> Counter:
+    """How often the trees' code asks for each of NumPy's functions."""
+    calls = Counter()
+
+    class Counting:
+        def __getattr__(self, name: str):
+            calls[name] += 1
+            return getattr(np, name)
+
+    monkeypatch.setattr(groves, "np", Counting())
+    return calls
+
+
+def deeper(grove: Grove, lesson: Lesson, n_levels: int = 1) -> Grove:
+    for _ in range(n_levels):
+        search = SplitSearch(grove.frontier(), Shape(12, 32, 6, 6, 0.8), CRITERION)
+        search.add(sums := search.empty_sums(), grove, lesson)
+        grove = grove._replace(levels=(*grove.levels, search.next_level(sums)))
+    return grove
+
+
+def test_trees_share_their_scatters_below_the_roots(numpy_calls):
+    lesson = lesson_of(50_000)
+    grove = deeper(Grove(20, 1), lesson)
+    numpy_calls.clear()
+    deeper(grove, lesson)
+    assert 0 < numpy_calls["add"] < grove.n_trees
