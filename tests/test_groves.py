@@ -110,3 +110,12 @@ def test_trees_share_their_scatters_below_the_roots(numpy_calls):
     numpy_calls.clear()
     deeper(grove, lesson)
     assert 0 < numpy_calls["add"] < grove.n_trees
+
+
+def test_the_rows_of_a_wide_level_are_not_counted_node_by_node(numpy_calls):
+    lesson = lesson_of(50_000)
+    grove = deeper(Grove(2, 1), lesson, 4)
+    for _ in range(3):
+        numpy_calls.clear()
+        grove = deeper(grove, lesson)
+        assert numpy_calls["count_nonzero"] <= 2 * grove.n_trees
