@@ -1,5 +1,6 @@
 """A task's sums equal those of sending each row down each tree, and take little work and memory."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -119,3 +120,13 @@ def test_the_rows_of_a_wide_level_are_not_counted_node_by_node(numpy_calls):
         numpy_calls.clear()
         grove = deeper(grove, lesson)
         assert numpy_calls["count_nonzero"] <= 2 * grove.n_trees
+
+
+def test_finding_the_ways_keeps_no_bit_sets_of_the_nodes_members():
+    lesson = lesson_of(200_000)
+    routes = groves._Routes(deeper(Grove(1, 1), lesson, 7), lesson.rows)
+    tracemalloc.start()
+    routes.ways(np.arange(1), 200_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * 64 * lesson.rows.above[0].nbytes
