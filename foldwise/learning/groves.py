@@ -7,7 +7,7 @@ with one AND. Further down, where nodes are many, each row looks up its own way.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import batched, count, pairwise
 from math import prod
@@ -41,6 +41,8 @@ GLANCE_ROWS = 500
 NODES_AT_ONCE = 256
 # Up to so many slots, comparing all rows with each is quicker than counting them in one go.
 MOST_COMPARED_SLOTS = 8
+# Single precision counts so many rows exactly.
+MOST_SINGLE_ROWS = 2**24
 
 
 class Criterion(Protocol):
@@ -53,7 +55,10 @@ class Criterion(Protocol):
         """Whether ``least_size`` depends on the nodes' numbers of rows. If not, they are left at 0."""
 
     def figures(self, labels: np.ndarray, margins: np.ndarray | None) -> np.ndarray:
-        """Each row's pull and size. Sums of them must be exact, so that the order of adding does not matter."""
+        """Each row's pull and size. Sums of them must be exact, so that the order of adding does not matter.
+
+        Only figures that are 0 or 1 may have single precision.
+        """
 
     def quality(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
         """What a node is worth; a split gains the worth of its two sides less that of the node."""
@@ -281,7 +286,8 @@ class Lesson:
     """What a fit's trees learn from in one pass: the first of ``rows``, as many as have ``keys`` and ``figures``."""
 
     def __init__(self, rows: BinnedRows, keys: np.ndarray, figures: np.ndarray) -> None:
-        self.rows, self.keys, self.figures = rows, keys, figures
+        self.rows, self.keys = rows, keys
+        self.figures = figures if len(keys) <= MOST_SINGLE_ROWS else figures.astype(complex)
 
     @cached_property
     def _bins(self) -> np.ndarray:
@@ -319,7 +325,7 @@ class Lesson:
                 cells += own
             cells *= n_cells
             cells += bundle.cells
-            table = np.zeros(n_slots ** (end - first) * n_cells, complex)
+            table = np.zeros(n_slots ** (end - first) * n_cells, self.figures.dtype)
             np.add.at(table, cells, self.figures)
             for _ in range(first, end):
                 table = table.reshape(n_slots, -1, n_cells)
@@ -337,7 +343,7 @@ class Lesson:
             for position in group:
                 cells = cells * widths[position]
                 cells += self._bins[inputs[position]]
-            table = np.zeros((n_slots, prod(widths[position] for position in group)), complex)
+            table = np.zeros((n_slots, prod(widths[position] for position in group)), self.figures.dtype)
             np.add.at(table.ravel(), (cells if chosen is None else cells.take(chosen)).astype(int), figures)
             for position in group[:-1]:
                 table = table.reshape(n_slots, widths[position], -1)
@@ -375,9 +381,14 @@ class SplitSearch:
         self.candidates = lots.random_raw((n_trees, shape.n_inputs)).argsort(1).T[: shape.n_candidates]
         self.trees, self.growing = np.arange(n_trees).repeat(n_open), np.flatnonzero(n_open)
 
-    def empty_sums(self) -> np.ndarray:
-        """Zeros for every candidate, open node and bin, followed by one for each node's number of rows."""
-        return np.zeros((len(self.candidates) * self.shape.n_bins + 1) * len(self.trees), complex)
+    def empty_sums(self, lessons: Sequence[Lesson] = ()) -> np.ndarray:
+        """Zeros for every candidate, open node and bin, followed by one for each node's number of rows.
+
+        They have single precision where that holds the sums of all ``lessons`` exactly.
+        """
+        is_short = 0 < sum(len(lesson.keys) for lesson in lessons) <= MOST_SINGLE_ROWS
+        kind = lessons[0].figures.dtype if is_short else complex
+        return np.zeros((len(self.candidates) * self.shape.n_bins + 1) * len(self.trees), kind)
 
     def add(self, sums: np.ndarray, grove: Grove, lesson: Lesson) -> None:
         """Add the rows of ``lesson`` to the ``sums`` of the grove's open nodes."""
@@ -446,13 +457,13 @@ class SplitSearch:
     def next_level(self, sums: np.ndarray) -> bytes:
         """The best allowed split of every open node, from the sums of all rows. A node without one keeps its rows."""
         n_nodes = len(self.trees)
-        histograms, sizes = sums[:-n_nodes].reshape(-1, n_nodes, self.shape.n_bins), sums[-n_nodes:].real
+        histograms, sizes = sums[:-n_nodes].reshape(-1, n_nodes, self.shape.n_bins), sums[-n_nodes:].real.astype(float)
         portions = (slice(first, first + NODES_AT_ONCE) for first in range(0, n_nodes, NODES_AT_ONCE))
         return b"".join(self._splits(histograms[:, own], sizes[own], self.trees[own]) for own in portions)
 
     def _splits(self, histograms: np.ndarray, sizes: np.ndarray, trees: np.ndarray) -> bytes:
         criterion, n_nodes, n_bins = self.criterion, len(trees), self.shape.n_bins
-        below = histograms.cumsum(2).swapaxes(0, 1)
+        below = histograms.cumsum(2, complex).swapaxes(0, 1)
         total = below[:, 0, -1:]
         pull, size = (part.astype(np.float32, order="C").reshape(n_nodes, -1) for part in (below.real, below.imag))
         other_pull, other_size = pull[:, -1:] - pull, size[:, -1:] - size

@@ -229,7 +229,7 @@ class _Tasks(NamedTuple):
                 lessons = [rules.lesson(block, rows, fit_no, steps) for block, rows in zip(blocks, binned)]
                 for key, grove in zip(growing, map(Grove._make, growing.values())):
                     search = rules.search(grove.frontier())
-                    sums = search.empty_sums()
+                    sums = search.empty_sums(lessons)
                     for lesson in lessons:
                         search.add(sums, grove, lesson)
                     yield None, key, origin, search.next_level(sums) if self.has_one_part else sparse(sums)

@@ -221,7 +221,7 @@ class _Gini(NamedTuple):
     counts_rows: bool = False
 
     def figures(self, labels: np.ndarray, margins: None) -> np.ndarray:
-        return labels + 1j
+        return labels.astype(np.complex64) + 1j
 
     def quality(self, pull: np.ndarray, size: np.ndarray) -> np.ndarray:
         return pull * self.value(pull, size)

@@ -42,8 +42,8 @@ def _unpacked(parts: pa.Table) -> Vectors:
 
 def sparse(vector: np.ndarray) -> bytes:
     """Complex sums without their zeros and, if all are counts, in the narrowest type that holds them. None is lost."""
-    is_filled = (vector.view(float) != 0).view(np.uint16) != 0
-    values = vector.take(np.flatnonzero(is_filled)).view(float)
+    is_filled = (vector.view(vector.real.dtype) != 0).view(np.uint16) != 0
+    values = vector.take(np.flatnonzero(is_filled)).view(vector.real.dtype)
     if 0 <= values.min(initial=0) and (highest := values.max(initial=0)) < 2**32:
         counts = values.astype(np.min_scalar_type(int(highest)))
         values = counts if np.array_equal(counts, values) else values

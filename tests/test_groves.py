@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from foldwise.learning import groves, growth
+from foldwise.learning.fits import Fit
 from foldwise.learning.groves import BinnedRows, Grove, Lesson, Shape, SplitSearch
-from foldwise.learning.trees import Boosting
+from foldwise.learning.trees import Boosting, Forest
 from foldwise.operators.sums import sparse, sparse_total
 
 CRITERION = Boosting(min_leaf_rows=2)._criterion()
@@ -130,3 +131,21 @@ def test_finding_the_ways_keeps_no_bit_sets_of_the_nodes_members():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2 * 64 * lesson.rows.above[0].nbytes
+
+
+def test_a_forest_counts_in_half_the_memory_while_that_is_exact(monkeypatch):
+    criterion = Forest().recipe(Fit("x", None, tuple("abcdef")), 60_000, 6_000).criterion
+    given, grove = lesson_of(30_000), Grove(3, 1)
+    lesson = Lesson(given.rows, given.keys, criterion.figures((given.figures.real > 0).astype(np.int8), None))
+    while not grove.is_finished:
+        search, found = SplitSearch(grove.frontier(), Shape(10, 32, 6, 3, 0.6), criterion), []
+        for most_rows in (60_000, 59_999):
+            monkeypatch.setattr(groves, "MOST_SINGLE_ROWS", most_rows)
+            found.append(search.empty_sums([lesson, lesson]))
+            search.add(found[-1], grove, lesson)
+        single, double = found
+        assert 2 * single.nbytes == double.nbytes and search.next_level(single) == search.next_level(double)
+        expected, n_nodes = sums_by_hand(search, grove, lesson), len(search.trees)
+        received = sparse_total(pa.table({"vector": [sparse(single)]}))
+        np.testing.assert_array_equal(received[:-n_nodes], expected[:-n_nodes])
+        grove = grove._replace(levels=(*grove.levels, search.next_level(single)))
