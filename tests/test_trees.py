@@ -215,3 +215,15 @@ def test_stored_training_rows_leave_no_shuffle_files(spark):
     earlier = shuffle_files()
     stored = TrainingRows(spark.range(1000).toDF("row_id").repartition(3, "row_id"))
     assert shuffle_files() <= earlier and stored.n_rows == 1000
+
+
+@pytest.mark.parametrize(("n_fits", "partition_bytes", "n_partitions"), [(1, 2**27, 12), (5, 2**27, 4), (5, 8_400, 20)])
+def test_spark_boosters_divide_the_cores_and_each_read_all_their_rows(
+    training, monkeypatch, n_fits, partition_bytes, n_partitions
+):
+    monkeypatch.setattr("foldwise.learning.rows.core_count", lambda _: 12)
+    monkeypatch.setattr("foldwise.learning.rows.LEAST_PARTITION_ROWS", 100)
+    monkeypatch.setattr("foldwise.learning.rows.PARTITION_BYTES", partition_bytes)
+    monkeypatch.setattr(GradientBoosted, "fit", lambda _, rows, inputs: (rows.rdd.getNumPartitions(), rows.count()))
+    trained = train_all(training.deriving({}), Fit("x", GradientBoosted(), INPUTS).per_fold()[:n_fits])
+    assert [seen for _, seen in trained] == [(n_partitions, 2400)] * n_fits
