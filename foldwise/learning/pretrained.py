@@ -1,16 +1,17 @@
-"""Encoding rows with a saved tabular network, as plain column arithmetic."""
+"""Encoding rows with a saved tabular network, a batch at a time."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from foldwise.functions.features import FINAL_INPUTS, RAW_INPUTS
-from foldwise.functions.sql import numbers
 from foldwise.learning.fits import Fit
 from foldwise.learning.inputs import IS_LABELLED
 from foldwise.learning.logistic import Logistic
-from foldwise.learning.projection import Projection
+from foldwise.learning.projection import Stage
 from foldwise.operators.preparation import RESCALED, expressions, fit_standard_scales
 
 INPUT_SETS = {"engineered": FINAL_INPUTS, "raw": RAW_INPUTS}
@@ -26,16 +27,33 @@ def choose_checkpoint(checkpoints: DataFrame, input_set: str, checkpoint_id: int
     return checkpoint
 
 
-def _layer(checkpoint: Row, layer_no: int, inputs: str) -> str:
-    """The array of a layer's units. Written out unit by unit, the code would be too large for the JVM to compile."""
-    biases, weights = checkpoint[f"biases_{layer_no}"], checkpoint[f"weights_{layer_no}"]
-    # Naming the inputs more than once keeps Spark from computing them anew for every unit.
-    own_weights = f"slice({numbers(weights)}, unit * size({inputs}) + 1, size({inputs}))"
-    products = f"zip_with({own_weights}, {inputs}, (w, x) -> w * x)"
-    return f"transform({numbers(biases)}, (bias, unit) -> tanh(aggregate({products}, bias, (a, b) -> a + b)))"
+def _layer(inputs: np.ndarray, weights: list[float], biases: list[float]) -> np.ndarray:
+    """A layer's units, column by row. A matrix product could round a row's sums by its place in the batch."""
+    sums = np.repeat(np.c_[biases], inputs.shape[1], axis=1)
+    for unit, own in zip(sums, np.reshape(weights, (len(biases), len(inputs)))):
+        for weight, values in zip(own, inputs):
+            unit += weight * values
+    return np.tanh(sums, out=sums)
 
 
-def fit_encoder(rows: DataFrame, checkpoint: Row) -> tuple[Projection, Fit]:
+class Encoder(Stage):
+    """Adds the columns ``units``: what the weights and biases of ``layers`` make of the expressions ``inputs``."""
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        layers, units = self.setting("layers"), self.setting("units")
+
+        @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in units))
+        def encode(batch: pa.Array) -> pa.Array:
+            signals = np.array([column.to_numpy(zero_copy_only=False) for column in batch.flatten()], float)
+            for layer in layers:
+                signals = _layer(signals, *layer)
+            return pa.StructArray.from_arrays(list(signals), units)
+
+        inputs = F.struct(*map(F.expr, self.setting("inputs")))
+        return rows.withColumn("_units", encode(inputs)).select("*", "_units.*").drop("_units")
+
+
+def fit_encoder(rows: DataFrame, checkpoint: Row) -> tuple[Encoder, Fit]:
     """A stage that adds the network's last layer, and the model ``tab``: a logistic head on that layer.
 
     ``rows`` have the checkpoint's inputs. Their labelled rows standardise these, after which a gap counts as 0.
@@ -43,12 +61,6 @@ def fit_encoder(rows: DataFrame, checkpoint: Row) -> tuple[Projection, Fit]:
     inputs = INPUT_SETS[checkpoint.input_set]
     scales = fit_standard_scales(rows.where(IS_LABELLED), inputs)
     standardised = expressions(inputs, scales, f"coalesce({RESCALED}, 0D)").values()
-    encoding = {f"unit_{no}": f"units[{no}]" for no in range(len(checkpoint.biases_2))}
-    encoder = (
-        Projection()
-        .then({"standardised": f"array({', '.join(standardised)})"})
-        .then({"hidden": _layer(checkpoint, 1, "standardised")})
-        .then({"units": _layer(checkpoint, 2, "hidden")})
-        .then(encoding, drop=["standardised", "hidden", "units"])
-    )
-    return encoder, Fit("tab", Logistic(), tuple(encoding))
+    layers = [[list(map(float, checkpoint[f"{part}_{no}"])) for part in ("weights", "biases")] for no in (1, 2)]
+    units = [f"unit_{no}" for no in range(len(checkpoint.biases_2))]
+    return Encoder(inputs=list(standardised), layers=layers, units=units), Fit("tab", Logistic(), tuple(units))
